@@ -1,24 +1,24 @@
 """Strict reading of JSON payloads.
 
 ``from_json`` alone salvages the start of a cut-off payload, ignores text after the first value and reads an
-object as a one-element array. Each would turn a broken page into believable records, so a payload is
-validated first. Within a valid payload, a value of the wrong type only makes its own field null.
+object as a one-element array. Each would turn a broken page into believable records. So a payload is parsed as
+a field in front of an end marker, which the parser reaches without an error only if all before it was sound.
+Within a valid payload, a value of the wrong type makes just its own field null.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is one complete JSON value; false for null.
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit('{"payload":'), text, F.lit(',"_end":true}'))
+
 
-    The text is placed before a marker field. The parser skips over it without building any value and
-    reaches the marker only if everything on the way was well formed.
-    """
-    marked = F.concat(F.lit('{"payload":'), text, F.lit(',"_end":true}'))
-    return F.from_json(marked, "_end boolean", _STRICT)["_end"].isNotNull()
+def is_json(text: Column) -> Column:
+    """Whether the text is one complete JSON value; false for null. The parser skips it and builds nothing."""
+    return F.isnotnull(F.from_json(_marked(text), "_end boolean", _OPTIONS)["_end"])
 
 
 def is_json_array(text: Column) -> Column:
@@ -31,31 +31,36 @@ def is_json_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{") & is_json(text)
 
 
-def json_object(text: Column, object_type: str) -> Column:
-    """The payload as ``object_type``; null unless it is a valid JSON object."""
-    return F.when(is_json_object(text), F.from_json(text, object_type, _STRICT))
+def parse_payload(text: Column, payload_type: str) -> Column:
+    """The payload as an array, struct or map type; null unless it is valid JSON of that shape."""
+    parsed = F.from_json(_marked(text), f"payload {payload_type}, _end boolean, _error string", _OPTIONS)
+    # An error is either bad syntax or a mistyped value. Only then does it take a second pass to tell which.
+    sound = F.filter(F.array(parsed), lambda result: (result["_end"] & F.isnull(result["_error"])) | is_json(text))
+    return F.get(sound, 0)["payload"]
 
 
-def json_objects(text: Column, object_type: str, under: str | None = None) -> Column:
-    """The objects in a JSON array, which is the payload itself or its field ``under``; null if broken."""
+def _elements(text: Column, element_type: str, under: str | None) -> Column:
+    if under is None:
+        return parse_payload(text, f"array<{element_type}>")
+    return parse_payload(text, f"struct<`{under}`: array<{element_type}>>")[under]
 
-    def elements(element_type: str) -> Column:
-        if under is None:
-            return F.from_json(text, f"array<{element_type}>", _STRICT)
-        return F.from_json(text, f"`{under}` array<{element_type}>", _STRICT)[under]
 
+def json_objects(text: Column, object_type: str, under: str | None = None) -> Column:
+    """The objects in a JSON array, which is the payload itself or its field ``under``; null if broken."""
     # One stray number or string voids the typed array; only then are the elements read one at a time.
     one_at_a_time = F.transform(
-        F.filter(elements("string"), lambda element: element.startswith("{")),
-        lambda element: json_object(element, object_type),
+        _elements(text, "string", under),
+        lambda element: F.when(element.startswith("{"), F.from_json(element, object_type, _OPTIONS)),
     )
-    is_valid = is_json_array(text) if under is None else is_json_object(text)
-    return F.when(is_valid, F.array_compact(F.coalesce(elements(object_type), one_at_a_time)))
+    return F.array_compact(F.coalesce(_elements(text, object_type, under), one_at_a_time))
+
+
+def entry_count(text: Column, under: str) -> Column:
+    """The length of the array in the payload's field ``under``; null if there is no such array."""
+    return F.array_size(_elements(text, "string", under))
 
 
 def record_count(text: Column, under: str | None = None) -> Column:
     """Entries in a valid payload: those of its array ``under``, else its own as an array, else 1."""
     own = F.coalesce(F.json_array_length(text), F.lit(1))
-    if under is None:
-        return own
-    return F.coalesce(F.array_size(F.from_json(text, f"`{under}` array<string>", _STRICT)[under]), own)
+    return own if under is None else F.coalesce(entry_count(text, under), own)

@@ -12,6 +12,9 @@ from feedwarden.functions.times import Moment, days_between
 
 Rules = dict[str, Column]
 
+# The columns of a registry record that the daily and refresh rules look at.
+RULE_INPUTS = ("name", "description", "is_verified", "downloads", "created_at", "source_flagged")
+
 # Words typical of packages that steal keys and wallets, and of descriptions that nobody wrote.
 CRYPTO_TERMS = ("crypto", "wallet", "bitcoin", "ethereum", "seed", "mnemonic")
 PLACEHOLDER_TERMS = ("test", "example", "placeholder", "todo", "lorem ipsum")

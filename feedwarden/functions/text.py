@@ -1,9 +1,7 @@
 """Small text and list helpers."""
 
-import operator
 import re
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +11,8 @@ CODE_HOST = "code.example"
 
 def mentions_any(text: Column, terms: Iterable[str]) -> Column:
     """Whether the text contains a term in any case, even inside a word; null for null text."""
-    lowered = F.lower(text)
-    return reduce(operator.or_, (lowered.contains(term.lower()) for term in terms), F.lit(False))
+    pattern = "|".join(re.escape(term.lower()) for term in terms)
+    return F.lower(text).rlike(pattern) if pattern else F.lit(False)
 
 
 def holds_any(items: Column, wanted: Iterable[str]) -> Column:

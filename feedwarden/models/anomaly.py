@@ -36,6 +36,11 @@ def fit(features: DataFrame) -> PipelineModel | None:
     return Pipeline(stages=stages).fit(features)
 
 
+def load_model(warehouse: Warehouse) -> PipelineModel:
+    """The model saved last, with which ``score`` can measure later snapshots against that day's normal."""
+    return PipelineModel.load(warehouse.location(MODEL_NAME))
+
+
 def _distance(model: PipelineModel) -> Column:
     _, scaler, pca = model.stages
     total_variance = int(scaler.std.numNonzeros())

@@ -13,7 +13,7 @@ from feedwarden.functions.times import instant
 from feedwarden.models.features import feature_names
 from feedwarden.session import materialize
 from feedwarden.sources.warehouse import Warehouse
-from feedwarden.tables.reviews import latest_decisions
+from feedwarden.tables.reviews import VERDICTS, latest_decisions
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def verdicts(reviews: DataFrame, test_from: datetime) -> DataFrame:
 
     The split is by time, so the test says how well past verdicts predict later ones.
     """
-    return latest_decisions(reviews.dropna(subset="reviewed_at"), ["BLOCKED", "CLEARED"]).select(
+    return latest_decisions(reviews.dropna(subset="reviewed_at"), VERDICTS).select(
         "package_id",
         F.when(F.col("reviewed_at") < instant(test_from), "train").otherwise("test").alias("data_split"),
         (F.col("review_status") == "BLOCKED").cast("int").alias("label"),

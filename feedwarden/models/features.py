@@ -57,7 +57,8 @@ def _with_publisher_features(packages: DataFrame) -> DataFrame:
     )
     warned_share = F.try_divide(F.col("warnings") - F.col("registry_warning"), "siblings")
     added = {"publisher_size": _logged("siblings"), "publisher_warnings": F.coalesce(warned_share, F.lit(0.0))}
-    return lookup(packages, publishers, ["publisher_id"]).withColumns(added).drop("publisher_id", "siblings", "warnings")
+    joined = lookup(packages, publishers, ["publisher_id"])
+    return joined.withColumns(added).drop("publisher_id", "siblings", "warnings")
 
 
 def registry_features(pages: DataFrame) -> DataFrame:

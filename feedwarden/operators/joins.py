@@ -3,20 +3,29 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one key may be hot, to a ``table`` with few rows per key. Null keys never match.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    where: Column | None = None,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """Join ``rows``, in which one key may be hot, to a ``table`` with few rows per key that meet ``where``.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle. A table that
-    was just aggregated by the key keeps its partitioning instead, and the hot key lands in one task. Joining
-    on a struct of the keys makes Spark shuffle that side again, which lets the split happen.
+    was just aggregated by the key keeps its partitioning instead, and the hot key lands in one task. A null-safe
+    comparison partitions differently, so Spark shuffles that side again and the split can happen.
     """
-    key = F.struct(*keys)
-    entries = table.dropna(subset=list(keys)).withColumn("_key", key).drop(*keys)
-    return rows.join(entries, key == F.col("_key"), how).drop("_key")
+    aliases = {key: f"_table_{key}" for key in keys}
+    entries = (table if match_nulls else table.dropna(subset=list(keys))).withColumnsRenamed(aliases)
+    conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(entries, conditions if where is None else [*conditions, where], how).drop(*aliases.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -21,8 +21,7 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows, and the stored rows whose keys they lack. Null keys match each other."""
-    arriving = incoming.select(F.struct(*keys).alias("_arriving"))
-    kept = stored.join(arriving, F.struct(*keys) == F.col("_arriving"), "left_anti")
+    kept = lookup(stored, incoming.select(*keys), keys, "left_anti", match_nulls=True)
     return kept.unionByName(incoming, allowMissingColumns=True)
 
 

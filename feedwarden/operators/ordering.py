@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedwarden.operators.joins import lookup
 from feedwarden.operators.selection import Order
 from feedwarden.session import checkpoint
 
@@ -36,15 +37,11 @@ def _within_slice(keys: Sequence[str]) -> WindowSpec:
 def _with_carry(sliced: DataFrame, keys: Sequence[str], part: Column, carry: Column) -> DataFrame:
     """Add ``_carry``: ``carry`` over the ``_part`` that each earlier slice of the same key aggregates to."""
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    piece = F.struct("_slice", *keys)
-    carried = (
-        sliced.groupBy("_slice", *keys)
-        .agg(part.alias("_part"))
-        .select(piece.alias("_piece"), carry.over(earlier).alias("_carry"))
-        .where(F.col("_carry").isNotNull())
-    )
+    piece = ["_slice", *keys]
+    parts = sliced.groupBy(*piece).agg(part.alias("_part"))
+    carried = parts.select(*piece, carry.over(earlier).alias("_carry")).dropna(subset="_carry")
     # Only a slice's first key can continue from another slice, so this holds at most one row per partition.
-    return sliced.join(F.broadcast(carried), piece == F.col("_piece"), "left").drop("_piece")
+    return lookup(sliced, F.broadcast(carried), piece, match_nulls=True)
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str) -> DataFrame:

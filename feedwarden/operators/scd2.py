@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.functions.times import Moment, instant
+from feedwarden.operators.joins import lookup
 
 
 def _as_open_versions(sightings: DataFrame) -> DataFrame:
@@ -88,18 +89,17 @@ def classify_sightings(sightings: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _in_force(at: Moment) -> Column:
+def in_force(at: Moment) -> Column:
+    """Whether a version was valid at a time. Where one ends exactly then, its successor is."""
     at = instant(at)
     return (F.col("valid_from") <= at) & (F.isnull("valid_to") | (F.col("valid_to") > at))
 
 
 def versions_at(history: DataFrame, at: Moment) -> DataFrame:
-    """Each key's version at one time. Where a version ends exactly then, its successor is in force."""
-    return history.where(_in_force(at))
+    """Each key's version at one time."""
+    return history.where(in_force(at))
 
 
 def attach_version(probes: DataFrame, history: DataFrame, key: str, at: str) -> DataFrame:
     """Give each probe the columns of its key's version at the time in column ``at``; nulls if there is none."""
-    # Joined on a struct for the reason given in ``lookup``: one key may draw most of the probes.
-    versions = history.withColumn("_key", F.struct(key)).drop(key)
-    return probes.join(versions, (F.struct(key) == F.col("_key")) & _in_force(F.col(at)), "left").drop("_key")
+    return lookup(probes, history, [key], where=in_force(F.col(at)))

@@ -7,17 +7,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.functions.risk import daily_rules
 from feedwarden.operators.joins import stack
 from feedwarden.plans import ingest
 from feedwarden.plans.incremental import update_package_history
-from feedwarden.quality.suites import package_report
+from feedwarden.plans.publishing import publish_packages, publish_releases, publish_risk_tables, publish_summary
 from feedwarden.session import run_concurrently
 from feedwarden.sources.catalog import count_rows
 from feedwarden.sources.landing import REPOSITORY_SOURCES
-from feedwarden.sources.schemas import REPOSITORY_ENVELOPE, schema_of
 from feedwarden.sources.warehouse import Warehouse
-from feedwarden.tables import cves, packages, repositories, reviews
+from feedwarden.tables import cves, packages, repositories
 from feedwarden.tables.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -31,21 +29,6 @@ LAYERS = {
 Step = Callable[[Lake], object]
 
 
-def publish_packages(pages: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Replace ``packages``, which is returned, and record its quality report beside it."""
-    stored = warehouse.replace("packages", packages.packages(pages, daily_rules(as_of)))
-    warehouse.replace("package_quality_report", package_report(pages, stored))
-    return stored
-
-
-def publish_releases(source: Warehouse, warehouse: Warehouse) -> DataFrame:
-    """Replace and return ``releases``. The feed is optional: without it nothing is written and no rows return."""
-    if not source.exists("releases_raw"):
-        log.warning("There is no releases_raw table in %s, so releases are skipped", source.root)
-        return repositories.releases(source.spark.createDataFrame([], schema_of(REPOSITORY_ENVELOPE)))
-    return warehouse.replace("releases", repositories.releases(source.read("releases_raw")))
-
-
 def _build_packages(lake: Lake) -> None:
     publish_packages(lake.read("packages_raw"), lake.warehouse, lake.as_of)
 
@@ -71,7 +54,7 @@ def _build_releases(lake: Lake) -> None:
 
 
 def _build_summary(lake: Lake) -> None:
-    lake.warehouse.upsert("daily_security_summary", lake.summarize(), ["summary_date"])
+    publish_summary(lake.summarize(), lake.warehouse, lake.as_of)
 
 
 def _build_risk_tables(lake: Lake) -> None:
@@ -79,13 +62,6 @@ def _build_risk_tables(lake: Lake) -> None:
     publish_risk_tables(scores, lake.warehouse, lake.as_of)
 
 
-def publish_risk_tables(scores: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Replace ``package_risk_scores``, which is returned, and the review queue that follows from it."""
-    stored = warehouse.replace("package_risk_scores", scores)
-    warehouse.replace("suspicious_packages", reviews.review_queue(stored, as_of))
-    return stored
-
-
 @dataclass(frozen=True)
 class Feed:
     """A source's bronze tables, how its responses are appended to them, and the silver steps that follow."""

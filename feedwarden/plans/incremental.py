@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from feedwarden.operators.merge import merge_actions
 from feedwarden.session import checkpoint
-from feedwarden.sources.feeds import package_records
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables.cves import cve_details
-from feedwarden.tables.history import package_history, replay_since
+from feedwarden.tables.history import package_history, replay_since, tracked_records
 
 HISTORY = "packages_scd"
 APPLIED_SNAPSHOTS = "packages_scd_snapshots"
@@ -30,7 +29,7 @@ def update_package_history(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
         since = pending.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
         if since is None:
             return warehouse.read(HISTORY)
-        history = replay_since(warehouse.read(HISTORY), package_records(pages), F.timestamp_micros(F.lit(since)))
+        history = replay_since(warehouse.read(HISTORY), tracked_records(pages), F.timestamp_micros(F.lit(since)))
     else:
         history = package_history(pages)
     stored = warehouse.replace(HISTORY, history)

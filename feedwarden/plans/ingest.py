@@ -24,7 +24,9 @@ def ingest_repositories(responses: DataFrame, warehouse: Warehouse) -> None:
     pages = checkpoint(landing.repository_pages(responses))
 
     def append(table: str) -> None:
-        warehouse.append_pages(table, pages.where(F.col("source") == landing.REPOSITORY_SOURCES[table]))
+        own_pages = pages.where(F.col("source") == landing.REPOSITORY_SOURCES[table])
+        if not own_pages.isEmpty():
+            warehouse.append_pages(table, own_pages)
 
     run_concurrently(warehouse.spark, append, landing.REPOSITORY_SOURCES)
 

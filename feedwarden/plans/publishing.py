@@ -1,16 +1,50 @@
-"""Publishing several tables through the quality gate, and recording what it decided."""
+"""Tables whose publication takes more than one write: a report beside them, an upsert or a quality gate."""
 
+import logging
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from feedwarden.functions.risk import daily_rules
+from feedwarden.functions.times import utc_date
 from feedwarden.quality.gate import QualityError, publish_if_valid
-from feedwarden.quality.suites import publishing_checks
+from feedwarden.quality.suites import package_report, publishing_checks
 from feedwarden.session import run_concurrently
 from feedwarden.sources.warehouse import Warehouse
+from feedwarden.tables import packages, repositories, reviews
 
-RESULTS = "quality_gate_results"
-_RESULT_SCHEMA = "table_name string, check_no int, check_name string, observed bigint, passed boolean, published boolean"
+log = logging.getLogger(__name__)
+
+
+def publish_packages(pages: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Replace ``packages``, which is returned, and record its quality report beside it."""
+    stored = warehouse.replace("packages", packages.packages(pages, daily_rules(as_of)))
+    warehouse.replace("package_quality_report", package_report(pages, stored))
+    return stored
+
+
+def publish_releases(source: Warehouse, warehouse: Warehouse) -> DataFrame:
+    """Replace and return ``releases``. The feed is optional: without it nothing is written and no rows return."""
+    releases = repositories.releases(source.read_or_empty("releases_raw"))
+    if not source.exists("releases_raw"):
+        log.warning("There is no releases_raw table in %s, so releases are skipped", source.root)
+        return releases
+    return warehouse.replace("releases", releases)
+
+
+def publish_risk_tables(scores: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Replace ``package_risk_scores``, which is returned, and the review queue that follows from it."""
+    stored = warehouse.replace("package_risk_scores", scores)
+    warehouse.replace("suspicious_packages", reviews.review_queue(stored, as_of))
+    return stored
+
+
+def publish_summary(row: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Upsert the day's row into ``daily_security_summary``, and return it as stored. Other days stay."""
+    stored = warehouse.upsert("daily_security_summary", row, ["summary_date"])
+    return stored.where(F.col("summary_date") == utc_date(as_of))
 
 
 def publish_gated(candidates: Mapping[str, DataFrame], warehouse: Warehouse, report_only: bool = False) -> DataFrame:
@@ -29,4 +63,5 @@ def publish_gated(candidates: Mapping[str, DataFrame], warehouse: Warehouse, rep
         return [(name, each.check_no, each.check_name, each.observed, each.passed, published) for each in results]
 
     outcomes = [row for rows in run_concurrently(warehouse.spark, gate, candidates) for row in rows]
-    return warehouse.replace(RESULTS, warehouse.spark.createDataFrame(outcomes, _RESULT_SCHEMA))
+    schema = "table_name string, check_no int, check_name string, observed bigint, passed boolean, published boolean"
+    return warehouse.replace("quality_gate_results", warehouse.spark.createDataFrame(outcomes, schema))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.health import linear_score
 from feedwarden.functions.risk import refresh_rules
-from feedwarden.functions.times import utc_date
-from feedwarden.plans.daily import Feed, Step, publish_risk_tables, run_feeds
+from feedwarden.plans.daily import Feed, Step, run_feeds
+from feedwarden.plans.publishing import publish_risk_tables, publish_summary
 from feedwarden.sources import landing
 from feedwarden.sources.schemas import BRONZE_TABLES
 from feedwarden.sources.warehouse import Warehouse
@@ -63,6 +63,5 @@ def run_refresh(spark: SparkSession, input_dir: str, output_dir: str | None, as_
     source, lake = Lake(spark, input_dir, as_of), Lake(spark, output_dir, as_of)
     issues = lake.read("issues") if lake.warehouse.exists("issues") else source.issues()
     run_feeds(source.warehouse, lake, FEEDS)
-    row = summary.daily_summary(lake.repo_counters(), issues, lake.packages(), lake.cve_details(), as_of, linear_score())
-    stored = lake.warehouse.upsert("daily_security_summary", row, ["summary_date"])
-    return stored.where(F.col("summary_date") == utc_date(as_of))
+    silver = lake.repo_counters(), issues, lake.packages(), lake.cve_details()
+    return publish_summary(summary.daily_summary(*silver, as_of, linear_score()), lake.warehouse, as_of)

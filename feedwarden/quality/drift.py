@@ -5,10 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.functions.payloads import json_object, json_objects
+from feedwarden.functions.payloads import parse_payload
 from feedwarden.operators.joins import stack
 from feedwarden.operators.sizing import spread
-from feedwarden.sources.feeds import cve_objects, page_key, with_digest
+from feedwarden.sources.feeds import cve_objects, listed_objects, page_key, with_digest
 from feedwarden.sources.schemas import CVE_RECORD, PACKAGE_RECORD, REPOSITORY_RECORD
 
 _ANY_OBJECT = "map<string, string>"
@@ -31,10 +31,10 @@ def field_usage(pages: DataFrame, records: Column, declared: Collection[str]) ->
 
 def schema_drift(package_pages: DataFrame, cve_pages: DataFrame, repository_pages: DataFrame) -> DataFrame:
     """``field_usage`` for the three main feeds."""
-    payload = F.col("raw_data")
+    whole_payload = F.array(parse_payload(F.col("raw_data"), _ANY_OBJECT))
     usage = {
-        "packages_raw": field_usage(package_pages, json_objects(payload, _ANY_OBJECT), PACKAGE_RECORD),
+        "packages_raw": field_usage(package_pages, listed_objects(_ANY_OBJECT), PACKAGE_RECORD),
         "cve_raw": field_usage(cve_pages, cve_objects(_ANY_OBJECT), CVE_RECORD),
-        "repository_raw": field_usage(repository_pages, F.array(json_object(payload, _ANY_OBJECT)), REPOSITORY_RECORD),
+        "repository_raw": field_usage(repository_pages, whole_payload, REPOSITORY_RECORD),
     }
     return stack(usage, "table_name")

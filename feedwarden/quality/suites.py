@@ -65,16 +65,21 @@ def broken_pages(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack({name: _with_envelope(pages).where(_is_broken(name)) for name, pages in tables.items()}, "table_name")
 
 
-def bronze_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per bronze table: whether it has the envelope columns, any rows, and no empty or broken page."""
+def bronze_report(tables: Mapping[str, DataFrame], broken: DataFrame) -> DataFrame:
+    """Per bronze table: whether it has the envelope columns, any rows, no empty page and none among ``broken``."""
 
-    def report(name: str, pages: DataFrame) -> DataFrame:
+    def report(pages: DataFrame) -> DataFrame:
         suite = [
             checks.has_columns(pages.columns, ENVELOPE),
             checks.row_count_range(min_rows=1),
             checks.no_rows("empty_rows", F.coalesce("record_count", F.lit(0)) <= 0),
-            checks.no_rows("broken_rows", _is_broken(name)),
         ]
         return checks.measure_together(_with_envelope(pages), suite)
 
-    return stack({name: report(name, pages) for name, pages in tables.items()}, "table_name")
+    reports = stack({name: report(pages) for name, pages in tables.items()}, "table_name")
+    broken_rows = F.coalesce("count", F.lit(0))
+    return reports.join(broken.groupBy("table_name").count(), "table_name", "left").select(
+        *reports.drop("passed").columns,
+        broken_rows.alias("broken_rows"),
+        (F.col("passed") & (broken_rows == 0)).alias("passed"),
+    )

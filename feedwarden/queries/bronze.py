@@ -31,7 +31,8 @@ def ingest_repository_feeds(spark: SparkSession, data_dir: str, output_dir: str
     """Append the landed repository, issue, release and contributor responses; returns those four tables."""
     output = Warehouse(spark, output_dir)
     ingest.ingest_repositories(Lake(spark, data_dir).read("api_responses"), output)
-    return stack({name: output.read(name).select(*REPOSITORY_ENVELOPE) for name in REPOSITORY_SOURCES}, "table_name")
+    tables = {name: output.read_or_empty(name).select(*REPOSITORY_ENVELOPE) for name in REPOSITORY_SOURCES}
+    return stack(tables, "table_name")
 
 
 def ingest_cve_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,3 +64,13 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest fetches of each bronze table."""
     return reports.recent_fetches(Lake(spark, data_dir).bronze_tables())
+
+
+def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed and throttled requests, and recovered and lost pages, per feed of the landed responses."""
+    return reports.fetch_reliability(Lake(spark, data_dir).read("api_responses"))
+
+
+def incomplete_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed fetches that lack a page and should be repeated."""
+    return reports.incomplete_fetches(Lake(spark, data_dir).read("api_responses"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.plans.incremental import HISTORY, update_package_history
 from feedwarden.reports import history as reports
-from feedwarden.sources.feeds import package_records
 from feedwarden.sources.snapshots import earlier_snapshots
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import history
@@ -28,7 +27,8 @@ def classify_package_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, changed and unchanged packages in every snapshot."""
-    return reports.change_counts(history.sightings(package_records(Lake(spark, data_dir).read("packages_raw"))))
+    records = history.tracked_records(Lake(spark, data_dir).read("packages_raw"))
+    return reports.change_counts(history.sightings(records))
 
 
 def history_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +71,14 @@ def package_state_at_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with the package version then in force, and whether it has changed since."""
     lake = Lake(spark, data_dir)
     return reports.state_at_review(lake.package_history(), lake.read("package_reviews"))
+
+
+def vanished_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packages that the registry has stopped listing, and when each was last seen."""
+    return reports.vanished(Lake(spark, data_dir).package_history())
+
+
+def stale_clearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleared packages that have changed since an analyst cleared them."""
+    lake = Lake(spark, data_dir)
+    return reports.stale_clearances(lake.package_history(), lake.read("package_reviews"))

@@ -3,12 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwarden.functions.risk import refresh_rules
 from feedwarden.operators.joins import stack
-from feedwarden.plans.daily import publish_packages, publish_risk_tables
+from feedwarden.plans.publishing import publish_packages, publish_risk_tables
 from feedwarden.reports import packages as reports
-from feedwarden.sources.snapshots import latest_snapshot, snapshot_as_of
+from feedwarden.sources import snapshots
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import packages, reviews
 from feedwarden.tables.lake import DEFAULT_AS_OF, Lake
@@ -67,8 +68,11 @@ def packages_time_travel(
 ) -> DataFrame:
     """The packages of the snapshot numbered ``version`` and of the one in force ``at`` a time, side by side."""
     pages = Lake(spark, data_dir).read("packages_raw")
-    snapshots = {"version": snapshot_as_of(pages, version=version), "timestamp": snapshot_as_of(pages, at=at)}
-    return stack({selector: reports.past_packages(chosen) for selector, chosen in snapshots.items()}, "selector")
+    selected = {
+        "version": reports.past_packages(snapshots.numbered_snapshot(pages, version), F.lit(version)),
+        "timestamp": reports.past_packages(snapshots.snapshot_at(pages, at), snapshots.snapshot_number_at(pages, at)),
+    }
+    return stack(selected, "selector")
 
 
 def suspicious_patterns(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -104,7 +108,7 @@ def top_threats(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS
 
 def upstream_flagged_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current packages that the registry itself warns about."""
-    return reports.upstream_flagged(latest_snapshot(Lake(spark, data_dir).read("packages_raw")))
+    return reports.upstream_flagged(snapshots.latest_snapshot(Lake(spark, data_dir).read("packages_raw")))
 
 
 def registry_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +119,9 @@ def registry_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_download_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated 50th, 90th and 99th percentile of downloads in every registry snapshot."""
     return reports.download_percentiles(Lake(spark, data_dir).read("packages_raw"))
+
+
+def risk_flag_precision(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How often analysts block the packages that each risk rule flags."""
+    lake = Lake(spark, data_dir, as_of)
+    return reports.flag_precision(lake.best_packages(), lake.read("package_reviews"))

@@ -99,8 +99,8 @@ def check_bronze_contracts(spark: SparkSession, data_dir: str, output_dir: str |
     """Validate every bronze table's columns, counts and payloads, and copy broken pages to ``quarantine``."""
     source = Warehouse(spark, data_dir)
     tables = {name: source.read_evolved(name) for name in BRONZE_TABLES}
-    Warehouse(spark, output_dir).replace("quarantine", suites.broken_pages(tables))
-    return suites.bronze_report(tables)
+    quarantine = Warehouse(spark, output_dir).replace("quarantine", suites.broken_pages(tables))
+    return suites.bronze_report(tables, quarantine)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

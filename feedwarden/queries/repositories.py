@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from feedwarden.plans.daily import publish_releases
+from feedwarden.plans.publishing import publish_releases
 from feedwarden.reports import repositories as reports
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import repositories
@@ -72,6 +72,11 @@ def dash_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return repositories.latest_counters(Lake(spark, data_dir).repo_counters())
 
 
+def recent_repo_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository's five newest snapshots of stars, forks, open issues and watchers."""
+    return reports.recent_snapshots(Lake(spark, data_dir).repo_counters())
+
+
 def dash_issue_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of open, closed, pull-request and security issues."""
     return reports.issue_overview(Lake(spark, data_dir).issues())

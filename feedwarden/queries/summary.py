@@ -3,10 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedwarden.functions.times import utc_date
 from feedwarden.plans.daily import run_daily
+from feedwarden.plans.publishing import publish_summary
 from feedwarden.plans.refresh import run_refresh
 from feedwarden.reports import summary as reports
 from feedwarden.sources.warehouse import Warehouse
@@ -31,9 +30,7 @@ def gold_daily_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Upsert the day's row of ``daily_security_summary``, with the capped health score, and return it."""
-    row = Lake(spark, data_dir, as_of).summarize()
-    stored = Warehouse(spark, output_dir).upsert("daily_security_summary", row, ["summary_date"])
-    return stored.where(F.col("summary_date") == utc_date(as_of))
+    return publish_summary(Lake(spark, data_dir, as_of).summarize(), Warehouse(spark, output_dir), as_of)
 
 
 def score_trend_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,3 +46,8 @@ def dash_security_score(spark: SparkSession, data_dir: str, as_of: datetime = DE
 def dash_key_metrics(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The latest day's eight headline counters."""
     return reports.key_metrics(Lake(spark, data_dir, as_of).daily_summaries())
+
+
+def dash_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health score day by day, with its status word and the findings behind it."""
+    return reports.score_over_time(Lake(spark, data_dir).score_trend())

@@ -4,24 +4,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.functions.risk import daily_rules
 from feedwarden.models import anomaly, classifier, features
 from feedwarden.sources.feeds import package_records
 from feedwarden.sources.snapshots import latest_snapshot
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables.lake import DEFAULT_AS_OF, Lake
-from feedwarden.tables.packages import current_best_records, score_risk
 from feedwarden.threats import adoption, downloads, names, publishers, vulnerabilities
 
 
 def typosquat_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packages whose names are one or two edits from one of the 500 most downloaded."""
-    return names.typosquat_candidates(current_best_records(Lake(spark, data_dir).read("packages_raw")))
+    return names.typosquat_candidates(Lake(spark, data_dir).best_packages())
 
 
 def lookalike_name_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of near-identical names over the whole registry."""
-    return names.lookalike_families(package_records(latest_snapshot(Lake(spark, data_dir).read("packages_raw"))))
+    snapshot = latest_snapshot(Lake(spark, data_dir).read("packages_raw"))
+    return names.lookalike_families(package_records(snapshot, ["name"]))
 
 
 def takeover_signals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -31,13 +30,13 @@ def takeover_signals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
 
 def publisher_risk_rollup(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Suspicious packages and downloads per publisher."""
-    current = current_best_records(Lake(spark, data_dir).read("packages_raw"))
-    return publishers.risk_rollup(score_risk(current, daily_rules(as_of)))
+    return publishers.risk_rollup(Lake(spark, data_dir, as_of).best_packages())
 
 
 def publisher_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of publishers that are linked by chains of package transfers."""
-    return publishers.transfer_groups(package_records(Lake(spark, data_dir).read("packages_raw")))
+    pages = Lake(spark, data_dir).read("packages_raw")
+    return publishers.transfer_groups(package_records(pages, ["package_id", "publisher_id", "source_flagged"]))
 
 
 def download_velocity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def download_velocity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame
 
 def unverified_top_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unverified publishers' packages among the top tenth by downloads."""
-    return downloads.unverified_top_decile(current_best_records(Lake(spark, data_dir).read("packages_raw")))
+    return downloads.unverified_top_decile(Lake(spark, data_dir).best_packages())
 
 
 def vulnerability_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,8 +59,7 @@ def vulnerability_timeline(spark: SparkSession, data_dir: str, output_dir: str |
 def package_cve_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packages built from repositories with known or unpatched CVEs."""
     lake = Lake(spark, data_dir)
-    current = current_best_records(lake.read("packages_raw"))
-    return vulnerabilities.package_exposure(current, lake.cve_details(), lake.releases())
+    return vulnerabilities.package_exposure(lake.best_packages(), lake.cve_details(), lake.releases())
 
 
 def repo_health_scores(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

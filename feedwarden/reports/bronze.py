@@ -1,12 +1,14 @@
-"""What has been fetched and stored. None of these reads a stored payload."""
+"""What has been fetched and stored, and what was lost on the way."""
 
 from collections.abc import Mapping
+from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.joins import stack, union_all
 from feedwarden.operators.selection import top_per_key
+from feedwarden.sources import landing
 
 
 def _volume() -> list[Column]:
@@ -24,7 +26,56 @@ def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def recent_fetches(tables: Mapping[str, DataFrame], k: int = 5) -> DataFrame:
     """Each table's ``k`` newest fetches, with their responses and records."""
-    fetch = ["repo_name", "source", "fetched_at"]
-    fetches = stack(tables, "table_name").groupBy("table_name", *fetch).agg(*_volume())
+    pages = stack(tables, "table_name").withColumn("hour", F.floor(F.unix_seconds("fetched_at") / 3600))
+    # The k newest fetches lie within the k newest hours that have any, so only those hours' pages are grouped.
+    hours = top_per_key(pages.select("table_name", "hour").distinct(), ["table_name"], [F.desc("hour")], k)
+    recent = pages.join(F.broadcast(hours), ["table_name", "hour"], "left_semi")
+    repo_name = F.col("repo_name") if "repo_name" in pages.columns else F.lit(None).cast("string").alias("repo_name")
+    fetches = recent.groupBy("table_name", repo_name, "source", "fetched_at").agg(*_volume())
     newest = top_per_key(fetches, ["table_name"], [F.desc("fetched_at"), "source", "repo_name"], k)
-    return newest.select("table_name", "row_rank", *fetch, "responses", "records")
+    return newest.select("table_name", "row_rank", "repo_name", "source", "fetched_at", "responses", "records")
+
+
+def _page_outcomes(responses: DataFrame) -> DataFrame:
+    """Per requested page: its attempts, how they ended and the lowest request budget that they reported."""
+    attempts = responses.select(
+        *landing.FETCH_KEY,
+        "page_no",
+        "fetched_at",
+        "status_code",
+        landing.is_usable().alias("is_usable"),
+        landing.rate_limit_remaining().alias("remaining"),
+    ).distinct()
+    return attempts.groupBy(*landing.FETCH_KEY, "page_no").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(~F.col("is_usable")).alias("failed_attempts"),
+        F.count_if(F.col("status_code") == HTTPStatus.TOO_MANY_REQUESTS.value).alias("throttled_attempts"),
+        F.bool_or("is_usable").alias("arrived"),
+        F.min("remaining").alias("remaining"),
+    )
+
+
+def fetch_reliability(responses: DataFrame) -> DataFrame:
+    """Per feed: how many requests failed or were throttled, and how many pages a retry saved or none did."""
+    is_lookup = F.col("source").startswith(landing.CVE_LOOKUP_PREFIX)
+    feed = F.when(is_lookup, landing.CVE_LOOKUP_PREFIX.rstrip("_")).otherwise(F.col("source"))
+    return (
+        _page_outcomes(responses)
+        .groupBy(feed.alias("feed"))
+        .agg(
+            F.count("*").alias("pages"),
+            *(F.sum(name).alias(name) for name in ("attempts", "failed_attempts", "throttled_attempts")),
+            F.count_if(F.col("arrived") & (F.col("failed_attempts") > 0)).alias("recovered_pages"),
+            F.count_if(~F.col("arrived")).alias("lost_pages"),
+            F.min("remaining").alias("lowest_rate_limit_remaining"),
+        )
+    )
+
+
+def incomplete_fetches(responses: DataFrame) -> DataFrame:
+    """The fetches worth repeating: some page up to the last one asked for has no usable response."""
+    fetches = _page_outcomes(responses.where(F.col("page_no") >= 1)).groupBy(*landing.FETCH_KEY)
+    counted = fetches.agg(
+        F.max("page_no").alias("last_page"), (F.max("page_no") - F.count_if("arrived")).alias("missing_pages")
+    )
+    return counted.where(F.col("missing_pages") > 0)

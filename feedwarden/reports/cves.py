@@ -13,7 +13,7 @@ from feedwarden.functions.text import mentions_any, preview
 from feedwarden.functions.times import instant
 from feedwarden.operators.ordering import paginate
 from feedwarden.operators.selection import top_rows
-from feedwarden.sources.feeds import count_pages_once, cve_records
+from feedwarden.sources.feeds import cve_records, distinct_records
 from feedwarden.sources.landing import RECENT_CVES_SOURCE
 
 _LEADER_COLUMNS = ("row_rank", "cve_id", "cvss_score", "severity")
@@ -41,7 +41,7 @@ def top_relevant(cves: DataFrame, k: int = 10) -> DataFrame:
 
 def severity_summary(cves: DataFrame) -> DataFrame:
     """Per severity: the count, mean and top score, relevant count and publication range."""
-    # Averaged as decimals, since a sum of doubles could round a mean of exactly 7.25 either way.
+    # Averaged as decimals, since a sum of doubles could put a mean of exactly 7.25 on either side.
     mean_score = F.round(F.avg(F.col("cvss_score").try_cast("decimal(28, 10)")), 1).cast("double")
     return cves.groupBy("severity").agg(
         F.count("*").alias("cve_count"),
@@ -62,21 +62,22 @@ def feed_severity(pages: DataFrame) -> DataFrame:
     """Each fetch of recent CVEs by the feed's own version 3.1 label, which is never derived from a score."""
     records = cve_records(pages.where(F.col("source") == RECENT_CVES_SOURCE)).where("has_v3")
     label = F.coalesce("v3_severity", F.lit("UNKNOWN")).alias("severity")
-    return count_pages_once(records).groupBy("fetched_at", label).agg(F.count("*").alias("cve_count"))
+    return distinct_records(records, label).groupBy("fetched_at", "severity").agg(F.count("*").alias("cve_count"))
 
 
 def response_digest(pages: DataFrame, k: int = 3) -> DataFrame:
     """The first ``k`` CVEs of every response, in a form fit for a log."""
     score = F.col("v3_score")
-    return count_pages_once(cve_records(pages).where(F.col("list_position") < k)).select(
-        "source",
-        "fetched_at",
-        "list_position",
+    lines = distinct_records(
+        cve_records(pages).where(F.col("list_position") < k),
         F.coalesce("cve_id", F.lit("Unknown")).alias("cve_id"),
         F.when(score.isNull(), "N/A").otherwise(F.format_string("%.1f", score)).alias("score_text"),
         F.coalesce("v3_severity", F.lit("N/A")).alias("severity"),
         preview(F.coalesce("description", F.lit("No description")), 100),
     )
+    return lines.select(
+        "source", "fetched_at", "list_position", "cve_id", "score_text", "severity", "description_preview"
+    )
 
 
 def matching(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feedwarden.operators import scd2
 from feedwarden.operators.selection import top_rows
+from feedwarden.session import checkpoint
 from feedwarden.tables.history import KEY
-from feedwarden.tables.reviews import decisions
+from feedwarden.tables.reviews import decisions, latest_decisions
 
 
 def change_counts(sightings: DataFrame) -> DataFrame:
@@ -19,14 +20,32 @@ def change_counts(sightings: DataFrame) -> DataFrame:
 
 def current_versions(history: DataFrame) -> DataFrame:
     """The open version of every package ever seen, vanished ones included."""
-    columns = "package_id name version publisher_id is_verified downloads risk_score valid_from _updated_at"
-    return history.where("is_current").select(*columns.split())
+    return history.where("is_current").select(
+        "package_id",
+        "name",
+        "version",
+        "publisher_id",
+        "is_verified",
+        "downloads",
+        "risk_score",
+        "valid_from",
+        "_updated_at",
+    )
 
 
 def state_at(history: DataFrame, at: datetime) -> DataFrame:
     """Every package as it was at one time."""
-    columns = "package_id name description version publisher_id is_verified risk_score valid_from valid_to"
-    return scd2.versions_at(history, at).select(*columns.split())
+    return scd2.versions_at(history, at).select(
+        "package_id",
+        "name",
+        "description",
+        "version",
+        "publisher_id",
+        "is_verified",
+        "risk_score",
+        "valid_from",
+        "valid_to",
+    )
 
 
 def audit_trail(history: DataFrame, packages: DataFrame) -> DataFrame:
@@ -35,7 +54,13 @@ def audit_trail(history: DataFrame, packages: DataFrame) -> DataFrame:
     return versions.select(
         KEY,
         F.row_number().over(Window.partitionBy(KEY).orderBy("valid_from")).alias("version_no"),
-        *"name description version publisher_id is_verified valid_from valid_to".split(),
+        "name",
+        "description",
+        "version",
+        "publisher_id",
+        "is_verified",
+        "valid_from",
+        "valid_to",
     )
 
 
@@ -48,7 +73,13 @@ def state_at_review(history: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each review with the version that the analyst saw, and whether the package has changed since."""
     seen = scd2.attach_version(reviews, history, KEY, at="reviewed_at")
     return seen.select(
-        *"review_id package_id reviewed_at version publisher_id risk_score valid_from".split(),
+        "review_id",
+        "package_id",
+        "reviewed_at",
+        "version",
+        "publisher_id",
+        "risk_score",
+        "valid_from",
         (~F.col("is_current")).alias("changed_since"),
     )
 
@@ -72,19 +103,44 @@ def most_changed(history: DataFrame, k: int = 10) -> DataFrame:
 
 def diff(history: DataFrame, before: datetime, after: datetime) -> DataFrame:
     """Whether each package was added, changed or left alone between two times. An undone edit is no change."""
+    state = F.struct("record_hash", "version", "publisher_id")
+    states = (
+        history.where(scd2.in_force(before) | scd2.in_force(after))
+        .groupBy(KEY)
+        .agg(*(F.max(F.when(scd2.in_force(at), state)).alias(name) for name, at in (("old", before), ("new", after))))
+    )
+    old_hash, new_hash = F.col("old.record_hash"), F.col("new.record_hash")
+    diff_type = F.when(old_hash.isNull(), "ADDED").when(old_hash != new_hash, "CHANGED").otherwise("UNCHANGED")
+    return states.dropna(subset="new").select(
+        KEY,
+        diff_type.alias("diff_type"),
+        F.col("old.version").alias("version_before"),
+        F.col("new.version").alias("version_after"),
+        F.col("old.publisher_id").alias("publisher_before"),
+        F.col("new.publisher_id").alias("publisher_after"),
+    )
 
-    def state(at: datetime, suffix: str) -> DataFrame:
-        return scd2.versions_at(history, at).select(
-            KEY,
-            F.col("record_hash").alias(f"hash_{suffix}"),
-            F.col("version").alias(f"version_{suffix}"),
-            F.col("publisher_id").alias(f"publisher_{suffix}"),
-        )
 
-    old, new = F.col("hash_before"), F.col("hash_after")
-    diff_type = F.when(old.isNull(), "ADDED").when(old != new, "CHANGED").otherwise("UNCHANGED")
+def vanished(history: DataFrame) -> DataFrame:
+    """The packages that the newest snapshot no longer lists. The history itself never closes their versions."""
+    current = checkpoint(history.where("is_current").select(KEY, "name", "publisher_id", "risk_score", "_updated_at"))
+    newest = current.agg(F.max("_updated_at")).scalar()
+    return current.where(F.col("_updated_at") < newest).withColumnRenamed("_updated_at", "last_seen_at")
+
+
+def stale_clearances(history: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Packages that have changed since their latest review cleared them, and so need another look."""
+    cleared = latest_decisions(reviews).where(F.col("review_status") == "CLEARED")
+    cleared_at = F.col("reviewed_at")
+    reviewed, publisher = scd2.in_force(cleared_at), F.coalesce("publisher_id", F.lit(""))
     return (
-        state(after, "after")
-        .join(state(before, "before"), KEY, "left")
-        .select(KEY, diff_type.alias("diff_type"), *"version_before version_after publisher_before publisher_after".split())
+        history.join(cleared.select(KEY, "reviewed_at"), KEY)
+        .groupBy(KEY, cleared_at.alias("cleared_at"))
+        .agg(
+            F.count_if(F.col("valid_from") > cleared_at).alias("changes_since"),
+            F.max(F.when(reviewed, F.col("version"))).alias("cleared_version"),
+            F.max_by("version", "valid_from").alias("current_version"),
+            (F.max(F.when(reviewed, publisher)) != F.max_by(publisher, "valid_from")).alias("publisher_changed"),
+        )
+        .where((F.col("changes_since") > 0) & F.isnotnull("publisher_changed"))
     )

@@ -9,8 +9,9 @@ from feedwarden.functions.risk import daily_rules
 from feedwarden.functions.text import preview
 from feedwarden.functions.times import utc_date
 from feedwarden.operators.selection import top_rows
-from feedwarden.sources.feeds import count_pages_once, package_records
+from feedwarden.sources.feeds import distinct_records, package_records
 from feedwarden.tables.packages import score_risk
+from feedwarden.tables.reviews import VERDICTS, latest_decisions
 
 
 def _by_identity() -> list[Column]:
@@ -38,8 +39,15 @@ def riskiest(scores: DataFrame, k: int = 10) -> DataFrame:
     """The riskiest packages, with their download rate and age."""
     leaders = top_rows(scores.where(F.col("risk_score") > 0), _by_risk_and_reach(), k)
     return leaders.select(
-        *"row_rank package_id name risk_score risk_flags downloads".split(),
-        *"downloads_per_day is_verified days_since_creation".split(),
+        "row_rank",
+        "package_id",
+        "name",
+        "risk_score",
+        "risk_flags",
+        "downloads",
+        "downloads_per_day",
+        "is_verified",
+        "days_since_creation",
     )
 
 
@@ -63,7 +71,7 @@ def risk_profile(packages: DataFrame) -> DataFrame:
 
 def upstream_flagged(pages: DataFrame) -> DataFrame:
     """The packages in these pages that the registry itself warns about."""
-    return count_pages_once(package_records(pages).where("source_flagged")).select(
+    return package_records(pages, distinct=True).where("source_flagged").select(
         "package_id",
         "name",
         preview("description", 60),
@@ -76,8 +84,9 @@ def upstream_flagged(pages: DataFrame) -> DataFrame:
 def feed_profile(pages: DataFrame) -> DataFrame:
     """Per snapshot: its size, the verified and registry-flagged shares, and its downloads."""
     total, verified, flagged = F.count("*"), F.count_if("is_verified"), F.count_if("source_flagged")
-    snapshots = count_pages_once(package_records(pages)).groupBy(F.col("fetched_at").alias("snapshot_at"))
-    return snapshots.agg(
+    columns = ["is_verified", "source_flagged", "downloads"]
+    records = distinct_records(package_records(pages, columns), *columns)
+    return records.groupBy(F.col("fetched_at").alias("snapshot_at")).agg(
         total.alias("total_packages"),
         verified.alias("verified_packages"),
         flagged.alias("flagged_packages"),
@@ -89,7 +98,7 @@ def feed_profile(pages: DataFrame) -> DataFrame:
 
 def download_percentiles(pages: DataFrame, ranks: Sequence[int] = (50, 90, 99), accuracy: int = 10_000) -> DataFrame:
     """Per snapshot, the downloads at each percentile, off by at most one part in ``accuracy`` of the packages."""
-    records = count_pages_once(package_records(pages).dropna(subset="downloads"))
+    records = distinct_records(package_records(pages, ["downloads"]).dropna(subset="downloads"), "downloads")
     sketched = records.groupBy(F.col("fetched_at").alias("snapshot_at")).agg(
         F.count("*").alias("value_count"),
         F.percentile_approx("downloads", [rank / 100 for rank in ranks], accuracy).alias("values"),
@@ -98,11 +107,29 @@ def download_percentiles(pages: DataFrame, ranks: Sequence[int] = (50, 90, 99),
     return sketched.select("*", by_rank).select("snapshot_at", "percentile_rank", "value_count", "approx_downloads")
 
 
-def past_packages(snapshot: DataFrame) -> DataFrame:
-    """The packages of a numbered snapshot, scored as they were at its time."""
-    scored = score_risk(count_pages_once(package_records(snapshot)), daily_rules(F.col("fetched_at")))
+def past_packages(snapshot: DataFrame, number: Column) -> DataFrame:
+    """The packages of one snapshot, under its number and scored as they were at its time."""
+    scored = score_risk(package_records(snapshot, distinct=True), daily_rules(F.col("fetched_at")))
     return scored.select(
-        "snapshot_no",
+        number.alias("snapshot_no"),
         F.col("fetched_at").alias("snapshot_at"),
-        *"package_id name version publisher_id downloads risk_score".split(),
+        "package_id",
+        "name",
+        "version",
+        "publisher_id",
+        "downloads",
+        "risk_score",
+    )
+
+
+def flag_precision(packages: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per risk flag, from one row per package: how many carry it, and how many of those judged were blocked."""
+    verdicts = latest_decisions(reviews, VERDICTS).select("package_id", "review_status")
+    flags = packages.join(verdicts, "package_id", "left").withColumn("risk_flag", F.explode("risk_flags"))
+    judged, blocked = F.count("review_status"), F.count_if(F.col("review_status") == "BLOCKED")
+    return flags.groupBy("risk_flag").agg(
+        F.count("*").alias("flagged_packages"),
+        judged.alias("judged_packages"),
+        blocked.alias("blocked_packages"),
+        F.try_divide(blocked, judged).alias("blocked_share"),
     )

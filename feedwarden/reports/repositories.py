@@ -11,14 +11,20 @@ from feedwarden.functions.times import utc_date
 from feedwarden.operators.joins import union_all
 from feedwarden.operators.ordering import paginate
 from feedwarden.operators.selection import top_per_key, top_rows
-from feedwarden.sources.feeds import count_pages_once, event_records, issue_records
-from feedwarden.tables.repositories import is_open
+from feedwarden.sources.feeds import distinct_records, event_records, issue_records
+from feedwarden.tables.repositories import is_open, newest_counters_first
 
 # The labels that a search for security issues asks for, and those that the feed profile counts in any case.
 SECURITY_SEARCH_LABELS = ("security", "vulnerability", "cve")
 SECURITY_FEED_LABELS = (*SECURITY_SEARCH_LABELS, "exploit", "malicious")
 
 
+def recent_snapshots(metrics: DataFrame, k: int = 5) -> DataFrame:
+    """Each repository's ``k`` newest readable snapshots of its counters."""
+    newest = top_per_key(metrics.dropna(subset="repo_name"), ["repo_name"], newest_counters_first(), k)
+    return newest.select("repo_name", "row_rank", "snapshot_at", "stars", "forks", "open_issues", "watchers")
+
+
 def issue_overview(issues: DataFrame) -> DataFrame:
     """One row: open, closed, pull-request, security and all issues."""
     return issues.agg(
@@ -47,16 +53,18 @@ def recent_security_issues(issues: DataFrame, k: int = 10) -> DataFrame:
     """The newest security issues over all repositories."""
     order = [F.desc("created_at"), "repo_name", F.asc_nulls_last("issue_id")]
     leaders = top_rows(issues.where("is_security_related"), order, k)
-    return leaders.select(*"row_rank repo_name issue_number title state labels days_open created_at".split())
+    return leaders.select(
+        "row_rank", "repo_name", "issue_number", "title", "state", "labels", "days_open", "created_at"
+    )
 
 
 def issue_feed_profile(pages: DataFrame) -> DataFrame:
     """Every issue fetch as it arrived. Whatever is not open counts as closed, and an empty fetch gives zeros."""
     tagged = F.exists("labels", lambda label: F.lower(label).isin(*SECURITY_FEED_LABELS))
-    records = issue_records(pages, keep_empty=True).withColumns({"is_open": is_open(), "is_tagged": tagged})
+    records = issue_records(pages, ["state", "labels"], keep_empty=True)
+    issues = distinct_records(records, is_open().alias("is_open"), tagged.alias("is_tagged"))
     total, still_open = F.count("list_position"), F.count_if("is_open")
-    fetches = count_pages_once(records).groupBy("repo_name", "fetched_at")
-    return fetches.agg(
+    return issues.groupBy("repo_name", "fetched_at").agg(
         total.alias("total_issues"),
         still_open.alias("open_issues"),
         (total - still_open).alias("closed_issues"),
@@ -94,7 +102,7 @@ def active_actors(pages: DataFrame, precision: int = 14) -> DataFrame:
     Events are sketched once per repository and month, and the totals merge those sketches. A sketch has at
     most 2 ** ``precision`` registers, which by default gives a standard error of 0.8%.
     """
-    events = event_records(pages).dropna(subset="actor")
+    events = event_records(pages, ["actor", "created_at"]).dropna(subset="actor")
     month = F.trunc(utc_date(F.col("created_at")), "month").alias("month_start")
     sketch = F.hll_sketch_agg(F.xxhash64("actor"), precision).alias("sketch")
     sketches = events.groupBy("repo_name", month).agg(sketch).dropna(subset="month_start")

@@ -7,9 +7,15 @@ from feedwarden.functions.health import health_status
 from feedwarden.tables.summary import TREND_METRICS
 
 KEY_METRICS = (
-    "repo_stars repo_forks repo_open_issues total_packages suspicious_packages total_cves critical_cves "
-    "open_security_issues"
-).split()
+    "repo_stars",
+    "repo_forks",
+    "repo_open_issues",
+    "total_packages",
+    "suspicious_packages",
+    "total_cves",
+    "critical_cves",
+    "open_security_issues",
+)
 
 
 def latest_days(summaries: DataFrame, k: int = 1) -> DataFrame:
@@ -31,5 +37,6 @@ def key_metrics(summaries: DataFrame) -> DataFrame:
 
 
 def score_over_time(summaries: DataFrame) -> DataFrame:
-    """The score and the findings behind it, oldest day first."""
-    return summaries.select("summary_date", *TREND_METRICS).orderBy("summary_date")
+    """The score, its status word and the findings behind it, oldest day first."""
+    status = health_status(F.col("security_score")).alias("status")
+    return summaries.select("summary_date", *TREND_METRICS, status).orderBy("summary_date")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.operators.joins import stack
-from feedwarden.sources.schemas import INPUT_TABLES
+from feedwarden.session import run_concurrently
 from feedwarden.sources.warehouse import Warehouse
 
 
@@ -29,16 +29,27 @@ def prepare_namespace(spark: SparkSession, namespace: str, location: str) -> Non
         spark.sql(f"DROP TABLE IF EXISTS {probe}")
 
 
+def _view_text(warehouse: Warehouse, name: str) -> str:
+    table, files = warehouse.read(name), _identifier("parquet", warehouse.location(name))
+    # A partitioned table without rows has no file from which a view could learn its columns.
+    is_empty = table.isEmpty()
+    columns = ", ".join(
+        f"CAST({'NULL' if is_empty else _identifier(column)} AS {kind}) AS {_identifier(column)}"
+        for column, kind in table.dtypes
+    )
+    return f"SELECT {columns} WHERE false" if is_empty else f"SELECT {columns} FROM {files}"
+
+
 def expose_tables(warehouse: Warehouse, namespace: str, names: Iterable[str]) -> None:
     """Point a view in the namespace at each table's newest version. Missing tables are passed over.
 
-    No data is copied. Call it again after a job has replaced tables.
+    No data is copied. Call it again after a job has written to the tables.
     """
-    for name in filter(warehouse.exists, names):
-        declared = INPUT_TABLES.get(name, {})
-        columns = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items()) or "*"
-        files = _identifier("parquet", warehouse.location(name))
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_identifier(namespace, name)} AS SELECT {columns} FROM {files}")
+
+    def expose(name: str) -> None:
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_identifier(namespace, name)} AS {_view_text(warehouse, name)}")
+
+    run_concurrently(warehouse.spark, expose, filter(warehouse.exists, names))
 
 
 def count_rows(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
@@ -52,7 +63,9 @@ def count_rows(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> D
 
 def table_inventory(spark: SparkSession, namespace: str, names: Iterable[str]) -> DataFrame:
     """Which of the named tables the namespace has, and how many rows each holds."""
-    qualified = {name: _identifier(namespace, name) for name in names}
-    return count_rows(
-        spark, {name: spark.table(table) if spark.catalog.tableExists(table) else None for name, table in qualified.items()}
-    )
+
+    def table(name: str) -> DataFrame | None:
+        qualified = _identifier(namespace, name)
+        return spark.table(qualified) if spark.catalog.tableExists(qualified) else None
+
+    return count_rows(spark, {name: table(name) for name in names})

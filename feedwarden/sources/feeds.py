@@ -2,113 +2,188 @@
 
 A broken page has no records, unknown fields are ignored, and an unreadable value is null. Records keep their
 page's columns, apart from the payload, and gain ``payload_digest`` and their ``list_position`` in the page.
-Parsers do not remove repeated pages, since picking a key's best record does not need it; whatever counts or
-lists records passes them through ``count_pages_once``.
+
+A page may have been stored more than once. Picking a key's best record is not affected by that. To list whole
+records, parse with ``distinct=True``. To count them by a few columns, use ``distinct_records``, which shuffles
+those columns instead of the payloads.
 """
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.cvss import localized_text
-from feedwarden.functions.payloads import json_object, json_objects
+from feedwarden.functions.payloads import json_objects, parse_payload
 from feedwarden.functions.text import whole_number
 from feedwarden.functions.times import parse_time
 from feedwarden.operators.sizing import spread
 from feedwarden.sources import schemas
 from feedwarden.sources.schemas import struct_of
 
-# The payload field behind each repository counter. "watchers_count" merely repeats the stars.
-REPOSITORY_COUNTERS = {
-    "stars": "stargazers_count",
-    "forks": "forks_count",
-    "open_issues": "open_issues_count",
-    "watchers": "subscribers_count",
-    "repo_size_kb": "size",
-}
+
+def _fetch_columns(rows: DataFrame) -> list[str]:
+    return [name for name in ("fetched_at", "source", "repo_name") if name in rows.columns]
+
+
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each page once, with only the columns in which its stored copies are equal."""
+    return spread(pages.select(*_fetch_columns(pages), "raw_data"), "raw_data").distinct()
 
 
 def with_digest(pages: DataFrame) -> DataFrame:
-    """Add ``payload_digest``, which stands in for the payload wherever pages are compared."""
+    """Add ``payload_digest``, which stands in for the payload once that is parsed."""
     return pages.withColumn("payload_digest", F.unhex(F.md5("raw_data")))
 
 
 def page_key(rows: DataFrame) -> list[str]:
-    """The columns in which all stored copies of a page are equal."""
-    return [name for name in ("payload_digest", "fetched_at", "source", "repo_name") if name in rows.columns]
+    """The columns that tell which page a row with a digest came from."""
+    return ["payload_digest", *_fetch_columns(rows)]
 
 
-def count_pages_once(records: DataFrame) -> DataFrame:
-    """Drop the records that come from further copies of a page.
-
-    Doing this after parsing shuffles only the columns that the query goes on to use, never the payloads.
-    """
-    return records.dropDuplicates([*page_key(records), "list_position"])
+def distinct_records(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns, page key and position of each record, leaving out further copies of a page."""
+    return records.select(*page_key(records), "list_position", *columns).distinct()
 
 
-def unpack(pages: DataFrame, records: Column, keep_empty: bool = False) -> DataFrame:
-    """One row per element of ``records``, as ``record``; with ``keep_empty``, a null one for a page with none."""
+def _unpack(pages: DataFrame, records: Column, keep_empty: bool = False) -> DataFrame:
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return with_digest(spread(pages)).select("*", explode(records).alias("list_position", "record"))
+    return with_digest(pages).select("*", explode(records).alias("list_position", "record"))
 
 
-def _typed(unpacked: DataFrame, **columns: Column) -> DataFrame:
-    return unpacked.withColumns(columns).drop("raw_data", "record")
-
-
-def _listed(fields: dict[str, str]) -> Column:
-    return json_objects(F.col("raw_data"), struct_of(fields))
+# These expressions are cached, as building one takes hundreds of calls into the JVM.
+@cache
+def _field(path: str) -> Column:
+    value = F.col(f"record.{path}")
+    return parse_time(value) if path in schemas.TIME_FIELDS else value
 
 
-def _field(path: str) -> Column:
-    return F.col(f"record.{path}")
+@cache
+def listed_objects(record_type: str) -> Column:
+    """The objects of a page that is an array, each read as ``record_type``."""
+    return json_objects(F.col("raw_data"), record_type)
 
 
-def cve_objects(cve_type: str) -> Column:
-    """The ``cve`` objects of a page's ``vulnerabilities``, each read as ``cve_type``."""
-    entries = json_objects(F.col("raw_data"), f"struct<cve: {cve_type}>", under="vulnerabilities")
+@cache
+def cve_objects(record_type: str) -> Column:
+    """The ``cve`` objects of a page's ``vulnerabilities``, each read as ``record_type``."""
+    entries = json_objects(F.col("raw_data"), f"struct<cve: {record_type}>", under="vulnerabilities")
     return F.array_compact(entries["cve"])
 
 
-def package_records(pages: DataFrame) -> DataFrame:
-    """One row per listed package. ``source_flagged`` is the registry's own warning."""
-    return _typed(
-        unpack(pages, _listed(schemas.PACKAGE_RECORD)),
-        package_id=_field("id"),
-        name=_field("name"),
-        description=_field("description"),
-        version=_field("version"),
-        publisher_id=_field("publisher.id"),
-        publisher_name=_field("publisher.name"),
-        is_verified=_field("publisher.verified"),
-        downloads=_field("downloads"),
-        stars=_field("stars"),
-        license=_field("license"),
-        repository_url=_field("repository"),
-        keywords=_field("keywords"),
-        created_at=parse_time(_field("created_at")),
-        updated_at=parse_time(_field("updated_at")),
-        source_flagged=_field("_is_suspicious"),
-    )
+@dataclass(frozen=True)
+class ListParser:
+    """Parses a feed whose payload is a list of ``record``. ``paths`` gives the field behind each column."""
+
+    record: dict[str, str]
+    paths: dict[str, str]
+
+    def __call__(
+        self, pages: DataFrame, columns: Iterable[str] = (), *, distinct: bool = False, keep_empty: bool = False
+    ) -> DataFrame:
+        """One row per record; with ``keep_empty`` also one, without a position, for a page that has none.
+
+        Spark cannot prune fields inside an exploded payload, so naming the ``columns`` needed saves parsing.
+        """
+        paths = {name: self.paths[name] for name in columns or self.paths}
+        fields = {name: self.record[name] for name in (path.partition(".")[0] for path in paths.values())}
+        pages = distinct_pages(pages) if distinct else spread(pages)
+        unpacked = _unpack(pages, listed_objects(struct_of(fields)), keep_empty)
+        return unpacked.withColumns({name: _field(path) for name, path in paths.items()}).drop("raw_data", "record")
+
+
+package_records = ListParser(
+    schemas.PACKAGE_RECORD,
+    {
+        "package_id": "id",
+        "name": "name",
+        "description": "description",
+        "version": "version",
+        "publisher_id": "publisher.id",
+        "publisher_name": "publisher.name",
+        "is_verified": "publisher.verified",
+        "downloads": "downloads",
+        "stars": "stars",
+        "license": "license",
+        "repository_url": "repository",
+        "keywords": "keywords",
+        "created_at": "created_at",
+        "updated_at": "updated_at",
+        "source_flagged": "_is_suspicious",
+    },
+)
+
+issue_records = ListParser(
+    schemas.ISSUE_RECORD,
+    {
+        "issue_id": "id",
+        "issue_number": "number",
+        "title": "title",
+        "state": "state",
+        "body": "body",
+        "author": "user.login",
+        "comment_count": "comments",
+        "created_at": "created_at",
+        "updated_at": "updated_at",
+        "closed_at": "closed_at",
+        "labels": "labels.name",
+        "pull_request_url": "pull_request.url",
+    },
+)
+
+release_records = ListParser(
+    schemas.RELEASE_RECORD,
+    {
+        "release_id": "id",
+        "tag": "tag_name",
+        "name": "name",
+        "release_notes": "body",
+        "is_draft": "draft",
+        "is_prerelease": "prerelease",
+        "author": "author.login",
+        "created_at": "created_at",
+        "published_at": "published_at",
+    },
+)
+
+contributor_records = ListParser(schemas.CONTRIBUTOR_RECORD, {"login": "login", "contributions": "contributions"})
+
+event_records = ListParser(
+    schemas.EVENT_RECORD, {"event_id": "id", "event_type": "type", "actor": "actor.login", "created_at": "created_at"}
+)
 
 
 def cve_records(pages: DataFrame) -> DataFrame:
     """One row per CVE in a response, with its English text and its first CVSS 3.1 and 2 entries."""
     v3_entries = _field("metrics.cvssMetricV31")
     v3 = F.get(v3_entries, 0)["cvssData"]
-    return _typed(
-        unpack(pages, cve_objects(struct_of(schemas.CVE_RECORD))),
-        cve_id=_field("id"),
-        description=localized_text(_field("descriptions")),
-        status=_field("vulnStatus"),
-        published_date=parse_time(_field("published")),
-        last_modified=parse_time(_field("lastModified")),
-        has_v3=F.array_size(v3_entries) > 0,
-        v3_score=v3["baseScore"],
-        v3_severity=v3["baseSeverity"],
-        cvss_v3_vector=v3["vectorString"],
-        v2_score=F.get(_field("metrics.cvssMetricV2"), 0)["cvssData"]["baseScore"],
-        reference_urls=_field("references.url"),
-    )
+    columns = {
+        "cve_id": _field("id"),
+        "description": localized_text(_field("descriptions")),
+        "status": _field("vulnStatus"),
+        "published_date": _field("published"),
+        "last_modified": _field("lastModified"),
+        "has_v3": F.array_size(v3_entries) > 0,
+        "v3_score": v3["baseScore"],
+        "v3_severity": v3["baseSeverity"],
+        "cvss_v3_vector": v3["vectorString"],
+        "v2_score": F.get(_field("metrics.cvssMetricV2.cvssData.baseScore"), 0),
+        "reference_urls": _field("references.url"),
+    }
+    unpacked = _unpack(spread(pages), cve_objects(struct_of(schemas.CVE_RECORD)))
+    return unpacked.withColumns(columns).drop("raw_data", "record")
+
+
+# The payload field behind each repository counter. "watchers_count" merely repeats the stars.
+REPOSITORY_COUNTERS = {
+    "stars": "stargazers_count",
+    "forks": "forks_count",
+    "open_issues": "open_issues_count",
+    "watchers": "subscribers_count",
+    "repo_size_kb": "size",
+}
 
 
 def repository_records(pages: DataFrame, quoted_numbers: bool = False) -> DataFrame:
@@ -116,71 +191,15 @@ def repository_records(pages: DataFrame, quoted_numbers: bool = False) -> DataFr
 
     With ``quoted_numbers``, a counter such as ``"12"`` is read as that number.
     """
-    as_text = dict.fromkeys(REPOSITORY_COUNTERS.values(), "string") if quoted_numbers else {}
-    payload = json_object(F.col("raw_data"), struct_of(schemas.REPOSITORY_RECORD | as_text))
-    counters = {
-        name: whole_number(_field(field)) if quoted_numbers else _field(field)
-        for name, field in REPOSITORY_COUNTERS.items()
-    }
+    record, counters = schemas.REPOSITORY_RECORD, {name: _field(path) for name, path in REPOSITORY_COUNTERS.items()}
+    if quoted_numbers:
+        record = record | dict.fromkeys(REPOSITORY_COUNTERS.values(), "string")
+        counters = {name: whole_number(text) for name, text in counters.items()}
     others = {
         "full_name": _field("full_name"),
         "primary_language": _field("language"),
-        "repo_created_at": parse_time(_field("created_at")),
-        "last_push_at": parse_time(_field("pushed_at")),
+        "repo_created_at": _field("created_at"),
+        "last_push_at": _field("pushed_at"),
     }
-    return unpack(pages, F.array(payload)).withColumns(counters | others).drop("record")
-
-
-def issue_records(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per issue or pull request; with ``keep_empty``, one without a position for a page with none."""
-    return _typed(
-        unpack(pages, _listed(schemas.ISSUE_RECORD), keep_empty),
-        issue_id=_field("id"),
-        issue_number=_field("number"),
-        title=_field("title"),
-        state=_field("state"),
-        body=_field("body"),
-        author=_field("user.login"),
-        comment_count=_field("comments"),
-        created_at=parse_time(_field("created_at")),
-        updated_at=parse_time(_field("updated_at")),
-        closed_at=parse_time(_field("closed_at")),
-        labels=_field("labels.name"),
-        is_pull_request=_field("pull_request.url").isNotNull(),
-    )
-
-
-def release_records(pages: DataFrame) -> DataFrame:
-    """One row per release, drafts included."""
-    return _typed(
-        unpack(pages, _listed(schemas.RELEASE_RECORD)),
-        release_id=_field("id"),
-        tag=_field("tag_name"),
-        name=_field("name"),
-        release_notes=_field("body"),
-        is_draft=_field("draft"),
-        is_prerelease=_field("prerelease"),
-        author=_field("author.login"),
-        created_at=parse_time(_field("created_at")),
-        published_at=parse_time(_field("published_at")),
-    )
-
-
-def contributor_records(pages: DataFrame) -> DataFrame:
-    """One row per listed contributor."""
-    return _typed(
-        unpack(pages, _listed(schemas.CONTRIBUTOR_RECORD)),
-        login=_field("login"),
-        contributions=_field("contributions"),
-    )
-
-
-def event_records(pages: DataFrame) -> DataFrame:
-    """One row per delivery of a repository event."""
-    return _typed(
-        unpack(pages, _listed(schemas.EVENT_RECORD)),
-        event_id=_field("id"),
-        event_type=_field("type"),
-        actor=_field("actor.login"),
-        created_at=parse_time(_field("created_at")),
-    )
+    payload = parse_payload(F.col("raw_data"), struct_of(record))
+    return _unpack(spread(pages), F.array(payload)).withColumns(counters | others).drop("record")

@@ -7,7 +7,7 @@ Fetchers save every attempt, failures and retries included. A *fetch* is all res
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwarden.functions.payloads import is_json, record_count
+from feedwarden.functions.payloads import entry_count, is_json, record_count
 from feedwarden.functions.times import utc_date
 from feedwarden.operators.joins import lookup
 from feedwarden.operators.selection import best_per_key
@@ -39,36 +39,42 @@ def succeeded() -> Column:
     return F.col("status_code") < 400
 
 
-def numeric_header(name: str) -> Column:
-    """The first header of that name, in any case, if its value is a number of up to nine digits."""
-    value = F.get(F.filter("headers", lambda header: F.lower(header["name"]) == name.lower()), 0)["value"]
+def is_usable() -> Column:
+    """Whether a response succeeded and its body is valid JSON."""
+    return succeeded() & is_json(F.col("body"))
+
+
+def rate_limit_remaining() -> Column:
+    """The requests that the server still allowed, by its first such header; null unless that is a number."""
+    headers = F.filter("headers", lambda header: F.lower(header["name"]) == "x-ratelimit-remaining")
+    value = F.get(headers, 0)["value"]
     return F.when(value.rlike(r"^[0-9]{1,9}\z"), value).cast("int")
 
 
 def successful_responses(responses: DataFrame) -> DataFrame:
-    """The responses without an error status, each with the request budget that its server had left."""
-    remaining = numeric_header("X-RateLimit-Remaining")
-    return responses.where(succeeded()).withColumn("rate_limit_remaining", remaining).drop("headers")
+    """The responses without an error status, with ``rate_limit_remaining`` in place of their headers."""
+    return responses.where(succeeded()).withColumn("rate_limit_remaining", rate_limit_remaining()).drop("headers")
+
+
+def as_pages(responses: DataFrame, records_under: str | None = None) -> DataFrame:
+    """Complete the bronze envelope of responses: the body becomes ``raw_data``, with its day and record count."""
+    derived = {
+        "repo_name": F.nullif(F.regexp_extract("endpoint", r"^/repos/([^/]+/[^/]+)", 1), F.lit("")),
+        "ingestion_date": utc_date(F.col("fetched_at")).cast("string"),
+        "record_count": record_count(F.col("body"), records_under),
+    }
+    return responses.withColumns(derived).withColumnRenamed("body", "raw_data")
 
 
 def chosen_pages(responses: DataFrame, records_under: str | None = None) -> DataFrame:
-    """The latest successful, valid response of each page, in the bronze envelope.
+    """The latest usable response of each page, ``as_pages``.
 
     Every page takes the time of its fetch's first attempt, so that the pages form one snapshot.
     """
-    usable = responses.where(succeeded() & is_json(F.col("body")))
-    chosen = best_per_key(usable, [*FETCH_KEY, "page_no"], [F.desc("fetched_at"), F.desc("body"), "status_code"])
+    latest_first = [F.desc("fetched_at"), F.desc("body"), "status_code"]
+    chosen = best_per_key(responses.where(is_usable()), [*FETCH_KEY, "page_no"], latest_first).drop("fetched_at")
     started = responses.groupBy(*FETCH_KEY).agg(F.min("fetched_at").alias("fetched_at"))
-    return lookup(chosen.drop("fetched_at"), broadcast_if_small(started), FETCH_KEY, "inner").select(
-        *FETCH_KEY,
-        "page_no",
-        F.nullif(F.regexp_extract("endpoint", r"^/repos/([^/]+/[^/]+)", 1), F.lit("")).alias("repo_name"),
-        F.col("body").alias("raw_data"),
-        "fetched_at",
-        utc_date(F.col("fetched_at")).cast("string").alias("ingestion_date"),
-        "status_code",
-        record_count(F.col("body"), records_under).alias("record_count"),
-    )
+    return as_pages(lookup(chosen, broadcast_if_small(started), FETCH_KEY, "inner"), records_under)
 
 
 def complete_listings(pages: DataFrame, per_page: int = 100, max_pages: int = 5) -> DataFrame:
@@ -99,7 +105,7 @@ def repository_pages(responses: DataFrame) -> DataFrame:
 def cve_pages(responses: DataFrame) -> DataFrame:
     """The CVE pages. An empty search is dropped; an empty lookup is kept, as it shows the id to be unknown."""
     pages = chosen_pages(responses.where(F.col("source").startswith(CVE_SOURCE_PREFIX)), "vulnerabilities")
-    found = F.array_size(F.from_json("raw_data", "vulnerabilities array<string>")["vulnerabilities"])
+    found = entry_count(F.col("raw_data"), "vulnerabilities")
     return pages.where(F.col("source").startswith(CVE_LOOKUP_PREFIX) | (found > 0)).select(*ENVELOPE)
 
 

@@ -47,7 +47,9 @@ INPUT_TABLES = BRONZE_TABLES | {
     },
 }
 
-# The fields of each feed's records. Times are read as text and parsed afterwards.
+# The fields of each feed's records. Those that hold times are read as text and parsed afterwards.
+TIME_FIELDS = ("created_at", "updated_at", "closed_at", "pushed_at", "published_at", "published", "lastModified")
+
 PACKAGE_RECORD = {
     "id": "string",
     "name": "string",

@@ -31,17 +31,24 @@ def earlier_snapshots(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("fetched_at") < newest_time(pages))
 
 
-def snapshot_as_of(pages: DataFrame, *, at: datetime | None = None, version: int | None = None) -> DataFrame:
-    """The pages of the snapshot in force ``at`` a time, or numbered ``version`` from 0, with its ``snapshot_no``."""
-    if (at is None) == (version is None):
-        raise ValueError("Give exactly one of at and version")
-    times = pages.select("fetched_at").distinct()
-    so_far = times.where(F.col("fetched_at") <= instant(at)) if at else times.orderBy("fetched_at").limit(version + 1)
-    found = so_far.agg(F.max("fetched_at").alias("time"), (F.count("*") - 1).cast("int").alias("number"))
-    if version is not None:
-        found = found.where(F.col("number") == version)
-    chosen = pages.where(F.col("fetched_at") == found.select("time").scalar())
-    return chosen.withColumn("snapshot_no", found.select("number").scalar())
+def _fetched_by(pages: DataFrame, at: datetime) -> DataFrame:
+    return pages.where(F.col("fetched_at") <= instant(at))
+
+
+def snapshot_at(pages: DataFrame, at: datetime) -> DataFrame:
+    """The pages of the last fetch at or before a time; none if there was no fetch yet."""
+    return latest_snapshot(_fetched_by(pages, at))
+
+
+def snapshot_number_at(pages: DataFrame, at: datetime) -> Column:
+    """The number of that fetch, counting from 0 for the oldest, as a scalar subquery."""
+    return _fetched_by(pages, at).agg((F.count_distinct("fetched_at") - 1).cast("int")).scalar()
+
+
+def numbered_snapshot(pages: DataFrame, number: int) -> DataFrame:
+    """The pages of the fetch with that number; none if there are not that many."""
+    time = pages.select("fetched_at").distinct().orderBy("fetched_at").offset(number).limit(1)
+    return pages.where(F.col("fetched_at") == time.scalar())
 
 
 def last_snapshot_per_day(pages: DataFrame) -> DataFrame:

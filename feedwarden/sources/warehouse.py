@@ -56,6 +56,10 @@ class Warehouse:
         reader = self.spark.read.schema(schema_of(INPUT_TABLES[name])) if name in INPUT_TABLES else self.spark.read
         return reader.parquet(self.location(name))
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        """An input table, or no rows with its declared schema if it is missing."""
+        return self.read(name) if self.exists(name) else self.spark.createDataFrame([], schema_of(INPUT_TABLES[name]))
+
     def read_evolved(self, name: str) -> DataFrame:
         """The table with exactly the columns that its files have; rows written before a column read as null."""
         path = self.location(name)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedwarden.functions.risk import daily_rules
+from feedwarden.functions.risk import RULE_INPUTS, daily_rules
 from feedwarden.operators import scd2
 from feedwarden.operators.joins import stack
 from feedwarden.session import checkpoint
@@ -16,7 +16,7 @@ from feedwarden.sources.warehouse import MissingTableError
 from feedwarden.streaming.sink import MergeSink
 from feedwarden.tables import cves, history, packages
 
-# How long after its arrival an event is recognised again. Redeliveries lag by days, not weeks.
+# How long an event is recognised again. It must outlast both the lag of redeliveries and any outage of the job.
 EVENT_MEMORY = "30 days"
 HIGH_RISK_FLAGS = 3
 
@@ -77,10 +77,15 @@ class MergingJob(StreamJob):
 
 
 def _first_deliveries(events: DataFrame, key: list[str], memory: str | None) -> DataFrame:
-    """Drop redeliveries. ``memory`` bounds the state; with ``None`` every event is remembered for good."""
+    """Drop the redeliveries that are read within ``memory`` of an event's first; with ``None``, all of them.
+
+    The watermark runs on the time of the batch, not of the event or fetch. It bounds the state, and yet no
+    event can ever be too late for it.
+    """
     if memory is None:
         return events.dropDuplicates(key)
-    return events.withWatermark("arrived_at", memory).dropDuplicatesWithinWatermark(key)
+    timed = events.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", memory)
+    return timed.dropDuplicatesWithinWatermark(key).drop("read_at")
 
 
 class RepoEvents(StreamJob):
@@ -95,8 +100,8 @@ class RepoEvents(StreamJob):
 
     def _writer(self, pages: DataFrame) -> DataStreamWriter:
         events = feeds.event_records(pages).dropna(subset="event_id")
-        events = events.select("event_id", "repo_name", "event_type", "actor", "created_at", "arrived_at")
-        once = _first_deliveries(events, ["repo_name", "event_id"], self.memory).drop("arrived_at")
+        events = events.select("event_id", "repo_name", "event_type", "actor", "created_at")
+        once = _first_deliveries(events, ["repo_name", "event_id"], self.memory)
         return once.writeStream.format("parquet").option("path", f"{self.folder}/table")
 
     def read(self) -> DataFrame:
@@ -117,7 +122,7 @@ class RepoActivity(MergingJob):
 
     def _changes(self, pages: DataFrame) -> DataFrame:
         identity = ["event_id", "repo_name", "event_type", "created_at"]
-        events = feeds.event_records(pages).dropna(subset=["event_id", "created_at"]).select(*identity, "arrived_at")
+        events = feeds.event_records(pages).dropna(subset=["event_id", "created_at"]).select(*identity)
         hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600)
         return _first_deliveries(events, identity, self.memory).select(
             "repo_name", "event_type", hour.alias("window_start"), F.lit(1).cast("bigint").alias("event_count")
@@ -140,7 +145,7 @@ class CveDetails(MergingJob):
         return cves.latest_records(rows)
 
     def read(self) -> DataFrame:
-        columns = "cve_id description status last_modified cvss_score severity is_relevant".split()
+        columns = ["cve_id", "description", "status", "last_modified", "cvss_score", "severity", "is_relevant"]
         return super().read().select(*columns, F.col("fetched_at").alias("_ingested_at"))
 
 
@@ -150,14 +155,16 @@ class CriticalAlerts(MergingJob):
     tables = ("cve_raw", "packages_raw")
 
     def _changes(self, cve_pages: DataFrame, package_pages: DataFrame) -> DataFrame:
-        assessed = cves.assess(feeds.cve_records(cve_pages))
-        scored = packages.score_risk(feeds.package_records(package_pages), daily_rules(F.col("fetched_at")))
+        critical = cves.assess(feeds.cve_records(cve_pages)).where(F.col("severity") == "CRITICAL")
+        records = feeds.package_records(package_pages, ["package_id", *RULE_INPUTS])
+        scored = packages.score_risk(records, daily_rules(F.col("fetched_at")))
+        high_risk = scored.where(F.col("risk_score") >= HIGH_RISK_FLAGS)
+        seen_at = F.col("fetched_at").alias("first_seen_at")
         alerts = {
-            "CRITICAL_CVE": assessed.where(F.col("severity") == "CRITICAL").select("cve_id", "fetched_at"),
-            "HIGH_RISK_PACKAGE": scored.where(F.col("risk_score") >= HIGH_RISK_FLAGS).select("package_id", "fetched_at"),
+            "CRITICAL_CVE": critical.select(F.col("cve_id").alias("subject_id"), seen_at),
+            "HIGH_RISK_PACKAGE": high_risk.select(F.col("package_id").alias("subject_id"), seen_at),
         }
-        renamed = {kind: rows.toDF("subject_id", "first_seen_at") for kind, rows in alerts.items()}
-        return stack(renamed, "alert_type").dropna(subset="subject_id")
+        return stack(alerts, "alert_type").dropna(subset="subject_id")
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("alert_type", "subject_id").agg(F.min("first_seen_at").alias("first_seen_at"))
@@ -177,8 +184,7 @@ class PackageHistory(MergingJob):
         self.records = MergeSink(spark, f"{self.folder}/records", packages.best_records, rewrite_every=256)
 
     def _changes(self, pages: DataFrame) -> DataFrame:
-        records = feeds.package_records(pages.select("raw_data", "fetched_at")).dropna(subset=history.KEY)
-        return records.drop("stars", "license", "repository_url", "keywords")
+        return history.tracked_records(pages.select("raw_data", "fetched_at"))
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)

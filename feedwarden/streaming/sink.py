@@ -1,12 +1,14 @@
 """A keyed Parquet table that micro-batches are merged into."""
 
+import re
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.sources.folders import folder_names, is_complete, write_folder
 
-_WHOLE, _CHANGES = "whole", "changes"
+_PART_NAME = re.compile(r"(?P<batch_id>\d+)-(?P<kind>whole|changes)-\w+")
 
 
 class MergeSink:
@@ -25,21 +27,19 @@ class MergeSink:
         self.combine = combine
         self.rewrite_every = rewrite_every
 
-    def _parts(self, before: int | None) -> list[str]:
+    def _parts(self, before: int) -> list[str]:
         """The paths of the last whole table and the changes since, leaving out batches from ``before`` on."""
         parts = {}
-        for name in reversed(folder_names(self.spark, self.folder)):
-            number, kind, _ = name.split("-")
-            path = f"{self.folder}/{name}"
-            if number in parts or (before is not None and int(number) >= before) or not is_complete(self.spark, path):
-                continue
-            parts[number] = path
-            if kind == _WHOLE:
-                break
+        for name in filter(None, map(_PART_NAME.fullmatch, reversed(folder_names(self.spark, self.folder)))):
+            batch_id, path = int(name["batch_id"]), f"{self.folder}/{name.group()}"
+            if batch_id < before and batch_id not in parts and is_complete(self.spark, path):
+                parts[batch_id] = path
+                if name["kind"] == "whole":
+                    break
         return list(parts.values())
 
-    def stored_rows(self, before: int | None = None) -> DataFrame | None:
-        """The rows of all parts, not yet combined; ``None`` before the first batch."""
+    def stored_rows(self, before: int = sys.maxsize) -> DataFrame | None:
+        """The rows stored ``before`` a batch, by default all, not yet combined; ``None`` if there are no parts."""
         parts = self._parts(before)
         return self.spark.read.parquet(*parts) if parts else None
 
@@ -50,7 +50,7 @@ class MergeSink:
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch. Fits ``foreachBatch``."""
-        earlier, kind = self._parts(before=batch_id), _CHANGES
+        earlier, kind = self._parts(before=batch_id), "changes"
         if len(earlier) >= self.rewrite_every:
-            rows, kind = self.spark.read.parquet(*earlier).unionByName(rows), _WHOLE
+            rows, kind = self.spark.read.parquet(*earlier).unionByName(rows), "whole"
         write_folder(self.spark, self.folder, f"{batch_id:010d}-{kind}", self.combine(rows).write.parquet)

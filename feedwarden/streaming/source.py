@@ -1,16 +1,14 @@
 """Bronze pages as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedwarden.sources.schemas import BRONZE_TABLES, schema_of
 
+# By default Spark silently skips a file that is moved in with a modification time a week behind the others.
+_ANY_FILE_AGE = "36500d"
 
-def arriving_pages(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that appear in a folder, read against a bronze table's declared schema.
 
-    ``arrived_at`` is when a page's file was written. Files are read in that order, so unlike the time of the
-    fetch or of an event it can carry a watermark without any row ever being too late.
-    """
-    reader = spark.readStream.schema(schema_of(BRONZE_TABLES[table])).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).withColumn("arrived_at", F.col("_metadata.file_modification_time"))
+def arriving_pages(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files that appear in a folder, read against a bronze table's declared schema."""
+    reader = spark.readStream.schema(schema_of(BRONZE_TABLES[table]))
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE).parquet(folder)

@@ -16,7 +16,16 @@ from feedwarden.sources.feeds import cve_records
 RELEVANT_TERMS = ("agent", "llm", "ai", "code")
 REFRESH_RELEVANT_TERMS = ("agent", "llm")
 
-SHARED_COLUMNS = "cve_id description status published_date last_modified cvss_score severity cvss_v3_vector".split()
+SHARED_COLUMNS = (
+    "cve_id",
+    "description",
+    "status",
+    "published_date",
+    "last_modified",
+    "cvss_score",
+    "severity",
+    "cvss_v3_vector",
+)
 # What ``latest_records`` needs beside the record's own ``last_modified``.
 PROVENANCE_COLUMNS = ["fetched_at", "source", "payload_digest", "list_position"]
 

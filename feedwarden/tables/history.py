@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.functions.risk import daily_rules
+from feedwarden.functions.risk import RULE_INPUTS, daily_rules
 from feedwarden.functions.times import Moment, instant
 from feedwarden.operators import scd2
 from feedwarden.operators.selection import best_per_key
@@ -13,8 +13,23 @@ from feedwarden.tables.packages import best_first, best_records, current_best_re
 
 KEY = "package_id"
 VERSION_COLUMNS = (
-    "package_id name description version publisher_id publisher_name is_verified downloads risk_flags risk_score"
-).split()
+    "package_id",
+    "name",
+    "description",
+    "version",
+    "publisher_id",
+    "publisher_name",
+    "is_verified",
+    "downloads",
+    "risk_flags",
+    "risk_score",
+)
+_RECORD_COLUMNS = (KEY, "version", "publisher_id", "publisher_name", "updated_at", *RULE_INPUTS)
+
+
+def tracked_records(pages: DataFrame) -> DataFrame:
+    """The registry records that have an id, with the columns that the history and its risk rules use."""
+    return package_records(pages, _RECORD_COLUMNS).dropna(subset=KEY)
 
 
 def sightings(records: DataFrame) -> DataFrame:
@@ -25,7 +40,7 @@ def sightings(records: DataFrame) -> DataFrame:
 
 def package_history(pages: DataFrame) -> DataFrame:
     """The history of all snapshots, built in one pass rather than by one merge per snapshot."""
-    return scd2.build_history(sightings(package_records(pages)), KEY)
+    return scd2.build_history(sightings(tracked_records(pages)), KEY)
 
 
 def replay_since(history: DataFrame, records: DataFrame, since: Moment) -> DataFrame:
@@ -36,7 +51,6 @@ def replay_since(history: DataFrame, records: DataFrame, since: Moment) -> DataF
 
 def newest_changes(pages: DataFrame) -> DataFrame:
     """How each package of the newest snapshot differs from the version that earlier snapshots left current."""
-    earlier = package_records(earlier_snapshots(pages)).dropna(subset=KEY)
-    last_seen = best_per_key(earlier, [KEY], [F.desc("fetched_at"), *best_first()])
+    last_seen = best_per_key(tracked_records(earlier_snapshots(pages)), [KEY], [F.desc("fetched_at"), *best_first()])
     hashed = {"record_hash": record_hash()}
     return scd2.classify_changes(last_seen.withColumns(hashed), current_best_records(pages).withColumns(hashed), KEY)

@@ -43,6 +43,10 @@ class Lake:
             "packages", lambda: packages.packages(self.read("packages_raw"), daily_rules(self.as_of))
         )
 
+    def best_packages(self) -> DataFrame:
+        """One scored record per non-null id of the newest snapshot. Always derived."""
+        return packages.score_risk(packages.current_best_records(self.read("packages_raw")), daily_rules(self.as_of))
+
     def package_history(self) -> DataFrame:
         """Every version of every package."""
         return self._stored_or("packages_scd", lambda: history.package_history(self.read("packages_raw")))

@@ -9,17 +9,47 @@ from feedwarden.functions.risk import Rules, download_rate, pattern_rules, raise
 from feedwarden.functions.times import days_between, instant
 from feedwarden.operators.joins import lookup
 from feedwarden.operators.selection import best_per_key
-from feedwarden.sources.feeds import count_pages_once, package_records
+from feedwarden.sources.feeds import package_records
 from feedwarden.sources.snapshots import latest_snapshot
 
 PACKAGE_COLUMNS = (
-    "package_id name description version publisher_id publisher_name is_verified downloads stars license "
-    "repository_url keywords risk_flags risk_score is_suspicious created_at updated_at _ingested_at"
-).split()
+    "package_id",
+    "name",
+    "description",
+    "version",
+    "publisher_id",
+    "publisher_name",
+    "is_verified",
+    "downloads",
+    "stars",
+    "license",
+    "repository_url",
+    "keywords",
+    "risk_flags",
+    "risk_score",
+    "is_suspicious",
+    "created_at",
+    "updated_at",
+    "_ingested_at",
+)
 RISK_SCORE_COLUMNS = (
-    "package_id name description publisher_name is_verified downloads stars risk_flags risk_score is_suspicious "
-    "created_at updated_at days_since_creation downloads_per_day has_history_changes scored_at"
-).split()
+    "package_id",
+    "name",
+    "description",
+    "publisher_name",
+    "is_verified",
+    "downloads",
+    "stars",
+    "risk_flags",
+    "risk_score",
+    "is_suspicious",
+    "created_at",
+    "updated_at",
+    "days_since_creation",
+    "downloads_per_day",
+    "has_history_changes",
+    "scored_at",
+)
 
 
 def record_hash() -> Column:
@@ -51,7 +81,7 @@ def best_records(records: DataFrame) -> DataFrame:
 
 def current_records(pages: DataFrame) -> DataFrame:
     """Every record of the newest snapshot, those with null or repeated ids included."""
-    return count_pages_once(package_records(latest_snapshot(pages)))
+    return package_records(latest_snapshot(pages), distinct=True)
 
 
 def current_best_records(pages: DataFrame) -> DataFrame:

@@ -46,11 +46,15 @@ def refreshed_repo_metrics(pages: DataFrame) -> DataFrame:
     return repo_snapshots(pages, quoted_numbers=True).select(*_COUNTER_COLUMNS, *_SNAPSHOT_COLUMNS)
 
 
+def newest_counters_first() -> list[Column]:
+    """Orders a repository's snapshots from the newest; of simultaneous ones, the highest counters lead."""
+    return [F.desc(name) for name in ("snapshot_at", "stars", "forks", "open_issues", "watchers", "snapshot_date")]
+
+
 def latest_counters(metrics: DataFrame) -> DataFrame:
-    """Each repository's newest readable counters; of simultaneous fetches, the one with the highest."""
-    columns = ["stars", "forks", "open_issues", "watchers", "snapshot_date"]
-    order = [F.desc(name) for name in ["snapshot_at", *columns]]
-    return best_per_key(metrics.dropna(subset="repo_name"), ["repo_name"], order).select("repo_name", *columns)
+    """Each repository's newest readable counters."""
+    latest = best_per_key(metrics.dropna(subset="repo_name"), ["repo_name"], newest_counters_first())
+    return latest.select("repo_name", "stars", "forks", "open_issues", "watchers", "snapshot_date")
 
 
 def is_open() -> Column:
@@ -66,9 +70,20 @@ def has_security_label() -> Column:
 def issues(pages: DataFrame, as_of: datetime) -> DataFrame:
     """The ``issues`` table: the issues and pull requests in each repository's newest fetch."""
     created_at = F.col("created_at")
-    return feeds.count_pages_once(feeds.issue_records(newest_fetch_per_repository(pages))).select(
-        *"repo_name issue_id issue_number title state body author comment_count".split(),
-        *"created_at updated_at closed_at labels is_pull_request".split(),
+    return feeds.issue_records(newest_fetch_per_repository(pages), distinct=True).select(
+        "repo_name",
+        "issue_id",
+        "issue_number",
+        "title",
+        "state",
+        "body",
+        "author",
+        "comment_count",
+        "created_at",
+        "updated_at",
+        "closed_at",
+        "labels",
+        F.isnotnull("pull_request_url").alias("is_pull_request"),
         F.col("fetched_at").alias("_ingested_at"),
         has_security_label().alias("is_security_related"),
         days_between(created_at, F.col("closed_at")).alias("days_to_close"),
@@ -88,8 +103,17 @@ def mask_issues(issue_rows: DataFrame, secret: str) -> DataFrame:
 
 def releases(pages: DataFrame) -> DataFrame:
     """The ``releases`` table: the releases in each repository's newest fetch, drafts included."""
-    return feeds.count_pages_once(feeds.release_records(newest_fetch_per_repository(pages))).select(
-        *"repo_name release_id tag name release_notes is_draft is_prerelease author created_at published_at".split(),
+    return feeds.release_records(newest_fetch_per_repository(pages), distinct=True).select(
+        "repo_name",
+        "release_id",
+        "tag",
+        "name",
+        "release_notes",
+        "is_draft",
+        "is_prerelease",
+        "author",
+        "created_at",
+        "published_at",
         F.col("fetched_at").alias("_ingested_at"),
         mentions_any(F.col("release_notes"), SECURITY_RELEASE_TERMS).alias("is_security_release"),
     )
@@ -97,14 +121,14 @@ def releases(pages: DataFrame) -> DataFrame:
 
 def contributors(pages: DataFrame) -> DataFrame:
     """The ``contributors`` table: the contributors in each repository's newest fetch."""
-    return feeds.count_pages_once(feeds.contributor_records(newest_fetch_per_repository(pages))).select(
+    return feeds.contributor_records(newest_fetch_per_repository(pages), distinct=True).select(
         "repo_name", "login", "contributions", "list_position", F.col("fetched_at").alias("_ingested_at")
     )
 
 
 def repo_events(pages: DataFrame) -> DataFrame:
     """The ``repo_events`` table: each event as it was first delivered, with its number of deliveries."""
-    deliveries = feeds.count_pages_once(feeds.event_records(pages).dropna(subset="event_id"))
+    deliveries = feeds.event_records(pages, distinct=True).dropna(subset="event_id")
     details = ("repo_name", "event_type", "actor", "created_at")
     return (
         deliveries.groupBy("event_id")

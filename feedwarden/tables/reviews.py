@@ -11,16 +11,25 @@ from feedwarden.functions.times import instant
 from feedwarden.operators.joins import union_all
 from feedwarden.operators.merge import update_matched
 from feedwarden.operators.selection import best_per_key
-from feedwarden.sources.feeds import package_records
-from feedwarden.tables.history import sightings
+from feedwarden.tables.history import sightings, tracked_records
 from feedwarden.tables.packages import current_best_records, score_risk
 
 REVIEW_STATUSES = ("PENDING", "REVIEWED", "CLEARED", "BLOCKED")
+VERDICTS = ("CLEARED", "BLOCKED")
 
 QUEUE_COLUMNS = (
-    "package_id name description publisher_name is_verified downloads risk_score risk_flags "
-    "days_since_creation downloads_per_day created_at"
-).split()
+    "package_id",
+    "name",
+    "description",
+    "publisher_name",
+    "is_verified",
+    "downloads",
+    "risk_score",
+    "risk_flags",
+    "days_since_creation",
+    "downloads_per_day",
+    "created_at",
+)
 _DECISION_COLUMNS = ("review_status", "reviewer_notes")
 
 
@@ -52,15 +61,18 @@ def latest_decisions(reviews: DataFrame, statuses: Sequence[str] = REVIEW_STATUS
 def with_decisions(queue: DataFrame, reviews: DataFrame) -> DataFrame:
     """The queue with the status and notes of each package's latest review; other rows stay as they are."""
     decided = latest_decisions(reviews).select("package_id", *_DECISION_COLUMNS)
-    return update_matched(queue, decided, ["package_id"], {name: F.col(f"incoming.{name}") for name in _DECISION_COLUMNS})
+    values = {name: F.col(f"incoming.{name}") for name in _DECISION_COLUMNS}
+    return update_matched(queue, decided, ["package_id"], values)
 
 
-def carried_queue(pages: DataFrame, reviews: DataFrame, as_of: datetime, previous: DataFrame | None = None) -> DataFrame:
+def carried_queue(
+    pages: DataFrame, reviews: DataFrame, as_of: datetime, previous: DataFrame | None = None
+) -> DataFrame:
     """One row per suspicious package, with its latest decision and the time it was first flagged.
 
     The ``previous`` queue supplies what the review log and the bronze table may no longer hold.
     """
-    flagged = sightings(package_records(pages)).where(F.col("risk_score") > 0)
+    flagged = sightings(tracked_records(pages)).where(F.col("risk_score") > 0)
     flagged = flagged.select("package_id", F.col("seen_at").alias("flagged_at"))
     if previous is not None:
         flagged = flagged.union(previous.select("package_id", "flagged_at"))

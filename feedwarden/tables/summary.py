@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.functions.health import FINDINGS, capped_score
-from feedwarden.functions.risk import daily_rules
+from feedwarden.functions.risk import RULE_INPUTS, daily_rules
 from feedwarden.functions.times import days_between, instant, utc_date
 from feedwarden.operators.joins import union_all
 from feedwarden.sources import feeds
@@ -89,7 +89,7 @@ def _cve_steps(pages: DataFrame) -> DataFrame:
 
 def _issue_steps(pages: DataFrame) -> DataFrame:
     # Empty and broken fetches are kept, because they reset their repository's count.
-    records = feeds.issue_records(pages, keep_empty=True)
+    records = feeds.issue_records(pages, ["state", "labels"], keep_empty=True)
     finding = F.when(is_open() & has_security_label(), F.struct("payload_digest", "source", "list_position"))
     fetches = records.groupBy("repo_name", "fetched_at").agg(F.count_distinct(finding).alias("found"))
     states = fetches.groupBy("repo_name", _fetch_day()).agg(F.max_by("found", "fetched_at").alias("found"))
@@ -98,8 +98,9 @@ def _issue_steps(pages: DataFrame) -> DataFrame:
 
 def _suspicious_per_day(pages: DataFrame) -> DataFrame:
     """A row per suspicious package in each day's last snapshot, and a 0 for each day that has a snapshot."""
-    scored = score_risk(feeds.package_records(last_snapshot_per_day(pages)), daily_rules(F.col("fetched_at")))
-    suspicious = feeds.count_pages_once(scored.where("is_suspicious"))
+    records = feeds.package_records(last_snapshot_per_day(pages), RULE_INPUTS)
+    scored = score_risk(records, daily_rules(F.col("fetched_at")))
+    suspicious = feeds.distinct_records(scored.where("is_suspicious"))
     return union_all(
         rows.select(_fetch_day(), F.lit(count).alias("suspicious_packages"))
         for rows, count in ((suspicious, 1), (pages, 0))

@@ -105,8 +105,8 @@ def adoption_rates(
     rates = {}
     for days in horizons:
         elapsed = F.date_add("fixed_on", days) < utc_date(as_of)
-        reached, affected = (F.sum(F.when(elapsed, F.col(name))).cast("double") for name in (f"reached_{days}", "affected"))
-        rates[f"adoption_rate_{days}d"] = F.try_divide(reached, affected)
+        reached, affected = (F.sum(F.when(elapsed, F.col(name))) for name in (f"reached_{days}", "affected"))
+        rates[f"adoption_rate_{days}d"] = F.try_divide(reached.cast("double"), affected)
     adopted = (
         lookup(fixes, calendar, ["repo_name", "fixed_on"])
         .groupBy("cve_key")

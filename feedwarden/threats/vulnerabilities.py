@@ -62,8 +62,8 @@ def package_exposure(packages: DataFrame, cves: DataFrame, releases: DataFrame,
             F.max(F.when(unpatched, F.col("cvss_score"))).alias("max_unpatched_cvss"),
         )
     )
-    built_from = packages.select("package_id", "name", linked_repository(F.col("repository_url"), host).alias("repo_name"))
-    return lookup(built_from, per_repository, ["repo_name"], "inner")
+    built_from = linked_repository(F.col("repository_url"), host).alias("repo_name")
+    return lookup(packages.select("package_id", "name", built_from), per_repository, ["repo_name"], "inner")
 
 
 def repository_health(
@@ -72,10 +72,11 @@ def repository_health(
     """Both health scores for every ``repo_name`` in ``repositories``, from that repository's own findings."""
     own_name, severity = F.lower("repo_name").alias("repo_name"), F.col("severity")
     cve_finding = F.when(severity == "CRITICAL", "critical_cves").otherwise("high_cves").alias("finding")
+    severe = _per_linked_repository(cves.where(severity.isin("CRITICAL", "HIGH")), host)
     findings = union_all(
         [
             repositories.select(own_name, F.lit("watched").alias("finding")),
-            _per_linked_repository(cves.where(severity.isin("CRITICAL", "HIGH")), host).select("repo_name", cve_finding),
+            severe.select("repo_name", cve_finding),
             packages.where("is_suspicious").select(
                 linked_repository(F.col("repository_url"), host).alias("repo_name"),
                 F.lit("suspicious_packages").alias("finding"),
