@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,7 @@ STREAMS = {
     "critical_alerts": jobs.CriticalAlerts,
 }
 
+_READERS = {datetime: datetime.fromisoformat, int: int, bool: json.loads}
 _AS_OF_HELP = "the time that counts as now, in ISO-8601; UTC unless it has an offset"
 
 
@@ -42,7 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--input", required=True, help="folder of raw tables, or the output of a job")
     query.add_argument("--output", dest="output_dir", help="folder for the tables that the query stores")
-    query.add_argument("--as-of", type=datetime.fromisoformat, help=_AS_OF_HELP)
+    query.add_argument("--as-of", help=_AS_OF_HELP)
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another of its arguments")
     query.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
 
     stream = commands.add_parser("stream", help="run a streaming job")
@@ -53,14 +56,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _query_options(query: Callable, given: dict[str, str]) -> dict[str, object]:
+    """Read each value as the type of the query's default for it."""
+    parameters = inspect.signature(query).parameters
+    if unknown := given.keys() - parameters.keys():
+        raise ValueError(f"{query.__name__} takes no {', '.join(sorted(unknown))}")
+    return {name: _READERS.get(type(parameters[name].default), str)(text) for name, text in given.items()}
+
+
 def _run_query(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
-    options = {}
-    for name, flag in (("output_dir", "--output"), ("as_of", "--as-of")):
-        if getattr(arguments, name) is not None:
-            if name not in inspect.signature(query).parameters:
-                parser.error(f"{arguments.name} takes no {flag}")
-            options[name] = getattr(arguments, name)
+    given = {name: text for name in ("output_dir", "as_of") if (text := getattr(arguments, name))}
+    given |= {name: text for name, _, text in (setting.partition("=") for setting in arguments.set)}
+    try:
+        options = _query_options(query, given)
+    except ValueError as error:
+        parser.error(str(error))
     result = query(build_session(), arguments.input, **options)
     if arguments.save:
         result.write.parquet(arguments.save)

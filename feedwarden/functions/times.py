@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 Moment = datetime | Column
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 # The ISO-8601 forms that feeds may use, from the shortest to the longest.
@@ -51,6 +52,11 @@ def utc_date(moment: Moment) -> Column:
     return F.date_from_unix_date(_epoch_day(moment))
 
 
+def utc_hour(moment: Moment) -> Column:
+    """The start of the UTC clock hour that a timestamp falls in."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant(moment)) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+
+
 def days_between(start: Moment, end: Moment) -> Column:
     """UTC calendar days from ``start`` to ``end``; negative when ``start`` is the later one."""
     return _epoch_day(end) - _epoch_day(start)

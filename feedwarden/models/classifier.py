@@ -45,10 +45,18 @@ def train(examples: DataFrame, features: list[str], regularization: float = 0.01
 
 
 def load_model(warehouse: Warehouse) -> PipelineModel:
-    """The model saved last. Its ``transform`` adds ``probability`` to any later snapshot's features."""
+    """The model saved last, with which to ``score`` later snapshots."""
     return PipelineModel.load(warehouse.location(MODEL_NAME))
 
 
+def score(features: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add the ``probability`` that an analyst would block the package."""
+    if model is None:
+        return features.withColumn("probability", F.lit(UNINFORMED_PROBABILITY))
+    # The last digits depend on the order in which the training tasks happened to finish.
+    return model.transform(features).withColumn("probability", F.round("probability", 9)).drop("features")
+
+
 def train_and_score(features: DataFrame, reviews: DataFrame, test_from: datetime, warehouse: Warehouse) -> DataFrame:
     """Train on the verdicts before ``test_from``, save the model, and give every package a ``probability``."""
     labelled = features.join(verdicts(reviews, test_from), "package_id", "left").fillna({"data_split": "unlabelled"})
@@ -56,8 +64,6 @@ def train_and_score(features: DataFrame, reviews: DataFrame, test_from: datetime
     model = train(labelled.where(F.col("data_split") == "train"), feature_names(features))
     if model is None:
         log.warning("No model was trained: there must be both blocked and cleared packages before %s", test_from)
-        scored = labelled.withColumn("probability", F.lit(UNINFORMED_PROBABILITY))
     else:
         warehouse.add_version(MODEL_NAME, model.save)
-        scored = model.transform(labelled)
-    return scored.select("package_id", "data_split", "label", "probability")
+    return score(labelled, model).select("package_id", "data_split", "label", "probability")

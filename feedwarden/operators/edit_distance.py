@@ -56,6 +56,28 @@ def near_matches(rows: DataFrame, text: str, targets: DataFrame, target_text: st
     )
 
 
+def _remainder() -> Column:
+    """``text`` without the character at position ``gap``; the whole of it for gap 0."""
+    text, gap = F.col("text"), F.col("gap")
+    return F.when(gap == 0, text).otherwise(F.overlay(text, F.lit(""), gap, 1))
+
+
+def _promising_gaps(texts: DataFrame) -> DataFrame:
+    """Each ``text`` and ``gap`` whose remainder may be shared.
+
+    Nearly all are not, so they are sifted as hashes of fixed size. A collision only lets one more through.
+    """
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    gaps = hashed.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("text"))))
+    shared = (
+        gaps.select("text_hash", "gap", F.xxhash64(_remainder()).alias("remainder_hash"))
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("remainder_hash")))
+        .where(F.col("sharers") > 1)
+    )
+    # Spark's estimate ignores the explode, so without the hint it might broadcast far more than it expects.
+    return hashed.join(shared.hint("merge"), "text_hash").select("text", "gap")
+
+
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     """Pairs ``text``, ``other`` that connect distinct strings exactly as all their one-edit pairs would.
 
@@ -63,14 +85,8 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     the same position to the same remainder are all one edit apart, so each is linked to a single one of them
     rather than to all. A remainder collects no more strings than its length times the size of the alphabet.
     """
-    text, gap = F.col("text"), F.col("gap")
-    remainder = F.when(gap == 0, text).otherwise(F.overlay(text, F.lit(""), gap, 1))
-    filed = (
-        texts.select(F.col(column).alias("text"))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("remainder", remainder)
-    )
-    same_remainder = Window.partitionBy("remainder").orderBy("gap")
-    shorter = F.max(F.when(gap == 0, text)).over(same_remainder)
-    smallest_sibling = F.min(text).over(same_remainder.rangeBetween(Window.currentRow, Window.currentRow))
+    text, same_remainder = F.col("text"), Window.partitionBy("remainder").orderBy("gap")
+    filed = _promising_gaps(texts.select(F.col(column).alias("text"))).withColumn("remainder", _remainder())
+    shorter = F.max(F.when(F.col("gap") == 0, text)).over(same_remainder)
+    smallest_sibling = F.min(text).over(Window.partitionBy("remainder", "gap"))
     return filed.select(text, F.coalesce(shorter, smallest_sibling).alias("other")).where(text != F.col("other"))

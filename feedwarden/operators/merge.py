@@ -19,10 +19,14 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"Incoming rows repeat the key {repeated.asDict()}")
 
 
+def without_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys no incoming row has. Null keys match each other."""
+    return lookup(stored, incoming.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored rows whose keys they lack. Null keys match each other."""
-    kept = lookup(stored, incoming.select(*keys), keys, "left_anti", match_nulls=True)
-    return kept.unionByName(incoming, allowMissingColumns=True)
+    """The incoming rows, and the stored rows that they do not replace."""
+    return without_keys(stored, incoming, keys).unionByName(incoming, allowMissingColumns=True)
 
 
 def merge_actions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,14 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.operators.joins import stack
-from feedwarden.plans import ingest
-from feedwarden.plans.incremental import update_package_history
-from feedwarden.plans.publishing import publish_packages, publish_releases, publish_risk_tables, publish_summary
+from feedwarden.plans import incremental, ingest
+from feedwarden.plans.publishing import has_releases, publish_packages, publish_risk_tables, publish_summary
 from feedwarden.session import run_concurrently
 from feedwarden.sources.catalog import count_rows
-from feedwarden.sources.landing import REPOSITORY_SOURCES
+from feedwarden.sources.landing import REPOSITORY_SOURCES, landed_responses
 from feedwarden.sources.warehouse import Warehouse
-from feedwarden.tables import cves, packages, repositories
+from feedwarden.tables import packages, repositories
 from feedwarden.tables.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -34,11 +33,11 @@ def _build_packages(lake: Lake) -> None:
 
 
 def _build_history(lake: Lake) -> None:
-    update_package_history(lake.read("packages_raw"), lake.warehouse)
+    incremental.update_package_history(lake.read("packages_raw"), lake.warehouse)
 
 
 def _build_cve_details(lake: Lake) -> None:
-    lake.warehouse.replace("cve_details", cves.cve_details(lake.read("cve_raw"), lake.as_of))
+    incremental.update_cve_details(lake.read("cve_raw"), lake.warehouse, lake.as_of)
 
 
 def _build_repo_metrics(lake: Lake) -> None:
@@ -46,11 +45,12 @@ def _build_repo_metrics(lake: Lake) -> None:
 
 
 def _build_issues(lake: Lake) -> None:
-    lake.warehouse.replace("issues", repositories.issues(lake.read("issues_raw"), lake.as_of))
+    incremental.update_issues(lake.read("issues_raw"), lake.warehouse, lake.as_of)
 
 
 def _build_releases(lake: Lake) -> None:
-    publish_releases(lake.warehouse, lake.warehouse)
+    if has_releases(lake.warehouse):
+        incremental.update_releases(lake.read("releases_raw"), lake.warehouse)
 
 
 def _build_summary(lake: Lake) -> None:
@@ -95,7 +95,7 @@ def run_feeds(source: Warehouse, lake: Lake, feeds: Sequence[Feed]) -> None:
     def run(feed: Feed) -> None:
         ingest.import_bronze(source, lake.warehouse, feed.bronze)
         try:
-            feed.ingest(source.read("api_responses"), lake.warehouse)
+            feed.ingest(landed_responses(source), lake.warehouse)
         except Exception:
             log.exception("The %s feed failed; its earlier data stays in use", feed.name)
         run_steps(lake, feed.silver)
@@ -106,7 +106,7 @@ def run_feeds(source: Warehouse, lake: Lake, feeds: Sequence[Feed]) -> None:
 def run_daily(spark: SparkSession, input_dir: str, output_dir: str | None, as_of: datetime) -> DataFrame:
     """Run the whole job, and return ``table_name``, ``layer`` and ``row_count`` for the tables it keeps.
 
-    ``input_dir`` holds ``api_responses`` and any bronze tables to start from; it is only read.
+    ``input_dir`` holds the landed responses and any bronze tables to start from; it is only read.
     """
     lake = Lake(spark, output_dir, as_of)
     run_feeds(Warehouse(spark, input_dir), lake, FEEDS)

@@ -1,50 +1,120 @@
-"""Keeping stored tables current from what is new, instead of rebuilding them."""
+"""Keeping stored tables current from the bronze pages that are new, instead of parsing all of them again.
 
+A table is stored together with a ledger of how many pages of each hour went into it. The first hour for which
+bronze now has more pages is where work resumes: yesterday on an ordinary day, and earlier if a page was
+stored late. The result is what a rebuild would give, except that rows outlive the expiry of their pages.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.merge import merge_actions
+from feedwarden.functions.times import instant, utc_hour
+from feedwarden.operators import merge
 from feedwarden.session import checkpoint
+from feedwarden.sources.folders import path_exists
+from feedwarden.sources.snapshots import earliest
 from feedwarden.sources.warehouse import Warehouse
-from feedwarden.tables.cves import cve_details
-from feedwarden.tables.history import package_history, replay_since, tracked_records
+from feedwarden.tables import cves, history, repositories
 
 HISTORY = "packages_scd"
-APPLIED_SNAPSHOTS = "packages_scd_snapshots"
 
+# Inside the table's own folder, so that both are replaced at once. Readers skip names that start with "_".
+_LEDGER = "_ledger/hours"
+
+
+def _read_ledger(warehouse: Warehouse, name: str) -> DataFrame | None:
+    if warehouse.exists(name) and path_exists(warehouse.spark, path := f"{warehouse.location(name)}/{_LEDGER}"):
+        return warehouse.spark.read.parquet(path)
+    return None
 
-def update_package_history(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Create ``packages_scd``, or merge into it the snapshots that it lacks, and return it.
 
-    A side table lists the applied snapshots and their page counts. On an ordinary day only the new snapshot is
-    parsed; if a page of an older one has turned up, the history is redone from that snapshot on. The side table
-    is written last, so after a stop the same snapshots are simply applied again.
+def _update(
+    warehouse: Warehouse,
+    name: str,
+    pages: DataFrame,
+    build: Callable[[DataFrame], DataFrame],
+    extend: Callable[[DataFrame, DataFrame, Column], DataFrame],
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Replace and return a table: ``build(pages)`` if it has no ledger, else ``extend(stored, recent, since)``.
+
+    Nothing is written if there is no new page and ``as_of``, for tables that depend on it, is the same.
     """
-    pending = snapshots = pages.groupBy("fetched_at").agg(F.count("*").alias("pages"))
-    if warehouse.exists(HISTORY):
-        if warehouse.exists(APPLIED_SNAPSHOTS):
-            pending = snapshots.join(warehouse.read(APPLIED_SNAPSHOTS), snapshots.columns, "left_anti")
-        since = pending.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
-        if since is None:
-            return warehouse.read(HISTORY)
-        history = replay_since(warehouse.read(HISTORY), tracked_records(pages), F.timestamp_micros(F.lit(since)))
+    built_for = F.lit(None).cast("timestamp") if as_of is None else instant(as_of)
+    hours = pages.groupBy(utc_hour(F.col("fetched_at")).alias("hour")).agg(F.count("*").alias("pages"))
+    ledger = _read_ledger(warehouse, name)
+    if ledger is None:
+        rows = build(pages)
     else:
-        history = package_history(pages)
-    stored = warehouse.replace(HISTORY, history)
-    warehouse.replace(APPLIED_SNAPSHOTS, snapshots)
-    return stored
+        covered = (hours["hour"] == ledger["hour"]) & (hours["pages"] <= ledger["pages"])
+        pending = checkpoint(hours.join(ledger, covered, "left_anti"))
+        if pending.isEmpty() and ledger.where(F.col("as_of") != built_for).isEmpty():
+            return warehouse.read(name)
+        since = earliest(pending, "hour")
+        rows = extend(warehouse.read(name), pages.where(F.col("fetched_at") >= since), since)
+
+    def write(path: str) -> None:
+        rows.write.parquet(path)
+        hours.withColumn("as_of", built_for).write.parquet(f"{path}/{_LEDGER}")
+
+    return warehouse.spark.read.schema(rows.schema).parquet(warehouse.add_version(name, write))
+
+
+def update_package_history(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Create ``packages_scd`` or merge new snapshots into it. A history brought from elsewhere is continued."""
+
+    def extend(stored: DataFrame, recent: DataFrame, since: Column) -> DataFrame:
+        return history.replay_since(stored, history.tracked_records(recent), since)
+
+    def build(everything: DataFrame) -> DataFrame:
+        if not warehouse.exists(HISTORY):
+            return history.package_history(everything)
+        stored = warehouse.read(HISTORY)
+        return stored if everything.isEmpty() else extend(stored, everything, earliest(everything, "fetched_at"))
+
+    return _update(warehouse, HISTORY, pages, build, extend)
+
+
+def update_cve_details(pages: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Bring ``cve_details`` up to date: refetched CVEs are replaced, and all grow older."""
+
+    def extend(stored: DataFrame, recent: DataFrame, _: Column) -> DataFrame:
+        aged = stored.withColumn("days_since_published", cves.days_since_published(as_of))
+        return merge.upsert(aged, cves.cve_details(recent, as_of), ["cve_id"])
+
+    return _update(warehouse, "cve_details", pages, lambda rows: cves.cve_details(rows, as_of), extend, as_of)
+
+
+def update_issues(pages: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Bring ``issues`` up to date: a refetched repository's are replaced, and all open ones grow older."""
+
+    def extend(stored: DataFrame, recent: DataFrame, _: Column) -> DataFrame:
+        kept = merge.without_keys(stored, recent, ["repo_name"]).withColumn("days_open", repositories.days_open(as_of))
+        return kept.unionByName(repositories.issues(recent, as_of))
+
+    return _update(warehouse, "issues", pages, lambda rows: repositories.issues(rows, as_of), extend, as_of)
+
+
+def update_releases(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Bring ``releases`` up to date: a refetched repository's are replaced."""
+
+    def extend(stored: DataFrame, recent: DataFrame, _: Column) -> DataFrame:
+        return merge.without_keys(stored, recent, ["repo_name"]).unionByName(repositories.releases(recent))
+
+    return _update(warehouse, "releases", pages, repositories.releases, extend)
 
 
 def identified_cves(pages: DataFrame, as_of: datetime) -> DataFrame:
-    """The rows of ``cve_details`` that have a key to be merged by."""
-    return cve_details(pages, as_of).dropna(subset="cve_id")
+    """The rows of ``cve_details`` that have an id."""
+    return cves.cve_details(pages, as_of).dropna(subset="cve_id")
 
 
 def merge_new_cves(new_pages: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Upsert the CVEs of newly fetched pages into ``cve_details``; returns it with each row's ``merge_action``."""
+    """Upsert the CVEs of pages that the caller knows to be new; returns the table with each ``merge_action``."""
     incoming = checkpoint(identified_cves(new_pages, as_of))
     before = warehouse.read("cve_details") if warehouse.exists("cve_details") else incoming.limit(0)
     merged = warehouse.upsert("cve_details", incoming, ["cve_id"])
-    return merged.join(merge_actions(before, incoming, ["cve_id"]), "cve_id")
+    return merged.join(merge.merge_actions(before, incoming, ["cve_id"]), "cve_id")

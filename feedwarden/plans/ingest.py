@@ -1,14 +1,15 @@
 """Appending landed responses to the bronze tables, and expiring old ones."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.joins import stack
+from feedwarden.operators.joins import union_all
 from feedwarden.session import checkpoint, run_concurrently
 from feedwarden.sources import landing
+from feedwarden.sources.schemas import BRONZE_TABLES
 from feedwarden.sources.snapshots import retention_cutoff, retention_days
 from feedwarden.sources.warehouse import DAY, Warehouse
 
@@ -16,7 +17,7 @@ from feedwarden.sources.warehouse import DAY, Warehouse
 def import_bronze(source: Warehouse, target: Warehouse, names: Iterable[str]) -> None:
     """Copy over the bronze tables that the target does not have yet. Later runs append to these copies."""
     missing = [name for name in names if source.exists(name) and not target.exists(name)]
-    run_concurrently(target.spark, lambda name: target.replace(name, source.read(name), partition_by=DAY), missing)
+    run_concurrently(target.spark, lambda name: target.copy_pages(name, source), missing)
 
 
 def ingest_repositories(responses: DataFrame, warehouse: Warehouse) -> None:
@@ -41,14 +42,15 @@ def ingest_registry(responses: DataFrame, warehouse: Warehouse) -> None:
     warehouse.append_pages("packages_raw", landing.registry_pages(responses))
 
 
-def apply_retention(tables: Mapping[str, DataFrame], target: Warehouse, as_of: datetime) -> DataFrame:
+def apply_retention(source: Warehouse, target: Warehouse, as_of: datetime) -> DataFrame:
     """Store each bronze table without its expired days, and report what went. Nothing is deleted."""
 
     def retain(name: str) -> DataFrame:
-        cutoff = retention_cutoff(name, as_of)
+        before, cutoff = source.read(name), retention_cutoff(name, as_of)
         kept = F.col(DAY) >= cutoff.isoformat()
-        target.replace(name, tables[name].where(kept), partition_by=DAY)
-        return tables[name].agg(
+        target.copy_pages(name, source, kept)
+        return before.agg(
+            F.lit(name).alias("table_name"),
             F.lit(retention_days(name)).alias("retention_days"),
             F.lit(cutoff).alias("cutoff_date"),
             F.count_if(~kept).alias("expired_rows"),
@@ -56,4 +58,4 @@ def apply_retention(tables: Mapping[str, DataFrame], target: Warehouse, as_of: d
             F.min(F.when(kept, F.col(DAY))).alias("oldest_kept"),
         )
 
-    return stack(dict(zip(tables, run_concurrently(target.spark, retain, tables))), "table_name")
+    return union_all(run_concurrently(target.spark, retain, filter(source.exists, BRONZE_TABLES)))

@@ -13,7 +13,7 @@ from feedwarden.quality.gate import QualityError, publish_if_valid
 from feedwarden.quality.suites import package_report, publishing_checks
 from feedwarden.session import run_concurrently
 from feedwarden.sources.warehouse import Warehouse
-from feedwarden.tables import packages, repositories, reviews
+from feedwarden.tables import packages, reviews
 
 log = logging.getLogger(__name__)
 
@@ -25,13 +25,12 @@ def publish_packages(pages: DataFrame, warehouse: Warehouse, as_of: datetime) ->
     return stored
 
 
-def publish_releases(source: Warehouse, warehouse: Warehouse) -> DataFrame:
-    """Replace and return ``releases``. The feed is optional: without it nothing is written and no rows return."""
-    releases = repositories.releases(source.read_or_empty("releases_raw"))
-    if not source.exists("releases_raw"):
+def has_releases(source: Warehouse) -> bool:
+    """Whether the releases feed, which is optional, is there. Its absence is logged."""
+    found = source.exists("releases_raw")
+    if not found:
         log.warning("There is no releases_raw table in %s, so releases are skipped", source.root)
-        return releases
-    return warehouse.replace("releases", releases)
+    return found
 
 
 def publish_risk_tables(scores: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:

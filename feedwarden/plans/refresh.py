@@ -63,5 +63,5 @@ def run_refresh(spark: SparkSession, input_dir: str, output_dir: str | None, as_
     source, lake = Lake(spark, input_dir, as_of), Lake(spark, output_dir, as_of)
     issues = lake.read("issues") if lake.warehouse.exists("issues") else source.issues()
     run_feeds(source.warehouse, lake, FEEDS)
-    silver = lake.repo_counters(), issues, lake.packages(), lake.cve_details()
+    silver = lake.read("repo_metrics"), issues, lake.read("packages"), lake.read("cve_details")
     return publish_summary(summary.daily_summary(*silver, as_of, linear_score()), lake.warehouse, as_of)

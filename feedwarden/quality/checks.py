@@ -169,11 +169,15 @@ def measure_together(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def with_summary(report: DataFrame) -> DataFrame:
     """Add the totals and the pass rate to every row of a report, which has just one row per check."""
-    everything = Window.partitionBy()
-    total, passed = F.count("*").over(everything).cast("int"), F.count_if("passed").over(everything).cast("int")
-    return report.withColumns(
-        {"total_checks": total, "passed_checks": passed, "failed_checks": total - passed, "pass_rate": passed / total}
-    )
+    total, passed = F.count("*").cast("int"), F.count_if("passed").cast("int")
+    summary = {
+        "total_checks": total,
+        "passed_checks": passed,
+        "failed_checks": total - passed,
+        "pass_rate": F.try_divide(passed, total),
+    }
+    gathered = report.agg(F.collect_list(F.struct("*")).alias("results"), *_named(summary))
+    return gathered.select(F.inline("results"), *summary)
 
 
 def invalid_values(rows: DataFrame, column: str, allowed: Collection) -> DataFrame:

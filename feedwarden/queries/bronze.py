@@ -9,7 +9,7 @@ from feedwarden.operators.joins import stack
 from feedwarden.plans import ingest
 from feedwarden.reports import bronze as reports
 from feedwarden.sources import catalog
-from feedwarden.sources.landing import REPOSITORY_SOURCES
+from feedwarden.sources.landing import REPOSITORY_SOURCES, landed_responses
 from feedwarden.sources.schemas import BRONZE_TABLES, ENVELOPE, REPOSITORY_ENVELOPE
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables.lake import DEFAULT_AS_OF, Lake
@@ -30,7 +30,7 @@ def setup_and_table_inventory(
 def ingest_repository_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the landed repository, issue, release and contributor responses; returns those four tables."""
     output = Warehouse(spark, output_dir)
-    ingest.ingest_repositories(Lake(spark, data_dir).read("api_responses"), output)
+    ingest.ingest_repositories(landed_responses(Warehouse(spark, data_dir)), output)
     tables = {name: output.read_or_empty(name).select(*REPOSITORY_ENVELOPE) for name in REPOSITORY_SOURCES}
     return stack(tables, "table_name")
 
@@ -38,14 +38,14 @@ def ingest_repository_feeds(spark: SparkSession, data_dir: str, output_dir: str
 def ingest_cve_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the landed CVE lookups and searches to ``cve_raw``, and return that table."""
     output = Warehouse(spark, output_dir)
-    ingest.ingest_cves(Lake(spark, data_dir).read("api_responses"), output)
+    ingest.ingest_cves(landed_responses(Warehouse(spark, data_dir)), output)
     return output.read("cve_raw").select(*ENVELOPE)
 
 
 def ingest_package_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the landed registry pages to ``packages_raw``, and return that table."""
     output = Warehouse(spark, output_dir)
-    ingest.ingest_registry(Lake(spark, data_dir).read("api_responses"), output)
+    ingest.ingest_registry(landed_responses(Warehouse(spark, data_dir)), output)
     return output.read("packages_raw").select(*ENVELOPE)
 
 
@@ -53,7 +53,7 @@ def apply_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store the bronze tables without pages older than 365 days, or 90 for events, and count what expired."""
-    return ingest.apply_retention(Lake(spark, data_dir).bronze_tables(), Warehouse(spark, output_dir), as_of)
+    return ingest.apply_retention(Warehouse(spark, data_dir), Warehouse(spark, output_dir), as_of)
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +68,9 @@ def recent_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed and throttled requests, and recovered and lost pages, per feed of the landed responses."""
-    return reports.fetch_reliability(Lake(spark, data_dir).read("api_responses"))
+    return reports.fetch_reliability(landed_responses(Warehouse(spark, data_dir)))
 
 
 def incomplete_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed fetches that lack a page and should be repeated."""
-    return reports.incomplete_fetches(Lake(spark, data_dir).read("api_responses"))
+    return reports.incomplete_fetches(landed_responses(Warehouse(spark, data_dir)))

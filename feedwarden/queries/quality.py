@@ -97,8 +97,8 @@ def check_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_bronze_contracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate every bronze table's columns, counts and payloads, and copy broken pages to ``quarantine``."""
-    source = Warehouse(spark, data_dir)
-    tables = {name: source.read_evolved(name) for name in BRONZE_TABLES}
+    source, nothing = Warehouse(spark, data_dir), spark.range(0).select()
+    tables = {name: source.read_evolved(name) if source.exists(name) else nothing for name in BRONZE_TABLES}
     quarantine = Warehouse(spark, output_dir).replace("quarantine", suites.broken_pages(tables))
     return suites.bronze_report(tables, quarantine)
 

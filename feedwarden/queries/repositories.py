@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from feedwarden.plans.publishing import publish_releases
+from feedwarden.plans.publishing import has_releases
 from feedwarden.reports import repositories as reports
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import repositories
@@ -41,7 +41,9 @@ def silver_issues(
 
 def silver_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``releases`` from each repository's newest fetch. A missing feed is logged and gives no rows."""
-    return publish_releases(Warehouse(spark, data_dir), Warehouse(spark, output_dir))
+    source = Warehouse(spark, data_dir)
+    releases = repositories.releases(source.read_or_empty("releases_raw"))
+    return Warehouse(spark, output_dir).replace("releases", releases) if has_releases(source) else releases
 
 
 def silver_contributors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

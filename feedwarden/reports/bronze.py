@@ -6,6 +6,7 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden.functions.times import utc_hour
 from feedwarden.operators.joins import stack, union_all
 from feedwarden.operators.selection import top_per_key
 from feedwarden.sources import landing
@@ -26,7 +27,7 @@ def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def recent_fetches(tables: Mapping[str, DataFrame], k: int = 5) -> DataFrame:
     """Each table's ``k`` newest fetches, with their responses and records."""
-    pages = stack(tables, "table_name").withColumn("hour", F.floor(F.unix_seconds("fetched_at") / 3600))
+    pages = stack(tables, "table_name").withColumn("hour", utc_hour(F.col("fetched_at")))
     # The k newest fetches lie within the k newest hours that have any, so only those hours' pages are grouped.
     hours = top_per_key(pages.select("table_name", "hour").distinct(), ["table_name"], [F.desc("hour")], k)
     recent = pages.join(F.broadcast(hours), ["table_name", "hour"], "left_semi")

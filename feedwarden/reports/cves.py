@@ -40,10 +40,10 @@ def top_relevant(cves: DataFrame, k: int = 10) -> DataFrame:
 
 
 def severity_summary(cves: DataFrame) -> DataFrame:
-    """Per severity: the count, mean and top score, relevant count and publication range."""
+    """Per severity, the gravest first: the count, mean and top score, relevant count and publication range."""
     # Averaged as decimals, since a sum of doubles could put a mean of exactly 7.25 on either side.
     mean_score = F.round(F.avg(F.col("cvss_score").try_cast("decimal(28, 10)")), 1).cast("double")
-    return cves.groupBy("severity").agg(
+    summary = cves.groupBy("severity").agg(
         F.count("*").alias("cve_count"),
         mean_score.alias("avg_cvss"),
         F.max("cvss_score").alias("max_cvss"),
@@ -51,11 +51,13 @@ def severity_summary(cves: DataFrame) -> DataFrame:
         F.min("published_date").alias("earliest"),
         F.max("published_date").alias("latest"),
     )
+    return summary.orderBy(F.desc("avg_cvss"), "severity")
 
 
 def severity_counts(cves: DataFrame) -> DataFrame:
-    """CVEs per known severity."""
-    return cves.dropna(subset="severity").groupBy("severity").agg(F.count("*").alias("cve_count"))
+    """CVEs per known severity, the most frequent first."""
+    counts = cves.dropna(subset="severity").groupBy("severity").agg(F.count("*").alias("cve_count"))
+    return counts.orderBy(F.desc("cve_count"), "severity")
 
 
 def feed_severity(pages: DataFrame) -> DataFrame:

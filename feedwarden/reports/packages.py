@@ -52,8 +52,8 @@ def riskiest(scores: DataFrame, k: int = 10) -> DataFrame:
 
 
 def risk_distribution(packages: DataFrame) -> DataFrame:
-    """Packages per risk score."""
-    counts = packages.groupBy("risk_score").agg(F.count("*").alias("packages"))
+    """Packages per risk score, from the lowest."""
+    counts = packages.groupBy("risk_score").agg(F.count("*").alias("packages")).orderBy("risk_score")
     return counts.select("risk_score", F.format_string("Risk Score %d", "risk_score").alias("risk_level"), "packages")
 
 

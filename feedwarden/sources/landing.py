@@ -13,6 +13,7 @@ from feedwarden.operators.joins import lookup
 from feedwarden.operators.selection import best_per_key
 from feedwarden.operators.sizing import broadcast_if_small
 from feedwarden.sources.schemas import ENVELOPE, REPOSITORY_ENVELOPE, RESPONSE, schema_of
+from feedwarden.sources.warehouse import Warehouse
 
 FETCH_KEY = ("fetch_id", "source", "endpoint")
 
@@ -34,6 +35,13 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema_of(RESPONSE)).json(folder, mode="FAILFAST", lineSep="\n")
 
 
+def landed_responses(source: Warehouse) -> DataFrame:
+    """A folder's ``api_responses`` table or, where it has none, the JSON files in its ``landing`` subfolder."""
+    if source.exists("api_responses"):
+        return source.read("api_responses")
+    return read_landed_files(source.spark, f"{source.root}/landing")
+
+
 def succeeded() -> Column:
     """Whether a response's status is no error."""
     return F.col("status_code") < 400

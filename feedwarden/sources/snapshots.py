@@ -21,6 +21,12 @@ def newest_time(pages: DataFrame) -> Column:
     return pages.agg(F.max("fetched_at")).scalar()
 
 
+def earliest(rows: DataFrame, column: str) -> Column:
+    """The smallest time in a column, worked out now and returned as a constant; null without rows."""
+    micros = rows.agg(F.unix_micros(F.min(column))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def latest_snapshot(pages: DataFrame) -> DataFrame:
     """All pages of the newest fetch."""
     return pages.where(F.col("fetched_at") == newest_time(pages))

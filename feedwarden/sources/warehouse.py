@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -79,10 +79,9 @@ class Warehouse:
         taken = [int(folder[:6]) for folder in folder_names(self.spark, parent) if folder[:6].isdigit()]
         return write_folder(self.spark, parent, f"{max(taken, default=0) + 1:06d}", write)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table's rows and schema, and return it as stored."""
-        writer = _in_even_files(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        return self.spark.read.schema(rows.schema).parquet(self.add_version(name, writer.parquet))
+        return self.spark.read.schema(rows.schema).parquet(self.add_version(name, rows.write.parquet))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace the rows with these keys and insert the rest, creating the table if needed.
@@ -93,6 +92,18 @@ class Warehouse:
         merge.require_unique(rows, keys)
         return self.replace(name, merge.upsert(self.read(name), rows, keys) if self.exists(name) else rows)
 
+    def copy_pages(self, name: str, source: "Warehouse", keep: Column | None = None) -> None:
+        """Replace a bronze table by the pages of the source's that meet ``keep``, partitioned by day.
+
+        A source that is partitioned by day already is copied without a shuffle.
+        """
+        pages = source.read_evolved(name)
+        if keep is not None:
+            pages = pages.where(keep)
+        if not any(folder.startswith(f"{DAY}=") for folder in folder_names(self.spark, source.location(name))):
+            pages = _gathered_by_day(pages)
+        self.add_version(name, pages.write.partitionBy(DAY).parquet)
+
     def append_pages(self, name: str, pages: DataFrame) -> None:
         """Add to a bronze table, partitioned by day, those pages that it does not hold yet.
 
@@ -100,7 +111,7 @@ class Warehouse:
         so a rerun adds nothing and a run that stopped halfway is completed.
         """
         if not self.exists(name):
-            self.replace(name, pages, partition_by=DAY)
+            self.add_version(name, _gathered_by_day(pages).write.partitionBy(DAY).parquet)
             return
         path, pages = self.location(name), checkpoint(pages)
         micros = F.unix_micros("fetched_at")
@@ -114,9 +125,9 @@ class Warehouse:
             .where(F.col("fetched_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
         )
         missing = pages if stored.isEmpty() else pages.exceptAll(stored.select(*pages.columns))
-        _in_even_files(missing, DAY).write.parquet(path, mode="append", partitionBy=DAY)
+        _gathered_by_day(missing).write.partitionBy(DAY).parquet(path, mode="append")
 
 
-def _in_even_files(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Gather each partition's rows, splitting large partitions, so that no task writes a file to each."""
-    return rows.hint("rebalance", partition_by)
+def _gathered_by_day(pages: DataFrame) -> DataFrame:
+    """Bring each day's pages together, splitting large days, so that not every task writes a file for every day."""
+    return pages.hint("rebalance", DAY)

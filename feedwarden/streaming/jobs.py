@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedwarden.functions.risk import RULE_INPUTS, daily_rules
+from feedwarden.functions.times import utc_hour
 from feedwarden.operators import scd2
 from feedwarden.operators.joins import stack
 from feedwarden.session import checkpoint
 from feedwarden.sources import feeds
+from feedwarden.sources.snapshots import earliest
 from feedwarden.sources.warehouse import MissingTableError
+from feedwarden.streaming.redelivery import EVENT_MEMORY, first_deliveries
 from feedwarden.streaming.sink import MergeSink
 from feedwarden.tables import cves, history, packages
 
-# How long an event is recognised again. It must outlast both the lag of redeliveries and any outage of the job.
-EVENT_MEMORY = "30 days"
 HIGH_RISK_FLAGS = 3
 
 
@@ -76,18 +77,6 @@ class MergingJob(StreamJob):
         return table
 
 
-def _first_deliveries(events: DataFrame, key: list[str], memory: str | None) -> DataFrame:
-    """Drop the redeliveries that are read within ``memory`` of an event's first; with ``None``, all of them.
-
-    The watermark runs on the time of the batch, not of the event or fetch. It bounds the state, and yet no
-    event can ever be too late for it.
-    """
-    if memory is None:
-        return events.dropDuplicates(key)
-    timed = events.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", memory)
-    return timed.dropDuplicatesWithinWatermark(key).drop("read_at")
-
-
 class RepoEvents(StreamJob):
     """Appends every repository event exactly once, however late or often it is delivered."""
 
@@ -101,7 +90,7 @@ class RepoEvents(StreamJob):
     def _writer(self, pages: DataFrame) -> DataStreamWriter:
         events = feeds.event_records(pages).dropna(subset="event_id")
         events = events.select("event_id", "repo_name", "event_type", "actor", "created_at")
-        once = _first_deliveries(events, ["repo_name", "event_id"], self.memory)
+        once = first_deliveries(events, ["repo_name", "event_id"], self.memory)
         return once.writeStream.format("parquet").option("path", f"{self.folder}/table")
 
     def read(self) -> DataFrame:
@@ -123,8 +112,8 @@ class RepoActivity(MergingJob):
     def _changes(self, pages: DataFrame) -> DataFrame:
         identity = ["event_id", "repo_name", "event_type", "created_at"]
         events = feeds.event_records(pages).dropna(subset=["event_id", "created_at"]).select(*identity)
-        hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600)
-        return _first_deliveries(events, identity, self.memory).select(
+        hour = utc_hour(F.col("created_at"))
+        return first_deliveries(events, identity, self.memory).select(
             "repo_name", "event_type", hour.alias("window_start"), F.lit(1).cast("bigint").alias("event_count")
         )
 
@@ -194,10 +183,9 @@ class PackageHistory(MergingJob):
         if stored is None:
             versions = scd2.build_history(history.sightings(batch), history.KEY)
         else:
-            since = F.timestamp_micros(F.lit(batch.agg(F.min(F.unix_micros("fetched_at"))).first()[0]).cast("bigint"))
             known = self._combine(stored.join(listed, history.KEY, "left_semi")).drop("batch_id")
             records = self.records.stored_rows().join(listed, history.KEY, "left_semi")
-            versions = history.replay_since(known, records, since)
+            versions = history.replay_since(known, records, earliest(batch, "fetched_at"))
         self.sink.merge(versions.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def _combine(self, rows: DataFrame) -> DataFrame:

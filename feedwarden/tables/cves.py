@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.cvss import severity
@@ -48,13 +48,18 @@ def latest_records(records: DataFrame, per: Sequence[str] = ("cve_id",)) -> Data
     return best_per_key(records, per, order)
 
 
+def days_since_published(as_of: datetime) -> Column:
+    """A CVE's age in calendar days."""
+    return days_between(F.col("published_date"), as_of)
+
+
 def cve_details(pages: DataFrame, as_of: datetime) -> DataFrame:
     """One row per CVE. Records without an id form one row, which the quality checks report."""
     return assess(latest_records(cve_records(pages))).select(
         *SHARED_COLUMNS,
         "reference_urls",
         "is_relevant",
-        days_between(F.col("published_date"), as_of).alias("days_since_published"),
+        days_since_published(as_of).alias("days_since_published"),
         F.col("fetched_at").alias("_ingested_at"),
     )
 

@@ -22,7 +22,7 @@ class Lake:
     ``as_of`` applies to derived tables; a stored table keeps the time it was built for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, folder: str | None, as_of: datetime = DEFAULT_AS_OF):
         self.warehouse = Warehouse(spark, folder)
         self.as_of = as_of
 
@@ -52,8 +52,10 @@ class Lake:
         return self._stored_or("packages_scd", lambda: history.package_history(self.read("packages_raw")))
 
     def cve_details(self) -> DataFrame:
-        """The known CVEs."""
-        return self._stored_or("cve_details", lambda: cves.cve_details(self.read("cve_raw"), self.as_of))
+        """One row per CVE. What the short refresh stores has fewer columns and a row per fetch, and is not used."""
+        if self.warehouse.exists("cve_details") and "reference_urls" in (stored := self.read("cve_details")).columns:
+            return stored
+        return cves.cve_details(self.read("cve_raw"), self.as_of)
 
     def repo_counters(self) -> DataFrame:
         """Repository counters over time. When derived they lack the deltas, which cost a sort."""

@@ -67,9 +67,13 @@ def has_security_label() -> Column:
     return holds_any(F.col("labels"), SECURITY_LABELS)
 
 
+def days_open(as_of: datetime) -> Column:
+    """An open issue's age in calendar days; null for any other issue."""
+    return F.when(is_open(), days_between(F.col("created_at"), as_of))
+
+
 def issues(pages: DataFrame, as_of: datetime) -> DataFrame:
     """The ``issues`` table: the issues and pull requests in each repository's newest fetch."""
-    created_at = F.col("created_at")
     return feeds.issue_records(newest_fetch_per_repository(pages), distinct=True).select(
         "repo_name",
         "issue_id",
@@ -86,8 +90,8 @@ def issues(pages: DataFrame, as_of: datetime) -> DataFrame:
         F.isnotnull("pull_request_url").alias("is_pull_request"),
         F.col("fetched_at").alias("_ingested_at"),
         has_security_label().alias("is_security_related"),
-        days_between(created_at, F.col("closed_at")).alias("days_to_close"),
-        F.when(is_open(), days_between(created_at, as_of)).alias("days_open"),
+        days_between(F.col("created_at"), F.col("closed_at")).alias("days_to_close"),
+        days_open(as_of).alias("days_open"),
     )
 
 

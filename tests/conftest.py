@@ -17,8 +17,9 @@ def spark(tmp_path_factory):
     time.tzset()
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

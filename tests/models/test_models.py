@@ -6,7 +6,7 @@ import pytest
 from feedwarden.models import anomaly, classifier, features
 from feedwarden.queries.threats import malicious_package_classifier, package_anomaly_model
 from feedwarden.sources.warehouse import Warehouse
-from tests.support import by_key, jan, package, page, write_tables
+from tests.support import bag, by_key, jan, package, page, rows_of, write_tables
 
 
 def area_under_roc(scores, labels):
@@ -32,7 +32,7 @@ def test_the_classifier_predicts_later_verdicts(trained):
 def test_the_saved_classifier_scores_the_same(spark, samples, trained):
     output, scored = trained
     known = features.registry_features(Warehouse(spark, str(samples / "sf0.01")).read("packages_raw"))
-    again = classifier.load_model(output).transform(known)
+    again = classifier.score(known, classifier.load_model(output))
     assert by_key(again, "package_id", "probability") == pytest.approx(by_key(scored, "package_id", "probability"))
 
 

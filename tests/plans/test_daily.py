@@ -4,6 +4,7 @@ import pytest
 
 from feedwarden.plans import daily
 from feedwarden.plans.refresh import run_refresh
+from feedwarden.queries.cves import top_severe_cves
 from feedwarden.queries.definitions import sql_definition, with_definitions
 from feedwarden.queries.packages import dash_suspicious_packages
 from feedwarden.sources import landing
@@ -110,6 +111,7 @@ def test_a_failed_feed_keeps_its_earlier_data_until_the_refresh_catches_up(spark
     assert (row.total_cves, row.total_issues, row.security_score) == (2, 1, 97)
     assert [warehouse.location(name) for name in ("issues", "packages_scd")] == untouched
     assert warehouse.read("daily_security_summary").count() == 1
+    assert rows_of(top_severe_cves(spark, warehouse.root), "cve_id", "days_since_published") == bag([("new", 30)])
 
 
 def test_a_repeated_refresh_stores_what_the_sql_states(spark, samples, warehouse):

@@ -2,9 +2,11 @@ from datetime import datetime
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedwarden.plans import incremental
 from feedwarden.plans.ingest import apply_retention
+from feedwarden.tables import cves, repositories
 from feedwarden.tables.history import package_history
 from tests.support import AS_OF, bag, cve, cve_page, jan, package, page, rows_of, table
 
@@ -26,19 +28,59 @@ def test_the_stored_history_follows_new_and_late_pages(spark, warehouse):
 
 
 def test_the_history_survives_a_stop_and_the_expiry_of_old_snapshots(spark, warehouse):
-    def stop_before_the_side_table(name, rows):
-        if name == incremental.APPLIED_SNAPSHOTS:
-            raise InterruptedError
-        return replace(name, rows)
+    def write_and_stop(name, write):
+        write(f"{warehouse.root}/{name}/000002-stopped")
+        raise InterruptedError
 
-    replace = warehouse.replace
     old, new = (table(spark, "packages_raw", [snapshot]) for snapshot in (listing(1, a="1", b="1"), listing(2, a="2")))
     incremental.update_package_history(old, warehouse)
-    with mock.patch.object(warehouse, "replace", stop_before_the_side_table), pytest.raises(InterruptedError):
+    with mock.patch.object(warehouse, "add_version", write_and_stop), pytest.raises(InterruptedError):
         incremental.update_package_history(new, warehouse)
     assert rows_of(incremental.update_package_history(new, warehouse)) == rows_of(package_history(old.union(new)))
 
 
+def test_a_history_from_elsewhere_is_continued(spark, warehouse):
+    old, new = (table(spark, "packages_raw", [snapshot]) for snapshot in (listing(1, a="1", b="1"), listing(2, a="2")))
+    warehouse.replace(incremental.HISTORY, package_history(old))
+    assert rows_of(incremental.update_package_history(new, warehouse)) == rows_of(package_history(old.union(new)))
+
+
+def test_updated_tables_equal_rebuilt_ones(spark, warehouse):
+    def fetch(repo, day, *ids):
+        return page([{"id": n, "state": "open", "created_at": "2024-01-01"} for n in ids], jan(day), repo_name=repo)
+
+    def found(day, *ids):
+        return cve_page([cve(cve_id, score=float(day)) for cve_id in ids], jan(day))
+
+    arrivals = {
+        10: ([fetch("o/a", 2, 1, 2), fetch("o/b", 5, 3), fetch("o/c", 1, 4)], [found(2, "x", None), found(5, "y")]),
+        11: ([fetch("o/a", 11), fetch("o/d", 11, 5)], [found(11, "x", "z", None)]),
+        12: ([fetch("o/b", 3, 6), fetch("o/b", 5, 7)], [found(3, "x", "y", "late")]),
+        13: ([], []),
+    }
+    listings, responses = [], []
+    for day, (new_listings, new_responses) in arrivals.items():
+        listings, responses, as_of = listings + new_listings, responses + new_responses, jan(day)
+        pages, cve_pages = table(spark, "issues_raw", listings), table(spark, "cve_raw", responses)
+        for updated, rebuilt in (
+            (incremental.update_issues(pages, warehouse, as_of), repositories.issues(pages, as_of)),
+            (incremental.update_releases(pages, warehouse), repositories.releases(pages)),
+            (incremental.update_cve_details(cve_pages, warehouse, as_of), cves.cve_details(cve_pages, as_of)),
+        ):
+            assert rows_of(updated) == rows_of(rebuilt)
+
+
+def test_old_pages_are_parsed_again_only_after_another_job_replaced_the_table(spark, warehouse):
+    def update(*ids):
+        pages = table(spark, "cve_raw", [cve_page([cve(cve_id)], jan(day)) for day, cve_id in enumerate(ids, start=1)])
+        return {row.cve_id for row in incremental.update_cve_details(pages, warehouse, AS_OF).collect()}
+
+    update("first")
+    assert update("swapped", "second") == {"first", "second"}
+    warehouse.replace("cve_details", spark.range(1))
+    assert update("swapped", "second") == {"swapped", "second"}
+
+
 def test_an_incoming_cve_replaces_the_stored_one_wholly(spark, warehouse):
     def merge(day, *records):
         merged = incremental.merge_new_cves(table(spark, "cve_raw", [cve_page(records, jan(day))]), warehouse, AS_OF)
@@ -52,11 +94,12 @@ def test_an_incoming_cve_replaces_the_stored_one_wholly(spark, warehouse):
 
 def test_retention_keeps_the_cutoff_day_and_expires_nothing_twice(spark, warehouse):
     days = [datetime(2023, 1, 30), datetime(2023, 1, 31), datetime(2023, 11, 1), datetime(2023, 11, 2)]
-    names = ("cve_raw", "repo_events_raw")
-    tables = {name: table(spark, name, [page([], day) for day in days]) for name in names}
+    for name in ("cve_raw", "repo_events_raw"):
+        warehouse.append_pages(name, table(spark, name, [page([], day) for day in days]).withColumn("added", F.lit(1)))
     columns = ("table_name", "expired_rows", "kept_rows", "oldest_kept")
 
-    first = apply_retention(tables, warehouse, AS_OF)
+    first = apply_retention(warehouse, warehouse, AS_OF)
     assert rows_of(first, *columns) == bag([("cve_raw", 1, 3, "2023-01-31"), ("repo_events_raw", 3, 1, "2023-11-02")])
-    again = apply_retention({name: warehouse.read(name) for name in names}, warehouse, AS_OF)
+    again = apply_retention(warehouse, warehouse, AS_OF)
     assert rows_of(again, *columns) == bag([("cve_raw", 0, 3, "2023-01-31"), ("repo_events_raw", 0, 1, "2023-11-02")])
+    assert rows_of(warehouse.read_evolved("repo_events_raw"), "ingestion_date", "added") == bag([("2023-11-02", 1)])

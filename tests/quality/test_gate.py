@@ -49,3 +49,8 @@ def test_bronze_faults_are_reported_and_broken_pages_set_aside(spark, tmp_path,
     assert [name for name, row in report.items() if row.passed] == ["packages_raw"]
     assert report["releases_raw"][1:3] == (["record_count", "source"], ["Source", "repo_name"])
     assert rows_of(warehouse.read("quarantine"), "table_name", "raw_data") == bag([("issues_raw", "{}")])
+
+
+def test_missing_bronze_tables_fail_without_raising(spark, warehouse):
+    report = quality.check_bronze_contracts(spark, warehouse.root).collect()
+    assert [(len(row.missing_columns), row.row_count, row.passed) for row in report] == [(6, 0, False)] * 7

@@ -1,5 +1,6 @@
 """Every query that has SQL returns exactly its rows, on the sample tables with further odd rows mixed in."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -58,11 +59,23 @@ def folder(spark, samples, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("tables"), samples / "sf0.01", **odd_rows())
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    """The selected queries, started together: on so few rows, one alone would leave most cores idle."""
+
+    def run(name):
+        result = all_queries()[name](spark, folder)
+        return result, result.collect()
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if has_definition(name)])
-def test_query_equals_its_sql(spark, folder, name):
+def test_query_equals_its_sql(folder, results, name):
     expected = sql_engine(folder).sql(sql_definition(name))
-    result = all_queries()[name](spark, folder)
-    rows = result.collect()
+    result, rows = results[name].result()
     assert rows
     assert result.columns == expected.columns
     assert bag(rows) == bag(expected.fetchall())

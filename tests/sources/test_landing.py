@@ -3,6 +3,7 @@ import json
 import pytest
 
 from feedwarden.sources import landing
+from feedwarden.sources.warehouse import Warehouse
 from tests.support import bag, by_key, jan, response, rows_of, table
 
 
@@ -64,9 +65,10 @@ def test_landed_files_lose_nothing(spark, tmp_path):
     responses = [response(body, fetch_id=n, at=at, headers=budgets[n]) for n, body in enumerate(bodies)]
     responses.append(response("[]", status=404))
     lines = [json.dumps(each | {"fetched_at": f"{at.isoformat()}Z"}) for each in responses]
-    (tmp_path / "responses.json").write_text("\n".join(lines))
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "responses.json").write_text("\n".join(lines))
 
-    loaded = landing.successful_responses(landing.read_landed_files(spark, str(tmp_path)))
+    loaded = landing.successful_responses(landing.landed_responses(Warehouse(spark, tmp_path)))
     expected = bag((body, at, budget) for body, budget in zip(bodies, [7, None, None, None]))
     assert rows_of(loaded, "body", "fetched_at", "rate_limit_remaining") == expected
 

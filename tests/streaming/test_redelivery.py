@@ -1,0 +1,11 @@
+from pyspark.sql import functions as F
+
+from feedwarden.streaming.redelivery import thin_out_copies
+from tests.support import plan_of, rows_of
+
+
+def test_a_flood_of_copies_leaves_each_task_as_one_row(spark):
+    rows = spark.range(9000, numPartitions=3).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")))
+    thinned = thin_out_copies(rows, ["key"])
+    assert rows_of(thinned, "key") == {(None,): 3} | {(key,): 1 for key in range(0, 9000, 3)}
+    assert "Exchange" not in plan_of(thinned)

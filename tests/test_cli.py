@@ -1,8 +1,10 @@
+import re
+
 import pytest
 
 from feedwarden import cli
 from feedwarden.streaming.jobs import CveDetails
-from tests.support import bag, cve, cve_page, jan, rows_of, table, write_tables
+from tests.support import bag, cve, cve_page, jan, package, page, rows_of, table, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -22,10 +24,16 @@ def test_a_query_takes_its_time_and_saves_its_result(spark, tmp_path):
     assert rows_of(spark.read.parquet(saved), "cve_id", "days_since_published") == bag([("a", 9)])
 
 
+def test_other_arguments_are_read_as_their_own_types(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path, packages_raw=[page([package(f"day{day}")], jan(day)) for day in (1, 2, 3)])
+    cli.main(["query", "packages_time_travel", "--input", folder, "--set", "version=0", "--set", "at=2024-01-03"])
+    assert set(re.findall(r"day\d", capsys.readouterr().out)) == {"day1", "day2"}
+
+
 def test_an_option_that_the_query_lacks_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "ingest_audit", "--input", "anywhere", "--as-of", "2024-01-01"])
-    assert "takes no --as-of" in capsys.readouterr().err
+    assert "takes no as_of" in capsys.readouterr().err
 
 
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
