@@ -6,8 +6,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CODE_HOST = "code.example"
-
 
 def mentions_any(text: Column, terms: Iterable[str]) -> Column:
     """Whether the text contains a term in any case, even inside a word; null for null text."""
@@ -35,7 +33,7 @@ def preview(text: Column | str, length: int) -> Column:
     return F.substring(text, 1, length).alias("description_preview")
 
 
-def linked_repository(url: Column, host: str = CODE_HOST) -> Column:
+def linked_repository(url: Column, host: str) -> Column:
     """The lower-cased ``owner/name`` that a URL on the code host points into; null for other URLs."""
     pattern = rf"^https://{re.escape(host)}/([^/#?]+/[^/#?]+?)(?:\.git)?(?:[/#?]|\z)"
     return F.nullif(F.regexp_extract(F.lower(url), pattern, 1), F.lit(""))

@@ -34,11 +34,14 @@ def verdicts(reviews: DataFrame, test_from: datetime) -> DataFrame:
 
 
 def train(examples: DataFrame, features: list[str], regularization: float = 0.01) -> PipelineModel | None:
-    """A logistic regression on ``label``, or ``None`` if the examples lack one of the two classes.
+    """A logistic regression on ``label``, or ``None`` if the examples lack a class or all look the same.
 
     It is fitted by reweighted least squares, which for so few features takes only a handful of passes.
     """
-    if examples.select("label").distinct().count() < 2:
+    varies = examples.agg(*((F.min(name) < F.max(name)).alias(name) for name in ["label", *features])).first()
+    # A feature that never varies teaches nothing and would make the equations singular.
+    features = [name for name in features if varies[name]]
+    if not (varies["label"] and features):
         return None
     regression = GeneralizedLinearRegression(family="binomial", regParam=regularization, predictionCol="probability")
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression]).fit(examples)
@@ -63,7 +66,7 @@ def train_and_score(features: DataFrame, reviews: DataFrame, test_from: datetime
     labelled = materialize(labelled, "examples")
     model = train(labelled.where(F.col("data_split") == "train"), feature_names(features))
     if model is None:
-        log.warning("No model was trained: there must be both blocked and cleared packages before %s", test_from)
+        log.warning("No model was trained: the verdicts before %s do not set blocked apart from cleared", test_from)
     else:
         warehouse.add_version(MODEL_NAME, model.save)
     return score(labelled, model).select("package_id", "data_split", "label", "probability")

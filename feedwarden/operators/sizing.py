@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL_INPUT_BYTES = 128 * 1024**2
+SMALL_INPUT_BYTES = 512 * 1024**2
 BYTES_PER_PARSING_TASK = 256 * 1024
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
 
@@ -14,7 +14,7 @@ def _stored_bytes(rows: DataFrame) -> int:
 
 
 def spread(pages: DataFrame, *by: str) -> DataFrame:
-    """Share a small input among the cores, evenly or ``by`` columns; leave a large one as it was split.
+    """Share a few small files among the cores, evenly or ``by`` columns; leave any other input as it was split.
 
     JSON compresses so well that one Parquet row group, which one task must read, can hold minutes of parsing.
     """
@@ -22,7 +22,9 @@ def spread(pages: DataFrame, *by: str) -> DataFrame:
         return pages
     size = _stored_bytes(pages)
     tasks = min(size // BYTES_PER_PARSING_TASK, pages.sparkSession.sparkContext.defaultParallelism)
-    return pages.repartition(tasks, *by) if tasks > 1 and size <= SMALL_INPUT_BYTES else pages
+    if tasks < 2 or size > SMALL_INPUT_BYTES or len(pages.inputFiles()) >= tasks:
+        return pages
+    return pages.repartition(tasks, *by)
 
 
 def broadcast_if_small(summary: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

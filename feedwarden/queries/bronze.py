@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwarden import defaults
 from feedwarden.operators.joins import stack
 from feedwarden.plans import ingest
 from feedwarden.reports import bronze as reports
@@ -12,7 +13,7 @@ from feedwarden.sources import catalog
 from feedwarden.sources.landing import REPOSITORY_SOURCES, landed_responses
 from feedwarden.sources.schemas import BRONZE_TABLES, ENVELOPE, REPOSITORY_ENVELOPE
 from feedwarden.sources.warehouse import Warehouse
-from feedwarden.tables.lake import DEFAULT_AS_OF, Lake
+from feedwarden.tables.lake import Lake
 
 INVENTORY = (*BRONZE_TABLES, "packages", "cve_details", "daily_security_summary")
 
@@ -50,7 +51,7 @@ def ingest_package_registry(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def apply_retention(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Store the bronze tables without pages older than 365 days, or 90 for events, and count what expired."""
     return ingest.apply_retention(Warehouse(spark, data_dir), Warehouse(spark, output_dir), as_of)

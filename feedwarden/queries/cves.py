@@ -6,20 +6,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden import defaults
 from feedwarden.functions.times import instant
 from feedwarden.plans.incremental import identified_cves, merge_new_cves
 from feedwarden.reports import cves as reports
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import cves
-from feedwarden.tables.lake import DEFAULT_AS_OF, Lake
-
-# The keywords and CVE ids that the standing searches watch.
-WATCHED_KEYWORDS = ("code assistant", "AI agent")
-WATCHED_CVES = ("CVE-2022-900000007", "CVE-2023-900000007", "CVE-2024-900000007")
+from feedwarden.tables.lake import Lake
 
 
 def silver_cve_details(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Replace ``cve_details`` with one row per CVE, from its latest fetch."""
     details = cves.cve_details(Lake(spark, data_dir).read("cve_raw"), as_of)
@@ -36,8 +33,8 @@ def cve_incremental_merge(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
-    since: datetime = datetime(2024, 1, 25),
+    as_of: datetime = defaults.AS_OF,
+    since: datetime = defaults.NEW_CVES_SINCE,
 ) -> DataFrame:
     """Upsert the CVEs fetched ``since`` a time into ``cve_details``, first building it from the rest if absent."""
     pages, output = Lake(spark, data_dir).read("cve_raw"), Warehouse(spark, output_dir)
@@ -63,7 +60,7 @@ def cve_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.severity_summary(Lake(spark, data_dir).cve_details())
 
 
-def top_severe_cves(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def top_severe_cves(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The ten highest-scored CVEs of high or critical severity, with their age."""
     return reports.top_severe(Lake(spark, data_dir, as_of).cve_details())
 
@@ -85,17 +82,17 @@ def cve_response_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _standing_searches(as_of: datetime) -> dict[str, Column]:
     return {
-        "keywords": reports.matching(keywords=WATCHED_KEYWORDS),
+        "keywords": reports.matching(keywords=defaults.WATCHED_KEYWORDS),
         "recent": reports.matching(published_from=as_of - timedelta(days=7), published_to=as_of),
         "high_llm": reports.matching(
             keywords=["llm"], severity="HIGH", published_from=as_of - timedelta(days=30), published_to=as_of
         ),
-        "by_id": reports.matching(ids=WATCHED_CVES),
+        "by_id": reports.matching(ids=defaults.WATCHED_CVES),
     }
 
 
 def search_cves(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, searches: Mapping[str, Column] | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF, searches: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """The hits of named searches, in pages of 100; by default for watched keywords and ids, and recent CVEs."""
     return reports.search(Lake(spark, data_dir, as_of).cve_details(), searches or _standing_searches(as_of))

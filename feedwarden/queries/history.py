@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwarden import defaults
 from feedwarden.plans.incremental import HISTORY, update_package_history
 from feedwarden.reports import history as reports
 from feedwarden.sources.snapshots import earlier_snapshots
@@ -36,7 +37,7 @@ def history_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.current_versions(Lake(spark, data_dir).package_history())
 
 
-def history_as_of(spark: SparkSession, data_dir: str, at: datetime = datetime(2024, 1, 20, 8)) -> DataFrame:
+def history_as_of(spark: SparkSession, data_dir: str, at: datetime = defaults.HISTORY_AT) -> DataFrame:
     """Every package as it was at one time."""
     return reports.state_at(Lake(spark, data_dir).package_history(), at)
 
@@ -54,8 +55,8 @@ def most_changed_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(
     spark: SparkSession,
     data_dir: str,
-    before: datetime = datetime(2024, 1, 10, 12),
-    after: datetime = datetime(2024, 1, 29, 12),
+    before: datetime = defaults.DIFF_BEFORE,
+    after: datetime = defaults.DIFF_AFTER,
 ) -> DataFrame:
     """Every package before and after an event, such as a security incident."""
     return reports.diff(Lake(spark, data_dir).package_history(), before, after)

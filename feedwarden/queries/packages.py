@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden import defaults
 from feedwarden.functions.risk import refresh_rules
 from feedwarden.operators.joins import stack
 from feedwarden.plans.publishing import publish_packages, publish_risk_tables
@@ -12,11 +13,11 @@ from feedwarden.reports import packages as reports
 from feedwarden.sources import snapshots
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import packages, reviews
-from feedwarden.tables.lake import DEFAULT_AS_OF, Lake
+from feedwarden.tables.lake import Lake
 
 
 def silver_packages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Replace ``packages`` with the newest snapshot under the five daily rules, and report bad keys."""
     return publish_packages(Lake(spark, data_dir).read("packages_raw"), Warehouse(spark, output_dir), as_of)
@@ -29,7 +30,7 @@ def refresh_packages(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def gold_package_risk_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Replace ``package_risk_scores``: risk, age, download rate and whether the package ever changed."""
     lake = Lake(spark, data_dir, as_of)
@@ -38,7 +39,7 @@ def gold_package_risk_scores(
 
 
 def refresh_risk_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Replace ``package_risk_scores`` and the review queue by the refresh rules, without history."""
     current = packages.packages(Lake(spark, data_dir).read("packages_raw"), refresh_rules())
@@ -46,7 +47,7 @@ def refresh_risk_scores(
 
 
 def gold_review_queue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Replace ``suspicious_packages`` with every flagged package, pending review."""
     queue = reviews.review_queue(Lake(spark, data_dir, as_of).risk_scores(), as_of)
@@ -54,7 +55,7 @@ def gold_review_queue(
 
 
 def carry_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Replace ``review_queue``, the queue that keeps analysts' decisions and each package's first flagging."""
     lake, output = Lake(spark, data_dir), Warehouse(spark, output_dir)
@@ -64,7 +65,7 @@ def carry_reviews(
 
 
 def packages_time_travel(
-    spark: SparkSession, data_dir: str, version: int = 2, at: datetime = datetime(2024, 1, 27)
+    spark: SparkSession, data_dir: str, version: int = defaults.SNAPSHOT_NUMBER, at: datetime = defaults.SNAPSHOT_AT
 ) -> DataFrame:
     """The packages of the snapshot numbered ``version`` and of the one in force ``at`` a time, side by side."""
     pages = Lake(spark, data_dir).read("packages_raw")
@@ -75,33 +76,33 @@ def packages_time_travel(
     return stack(selected, "selector")
 
 
-def suspicious_patterns(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def suspicious_patterns(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """Current packages under the portable rules: crypto terms, filler descriptions and rapid downloads."""
     current = packages.current_records(Lake(spark, data_dir).read("packages_raw"))
     return packages.flag_suspicious_patterns(current, as_of).select("package_id", "name", "risk_flags", "risk_score")
 
 
-def dash_suspicious_packages(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dash_suspicious_packages(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The 15 packages to review first."""
     return reports.review_first(Lake(spark, data_dir, as_of).review_queue())
 
 
-def dash_risk_distribution(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dash_risk_distribution(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """Current packages per risk score."""
     return reports.risk_distribution(Lake(spark, data_dir, as_of).packages())
 
 
-def package_risk_profile(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def package_risk_profile(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """How many current packages are suspicious or verified, and their mean and highest risk."""
     return reports.risk_profile(Lake(spark, data_dir, as_of).packages())
 
 
-def top_risky_packages(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def top_risky_packages(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The ten riskiest packages, with their download rate and age."""
     return reports.riskiest(Lake(spark, data_dir, as_of).risk_scores())
 
 
-def top_threats(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def top_threats(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The twenty highest-scored entries of the review queue."""
     return reports.top_threats(Lake(spark, data_dir, as_of).review_queue())
 
@@ -121,7 +122,7 @@ def approx_download_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.download_percentiles(Lake(spark, data_dir).read("packages_raw"))
 
 
-def risk_flag_precision(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def risk_flag_precision(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """How often analysts block the packages that each risk rule flags."""
     lake = Lake(spark, data_dir, as_of)
     return reports.flag_precision(lake.best_packages(), lake.read("package_reviews"))

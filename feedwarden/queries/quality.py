@@ -4,13 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwarden import defaults
 from feedwarden.functions.cvss import SEVERITIES
 from feedwarden.operators.joins import stack, union_all
 from feedwarden.plans.publishing import publish_gated
 from feedwarden.quality import checks, drift, suites
 from feedwarden.sources.schemas import BRONZE_TABLES
 from feedwarden.sources.warehouse import Warehouse
-from feedwarden.tables.lake import DEFAULT_AS_OF, Lake
+from feedwarden.tables.lake import Lake
 from feedwarden.tables.reviews import REVIEW_STATUSES
 from feedwarden.tables.summary import TREND_METRICS
 
@@ -36,7 +37,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(measured, "table_name")
 
 
-def check_unique(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def check_unique(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """Whether the keys of the main tables are unique and never null."""
     lake = Lake(spark, data_dir, as_of)
     return suites.key_report(
@@ -61,7 +62,7 @@ def check_values_in_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(invalid, "column_name")
 
 
-def check_freshness(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def check_freshness(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """Whether each feed's newest data is at most 24 hours old."""
 
     def measure(rows: DataFrame, column: str) -> DataFrame:
@@ -74,7 +75,7 @@ def check_freshness(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
     return stack(measured, "table_name")
 
 
-def check_range(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def check_range(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """Whether scores, downloads and ages lie within their bounds."""
     lake = Lake(spark, data_dir, as_of)
     package_bounds = [
@@ -113,7 +114,7 @@ def quality_gate_publish(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = defaults.AS_OF,
     report_only: bool = False,
 ) -> DataFrame:
     """Publish packages, CVEs and releases, each only if it has rows and sound keys, and list the checks."""

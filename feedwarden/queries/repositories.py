@@ -6,11 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from feedwarden import defaults
 from feedwarden.plans.publishing import has_releases
 from feedwarden.reports import repositories as reports
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import repositories
-from feedwarden.tables.lake import DEFAULT_AS_OF, Lake
+from feedwarden.tables.lake import Lake
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def refresh_repo_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def silver_issues(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Replace ``issues`` from each repository's newest fetch, with security tag and ages."""
     issues = repositories.issues(Lake(spark, data_dir).read("issues_raw"), as_of)
@@ -99,7 +100,7 @@ def issue_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.issue_feed_profile(Lake(spark, data_dir).read("issues_raw"))
 
 
-def recent_security_issues(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def recent_security_issues(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The ten newest security issues."""
     return reports.recent_security_issues(Lake(spark, data_dir, as_of).issues())
 

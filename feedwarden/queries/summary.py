@@ -4,30 +4,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwarden import defaults
 from feedwarden.plans.daily import run_daily
 from feedwarden.plans.publishing import publish_summary
 from feedwarden.plans.refresh import run_refresh
 from feedwarden.reports import summary as reports
 from feedwarden.sources.warehouse import Warehouse
-from feedwarden.tables.lake import DEFAULT_AS_OF, Lake
+from feedwarden.tables.lake import Lake
 
 
 def daily_full_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Run the daily job from landed responses to gold, and count the rows of its tables."""
     return run_daily(spark, data_dir, output_dir, as_of)
 
 
 def scheduled_refresh_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Run the short refresh, and return the day's summary."""
     return run_refresh(spark, data_dir, output_dir, as_of)
 
 
 def gold_daily_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Upsert the day's row of ``daily_security_summary``, with the capped health score, and return it."""
     return publish_summary(Lake(spark, data_dir, as_of).summarize(), Warehouse(spark, output_dir), as_of)
@@ -38,12 +39,12 @@ def score_trend_backfill(spark: SparkSession, data_dir: str, output_dir: str | N
     return Warehouse(spark, output_dir).upsert("score_trend", Lake(spark, data_dir).past_scores(), ["summary_date"])
 
 
-def dash_security_score(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dash_security_score(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The latest health score and its status word."""
     return reports.security_score(Lake(spark, data_dir, as_of).daily_summaries())
 
 
-def dash_key_metrics(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dash_key_metrics(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The latest day's eight headline counters."""
     return reports.key_metrics(Lake(spark, data_dir, as_of).daily_summaries())
 

@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwarden import defaults
 from feedwarden.models import anomaly, classifier, features
 from feedwarden.sources.feeds import package_records
 from feedwarden.sources.snapshots import latest_snapshot
 from feedwarden.sources.warehouse import Warehouse
-from feedwarden.tables.lake import DEFAULT_AS_OF, Lake
+from feedwarden.tables.lake import Lake
 from feedwarden.threats import adoption, downloads, names, publishers, vulnerabilities
 
 
@@ -23,12 +24,12 @@ def lookalike_name_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.lookalike_families(package_records(snapshot, ["name"]))
 
 
-def takeover_signals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def takeover_signals(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """Changes of owner and recent description edits, per package."""
     return publishers.takeover_signals(Lake(spark, data_dir).package_history(), as_of)
 
 
-def publisher_risk_rollup(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def publisher_risk_rollup(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """Suspicious packages and downloads per publisher."""
     return publishers.risk_rollup(Lake(spark, data_dir, as_of).best_packages())
 
@@ -56,28 +57,32 @@ def vulnerability_timeline(spark: SparkSession, data_dir: str, output_dir: str |
     return Warehouse(spark, output_dir).replace("vulnerability_timeline", timeline)
 
 
-def package_cve_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def package_cve_exposure(spark: SparkSession, data_dir: str, code_host: str = defaults.CODE_HOST) -> DataFrame:
     """The packages built from repositories with known or unpatched CVEs."""
     lake = Lake(spark, data_dir)
-    return vulnerabilities.package_exposure(lake.best_packages(), lake.cve_details(), lake.releases())
+    return vulnerabilities.package_exposure(lake.best_packages(), lake.cve_details(), lake.releases(), code_host)
 
 
-def repo_health_scores(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def repo_health_scores(
+    spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF, code_host: str = defaults.CODE_HOST
+) -> DataFrame:
     """The capped and the linear health score of each repository."""
     lake = Lake(spark, data_dir, as_of)
     watched = lake.read("repository_raw")
-    return vulnerabilities.repository_health(watched, lake.issues(), lake.packages(), lake.cve_details())
+    return vulnerabilities.repository_health(watched, lake.issues(), lake.packages(), lake.cve_details(), code_host)
 
 
-def patch_adoption_rates(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def patch_adoption_rates(
+    spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF, code_host: str = defaults.CODE_HOST
+) -> DataFrame:
     """The estimated share of users on a patched version 7 and 30 days after each fix, and each CVE's status."""
     lake = Lake(spark, data_dir, as_of)
-    records = package_records(lake.read("packages_raw"))
-    return adoption.adoption_rates(lake.cve_details(), lake.releases(), records, lake.read("package_downloads"), as_of)
+    pages, counters = lake.read("packages_raw"), lake.read("package_downloads")
+    return adoption.adoption_rates(lake.cve_details(), lake.releases(), pages, counters, as_of, code_host)
 
 
 def malicious_package_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: datetime = datetime(2024, 1, 20)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: datetime = defaults.TEST_VERDICTS_FROM
 ) -> DataFrame:
     """Learn from the verdicts before ``test_from``, save the model, and score every current package."""
     lake = Lake(spark, data_dir)

@@ -30,7 +30,7 @@ def recent_fetches(tables: Mapping[str, DataFrame], k: int = 5) -> DataFrame:
     pages = stack(tables, "table_name").withColumn("hour", utc_hour(F.col("fetched_at")))
     # The k newest fetches lie within the k newest hours that have any, so only those hours' pages are grouped.
     hours = top_per_key(pages.select("table_name", "hour").distinct(), ["table_name"], [F.desc("hour")], k)
-    recent = pages.join(F.broadcast(hours), ["table_name", "hour"], "left_semi")
+    recent = pages.join(F.broadcast(hours), ["table_name", "hour"])
     repo_name = F.col("repo_name") if "repo_name" in pages.columns else F.lit(None).cast("string").alias("repo_name")
     fetches = recent.groupBy("table_name", repo_name, "source", "fetched_at").agg(*_volume())
     newest = top_per_key(fetches, ["table_name"], [F.desc("fetched_at"), "source", "repo_name"], k)

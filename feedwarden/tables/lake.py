@@ -5,15 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwarden import defaults
 from feedwarden.functions.health import capped_score
 from feedwarden.functions.risk import daily_rules
 from feedwarden.sources.schemas import BRONZE_TABLES
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import cves, history, packages, repositories, reviews, summary
 
-# Stands in for the clock where a caller names no time, so that a query always gives the same answer.
-DEFAULT_AS_OF = datetime.fromisoformat("2024-01-31T06:00:00+00:00")
-
 
 class Lake:
     """Reads a silver or gold table where the folder stores it, and derives it from bronze where it does not.
@@ -22,7 +20,7 @@ class Lake:
     ``as_of`` applies to derived tables; a stored table keeps the time it was built for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, as_of: datetime = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, folder: str | None, as_of: datetime = defaults.AS_OF):
         self.warehouse = Warehouse(spark, folder)
         self.as_of = as_of
 

@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.functions.risk import download_rate
-from feedwarden.functions.text import CODE_HOST, linked_repository
+from feedwarden.functions.text import linked_repository
 from feedwarden.functions.times import utc_date
 from feedwarden.operators.joins import lookup, union_all
 from feedwarden.session import checkpoint
+from feedwarden.sources.feeds import package_records
 from feedwarden.tables.packages import best_records
 from feedwarden.threats.downloads import download_deltas
 from feedwarden.threats.vulnerabilities import patches
 
 
-def package_releases(records: DataFrame, host: str = CODE_HOST) -> DataFrame:
+def package_releases(pages: DataFrame, host: str) -> DataFrame:
     """One row per version of each package that names a repository.
 
     ``released_on`` is the record's ``updated_at``, held between the snapshots on either side of the change.
@@ -33,7 +34,8 @@ def package_releases(records: DataFrame, host: str = CODE_HOST) -> DataFrame:
     timeline = Window.partitionBy("package_id").orderBy("fetched_at")
     lifetime = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seen_before = F.lag("fetched_at").over(timeline)
-    versions = best_records(records).select(
+    columns = ["package_id", "version", "downloads", "repository_url", "created_at", "updated_at"]
+    versions = best_records(package_records(pages, columns)).select(
         "package_id",
         "fetched_at",
         seen_before.isNull().alias("is_first"),
@@ -88,9 +90,10 @@ def _calendar(releases: DataFrame, fixes: DataFrame, horizons: Sequence[int]) ->
 def adoption_rates(
     cves: DataFrame,
     releases: DataFrame,
-    package_records: DataFrame,
+    package_pages: DataFrame,
     counters: DataFrame,
     as_of: datetime,
+    host: str,
     horizons: Sequence[int] = (7, 30),
     mitigated_from: float = 0.8,
 ) -> DataFrame:
@@ -100,7 +103,7 @@ def adoption_rates(
     ``PATCHED``, or ``MITIGATED`` once a rate reaches ``mitigated_from``.
     """
     fixes = checkpoint(patches(releases).groupBy("cve_key", "repo_name").agg(F.min("fixed_on").alias("fixed_on")))
-    calendar = _calendar(checkpoint(_weighted(package_releases(package_records), counters)), fixes, horizons)
+    calendar = _calendar(checkpoint(_weighted(package_releases(package_pages, host), counters)), fixes, horizons)
 
     rates = {}
     for days in horizons:

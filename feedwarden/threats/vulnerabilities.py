@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.cvss import mentioned_cves
 from feedwarden.functions.health import FINDINGS, capped_score, health_status, linear_score
-from feedwarden.functions.text import CODE_HOST, linked_repository
+from feedwarden.functions.text import linked_repository
 from feedwarden.functions.times import utc_date
 from feedwarden.operators.joins import lookup, union_all
 from feedwarden.tables.repositories import is_open
@@ -50,7 +50,7 @@ def _per_linked_repository(cves: DataFrame, host: str) -> DataFrame:
     return cves.withColumn("repo_name", F.explode(names)).dropna(subset="repo_name")
 
 
-def package_exposure(packages: DataFrame, cves: DataFrame, releases: DataFrame, host: str = CODE_HOST) -> DataFrame:
+def package_exposure(packages: DataFrame, cves: DataFrame, releases: DataFrame, host: str) -> DataFrame:
     """The packages, one row per id, that are built from a repository with CVEs, and how many lack a patch."""
     unpatched = F.isnull("patch_released_date")
     per_repository = (
@@ -67,7 +67,7 @@ def package_exposure(packages: DataFrame, cves: DataFrame, releases: DataFrame,
 
 
 def repository_health(
-    repositories: DataFrame, issues: DataFrame, packages: DataFrame, cves: DataFrame, host: str = CODE_HOST
+    repositories: DataFrame, issues: DataFrame, packages: DataFrame, cves: DataFrame, host: str
 ) -> DataFrame:
     """Both health scores for every ``repo_name`` in ``repositories``, from that repository's own findings."""
     own_name, severity = F.lower("repo_name").alias("repo_name"), F.col("severity")

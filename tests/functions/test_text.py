@@ -35,4 +35,4 @@ def test_linked_repository(spark):
         "see https://code.example/octo/kit": None,
         None: None,
     }
-    assert evaluate(spark, text.linked_repository, expected) == list(expected.values())
+    assert evaluate(spark, lambda url: text.linked_repository(url, "code.example"), expected) == list(expected.values())
