@@ -9,6 +9,7 @@ from feedwarden.functions.cvss import SEVERITIES
 from feedwarden.operators.joins import stack, union_all
 from feedwarden.plans.publishing import publish_gated
 from feedwarden.quality import checks, drift, suites
+from feedwarden.session import run_concurrently
 from feedwarden.sources.schemas import BRONZE_TABLES
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables.lake import Lake
@@ -64,14 +65,16 @@ def check_values_in_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_freshness(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """Whether each feed's newest data is at most 24 hours old."""
-
-    def measure(rows: DataFrame, column: str) -> DataFrame:
-        return checks.measure_together(rows, [checks.freshness(column, as_of)])
-
     lake = Lake(spark, data_dir, as_of)
-    measured = {name: measure(pages, "fetched_at") for name, pages in lake.bronze_tables().items()}
-    measured["package_downloads"] = measure(lake.read("package_downloads"), "snapshot_date")
-    measured["packages"] = measure(lake.packages(), "updated_at")
+    tables_by_time_column = {
+        "fetched_at": lake.bronze_tables(),
+        "snapshot_date": {"package_downloads": lake.read("package_downloads")},
+        "updated_at": {"packages": lake.packages()},
+    }
+    measured = {}
+    for column, tables in tables_by_time_column.items():
+        suite = [checks.freshness(column, as_of)]
+        measured |= {name: checks.measure_together(rows, suite) for name, rows in tables.items()}
     return stack(measured, "table_name")
 
 
@@ -98,8 +101,12 @@ def check_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_bronze_contracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate every bronze table's columns, counts and payloads, and copy broken pages to ``quarantine``."""
-    source, nothing = Warehouse(spark, data_dir), spark.range(0).select()
-    tables = {name: source.read_evolved(name) if source.exists(name) else nothing for name in BRONZE_TABLES}
+    source = Warehouse(spark, data_dir)
+
+    def as_found(name: str) -> DataFrame:
+        return source.read_evolved(name) if source.exists(name) else spark.range(0).select()
+
+    tables = dict(zip(BRONZE_TABLES, run_concurrently(spark, as_found, BRONZE_TABLES)))
     quarantine = Warehouse(spark, output_dir).replace("quarantine", suites.broken_pages(tables))
     return suites.bronze_report(tables, quarantine)
 

@@ -11,6 +11,7 @@ from feedwarden.functions.risk import RULE_INPUTS, daily_rules
 from feedwarden.functions.times import utc_hour
 from feedwarden.operators import scd2
 from feedwarden.operators.joins import stack
+from feedwarden.operators.sizing import broadcast_if_small
 from feedwarden.session import checkpoint
 from feedwarden.sources import feeds
 from feedwarden.sources.snapshots import earliest
@@ -170,7 +171,7 @@ class PackageHistory(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.records = MergeSink(spark, f"{self.folder}/records", packages.best_records, rewrite_every=256)
+        self.records = MergeSink(spark, f"{self.folder}/records", packages.best_records)
 
     def _changes(self, pages: DataFrame) -> DataFrame:
         return history.tracked_records(pages.select("raw_data", "fetched_at"))
@@ -178,7 +179,7 @@ class PackageHistory(MergingJob):
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)
         self.records.merge(batch, batch_id)
-        listed = batch.select(history.KEY).distinct()
+        listed = broadcast_if_small(batch.select(history.KEY).distinct())
         stored = self.sink.stored_rows(before=batch_id)
         if stored is None:
             versions = scd2.build_history(history.sightings(batch), history.KEY)

@@ -8,40 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.sources.folders import folder_names, is_complete, write_folder
 
-_PART_NAME = re.compile(r"(?P<batch_id>\d+)-(?P<kind>whole|changes)-\w+")
+_PART_NAME = re.compile(r"(?P<last>\d+)-from-(?P<first>\d+)-\w+")
 
 
 class MergeSink:
     """Merges each batch into a table by ``combine``, which folds any mix of old and new rows into final ones.
 
     Rewriting the table for every batch would make a batch cost as much as the table. So a batch stores only its
-    own changes, which ``read`` folds in, and every ``rewrite_every`` batches the table is written whole. A batch
+    own rows, as a part that ``read`` folds in. Every ``fan_in`` parts are folded into one, every ``fan_in`` of
+    those again, and so on, which keeps both the parts to read and the rewrites of a row logarithmic. A batch
     that Spark replays after a failure writes its part again, and only one part per batch is ever read.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame], rewrite_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = 16):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
         self.spark = spark
         self.folder = folder
         self.combine = combine
-        self.rewrite_every = rewrite_every
+        self.fan_in = fan_in
 
-    def _parts(self, before: int) -> list[str]:
-        """The paths of the last whole table and the changes since, leaving out batches from ``before`` on."""
+    def _parts(self, since: int, before: int) -> dict[int, str]:
+        """The paths that cover each batch in the range once, by the first batch that each covers."""
         parts = {}
         for name in filter(None, map(_PART_NAME.fullmatch, reversed(folder_names(self.spark, self.folder)))):
-            batch_id, path = int(name["batch_id"]), f"{self.folder}/{name.group()}"
-            if batch_id < before and batch_id not in parts and is_complete(self.spark, path):
-                parts[batch_id] = path
-                if name["kind"] == "whole":
-                    break
-        return list(parts.values())
+            path = f"{self.folder}/{name.group()}"
+            if since <= int(name["last"]) < min(parts, default=before) and is_complete(self.spark, path):
+                parts[int(name["first"])] = path
+        return parts
 
     def stored_rows(self, before: int = sys.maxsize) -> DataFrame | None:
         """The rows stored ``before`` a batch, by default all, not yet combined; ``None`` if there are no parts."""
-        parts = self._parts(before)
-        return self.spark.read.parquet(*parts) if parts else None
+        parts = self._parts(0, before)
+        return self.spark.read.parquet(*parts.values()) if parts else None
 
     def read(self) -> DataFrame | None:
         """The table after the last batch; ``None`` before the first."""
@@ -50,7 +49,11 @@ class MergeSink:
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch. Fits ``foreachBatch``."""
-        earlier, kind = self._parts(before=batch_id), "changes"
-        if len(earlier) >= self.rewrite_every:
-            rows, kind = self.spark.read.parquet(*earlier).unionByName(rows), "whole"
-        write_folder(self.spark, self.folder, f"{batch_id:010d}-{kind}", self.combine(rows).write.parquet)
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        folded = self._parts(batch_id + 1 - span, batch_id) if span > 1 else {}
+        if folded:
+            rows = self.spark.read.parquet(*folded.values()).unionByName(rows)
+        label = f"{batch_id:010d}-from-{min(folded, default=batch_id)}"
+        write_folder(self.spark, self.folder, label, self.combine(rows).write.parquet)

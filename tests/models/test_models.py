@@ -50,6 +50,24 @@ def test_flipping_test_verdicts_changes_no_probability(spark, samples, trained,
     assert by_key(flipped, "package_id", "probability") == expected
 
 
+def test_a_pattern_in_the_history_is_learned_despite_odd_records(spark, tmp_path):
+    chance = random.Random(14)
+    resold = {f"p{number}": int(chance.random() < 0.4) for number in range(200)}
+    oddities = [{}, {}, {"downloads": -3}, {"downloads": "n/a"}, {"name": None}, {"created_at": "2031-01-01"}]
+    pages = [
+        page([package(key, publisher=f"{key}-{day * label}", **chance.choice(oddities))] * day, jan(day))
+        for key, label in resold.items()
+        for day in (1, 2)
+    ]
+    reviews = [
+        (number, key, "ana", "BLOCKED" if label != (number % 25 == 0) else "CLEARED", None, jan(5 + number % 2 * 20))
+        for number, (key, label) in enumerate(resold.items())
+    ]
+    scored = malicious_package_classifier(spark, write_tables(tmp_path, packages_raw=pages, package_reviews=reviews))
+    held_out = by_key(scored.where("data_split = 'test'"), "package_id", "label")
+    assert area_under_roc(by_key(scored, "package_id", "probability"), held_out) >= 0.9
+
+
 def test_one_class_gives_one_probability(spark, tmp_path):
     listing = page([package("a"), package("b", downloads=-1), {"id": "bare"}, package(None)], jan(1))
     reviews = [(1, "a", "ana", "cleared ", None, jan(2)), (2, "b", "ana", "BLOCKED", None, jan(20, 0))]

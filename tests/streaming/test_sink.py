@@ -4,20 +4,39 @@ from feedwarden.streaming.sink import MergeSink
 from tests.support import by_key, frame
 
 
-def test_replayed_batches_count_once_across_rewrites(spark, tmp_path):
-    sink = MergeSink(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), rewrite_every=2)
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def batch(spark, batch_id):
+    return frame(spark, "key string, n bigint", [("all", 1), (f"only{batch_id}", 1)])
+
+
+def totals_after(batches):
+    return {"all": batches} | {f"only{batch_id}": 1 for batch_id in range(batches)}
+
+
+def test_replayed_batches_count_once_and_parts_stay_few(spark, tmp_path):
+    sink = MergeSink(spark, str(tmp_path), add_up, fan_in=2)
     assert sink.read() is None
-    for batch_id in range(5):
-        batch = frame(spark, "key string, n bigint", [("all", 1), (f"only{batch_id}", 1)])
-        sink.merge(batch, batch_id)
-        sink.merge(batch, batch_id)
-        assert by_key(sink.read(), "key", "n") == {"all": batch_id + 1} | {f"only{n}": 1 for n in range(batch_id + 1)}
-        assert len({path.rpartition("/")[0] for path in sink.read().inputFiles()}) <= 2
+    for batch_id, parts in enumerate([1, 1, 2, 1, 2, 2]):
+        for _ in range(2):
+            sink.merge(batch(spark, batch_id), batch_id)
+        table = sink.read()
+        assert by_key(table, "key", "n") == totals_after(batch_id + 1)
+        assert len({path.rpartition("/")[0] for path in table.inputFiles()}) == parts
+
+
+def test_the_fan_in_may_change_between_runs(spark, tmp_path):
+    for batch_id, fan_in in enumerate([2, 2, 2, 2, 3, 3]):
+        sink = MergeSink(spark, str(tmp_path), add_up, fan_in)
+        sink.merge(batch(spark, batch_id), batch_id)
+    assert by_key(sink.read(), "key", "n") == totals_after(6)
 
 
 def test_a_half_written_part_and_stray_files_are_ignored(spark, tmp_path):
-    sink = MergeSink(spark, str(tmp_path), lambda rows: rows)
-    sink.merge(spark.range(1), 0)
-    spark.range(50).write.parquet(str(tmp_path / "0000000001-whole-stopped"))
+    sink = MergeSink(spark, str(tmp_path), add_up)
+    sink.merge(batch(spark, 0), 0)
+    batch(spark, 1).write.parquet(str(tmp_path / "0000000001-from-1-stopped"))
     (tmp_path / "notes.txt").touch()
-    assert sink.read().count() == 1
+    assert by_key(sink.read(), "key", "n") == totals_after(1)
