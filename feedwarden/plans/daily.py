@@ -64,11 +64,11 @@ def _build_risk_tables(lake: Lake) -> None:
 
 @dataclass(frozen=True)
 class Feed:
-    """A source's bronze tables, how its responses are appended to them, and the silver steps that follow."""
+    """A source's bronze tables, how its responses are appended to them if at all, and the silver steps that follow."""
 
     name: str
     bronze: Sequence[str]
-    ingest: Callable[[DataFrame, Warehouse], None]
+    ingest: Callable[[DataFrame, Warehouse], None] | None
     silver: Sequence[Step]
 
 
@@ -95,7 +95,8 @@ def run_feeds(source: Warehouse, lake: Lake, feeds: Sequence[Feed]) -> None:
     def run(feed: Feed) -> None:
         ingest.import_bronze(source, lake.warehouse, feed.bronze)
         try:
-            feed.ingest(landed_responses(source), lake.warehouse)
+            if feed.ingest:
+                feed.ingest(landed_responses(source), lake.warehouse)
         except Exception:
             log.exception("The %s feed failed; its earlier data stays in use", feed.name)
         run_steps(lake, feed.silver)

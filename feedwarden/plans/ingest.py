@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from feedwarden.operators.joins import union_all
 from feedwarden.session import checkpoint, run_concurrently
 from feedwarden.sources import landing
-from feedwarden.sources.schemas import BRONZE_TABLES
 from feedwarden.sources.snapshots import retention_cutoff, retention_days
 from feedwarden.sources.warehouse import DAY, Warehouse
 
@@ -58,4 +57,4 @@ def apply_retention(source: Warehouse, target: Warehouse, as_of: datetime) -> Da
             F.min(F.when(kept, F.col(DAY))).alias("oldest_kept"),
         )
 
-    return union_all(run_concurrently(target.spark, retain, filter(source.exists, BRONZE_TABLES)))
+    return union_all(run_concurrently(target.spark, retain, source.bronze_names()))

@@ -48,7 +48,7 @@ def _feed(table: str, source: str, *silver: Step) -> Feed:
 
 
 FEEDS = (
-    Feed("registry", ["packages_raw"], lambda responses, warehouse: None, [_refresh_packages]),
+    Feed("registry", ["packages_raw"], ingest=None, silver=[_refresh_packages]),
     _feed("cve_raw", landing.RECENT_CVES_SOURCE, _refresh_cve_details),
     _feed("repository_raw", landing.REPOSITORY_SOURCES["repository_raw"], _refresh_repo_metrics),
     _feed("issues_raw", landing.REPOSITORY_SOURCES["issues_raw"]),

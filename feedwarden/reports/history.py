@@ -142,5 +142,6 @@ def stale_clearances(history: DataFrame, reviews: DataFrame) -> DataFrame:
             F.max_by("version", "valid_from").alias("current_version"),
             (F.max(F.when(reviewed, publisher)) != F.max_by(publisher, "valid_from")).alias("publisher_changed"),
         )
+        # The comparison is null where the review came before the package's first version, and so saw none.
         .where((F.col("changes_since") > 0) & F.isnotnull("publisher_changed"))
     )

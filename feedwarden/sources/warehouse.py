@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feedwarden.operators import merge
 from feedwarden.session import checkpoint, scratch_folder
 from feedwarden.sources.folders import folder_names, is_complete, path_exists, write_folder
-from feedwarden.sources.schemas import INPUT_TABLES, schema_of
+from feedwarden.sources.schemas import BRONZE_TABLES, INPUT_TABLES, schema_of
 
 DAY = "ingestion_date"
 
@@ -51,6 +51,13 @@ class Warehouse:
             raise MissingTableError(f"No table {name} in {self.root}")
         return path
 
+    def bronze_names(self) -> list[str]:
+        """The bronze tables that are here. A folder without any is taken for a mistake."""
+        names = [name for name in BRONZE_TABLES if self.exists(name)]
+        if not names:
+            raise MissingTableError(f"No bronze table in {self.root}")
+        return names
+
     def read(self, name: str) -> DataFrame:
         """The table; an input table is read against its declared schema."""
         reader = self.spark.read.schema(schema_of(INPUT_TABLES[name])) if name in INPUT_TABLES else self.spark.read

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwarden import defaults
 from feedwarden.functions.health import capped_score
 from feedwarden.functions.risk import daily_rules
-from feedwarden.sources.schemas import BRONZE_TABLES
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import cves, history, packages, repositories, reviews, summary
 
@@ -30,7 +29,7 @@ class Lake:
 
     def bronze_tables(self) -> dict[str, DataFrame]:
         """The bronze tables that the folder has, by name."""
-        return {name: self.read(name) for name in BRONZE_TABLES if self.warehouse.exists(name)}
+        return {name: self.read(name) for name in self.warehouse.bronze_names()}
 
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         return self.read(name) if self.warehouse.exists(name) else derive()

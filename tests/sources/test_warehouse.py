@@ -18,6 +18,8 @@ def test_a_missing_table_is_named(warehouse):
     assert warehouse.read_or_empty("cve_raw").isEmpty()
     with pytest.raises(MissingTableError, match="cve_raw"):
         warehouse.read("cve_raw")
+    with pytest.raises(MissingTableError, match="No bronze table"):
+        warehouse.bronze_names()
 
 
 def test_a_table_can_be_replaced_from_itself_with_another_schema(spark, warehouse):
