@@ -14,22 +14,25 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Unlike the INT96 default, this type carries the statistics that let a filter on time skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+STREAM_SETTINGS = {
     # Keeps the event ids that streams remember on disk instead of the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Forgetting old events can wait for the next batch that has data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+}
+
+SETTINGS = STREAM_SETTINGS | {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Unlike the INT96 default, this type carries the statistics that let a filter on time skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression doubles the calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
