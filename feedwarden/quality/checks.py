@@ -49,6 +49,8 @@ def not_null(*columns: str, threshold: float = 0.0) -> Check:
         "null_count": sum(nulls),
         "null_ratio": worst_ratio,
     }
+    if len(columns) > 1:
+        measures["nulls_per_column"] = F.struct(*_named(dict(zip(columns, nulls))))
     message = f"nulls in {', '.join(columns)}, allowed share {threshold:g}"
     return Check("not_null", worst_ratio <= threshold, sum(nulls), message, measures)
 

@@ -31,14 +31,17 @@ class Warehouse:
         self.spark = spark
         self.root = str(root or scratch_folder(spark, "warehouse")).rstrip("/")
 
+    def _supplied(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet"
+
     def versions(self, name: str) -> Iterator[str]:
         """The paths of all the table's versions, newest first. Each is plain Parquet."""
         parent = f"{self.root}/{name}"
         for folder in reversed(folder_names(self.spark, parent)):
             if is_complete(self.spark, f"{parent}/{folder}"):
                 yield f"{parent}/{folder}"
-        if path_exists(self.spark, f"{parent}.parquet"):
-            yield f"{parent}.parquet"
+        if path_exists(self.spark, self._supplied(name)):
+            yield self._supplied(name)
 
     def exists(self, name: str) -> bool:
         """Whether the table has been supplied or completely written."""
@@ -115,11 +118,13 @@ class Warehouse:
         """Add to a bronze table, partitioned by day, those pages that it does not hold yet.
 
         No stored file is rewritten. Only the days and times that the pages cover are compared, copy for copy,
-        so a rerun adds nothing and a run that stopped halfway is completed.
+        so a rerun adds nothing and a run that stopped halfway is completed. A supplied table is copied first.
         """
         if not self.exists(name):
             self.add_version(name, _gathered_by_day(pages).write.partitionBy(DAY).parquet)
             return
+        if self.location(name) == self._supplied(name):
+            self.copy_pages(name, self)
         path, pages = self.location(name), checkpoint(pages)
         micros = F.unix_micros("fetched_at")
         first_day, last_day, first, last = pages.agg(F.min(DAY), F.max(DAY), F.min(micros), F.max(micros)).first()

@@ -33,6 +33,7 @@ def test_all_checks_share_one_scan(spark):
     assert plan_of(report).count("Scan") == 1
     assert [(row.passed, row.observed) for row in report.collect()] == [case[1:] for case in suite()]
     assert json.loads(report.first().details) == {"row_count": 10}
+    assert json.loads(report.collect()[3].details)["nulls_per_column"] == {"id": 2, "state": 1}
 
 
 def test_an_empty_table_fails_only_for_its_row_count(spark):

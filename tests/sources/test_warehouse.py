@@ -70,6 +70,14 @@ def test_a_later_append_may_add_a_column_and_rewrites_nothing(spark, warehouse):
     assert {path.parent.name for path in data_files(warehouse)} == {f"ingestion_date=2024-01-0{day}" for day in (1, 2)}
 
 
+def test_appending_leaves_a_supplied_table_as_it_was(spark, warehouse):
+    supplied = f"{warehouse.root}/cve_raw.parquet"
+    table(spark, "cve_raw", [page({}, jan(1))]).write.parquet(supplied)
+    warehouse.append_pages("cve_raw", table(spark, "cve_raw", [page({}, jan(2))]))
+    assert rows_of(warehouse.read("cve_raw"), "ingestion_date") == bag([("2024-01-01",), ("2024-01-02",)])
+    assert rows_of(spark.read.parquet(supplied), "ingestion_date") == bag([("2024-01-01",)])
+
+
 def test_a_bronze_table_without_rows_keeps_its_columns(spark, warehouse):
     warehouse.append_pages("cve_raw", table(spark, "cve_raw", []))
     assert warehouse.read_evolved("cve_raw").columns == list(ENVELOPE)
