@@ -32,11 +32,14 @@ def _probes(max_distance: int) -> Column:
     return F.expr(f"array({', '.join(probes)})")
 
 
-def near_matches(rows: DataFrame, text: str, targets: DataFrame, target_text: str, max_distance: int) -> DataFrame:
+def near_matches(
+    rows: DataFrame, text: str, targets: DataFrame, target_text: str, max_distance: int, where: Column | None = None
+) -> DataFrame:
     """Every distinct pair of a row and a target at most ``max_distance`` edits apart, with its ``distance``.
 
     Each target is cut into one segment more than there are edits, so a match leaves one of them whole. Rows
-    look up the few substrings where that segment could be. The two sides must not share column names.
+    look up the few substrings where that segment could be. Pairs that fail ``where`` are dropped before their
+    distance is measured. The two sides must not share column names.
     """
     segments = max_distance + 1
     own, wanted, number = F.col(text), F.col(target_text), F.col("_number")
@@ -48,12 +51,11 @@ def near_matches(rows: DataFrame, text: str, targets: DataFrame, target_text: st
     probes = rows.select("*", F.inline(_probes(max_distance))).withColumn(
         "_segment", _segment(own, F.length(own) - F.col("_longer_by"), number, segments, F.col("_shift"))
     )
-    return (
-        probes.join(index, "_segment")
-        .select(*rows.columns, *targets.columns, F.levenshtein(own, wanted, max_distance).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+    candidates = probes.join(index, "_segment").select(*rows.columns, *targets.columns)
+    if where is not None:
+        candidates = candidates.where(where)
+    distance = F.levenshtein(own, wanted, max_distance)
+    return candidates.where(distance >= 0).distinct().withColumn("distance", distance)
 
 
 def _remainder() -> Column:

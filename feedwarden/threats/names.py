@@ -16,11 +16,10 @@ def typosquat_candidates(packages: DataFrame, top_n: int = 500, max_distance: in
     named = packages.dropna(subset="name").select("package_id", "name", "downloads", F.lower("name").alias("lowered"))
     popular = named.dropna(subset="downloads").orderBy(F.desc("downloads"), "package_id").limit(top_n)
     targets = F.broadcast(popular.toDF("target_id", "target_name", "target_downloads", "target_lowered"))
-    return (
-        near_matches(named, "lowered", targets, "target_lowered", max_distance)
-        .where((F.col("distance") > 0) & (F.col("target_downloads") > F.coalesce("downloads", F.lit(0))))
-        .drop("lowered", "target_lowered")
-    )
+    is_less_popular = F.coalesce("downloads", F.lit(0)) < F.col("target_downloads")
+    could_imitate = is_less_popular & (F.col("lowered") != F.col("target_lowered"))
+    pairs = near_matches(named, "lowered", targets, "target_lowered", max_distance, could_imitate)
+    return pairs.drop("lowered", "target_lowered")
 
 
 def lookalike_families(packages: DataFrame) -> DataFrame:

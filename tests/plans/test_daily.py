@@ -7,6 +7,7 @@ from feedwarden.plans.refresh import run_refresh
 from feedwarden.queries.cves import top_severe_cves
 from feedwarden.queries.definitions import sql_definition, with_definitions
 from feedwarden.queries.packages import dash_suspicious_packages
+from feedwarden.reports.summary import latest_days
 from feedwarden.sources import landing
 from feedwarden.sources.warehouse import Warehouse
 from tests.support import (
@@ -23,6 +24,7 @@ from tests.support import (
     rows_of,
     sql_engine,
     table,
+    write_tables,
 )
 
 # The SQL that states each table of the daily job.
@@ -62,6 +64,13 @@ def assert_stored(warehouse, engine, definitions):
         assert rows_of(warehouse.read(name), *expected.columns) == bag(expected.fetchall()), name
 
 
+def assert_daily_tables(warehouse, folder):
+    additions = {"packages_raw": "SELECT * FROM ingest_package_registry", "cve_raw": "SELECT * FROM ingest_cve_feed"}
+    for name in landing.REPOSITORY_SOURCES:
+        additions[name] = f"SELECT * EXCLUDE (table_name) FROM ingest_repository_feeds WHERE table_name = '{name}'"
+    assert_stored(warehouse, enlarged(folder, additions), DEFINITIONS | {name: name for name in additions})
+
+
 def small_input(spark, folder):
     """A new package and a new CVE have landed, and there is no releases table."""
     source = Warehouse(spark, str(folder))
@@ -88,14 +97,27 @@ def test_a_stopped_and_resumed_run_stores_what_the_sql_states(spark, samples, wa
     assert not any(map(warehouse.exists, daily.LAYERS["gold"]))
     counts = by_key(daily.run_daily(spark, folder, warehouse.root, AS_OF), "table_name", "row_count")
 
-    additions = {"packages_raw": "SELECT * FROM ingest_package_registry", "cve_raw": "SELECT * FROM ingest_cve_feed"}
-    for name in landing.REPOSITORY_SOURCES:
-        additions[name] = f"SELECT * EXCLUDE (table_name) FROM ingest_repository_feeds WHERE table_name = '{name}'"
-    assert_stored(warehouse, enlarged(folder, additions), DEFINITIONS | {name: name for name in additions})
-    assert counts == {name: warehouse.read(name).count() for name in [*additions, *DEFINITIONS]}
+    assert_daily_tables(warehouse, folder)
+    names = ["packages_raw", "cve_raw", *landing.REPOSITORY_SOURCES, *DEFINITIONS]
+    assert counts == {name: warehouse.read(name).count() for name in names}
     assert "from_json" not in plan_of(dash_suspicious_packages(spark, warehouse.root))
 
 
+def test_a_second_day_adds_to_the_first(spark, samples, tmp_path, warehouse):
+    folder = str(samples / "sf0.001")
+    first_night = Warehouse(spark, write_tables(tmp_path / "in", folder))
+    responses = first_night.read("api_responses")
+    first_night.replace("api_responses", responses.where("source != 'registry' AND hash(fetch_id) > 0"))
+
+    daily.run_daily(spark, first_night.root, warehouse.root, jan(30, 6))
+    daily.run_daily(spark, folder, warehouse.root, AS_OF)
+
+    summaries = warehouse.read("daily_security_summary")
+    assert rows_of(summaries, "computed_at") == bag([(jan(30, 6),), (AS_OF,)])
+    warehouse.replace("daily_security_summary", latest_days(summaries))
+    assert_daily_tables(warehouse, folder)
+
+
 def test_a_failed_feed_keeps_its_earlier_data_until_the_refresh_catches_up(spark, tmp_path, warehouse, caplog):
     folder = small_input(spark, tmp_path / "in")
     with mock.patch.object(landing, "cve_pages", side_effect=OSError("unreadable")):
