@@ -24,6 +24,11 @@ def lookalike_name_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.lookalike_families(package_records(snapshot, ["name"]))
 
 
+def reused_package_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packages that took the very name of another publisher's package, and whether that one had given it up."""
+    return names.reused_names(Lake(spark, data_dir).read("packages_raw"))
+
+
 def takeover_signals(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """Changes of owner and recent description edits, per package."""
     return publishers.takeover_signals(Lake(spark, data_dir).package_history(), as_of)

@@ -1,4 +1,4 @@
-"""Package names that imitate one another."""
+"""Package names that imitate or repeat one another."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from feedwarden.operators.components import connected_components
 from feedwarden.operators.edit_distance import near_matches, one_edit_links
 from feedwarden.operators.joins import lookup
+from feedwarden.operators.selection import best_per_key
+from feedwarden.session import materialize
+from feedwarden.sources.feeds import package_records
+from feedwarden.sources.snapshots import newest_time
 
 
 def typosquat_candidates(packages: DataFrame, top_n: int = 500, max_distance: int = 2) -> DataFrame:
@@ -27,3 +31,34 @@ def lookalike_families(packages: DataFrame) -> DataFrame:
     names = packages.select(F.lower("name").alias("name")).dropna().distinct()
     members = connected_components(one_edit_links(names, "name"), "text", "other").toDF("name", "family")
     return lookup(members, members.groupBy("family").agg(F.count("*").alias("family_size")), ["family"], "inner")
+
+
+def reused_names(pages: DataFrame) -> DataFrame:
+    """Current packages that bear, in any case, a name first seen on another publisher's package.
+
+    Where the original ``was_given_up``, by renaming or vanishing, its users now install the newcomer unawares.
+    """
+    records = package_records(pages, ["package_id", "name", "publisher_id", "created_at"])
+    holdings = materialize(
+        records.dropna(subset=["package_id", "name"])
+        .groupBy(F.lower("name").alias("name"), "package_id")
+        .agg(
+            F.max(F.struct("fetched_at", "publisher_id"))["publisher_id"].alias("publisher_id"),
+            F.min("fetched_at").alias("first_seen_at"),
+            F.min("created_at").alias("created_at"),
+            F.max("fetched_at").alias("last_seen_at"),
+        )
+        .withColumn("is_held", F.col("last_seen_at") == newest_time(pages)),
+        "holdings",
+    )
+    seniority = ["first_seen_at", F.asc_nulls_last("created_at"), "package_id"]
+    originals = best_per_key(holdings, ["name"], seniority).select(
+        "name",
+        F.col("package_id").alias("original_id"),
+        F.col("publisher_id").alias("original_publisher_id"),
+        (~F.col("is_held")).alias("was_given_up"),
+    )
+    current = holdings.where("is_held").select("name", "package_id", "publisher_id", "first_seen_at")
+    other_publisher = F.coalesce(F.col("publisher_id") != F.col("original_publisher_id"), F.lit(True))
+    other_package = F.col("package_id") != F.col("original_id")
+    return lookup(current, originals, ["name"], "inner", where=other_package & other_publisher)

@@ -48,3 +48,17 @@ def test_families_equal_a_comparison_of_all_pairs(spark, tmp_path):
     assert len(sizes) > 1
     expected = bag((name, smallest, sizes[smallest]) for name, smallest in family.items())
     assert rows_of(threats.lookalike_name_families(spark, folder)) == expected
+
+
+def test_a_name_is_reused_when_another_publisher_takes_it(spark, tmp_path):
+    before = [package(key, name=key) for key in ("kept", "renamed", "vanished", "moved")]
+    after = [
+        package("kept", name="kept"),
+        package("renamed", name="fresh"),
+        package("successor", name="moved"),
+        *(package(f"new-{name}", name=name.upper(), publisher="squatter") for name in ("kept", "renamed", "vanished")),
+    ]
+    folder = write_tables(tmp_path, packages_raw=[page(before, jan(1)), page(after, jan(2))])
+    assert rows_of(threats.reused_package_names(spark, folder), "package_id", "original_id", "was_given_up") == bag(
+        [("new-kept", "kept", False), ("new-renamed", "renamed", True), ("new-vanished", "vanished", True)]
+    )
