@@ -173,7 +173,8 @@ def _itineraries(nodes: DataFrame, how: Similarity, block_nodes: int) -> DataFra
 def _links(documents: DataFrame, nodes: DataFrame, how: Similarity, block_nodes: int) -> DataFrame:
     travellers = settle(nodes.join(_itineraries(nodes, how, block_nodes), "node"), "candidates")
     texts = documents.select(F.col("doc_id").alias("node"), _digest().alias("digest"), utf8("text").alias("bytes"))
-    members = travellers.hint("shuffle_hash").join(texts, ["node", "digest"]).select(
+    loaded = travellers.hint("shuffle_hash").join(texts, ["node", "digest"]).dropDuplicates(["node", "digest"])
+    members = loaded.select(
         "node", "copies", "signature", "bytes", F.col("block").alias("own"), F.explode("visits").alias("other")
     )
     return _tiled(members).mapInArrow(partial(_verify, how=how), "node long, root long, n_links long")
