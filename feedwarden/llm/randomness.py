@@ -92,8 +92,9 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     one_sided = normal_tail(F.greatest("z_symbols", "z_kinds"))
     two_sided = 2 * normal_tail(F.greatest(F.abs("z_runs"), F.abs("z_serial")))
     p_value = F.least(4 * F.least(one_sided, two_sided), F.lit(1.0))
+    # The explode fixes each row's encoding. A later filter would otherwise work it out again for every symbol.
     return (
-        tokens.withColumn("encoding", _encoding_of(F.col("token")))
+        tokens.withColumn("encoding", F.explode(F.array(_encoding_of(F.col("token")))))
         .withColumns({"encoding": F.col("encoding.name"), "alphabet": F.col("encoding.alphabet")})
         .withColumn("values", values)
         .withColumn("products", products)
