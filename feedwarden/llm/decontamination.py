@@ -194,4 +194,5 @@ def remove_contaminated_spans(documents: DataFrame, benchmark: DataFrame, window
     """Every row, with each span that ``find_benchmark_overlap`` finds cut from its ``text``. Null stays null."""
     cut = F.arrow_udf(_without_spans, "binary")(utf8("text"), "overlap.spans").cast("string")
     cleaned = F.col("row").withField("text", F.when(F.col("text").isNotNull(), F.col("cut")))
-    return _beside_overlap(documents, benchmark, window_words).withColumn("cut", cut).select(F.inline(F.array(cleaned)))
+    marked = _beside_overlap(documents, benchmark, window_words)
+    return marked.withColumn("cut", cut).select(cleaned.alias("row")).select("row.*")

@@ -66,4 +66,4 @@ def remove_boilerplate_lines(
         .withField("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"))
         .withField("n_lines_removed", F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"))
     )
-    return lookup(keyed, dropped, _PAGE).withColumn("lines", lines).select(F.inline(F.array(cleaned)))
+    return lookup(keyed, dropped, _PAGE).withColumn("lines", lines).select(cleaned.alias("row")).select("row.*")
