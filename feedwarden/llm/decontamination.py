@@ -53,7 +53,12 @@ def _hashes(codes: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]
 
 
 def _index(items: pa.Table, window_words: int) -> dict:
-    """The windows of these items, by length, as plain arrays. Words are coded from 1 by their place in ``words``."""
+    """The windows of these items, as plain arrays that any executor can unpack.
+
+    ``codes`` are the items' words, numbered from 1 by their place in ``words``. ``by_length`` holds the distinct
+    windows: their sorted ``hashes``, their ``starts`` in the codes, and the ``bounds`` of the ``items`` that have each.
+    ``present`` flags the leading bits of every hash, which turns nearly all other windows away at once.
+    """
     words = split_words(*text_bytes(items["bytes"].combine_chunks()), _WORD_BYTES)
     vocabulary = words.values.dictionary_encode()
     codes, item_of = vocabulary.indices.to_numpy() + 1, owners(words.bounds)
@@ -69,10 +74,10 @@ def _index(items: pa.Table, window_words: int) -> dict:
         distinct = binary_array(spelled, np.arange(len(starts) + 1) * spelled.strides[0]).dictionary_encode()
         windows = distinct.indices.to_numpy()
         order = np.lexsort((windows, hashes[starts]))
-        starts, item_bounds = starts[order], run_bounds(windows[order])
-        firsts = starts[item_bounds[:-1]]
+        starts, bounds = starts[order], run_bounds(windows[order])
+        firsts = starts[bounds[:-1]]
         present[hashes[firsts] >> 64 - _FILTER_BITS] = True
-        by_length[length] = {"hashes": hashes[firsts], "starts": firsts, "bounds": item_bounds, "items": item_of[starts]}
+        by_length[length] = {"hashes": hashes[firsts], "starts": firsts, "bounds": bounds, "items": item_of[starts]}
     ids = items["item_id"].combine_chunks()
     return {"words": vocabulary.dictionary, "codes": codes, "present": present, "by_length": by_length, "item_ids": ids}
 
@@ -190,7 +195,9 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-def remove_contaminated_spans(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def remove_contaminated_spans(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
+) -> DataFrame:
     """Every row, with each span that ``find_benchmark_overlap`` finds cut from its ``text``. Null stays null."""
     cut = F.arrow_udf(_without_spans, "binary")(utf8("text"), "overlap.spans").cast("string")
     cleaned = F.col("row").withField("text", F.when(F.col("text").isNotNull(), F.col("cut")))

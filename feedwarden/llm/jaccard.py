@@ -53,7 +53,7 @@ def _sketch(documents: DataFrame, how: Similarity) -> DataFrame:
 
     def sign(texts: pa.Array) -> pa.Array:
         parts = (signatures(data, bounds, how) for _, data, bounds in text_slices(texts))
-        return pa.concat_arrays([binary_array(rows, bounds_of(has_words * 2 * how.hashes)) for has_words, rows in parts])
+        return pa.concat_arrays([binary_array(rows, bounds_of(signed * 2 * how.hashes)) for signed, rows in parts])
 
     sketches = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"),
@@ -171,6 +171,7 @@ def _itineraries(nodes: DataFrame, how: Similarity, block_nodes: int) -> DataFra
 
 
 def _links(documents: DataFrame, nodes: DataFrame, how: Similarity, block_nodes: int) -> DataFrame:
+    """Send each candidate's text to its tiles, and verify its pairs there."""
     travellers = settle(nodes.join(_itineraries(nodes, how, block_nodes), "node"), "candidates")
     texts = documents.select(F.col("doc_id").alias("node"), _digest().alias("digest"), utf8("text").alias("bytes"))
     loaded = travellers.hint("shuffle_hash").join(texts, ["node", "digest"]).dropDuplicates(["node", "digest"])
@@ -180,7 +181,9 @@ def _links(documents: DataFrame, nodes: DataFrame, how: Similarity, block_nodes:
     return _tiled(members).mapInArrow(partial(_verify, how=how), "node long, root long, n_links long")
 
 
-def similarity_classes(documents: DataFrame, how: Similarity = Similarity(), block_nodes: int = BLOCK_NODES) -> DataFrame:
+def similarity_classes(
+    documents: DataFrame, how: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """Link the documents whose sets of word shingles have a Jaccard similarity of ``how.threshold`` or more.
 
     Returns one row per ``doc_id`` with ``class_id``, the smallest id that links lead to, and ``n_links``, the other

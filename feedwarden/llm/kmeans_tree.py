@@ -18,7 +18,7 @@ def _nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 class KMeansTree(NamedTuple):
-    """Nodes in breadth-first order, the root first. Node ``i`` has the children from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Nodes in breadth-first order. Node ``i`` has the children from ``bounds[i]`` to ``bounds[i + 1]``."""
 
     centres: np.ndarray
     bounds: np.ndarray

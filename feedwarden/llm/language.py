@@ -69,9 +69,9 @@ def _host_priors(pages: DataFrame, model: TextModel, suffix_languages: Mapping[s
         if language in model.languages:
             tilted = (1 - _SUFFIX_TRUST) * np.array(model.shares) + _SUFFIX_TRUST * np.equal(model.languages, language)
             guess = F.when(F.col("suffix") == suffix, F.lit(tilted.tolist())).otherwise(guess)
-    suffixes = hosts.groupBy("suffix").agg(_summed("host_votes", model).alias("suffix_votes")).withColumn("prior", guess)
+    suffixes = hosts.groupBy("suffix").agg(_summed("host_votes", model).alias("suffix_votes"))
     return (
-        lookup(lookup(hosts, domains, ["domain"]), suffixes, ["suffix"])
+        lookup(lookup(hosts, domains, ["domain"]), suffixes.withColumn("prior", guess), ["suffix"])
         .transform(_updated, "suffix_votes", "domain_votes", strength)
         .transform(_updated, "domain_votes", "host_votes", strength)
         .select("host", "host_votes", "prior")
@@ -109,13 +109,14 @@ def identify_languages(
         "page_id", host_of("url").alias("host"), declared_language("html").alias("declared"), by_text.alias("by_text")
     )
     has_text = F.array_min("by_text") < 0
-    evidence = _normalised(evidence, F.col("by_text"), "vote")
-    evidence = settle(evidence.withColumn("vote", F.when(has_text, F.col("vote")).otherwise(F.col("by_text"))), "evidence")
+    vote = F.when(has_text, F.col("vote")).otherwise(F.array_repeat(F.lit(0.0), len(model.languages)))
+    evidence = settle(_normalised(evidence, F.col("by_text"), "vote").withColumn("vote", vote), "evidence")
 
     placed = lookup(evidence, _host_priors(evidence, model, suffix_languages, strength), ["host"]).withColumns(
         {"host_votes": F.coalesce("host_votes", "vote"), "prior": F.coalesce("prior", F.lit(model.shares))}
     )
-    likelihoods = F.zip_with("by_text", _markup_log_likelihoods(evidence, model, strength), lambda one, other: one + other)
+    by_markup = _markup_log_likelihoods(evidence, model, strength)
+    likelihoods = F.zip_with("by_text", by_markup, lambda one, other: one + other)
     joint = F.zip_with(likelihoods, "prior", lambda likelihood, prior: likelihood + F.log(prior))
     fused = _normalised(_updated(placed, "host_votes", "vote", strength), joint, "posterior")
 

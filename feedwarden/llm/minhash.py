@@ -75,7 +75,8 @@ def signatures(data: np.ndarray, bounds: np.ndarray, how: Similarity) -> tuple[n
     shingles = scramble(rows @ _odd_multipliers(how.shingle_words)).astype(np.uint32)
     has_words = np.diff(shingle_bounds) > 0
     firsts = shingle_bounds[:-1][has_words]
-    smallest = [np.minimum.reduceat(shingles * order, firsts) for order in _odd_multipliers(how.hashes).astype(np.uint32)]
+    permutations = _odd_multipliers(how.hashes).astype(np.uint32)
+    smallest = [np.minimum.reduceat(shingles * permutation, firsts) for permutation in permutations]
     return has_words, np.column_stack(smallest).astype("<u2")
 
 
@@ -96,7 +97,9 @@ def prune(
     return left, right
 
 
-def exact_similarities(data: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
+def exact_similarities(
+    data: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray, width: int
+) -> np.ndarray:
     """The Jaccard similarity of pairs among a few hundred texts, from the words themselves and not from hashes."""
     words, n_texts = split_words(data, bounds), len(bounds) - 1
     rows, shingle_bounds = _shingles(words.values.dictionary_encode().indices.to_numpy() + 1, words.bounds, width)

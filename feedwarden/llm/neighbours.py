@@ -25,6 +25,7 @@ from feedwarden.operators.selection import best_per_key, top_per_key
 _QUERIES_PER_BLOCK = 512
 _FEWEST_SAMPLED_PER_LEAF = 8
 _WIDENING = 1.1
+_PROBES = "cell long, query_id long, query array<double>, leaves array<int>"
 _FOUND = "query_id long, vec_id long, leaf int, score double"
 
 
@@ -44,18 +45,22 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pa.chunked_array(vectors).combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _probes(query_id: int, query: np.ndarray, bins: Iterator[int], filed: np.ndarray, plan: "_Search") -> pa.RecordBatch:
-    """A query's row for each cell that it visits, with the leaves that it wants there."""
+def _first_leaves(bins: Iterator[int], filed: np.ndarray, visits: int, k: int) -> np.ndarray:
+    """The non-empty ones among the first ``visits`` leaves, and as many more as it takes to pass ``k`` vectors."""
     leaves, candidates = [], 0
     for visited, leaf in enumerate(bins):
-        if visited >= plan.visits and candidates > plan.k:
+        if visited >= visits and candidates > k:
             break
         leaves.append(leaf)
         candidates += filed[leaf + 1] - filed[leaf]
     leaves = np.sort(np.array(leaves, np.int32))
-    leaves = leaves[filed[leaves + 1] > filed[leaves]]
-    firsts = filed[leaves] // plan.cell_rows
-    spans = (filed[leaves + 1] - 1) // plan.cell_rows - firsts + 1
+    return leaves[filed[leaves + 1] > filed[leaves]]
+
+
+def _probes(query_id: int, query: np.ndarray, leaves: np.ndarray, filed: np.ndarray, cell_rows: int) -> pa.RecordBatch:
+    """A query's row for each cell that it visits, with the leaves that it wants there."""
+    firsts = filed[leaves] // cell_rows
+    spans = (filed[leaves + 1] - 1) // cell_rows - firsts + 1
     cells = ranges(firsts, spans)
     bounds = run_bounds(cells)
     count = len(bounds) - 1
@@ -70,7 +75,7 @@ def _probes(query_id: int, query: np.ndarray, bins: Iterator[int], filed: np.nda
 
 
 def _nearest_in_cell(probes: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each probe's ``k`` nearest among the members of its leaves. A matrix product shortlists, and subtraction ranks."""
+    """Each probe's ``k`` nearest in its leaves. A matrix product shortlists, and exact differences rank."""
     queries, vectors = _matrix(probes["query"]), _matrix(members["vector"])
     query_ids, vec_ids, leaves = probes["query_id"].to_numpy(), members["vec_id"].to_numpy(), members["leaf"].to_numpy()
     squares = (vectors**2).sum(axis=1)
@@ -85,15 +90,9 @@ def _nearest_in_cell(probes: pa.Table, members: pa.Table, k: int) -> pa.Table:
         best = np.lexsort((vec_ids[rows], exact))[:k]
         found.append(rows[best])
         scores.append(exact[best])
-    askers, rows = np.repeat(query_ids, [len(own) for own in found]), np.concatenate(found)
-    return pa.table({"query_id": askers, "vec_id": vec_ids[rows], "leaf": leaves[rows], "score": np.concatenate(scores)})
-
-
-@dataclass(frozen=True)
-class _Search:
-    k: int
-    visits: int
-    cell_rows: int
+    askers = np.repeat(query_ids, [len(own) for own in found])
+    rows, scores = np.concatenate(found), np.concatenate(scores)
+    return pa.table({"query_id": askers, "vec_id": vec_ids[rows], "leaf": leaves[rows], "score": scores})
 
 
 @dataclass(frozen=True)
@@ -119,16 +118,17 @@ class TreeIndex:
         return _usable(queries).where(F.size("vector") == KMeansTree(*self.tree.value).centres.shape[1])
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """The ``k`` nearest of each of ``usable_queries`` in its first ``visits`` leaves, or more if those hold too few."""
-        tree, filed, plan = self.tree, self.filed, _Search(k, visits, self.cell_rows)
+        """The ``k`` nearest of each of ``usable_queries`` in its first ``visits`` leaves."""
+        tree, filed, cell_rows = self.tree, self.filed, self.cell_rows
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             walk = KMeansTree(*tree.value).best_bins
             for batch in filter(len, batches):
                 for query_id, query in zip(batch["vec_id"].to_numpy(), _matrix(batch["vector"])):
-                    yield _probes(query_id, query, walk(query), filed.value, plan)
+                    leaves = _first_leaves(walk(query), filed.value, visits, k)
+                    yield _probes(query_id, query, leaves, filed.value, cell_rows)
 
-        probes = settle(queries.mapInArrow(route, "cell long, query_id long, query array<double>, leaves array<int>"), "probes")
+        probes = settle(queries.mapInArrow(route, _PROBES), "probes")
         loads = probes.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks"))
         blocked = lookup(probes, loads, ["cell"]).withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
         tiles = blocked.select(F.col("cell").alias("asked_cell"), F.col("block").alias("asked_block")).distinct()
@@ -190,7 +190,8 @@ def build_index(
 
     def cell_of(vec_ids: pa.Array, leaves: pa.Array) -> pa.Array:
         firsts, ends = filed.value[leaves.to_numpy()], filed.value[leaves.to_numpy() + 1]
-        return pa.array((firsts + scramble(vec_ids.to_numpy().view(np.uint64)).view(np.int64) % (ends - firsts)) // cell_rows)
+        hashes = scramble(vec_ids.to_numpy().view(np.uint64)).view(np.int64)
+        return pa.array((firsts + hashes % (ends - firsts)) // cell_rows)
 
     return TreeIndex(tree, filed, members.withColumn("cell", F.arrow_udf(cell_of, "long")("vec_id", "leaf")), cell_rows)
 
@@ -198,8 +199,8 @@ def build_index(
 def nearest_neighbours(index: TreeIndex, queries: DataFrame, k: int = 10, recall: float = 0.95) -> DataFrame:
     """The ``k`` nearest indexed vectors found for each query, its own ``vec_id`` apart; all of them if there are fewer.
 
-    Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id``, ``score`` (the exact Euclidean distance,
-    in double precision) and, the same in every row, ``leaves_visited`` and ``calibrated_recall``.
+    Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id``, ``score`` (the exact Euclidean
+    distance, in double precision) and, the same in every row, ``leaves_visited`` and ``calibrated_recall``.
 
     In the index and among the queries alike, a row takes no part if its id is null or its vector is null, empty or
     zero, has a null or non-finite component, or has another length than most indexed ones. Rows that share an id count

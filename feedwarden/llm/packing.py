@@ -14,7 +14,7 @@ from feedwarden.llm.frames import settle
 from feedwarden.llm.packing_plan import GROUPS, Pattern, plan_packing
 
 _PLACE_COLUMNS = ("planned_length", "first_rank", "places", "first_sequence", "first_offset", "per_sequence")
-_RANKED_TOGETHER = 1024
+_RANKED_TOGETHER = 128
 
 
 def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
@@ -23,7 +23,8 @@ def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     for contents, sequences in patterns:
         offset = 0
         for length, each in contents:
-            rows.append(dict(zip(_PLACE_COLUMNS, (length, ranks[length], each * sequences, first_sequence, offset, each))))
+            place = length, ranks[length], each * sequences, first_sequence, offset, each
+            rows.append(dict(zip(_PLACE_COLUMNS, place)))
             ranks[length] += each * sequences
             offset += each * length
         first_sequence += sequences
@@ -33,7 +34,7 @@ def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
 def _ranked_by_length(pieces: DataFrame, most_of_a_length: int) -> DataFrame:
     """Number the pieces of each length from 0. Lengths are salted, so even the commonest is spread over all tasks."""
     partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(8 * most_of_a_length // _RANKED_TOGETHER + 1, 4 * partitions)
+    salts = min(most_of_a_length // _RANKED_TOGETHER + 1, 4 * partitions)
     salted = pieces.withColumn("salt", F.pmod(F.xxhash64("row.doc_id"), salts))
     earlier = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     sizes = salted.groupBy("length", "salt").count()

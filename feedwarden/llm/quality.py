@@ -55,5 +55,5 @@ def quality_score(model: Forest, text: Column | str = "text") -> Column:
 
 
 def keep_good_documents(documents: DataFrame, model: Forest, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, with all their columns and repeats, whose ``text`` scores ``min_score`` or more. Nothing is shuffled."""
+    """The rows, with all their columns and repeats, whose ``text`` scores ``min_score`` or more."""
     return documents.where(quality_score(model) >= min_score)

@@ -68,8 +68,8 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, whether it passes, and whether its label was held out from training."""
-    score = quality_score(quality_model(spark, folder))
-    scored = read_table(spark, folder, "documents").select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    score = quality_score(quality_model(spark, folder)).alias("score")
+    scored = read_table(spark, folder, "documents").select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
@@ -105,7 +105,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's language, with a text model counted from all documents."""
-    return identify_languages(read_table(spark, folder, "pages"), fit_text_model(read_table(spark, folder, "documents")))
+    model = fit_text_model(read_table(spark, folder, "documents"))
+    return identify_languages(read_table(spark, folder, "pages"), model)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +116,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return find_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",

@@ -64,7 +64,7 @@ def _deviations() -> dict[str, Column]:
     def kinds(text: Column) -> list[Column]:
         return [_count_of(text, kind) for kind in (_UPPER, _LOWER, _DIGITS + "+/-_")]
 
-    kind_squares = sum(F.coalesce(F.try_divide(seen**2, offered), F.lit(0.0)) for seen, offered in zip(kinds(token), kinds(alphabet)))
+    kind_squares = sum(seen**2 / F.greatest(offered, F.lit(1)) for seen, offered in zip(kinds(token), kinds(alphabet)))
     kind_freedom = F.greatest(sum(F.signum(offered) for offered in kinds(alphabet)) - 1, F.lit(1.0))
 
     # Every alphabet has an even size, so a step crosses its middle with probability one half.

@@ -39,22 +39,24 @@ def _matches(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
         gaps = F.slice(F.split("text", shape.pattern), 1, F.size(found))
 
         def step(gap: Column, match: Column) -> Column:
-            return F.struct(
-                F.lit(number).alias("shape"),
-                (F.length(gap) + F.length(match)).alias("advance"),
-                F.regexp_extract(match, shape.pattern, shape.group).alias("value") if shape.group else match.alias("value"),
-            )
+            value = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
+            advance = F.length(gap) + F.length(match)
+            return F.struct(F.lit(number).alias("shape"), advance.alias("advance"), value.alias("value"))
 
         return F.when(F.size(found) > 0, F.zip_with(gaps, found, step)).otherwise(F.array())
 
-    found = {f"found_{number}": F.regexp_extract_all("text", F.lit(shape.pattern), 0) for number, shape in enumerate(shapes)}
+    for number, shape in enumerate(shapes):
+        texts = texts.withColumn(f"found_{number}", F.regexp_extract_all("text", F.lit(shape.pattern), 0))
     everything = F.concat(*(steps(number, shape) for number, shape in enumerate(shapes)))
-    listed = texts.withColumns(found).select("row", "doc_id", F.posexplode_outer(everything).alias("turn", "match"))
+    listed = texts.select("row", "doc_id", F.posexplode_outer(everything).alias("turn", "match"))
     return listed.select("row", "doc_id", "turn", "match.*")
 
 
 def find_secrets(
-    documents: DataFrame, shapes: Sequence[Shape] = KNOWN_SHAPES, min_token_length: int = 20, dismissal_rate: float = 0.01
+    documents: DataFrame,
+    shapes: Sequence[Shape] = KNOWN_SHAPES,
+    min_token_length: int = 20,
+    dismissal_rate: float = 0.01,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: the ``kind``, ``start`` and ``end`` of every secret in its whole ``text``.
 
@@ -89,7 +91,8 @@ def find_secrets(
     kinds = F.lit([shape.kind for shape in shapes])
 
     def named(own: Column) -> Column:
-        return F.struct(kinds[own["shape"]].alias("kind"), *(own[name].alias(name) for name in ("start", "end", "encoding")))
+        fields = (own[name].alias(name) for name in ("start", "end", "encoding"))
+        return F.struct(kinds[own["shape"]].alias("kind"), *fields)
 
     return (
         matches.repartition("row")

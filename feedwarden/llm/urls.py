@@ -51,8 +51,8 @@ def _with_host_words(vocabulary: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def _words(addresses: DataFrame, vocabulary: DataFrame, known_words: Sequence[str]) -> DataFrame:
     """Per ``address`` with letters, its ``host_words`` (the last label apart) and ``path_words``, in order."""
-    host = F.regexp_replace("host", r"\.[^.]*+\z", "")
-    host_names, path_names = (F.regexp_extract_all(part, F.lit(NAME_PATTERN), 0) for part in (host, lower_ascii(F.col("path"))))
+    host, path = F.regexp_replace("host", r"\.[^.]*+\z", ""), lower_ascii(F.col("path"))
+    host_names, path_names = (F.regexp_extract_all(part, F.lit(NAME_PATTERN), 0) for part in (host, path))
     names = addresses.select(
         "address", F.size(host_names).alias("host_names"), F.concat(host_names, path_names).alias("names")
     ).select("address", "host_names", F.posexplode("names").alias("turn", "name"))
@@ -62,11 +62,13 @@ def _words(addresses: DataFrame, vocabulary: DataFrame, known_words: Sequence[st
         return F.flatten(F.sort_array(F.collect_list(F.when(wanted, F.struct("turn", "words"))))["words"])
 
     in_host = F.col("turn") < F.col("host_names")
-    return segmented.groupBy("address").agg(in_order(in_host).alias("host_words"), in_order(~in_host).alias("path_words"))
+    return segmented.groupBy("address").agg(
+        in_order(in_host).alias("host_words"), in_order(~in_host).alias("path_words")
+    )
 
 
 def block_log_odds(examples: DataFrame) -> DataFrame:
-    """Fit multinomial naive Bayes to ``words`` and ``blocked``, and give each ``address`` its ``log_odds`` of blocking."""
+    """Fit multinomial naive Bayes to ``words`` and ``blocked``, and give each ``address`` its ``log_odds``."""
     sizes = dict(examples.groupBy("blocked").count().collect())
     totals = dict(examples.groupBy("blocked").agg(F.sum(F.size("words"))).collect())
     uses = examples.select("address", "blocked", F.explode("words").alias("word"))

@@ -6,7 +6,11 @@ import pyarrow as pa
 import pytest
 
 from feedwarden.llm import decontamination
-from feedwarden.llm.decontamination import find_benchmark_overlap, remove_contaminated_documents, remove_contaminated_spans
+from feedwarden.llm.decontamination import (
+    find_benchmark_overlap,
+    remove_contaminated_documents,
+    remove_contaminated_spans,
+)
 from tests.llm.support import documents, in_order, prose, table
 
 
@@ -45,10 +49,12 @@ def coin_words(seed, count):
 
 
 QUESTION = prose(0, 30).split()
-ITEMS = [(9, " ".join(QUESTION)), (10, " ".join(QUESTION[:13])), (10, "Élan_vital 7"), (3, "?!"), (4, None), (None, "no id")]
+ITEMS = [(9, " ".join(QUESTION)), (10, " ".join(QUESTION[:13])), (10, "Élan_vital 7")]
+ITEMS += [(3, "?!"), (4, None), (None, "no id")]
 ITEMS += [(20 + number, coin_words(number, 9 + number)) for number in range(12)] + ITEMS[:1]
-ROWS = [(1, ", ".join(QUESTION).upper()), (2, " ".join(QUESTION[:12])), (3, " ".join(QUESTION[12:])), (4, None), (5, "")]
-ROWS += [(6, "Élan vital-7"), (6, "Élan vital-7"), (7, "élan vital 7"), (None, "NO ID"), (8, coin_words(99, 30_000))]
+ROWS = [(1, ", ".join(QUESTION).upper()), (2, " ".join(QUESTION[:12])), (3, " ".join(QUESTION[12:]))]
+ROWS += [(4, None), (5, ""), (8, coin_words(99, 30_000))]
+ROWS += [(6, "Élan vital-7"), (6, "Élan vital-7"), (7, "élan vital 7"), (None, "NO ID")]
 
 
 @pytest.mark.parametrize("shard_bytes", [10**6, 300])

@@ -52,7 +52,7 @@ def test_few_leaves_reach_the_recall_on_queries_beyond_the_calibration(spark):
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (9, [1, 2]), (5, [1, -2]), (5, [1, -2]), (7, [1, 0])]
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 0, 0]]
-    rows = embeddings(spark, [*usable, *((100 * number, vector) for number, vector in enumerate(odd, 1)), (None, [1, 0])])
+    rows = embeddings(spark, [*usable, *zip(range(100, 1000, 100), odd), (None, [1, 0])])
     found = nearest_neighbours(build_index(rows), rows.where("vec_id % 100 = 0")).collect()
     assert sorted(row[:4] for row in found) == [(0, 1, 7, 0.0), (0, 2, 5, 2.0), (0, 3, 9, 2.0)]
 

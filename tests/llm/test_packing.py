@@ -62,7 +62,9 @@ def test_groups_have_equal_cardinality_and_round_up():
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 30) | st.integers(1, 10**12), max_size=25), st.integers(1, 20))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 30) | st.integers(1, 10**12), max_size=25), st.integers(1, 20)
+)
 def test_a_plan_holds_every_piece_once(counts, groups):
     held = Counter()
     for pattern in plan_packing(counts, 60, groups):
@@ -79,7 +81,8 @@ def test_the_configurations_reach_an_optimum_that_best_fit_misses():
 
 
 def test_odd_rows_make_the_round_trip(spark):
-    rows = [(1, None), (2, ""), (3, " a" * 1023), (4, " a" * 1024), (5, prose(0, 50_000)), (6, "x"), (6, "x"), (None, "é")]
+    rows = [(1, None), (2, ""), (3, " a" * 1023), (4, " a" * 1024), (5, prose(0, 50_000))]
+    rows += [(6, "x"), (6, "x"), (None, "é")]
     placed = queries.pack_documents(documents(spark, rows))
     found = placed.collect()
     assert in_order((*row[:4], bytes(row.ids)) for row in found) == in_order(expected_pieces(rows))
@@ -102,5 +105,6 @@ def test_impossible_lengths_are_refused_and_no_rows_give_none(spark):
 def test_the_query_comes_close_to_the_fewest_possible_sequences(spark, samples):
     rows = queries.read_table(spark, samples / "sf0.01", "documents").select("doc_id", "text").collect()
     found = queries.packed_pieces(spark, samples / "sf0.01").collect()
-    assert in_order(row[:5] for row in found) == in_order((*own[:4], zlib.crc32(own[4])) for own in expected_pieces(rows))
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(rows)]
+    assert in_order(row[:5] for row in found) == in_order(expected)
     assert len(sequences_of(found, 1024)) <= 1.005 * sum(row.length for row in found) / 1024

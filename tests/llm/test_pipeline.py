@@ -12,7 +12,7 @@ QUESTION, FOOTER = prose(-1000, 25), "\nAll rights reserved by " + prose(-2000,
 
 
 def write_tables(spark, folder, rows):
-    columns = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    columns = {"doc_id": pa.int64(), **dict.fromkeys(("text", "lang", "source"), pa.string()), "n_chars": pa.int64()}
     documents = [(doc_id, text, None, source, text and len(text) or 0) for doc_id, text, source in rows]
     marks = [(doc_id, int(doc_id in CLEAN)) for doc_id in (*CLEAN, *JUNK)]
     tables = {
@@ -31,7 +31,8 @@ def stages(spark, tmp_path_factory):
     rows = [(doc_id, prose(doc_id, 120) + FOOTER * (doc_id % 2), "site") for doc_id in CLEAN]
     # The junk is made up for the test.
     rows += [(doc_id, prose(doc_id, 120).replace(" ", "### "), "site") for doc_id in JUNK]
-    rows += [(COPY, prose(1, 120), None), (NEAR_COPY, prose(3, 118), "other"), (LEAKED, f"{prose(70, 90)} {QUESTION}", "site")]
+    rows += [(COPY, prose(1, 120), None), (NEAR_COPY, prose(3, 118), "other")]
+    rows += [(LEAKED, f"{prose(70, 90)} {QUESTION}", "site")]
     rows += [(LONG, prose(71, 30_000), "site"), rows[0], (300, None, None), (301, "", "site"), (None, None, None)]
     folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), rows)
     docs = read_table(spark, folder, "documents")
@@ -47,7 +48,8 @@ def ids_with_text(rows):
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(stages):
-    assert ids_with_text(stages["quality"]) == ids_with_text(stages["line_dedup"]) == [0, *CLEAN, COPY, NEAR_COPY, LEAKED, LONG]
+    assert ids_with_text(stages["quality"]) == [0, *CLEAN, COPY, NEAR_COPY, LEAKED, LONG]
+    assert ids_with_text(stages["line_dedup"]) == ids_with_text(stages["quality"])
     assert ids_with_text(stages["near_duplicates"]) == [*CLEAN, LEAKED, LONG]
     assert ids_with_text(stages["decontamination"]) == [*CLEAN, LONG]
     assert {row.doc_id for row in stages["packing"]} == {row.doc_id for row in stages["decontamination"]}
@@ -57,7 +59,8 @@ def test_documents_keep_their_columns_and_a_true_length(stages):
     last = stages["decontamination"]
     assert last[0].asDict().keys() == stages["input"][0].asDict().keys()
     assert {(row.n_lines, row.overlap, row.row) for row in last} == {("own", "own overlap", "own row")}
-    assert all(row.text == prose(row.doc_id, 120) and row.n_chars == len(row.text) for row in last if row.doc_id in CLEAN)
+    assert all(row.text == prose(row.doc_id, 120) for row in last if row.doc_id in CLEAN)
+    assert all(row.n_chars == len(row.text) for row in last if row.text)
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

@@ -48,7 +48,7 @@ def test_odd_rows_are_scored_and_keep_their_columns(spark):
     examples = [(number, prose(number, 60).replace(" ", " " if number % 2 else "$$$ ")) for number in range(80)]
     marks = [(number, number % 2) for number in range(80)] + [(1, 1), (2, None), (None, 1), (999, 0), (3, 7)]
     model = fit_quality_model(documents(spark, examples + examples[:3]), labels(spark, marks), max_examples=60)
-    odd = [(1, None), (2, ""), (3, prose(0, 200_000)), (3, prose(0, 200_000)), (None, prose(1, 50)), (4, examples[0][1])]
+    odd = [(1, None), (2, ""), *[(3, prose(0, 200_000))] * 2, (None, prose(1, 50)), (4, examples[0][1])]
     rows = documents(spark, odd)
     scores = [row[0] for row in rows.select(quality_score(model)).collect()]
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]

@@ -38,7 +38,8 @@ def key(seed, alphabet, length):
 
 def test_known_shapes_match_brute_force_in_odd_rows(spark, tmp_path):
     chance = random.Random(0)
-    fragments = ["token", "API_KEY", "paſſword", "=", ": ", "'", " ", "😀", "\n", "AKIA", "Q7" * 4, "0a1b2c3d4e5f", "x"]
+    fragments = ["token", "API_KEY", "paſſword", "=", ": ", "'", " ", "😀", "\n"]
+    fragments += ["AKIA", "Q7" * 4, "0a1b2c3d4e5f", "x"]
     rows = [(number, "".join(chance.choices(fragments, k=60))) for number in range(200)]
     rows += [(200, None), (201, ""), (202, "token=token=abcdef"), (203, "token=token = abcdef"), (204, "a" * 23)]
     rows += [(None, "secret:abcdef"), (205, "é passwd='abcdef' " * 20_000), rows[0]]
@@ -59,7 +60,8 @@ def test_known_shapes_match_brute_force_in_odd_rows(spark, tmp_path):
 def test_random_keys_are_found_and_long_words_are_not(spark):
     keys = [key(seed, alphabet, 32 + seed) for _, alphabet in ENCODINGS for seed in range(25)]
     words = [prose(seed, 12).replace(" ", "") for seed in range(200)]
-    words += ["AbstractSingletonProxyFactoryBean", "0" * 40, "0123456789" * 8, "ab12" * 10, "usr/local/share/documentation"]
+    words += ["AbstractSingletonProxyFactoryBean", "usr/local/share/documentation"]
+    words += ["0" * 40, "0123456789" * 8, "ab12" * 10]
     rows = documents(spark, [(number, f"é {token}.") for number, token in enumerate(keys + words)])
     found = {row.doc_id: span for row in find_secrets(rows).collect() for span in row.spans if span.kind == "random"}
     assert max(found) < len(keys) and len(found) >= 0.97 * len(keys)

@@ -30,7 +30,8 @@ def cheapest(name):
 
 def test_segmentation_is_the_best_of_all_cuts(spark):
     names = ["nowhere", "freegardennews", "zq", "luckyxyzfree", "a", "gardenx"]
-    found = dict(segment_names(table(spark, [(name,) for name in names * 2], name=pa.string()), vocabulary(spark)).collect())
+    twice = table(spark, [(name,) for name in names * 2], name=pa.string())
+    found = dict(segment_names(twice, vocabulary(spark)).collect())
     assert found == {name: cheapest(name)[1] for name in names}
     assert found["nowhere"] == ["now", "here"]
 
@@ -60,8 +61,9 @@ def test_addresses_are_parsed_and_the_longest_rule_wins(spark):
         None: ("", "", None, "allow"),
     }
     rows = [(number, url, None) for number, url in enumerate(cases)]
-    judged = filter_urls(pages(spark, [*rows, rows[0], (None, None, None)]), vocabulary(spark), queries.URL_RULES).collect()
-    assert len(judged) == len(rows) + 2
+    rows += [rows[0], (None, None, None)]
+    judged = filter_urls(pages(spark, rows), vocabulary(spark), queries.URL_RULES).collect()
+    assert len(judged) == len(rows)
     assert {row.page_id: row[1:5] for row in judged} == dict(enumerate(cases.values())) | {None: cases[None]}
 
 
@@ -71,7 +73,7 @@ def test_the_classifier_finds_joined_words_and_their_companions(spark):
     rows = [(number, f"http://{host}.example/", None) for number, host in enumerate(hosts)]
     judged = {row.host.split(".")[0]: row for row in filter_urls(pages(spark, rows), vocabulary(spark)).collect()}
     assert judged["casinolucky0"].host_words == ["casino", "lucky"]
-    assert {host for host, row in judged.items() if row.verdict == "block"} == {host for host in hosts if "lucky" in host}
+    assert all(judged[host].verdict == ("block" if "lucky" in host else "allow") for host in hosts)
 
 
 def test_empty_tables_give_no_rows(spark):
