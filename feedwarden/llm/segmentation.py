@@ -15,7 +15,8 @@ from feedwarden.operators.joins import lookup
 # No label of a host is longer than 63 characters. Longer runs of letters are segmented in parts of that length.
 NAME_PATTERN = "[a-z]{1,63}"
 _LONGEST_WORD = 24
-_KNOWN_WORD_SHARE = 1e-4
+# Rare enough that a word of three letters is not cut off an unknown one, as "ads" from "threads".
+_KNOWN_WORD_SHARE = 1e-5
 
 
 def count_words(texts: DataFrame, text: Column | str = "text") -> DataFrame:
@@ -42,8 +43,8 @@ def _best_words(edges: Column) -> Column:
 def segment_names(names: DataFrame, vocabulary: DataFrame, known_words: Sequence[str] = ()) -> DataFrame:
     """Each distinct ``name`` that matches ``NAME_PATTERN`` with its likeliest ``words``, ties to the first in order.
 
-    ``vocabulary`` has one row per ``word`` with its ``count``. ``known_words`` count as at least one word in 10,000. An
-    unseen string costs more than any seen word, and more with each letter, so it stays whole unless a word explains
+    ``vocabulary`` has one row per ``word`` with its ``count``. ``known_words`` count as at least one word in 100,000.
+    An unseen string costs more than any seen word, and more with each letter, so it stays whole unless a word explains
     part of it.
     """
     total = max(vocabulary.agg(F.sum("count")).first()[0] or 0, 1 / _KNOWN_WORD_SHARE)

@@ -8,7 +8,7 @@ from feedwarden.llm.segmentation import count_words, segment_names
 from feedwarden.llm.urls import filter_urls
 from tests.llm.support import pages, table
 
-COUNTS = {"free": 9000, "now": 8000, "here": 7000, "no": 6000, "where": 500, "garden": 400, "news": 300, "lucky": 200}
+COUNTS = {"free": 90000, "now": 8000, "here": 7000, "no": 6000, "where": 500, "garden": 400, "news": 300, "lucky": 200}
 
 
 def vocabulary(spark):
@@ -69,7 +69,7 @@ def test_addresses_are_parsed_and_the_longest_rule_wins(spark):
 
 def test_the_classifier_finds_joined_words_and_their_companions(spark):
     hosts = [f"{word}lucky{number}" for word in ("casino", "poker") for number in range(15)]
-    hosts += [f"gardennews{number}" for number in range(60)] + ["luckylucky", "unheardof"]
+    hosts += [f"gardennews{number}" for number in range(60)] + ["luckylucky", "threads"]
     rows = [(number, f"http://{host}.example/", None) for number, host in enumerate(hosts)]
     judged = {row.host.split(".")[0]: row for row in filter_urls(pages(spark, rows), vocabulary(spark)).collect()}
     assert judged["casinolucky0"].host_words == ["casino", "lucky"]
