@@ -21,12 +21,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines and correct ``n_chars``. Every document stays, even if emptied."""
-    rows = docs.select(F.struct("*").alias("document"), "doc_id", "source", "text")
-    n_chars = F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
+    """Remove each source's boilerplate lines and correct ``n_chars``. A document goes only if it had no other line."""
+    # The text travels beside the other columns, so that none of them can clash with the counts of lines.
+    others = F.struct("*").withField("text", F.lit("")).alias("document")
+    cleaned = remove_boilerplate_lines(docs.select(others, "doc_id", "source", "text"))
+    untouched = F.col("n_lines_removed") == 0
+    n_chars = F.when(untouched, F.col("document.n_chars")).otherwise(F.length("text"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
-    without_text = rows.withColumn("document", F.col("document").withField("text", F.lit("")))
-    return remove_boilerplate_lines(without_text).select(document.alias("document")).select("document.*")
+    return cleaned.where(untouched | F.col("text").rlike(r"\S")).select(document.alias("document")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,16 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
+def _without(items: Column, positions: Column) -> Column:
+    """An array without the elements at some positions, in linear time."""
+
+    def kept(whole: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(whole) - 1), positions), lambda at: whole[at])
+
+    # As the argument of a function the array is worked out once, and not again for each element.
+    return F.transform(F.array(items), kept)[0]
+
+
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """Each ``site`` and ``line`` that is boilerplate. Both counts are summed in every task before the shuffle."""
     site_totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
@@ -58,12 +68,11 @@ def remove_boilerplate_lines(
         .agg(F.collect_set("position").alias("dropped"))
     )
 
-    kept_positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    shortened = F.array_join(F.transform(kept_positions, lambda position: F.col("lines")[position]), "\n")
+    shortened = F.array_join(_without(lines, F.col("dropped")), "\n")
     cleaned = (
         F.col("row")
         .withField("text", F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(shortened))
-        .withField("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"))
+        .withField("n_lines", F.coalesce(F.array_size(lines), F.lit(0)).cast("long"))
         .withField("n_lines_removed", F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"))
     )
-    return lookup(keyed, dropped, _PAGE).withColumn("lines", lines).select(cleaned.alias("row")).select("row.*")
+    return lookup(keyed, dropped, _PAGE).select(cleaned.alias("row")).select("row.*")

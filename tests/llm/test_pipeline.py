@@ -7,7 +7,7 @@ from feedwarden.llm.queries import read_table
 from tests.llm.support import prose, table, with_clashes
 
 CLEAN, JUNK = range(60), range(100, 140)
-COPY, NEAR_COPY, LEAKED, LONG = range(200, 204)
+COPY, NEAR_COPY, LEAKED, LONG, ONLY_FOOTER = range(200, 205)
 QUESTION, FOOTER = prose(-1000, 25), "\nAll rights reserved by " + prose(-2000, 60)
 
 
@@ -34,6 +34,7 @@ def stages(spark, tmp_path_factory):
     rows += [(COPY, prose(1, 120), None), (NEAR_COPY, prose(3, 118), "other")]
     rows += [(LEAKED, f"{prose(70, 90)} {QUESTION}", "site")]
     rows += [(LONG, prose(71, 30_000), "site"), rows[0], (300, None, None), (301, "", "site"), (None, None, None)]
+    rows += [(ONLY_FOOTER, FOOTER, "site")]
     folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), rows)
     docs = read_table(spark, folder, "documents")
     results = {"input": docs.collect()}
@@ -48,8 +49,8 @@ def ids_with_text(rows):
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(stages):
-    assert ids_with_text(stages["quality"]) == [0, *CLEAN, COPY, NEAR_COPY, LEAKED, LONG]
-    assert ids_with_text(stages["line_dedup"]) == ids_with_text(stages["quality"])
+    assert ids_with_text(stages["quality"]) == [0, *CLEAN, COPY, NEAR_COPY, LEAKED, LONG, ONLY_FOOTER]
+    assert ids_with_text(stages["line_dedup"]) == ids_with_text(stages["quality"])[:-1]
     assert ids_with_text(stages["near_duplicates"]) == [*CLEAN, LEAKED, LONG]
     assert ids_with_text(stages["decontamination"]) == [*CLEAN, LONG]
     assert {row.doc_id for row in stages["packing"]} == {row.doc_id for row in stages["decontamination"]}
