@@ -3,6 +3,7 @@
 ``from_json`` alone salvages the start of a cut-off payload, ignores text after the first value and reads an
 object as a one-element array. Each would turn a broken page into believable records. So a payload is parsed as
 a field in front of an end marker, which the parser reaches without an error only if all before it was sound.
+A payload could still add fields of its own to that wrapper, so it must also pass as one element of an array.
 Within a valid payload, a value of the wrong type makes just its own field null.
 """
 
@@ -16,9 +17,17 @@ def _marked(text: Column) -> Column:
     return F.concat(F.lit('{"payload":'), text, F.lit(',"_end":true}'))
 
 
+def _reaches_marker(text: Column) -> Column:
+    return F.isnotnull(F.from_json(_marked(text), "_end boolean", _OPTIONS)["_end"])
+
+
+def _is_one_element(text: Column) -> Column:
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is one complete JSON value; false for null. The parser skips it and builds nothing."""
-    return F.isnotnull(F.from_json(_marked(text), "_end boolean", _OPTIONS)["_end"])
+    return _is_one_element(text) & _reaches_marker(text)
 
 
 def is_json_array(text: Column) -> Column:
@@ -34,9 +43,12 @@ def is_json_object(text: Column) -> Column:
 def parse_payload(text: Column, payload_type: str) -> Column:
     """The payload as an array, struct or map type; null unless it is valid JSON of that shape."""
     parsed = F.from_json(_marked(text), f"payload {payload_type}, _end boolean, _error string", _OPTIONS)
-    # An error is either bad syntax or a mistyped value. Only then does it take a second pass to tell which.
-    sound = F.filter(F.array(parsed), lambda result: (result["_end"] & F.isnull(result["_error"])) | is_json(text))
-    return F.get(sound, 0)["payload"]
+
+    def is_sound(result: Column) -> Column:
+        # An error is either bad syntax or a mistyped value. Only then does it take another pass to tell which.
+        return (result["_end"] & F.isnull(result["_error"])) | _reaches_marker(text)
+
+    return F.when(_is_one_element(text), F.get(F.filter(F.array(parsed), is_sound), 0)["payload"])
 
 
 def _elements(text: Column, element_type: str, under: str | None) -> Column:

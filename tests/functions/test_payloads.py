@@ -1,3 +1,4 @@
+import itertools
 import json
 import random
 
@@ -24,6 +25,12 @@ def damaged(text, count):
     return variants
 
 
+def with_trailing_text(values):
+    """Hostile payloads, made up for the test, that go on as if they stood in an object or an array."""
+    tails = [',"x":1', ',"_end":true}', ',"payload":[{"id":"evil"}]', ",0]", ",1", "]", "}", " junk", " "]
+    return [value + "".join(tail) for value in values for n in (1, 2, 3) for tail in itertools.product(tails, repeat=n)]
+
+
 def parses_as(text, kind):
     try:
         return isinstance(json.loads(text), kind)
@@ -44,6 +51,7 @@ def parses_as(text, kind):
 def test_exactly_the_valid_payloads_are_accepted(spark, accepts, kind):
     texts = [*damaged(json.dumps([RECORD, RECORD]), 3000), *damaged(json.dumps(RECORD), 3000)]
     texts += ["null", "7", "[] []", "[{}] junk", "{}}", "[{'id': 'a'}]", '{"id": "a", "id": "b"}', " \n[] \n", "<html>"]
+    texts += with_trailing_text(["[]", json.dumps([RECORD]), json.dumps(RECORD), "7"])
     verdicts = evaluate(spark, accepts, texts)
     assert [text for text, verdict in zip(texts, verdicts) if verdict != parses_as(text, kind)] == []
 
