@@ -6,6 +6,9 @@ An edit inserts, deletes or replaces one code point.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwarden.operators.joins import lookup
+from feedwarden.session import checkpoint
+
 
 def _segment(text: Column, length: Column, number: Column, segments: int, shift: Column) -> Column:
     """The join key for segment ``number`` of a string of ``length``, read from ``text`` at a ``shift``."""
@@ -67,17 +70,26 @@ def _remainder() -> Column:
 def _promising_gaps(texts: DataFrame) -> DataFrame:
     """Each ``text`` and ``gap`` whose remainder may be shared.
 
-    Nearly all are not, so they are sifted as hashes of fixed size. A collision only lets one more through.
+    Two strings one edit apart are equal outside one block of the shorter. Nearly no block has such a partner, so
+    blocks are sifted first, as hashes of what lies outside them. With blocks as wide as the root of the length, a
+    string of n characters is hashed about 2 sqrt(n) times instead of n. A collision only lets one more through.
     """
-    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    gaps = hashed.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("text"))))
-    shared = (
-        gaps.select("text_hash", "gap", F.xxhash64(_remainder()).alias("remainder_hash"))
-        .withColumn("sharers", F.count("*").over(Window.partitionBy("remainder_hash")))
-        .where(F.col("sharers") > 1)
+    text, base, width, before = F.col("text"), F.col("base"), F.col("width"), F.col("before")
+    hashed = texts.withColumn("text_hash", F.xxhash64(text))
+    blocks = (
+        hashed.withColumn("base", F.explode(F.sequence(F.greatest(F.length(text) - 1, F.lit(0)), F.length(text))))
+        .withColumn("width", F.floor(F.sqrt(base)).cast("int") + 1)
+        .withColumn("before", F.explode(F.sequence(F.lit(0), base, width)))
+        .withColumn("outside", F.xxhash64(base, before, F.left(text, before), F.right(text, base - before - width)))
+        .select("text_hash", "before", "width", "outside", (F.length(text) == base).alias("is_shorter"))
     )
-    # Spark's estimate ignores the explode, so without the hint it might broadcast far more than it expects.
-    return hashed.join(shared.hint("merge"), "text_hash").select("text", "gap")
+    is_shared = (F.count("*") > 1) & F.bool_or("is_shorter")
+    shared = blocks.groupBy("outside").agg(is_shared.alias("is_shared")).where("is_shared")
+    # Spark's estimates ignore the explodes, so without the hints it might broadcast far more than it expects.
+    matched = lookup(blocks, shared.hint("merge"), ["outside"], "left_semi")
+    gaps = F.array_prepend(F.sequence(before + 1, before + width), 0)
+    listed = hashed.join(matched.hint("merge"), "text_hash").select(text, F.explode(gaps).alias("gap"))
+    return listed.where(F.col("gap") <= F.length(text))
 
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
@@ -85,10 +97,11 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
 
     Each string is filed under itself and under what remains when one character is removed. Strings that lost
     the same position to the same remainder are all one edit apart, so each is linked to a single one of them
-    rather than to all. A remainder collects no more strings than its length times the size of the alphabet.
+    rather than to all. That one is found by an aggregate, however many share the remainder.
     """
-    text, same_remainder = F.col("text"), Window.partitionBy("remainder").orderBy("gap")
-    filed = _promising_gaps(texts.select(F.col(column).alias("text"))).withColumn("remainder", _remainder())
-    shorter = F.max(F.when(F.col("gap") == 0, text)).over(same_remainder)
-    smallest_sibling = F.min(text).over(Window.partitionBy("remainder", "gap"))
-    return filed.select(text, F.coalesce(shorter, smallest_sibling).alias("other")).where(text != F.col("other"))
+    text, place = F.col("text"), ["remainder", "gap"]
+    filed = checkpoint(_promising_gaps(texts.select(F.col(column).alias("text"))).withColumn("remainder", _remainder()))
+    # After the aggregate, a remainder has one row per position at most.
+    shorter = F.max(F.when(F.col("gap") == 0, F.col("other"))).over(Window.partitionBy("remainder"))
+    leaders = filed.groupBy(*place).agg(F.min(text).alias("other")).withColumn("other", F.coalesce(shorter, "other"))
+    return lookup(filed, leaders.hint("merge"), place, "inner", where=text != F.col("other")).select(text, "other")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SIEVE_WORDS = 1 << 21
+
 
 def lookup(
     rows: DataFrame,
@@ -28,6 +30,20 @@ def lookup(
     return rows.join(entries, conditions if where is None else [*conditions, where], how).drop(*aliases.values())
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys are among the ``wanted``, and few others, without shuffling any of them.
+
+    The wanted keys set bits in a bitmap of fixed size, which can always be broadcast. Ten million keys let one other
+    row in fourteen through, so join exactly afterwards where that matters.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

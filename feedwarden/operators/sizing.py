@@ -1,39 +1,27 @@
-"""Choices that depend on how large an input is."""
+"""Broadcasting only what has been measured."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL_INPUT_BYTES = 512 * 1024**2
-BYTES_PER_PARSING_TASK = 256 * 1024
+from feedwarden.session import materialize
+
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
 
 
-def _stored_bytes(rows: DataFrame) -> int:
+def _estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate for a plan, taken from file sizes without running anything."""
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
-def spread(pages: DataFrame, *by: str) -> DataFrame:
-    """Share a few small files among the cores, evenly or ``by`` columns; leave any other input as it was split.
-
-    JSON compresses so well that one Parquet row group, which one task must read, can hold minutes of parsing.
-    """
-    if pages.isStreaming:
-        return pages
-    size = _stored_bytes(pages)
-    tasks = min(size // BYTES_PER_PARSING_TASK, pages.sparkSession.sparkContext.defaultParallelism)
-    if tasks < 2 or size > SMALL_INPUT_BYTES or len(pages.inputFiles()) >= tasks:
-        return pages
-    return pages.repartition(tasks, *by)
-
-
 def broadcast_if_small(summary: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark an aggregate for broadcast if its measured size is within the limit; else leave it to be shuffled.
 
     Spark sizes an aggregate by its input. It would learn that the summary of a huge table is small only after
-    it had started to shuffle the join's other side. Where the estimate is small anyway, Spark decides.
+    it had started to shuffle the join's other side. Where the estimate is small anyway, Spark decides. Otherwise
+    the aggregate is computed once, and the stored rows are both measured and joined.
     """
-    if _stored_bytes(summary) <= limit_bytes:
+    if _estimated_bytes(summary) <= limit_bytes:
         return summary
-    measured = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(summary) if measured <= limit_bytes else summary
+    stored = materialize(summary, "summary")
+    measured = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if measured <= limit_bytes else stored

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.payloads import parse_payload
 from feedwarden.operators.joins import stack
-from feedwarden.operators.sizing import spread
 from feedwarden.sources.feeds import cve_objects, listed_objects, page_key, with_digest
 from feedwarden.sources.schemas import CVE_RECORD, PACKAGE_RECORD, REPOSITORY_RECORD
 
@@ -17,7 +16,7 @@ _ANY_OBJECT = "map<string, string>"
 def field_usage(pages: DataFrame, records: Column, declared: Collection[str]) -> DataFrame:
     """Per top-level field of the records, an array of maps: how many carry it, and from when until when."""
     names = F.flatten(F.transform(records, lambda record: F.array_distinct(F.map_keys(record))))
-    digested = with_digest(spread(pages))
+    digested = with_digest(pages)
     once = digested.select(*page_key(digested), names.alias("names")).distinct()
     # The outer explode keeps Spark from deriving a filter on "names" that would parse every page again.
     fields = once.select("fetched_at", F.explode_outer("names").alias("field_name")).dropna(subset="field_name")

@@ -18,10 +18,12 @@ def _volume() -> list[Column]:
 
 def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stored responses and their reported records per table and source, and per table with a null source."""
-    counted = {
-        name: union_all([pages.groupBy("source").agg(*_volume()), pages.agg(*_volume())])
-        for name, pages in tables.items()
-    }
+
+    def with_total(per_source: DataFrame) -> DataFrame:
+        totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("responses", "records"))
+        return union_all([per_source, per_source.agg(*totals)])
+
+    counted = {name: with_total(pages.groupBy("source").agg(*_volume())) for name, pages in tables.items()}
     return stack(counted, "table_name")
 
 

@@ -19,7 +19,6 @@ from feedwarden.functions.cvss import localized_text
 from feedwarden.functions.payloads import json_objects, parse_payload
 from feedwarden.functions.text import whole_number
 from feedwarden.functions.times import parse_time
-from feedwarden.operators.sizing import spread
 from feedwarden.sources import schemas
 from feedwarden.sources.schemas import struct_of
 
@@ -30,7 +29,7 @@ def _fetch_columns(rows: DataFrame) -> list[str]:
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each page once, with only the columns in which its stored copies are equal."""
-    return spread(pages.select(*_fetch_columns(pages), "raw_data"), "raw_data").distinct()
+    return pages.select(*_fetch_columns(pages), "raw_data").distinct()
 
 
 def with_digest(pages: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ class ListParser:
         """
         paths = {name: self.paths[name] for name in columns or self.paths}
         fields = {name: self.record[name] for name in (path.partition(".")[0] for path in paths.values())}
-        pages = distinct_pages(pages) if distinct else spread(pages)
+        pages = distinct_pages(pages) if distinct else pages
         unpacked = _unpack(pages, listed_objects(struct_of(fields)), keep_empty)
         return unpacked.withColumns({name: _field(path) for name, path in paths.items()}).drop("raw_data", "record")
 
@@ -172,7 +171,7 @@ def cve_records(pages: DataFrame) -> DataFrame:
         "v2_score": F.get(_field("metrics.cvssMetricV2.cvssData.baseScore"), 0),
         "reference_urls": _field("references.url"),
     }
-    unpacked = _unpack(spread(pages), cve_objects(struct_of(schemas.CVE_RECORD)))
+    unpacked = _unpack(pages, cve_objects(struct_of(schemas.CVE_RECORD)))
     return unpacked.withColumns(columns).drop("raw_data", "record")
 
 
@@ -187,7 +186,7 @@ REPOSITORY_COUNTERS = {
 
 
 def repository_records(pages: DataFrame, quoted_numbers: bool = False) -> DataFrame:
-    """One row per page, all null for a broken one. ``raw_data`` stays, as it orders simultaneous fetches.
+    """One row per page, all null for a broken one.
 
     With ``quoted_numbers``, a counter such as ``"12"`` is read as that number.
     """
@@ -202,4 +201,4 @@ def repository_records(pages: DataFrame, quoted_numbers: bool = False) -> DataFr
         "last_push_at": _field("pushed_at"),
     }
     payload = parse_payload(F.col("raw_data"), struct_of(record))
-    return _unpack(spread(pages), F.array(payload)).withColumns(counters | others).drop("record")
+    return _unpack(pages, F.array(payload)).withColumns(counters | others).drop("raw_data", "record")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.times import as_utc, instant, utc_date
-from feedwarden.operators.joins import lookup
+from feedwarden.operators.joins import lookup, sift
 from feedwarden.operators.sizing import broadcast_if_small
 
 RETENTION_DAYS = 365
@@ -64,9 +64,14 @@ def last_snapshot_per_day(pages: DataFrame) -> DataFrame:
 
 
 def newest_fetch_per_repository(pages: DataFrame) -> DataFrame:
-    """Each repository's pages with its greatest ``fetched_at``, even if they are empty or broken."""
-    newest = pages.groupBy("repo_name").agg(F.max("fetched_at").alias("fetched_at"))
-    return lookup(pages, broadcast_if_small(newest), ["repo_name", "fetched_at"], "left_semi")
+    """Each repository's pages with its greatest ``fetched_at``, even if they are empty or broken.
+
+    However many repositories there are, the payloads of earlier fetches are dropped before any shuffle.
+    """
+    fetch = ["repo_name", "fetched_at"]
+    newest = pages.dropna(subset=fetch).groupBy("repo_name").agg(F.max("fetched_at").alias("fetched_at"))
+    recent = pages.where(F.col("fetched_at") >= newest.agg(F.min("fetched_at")).scalar())
+    return lookup(sift(recent, newest, fetch), newest, fetch, "left_semi")
 
 
 def retention_days(table: str) -> int:

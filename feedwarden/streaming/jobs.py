@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from feedwarden.functions.risk import RULE_INPUTS, daily_rules
 from feedwarden.functions.times import utc_hour
@@ -16,7 +16,7 @@ from feedwarden.session import checkpoint
 from feedwarden.sources import feeds
 from feedwarden.sources.snapshots import earliest
 from feedwarden.sources.warehouse import MissingTableError
-from feedwarden.streaming.redelivery import EVENT_MEMORY, first_deliveries
+from feedwarden.streaming.redelivery import first_deliveries
 from feedwarden.streaming.sink import MergeSink
 from feedwarden.tables import cves, history, packages
 
@@ -24,38 +24,15 @@ HIGH_RISK_FLAGS = 3
 
 
 class StreamJob(ABC):
-    """Takes one stream of ``arriving_pages`` for each of its bronze ``tables``."""
+    """Takes one stream of ``arriving_pages`` for each of its bronze ``tables``, and merges each batch into its own."""
 
     tables: Sequence[str]
+    bucket_by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-
-    @abstractmethod
-    def _writer(self, *pages: DataFrame) -> DataStreamWriter:
-        """The query, up to its sink."""
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The job's table as it stands."""
-
-    def start(self, *pages: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as ``"1 minute"``; without it, stop once caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._writer(*pages).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
-
-    def catch_up(self, *pages: DataFrame) -> None:
-        """Process whatever has arrived since the last run, then stop."""
-        self.start(*pages).awaitTermination()
-
-
-class MergingJob(StreamJob):
-    """A job whose batches change rows that are already stored."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.sink = MergeSink(spark, f"{self.folder}/table", self._combine)
+        self.sink = MergeSink(spark, f"{self.folder}/table", self._combine, bucket_by=self.bucket_by)
 
     @abstractmethod
     def _changes(self, *pages: DataFrame) -> DataFrame:
@@ -68,10 +45,18 @@ class MergingJob(StreamJob):
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         self.sink.merge(batch, batch_id)
 
-    def _writer(self, *pages: DataFrame) -> DataStreamWriter:
-        return self._changes(*pages).writeStream.foreachBatch(self._merge)
+    def start(self, *pages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run a batch ``every`` so often, such as ``"1 minute"``; without it, stop once caught up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self._changes(*pages).writeStream.foreachBatch(self._merge)
+        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+
+    def catch_up(self, *pages: DataFrame) -> None:
+        """Process whatever has arrived since the last run, then stop."""
+        self.start(*pages).awaitTermination()
 
     def read(self) -> DataFrame:
+        """The job's table as it stands."""
         table = self.sink.read()
         if table is None:
             raise MissingTableError(f"No batch has been stored in {self.folder}")
@@ -82,47 +67,46 @@ class RepoEvents(StreamJob):
     """Appends every repository event exactly once, however late or often it is delivered."""
 
     tables = ("repo_events_raw",)
-    schema = "event_id string, repo_name string, event_type string, actor string, created_at timestamp"
-
-    def __init__(self, spark: SparkSession, folder: str, memory: str | None = EVENT_MEMORY):
-        super().__init__(spark, folder)
-        self.memory = memory
+    bucket_by = ("repo_name", "event_id")
 
-    def _writer(self, pages: DataFrame) -> DataStreamWriter:
+    def _changes(self, pages: DataFrame) -> DataFrame:
         events = feeds.event_records(pages).dropna(subset="event_id")
-        events = events.select("event_id", "repo_name", "event_type", "actor", "created_at")
-        once = first_deliveries(events, ["repo_name", "event_id"], self.memory)
-        return once.writeStream.format("parquet").option("path", f"{self.folder}/table")
+        return events.select("event_id", "repo_name", "event_type", "actor", "created_at")
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.sink.merge(first_deliveries(batch, batch_id, self.sink, rising="event_id"), batch_id)
 
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-class RepoActivity(MergingJob):
+
+class RepoActivity(StreamJob):
     """Counts distinct events per repository, type and hour.
 
     Each batch adds to the stored counts, so no hour is ever closed and a late event counts in its own.
     """
 
     tables = ("repo_events_raw",)
+    identity = ("event_id", "repo_name", "event_type", "created_at")
 
-    def __init__(self, spark: SparkSession, folder: str, memory: str | None = EVENT_MEMORY):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.memory = memory
+        self.counted = MergeSink(spark, f"{self.folder}/counted", lambda events: events, bucket_by=self.identity)
 
     def _changes(self, pages: DataFrame) -> DataFrame:
-        identity = ["event_id", "repo_name", "event_type", "created_at"]
-        events = feeds.event_records(pages).dropna(subset=["event_id", "created_at"]).select(*identity)
-        hour = utc_hour(F.col("created_at"))
-        return first_deliveries(events, identity, self.memory).select(
-            "repo_name", "event_type", hour.alias("window_start"), F.lit(1).cast("bigint").alias("event_count")
-        )
+        return feeds.event_records(pages).dropna(subset=["event_id", "created_at"]).select(*self.identity)
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        events = checkpoint(first_deliveries(batch, batch_id, self.counted, rising="created_at"))
+        self.counted.merge(events, batch_id)
+        hour, one = utc_hour(F.col("created_at")).alias("window_start"), F.lit(1).cast("bigint").alias("event_count")
+        self.sink.merge(events.select("repo_name", "event_type", hour, one), batch_id)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("repo_name", "event_type", "window_start").agg(F.sum("event_count").alias("event_count"))
 
 
-class CveDetails(MergingJob):
+class CveDetails(StreamJob):
     """Upserts CVEs by id. The latest fetch wins, whenever it arrived."""
 
     tables = ("cve_raw",)
@@ -139,7 +123,7 @@ class CveDetails(MergingJob):
         return super().read().select(*columns, F.col("fetched_at").alias("_ingested_at"))
 
 
-class CriticalAlerts(MergingJob):
+class CriticalAlerts(StreamJob):
     """Keeps one alert per critical CVE and per high-risk package, with when it was first seen. It sends nothing."""
 
     tables = ("cve_raw", "packages_raw")
@@ -160,18 +144,20 @@ class CriticalAlerts(MergingJob):
         return rows.groupBy("alert_type", "subject_id").agg(F.min("first_seen_at").alias("first_seen_at"))
 
 
-class PackageHistory(MergingJob):
+class PackageHistory(StreamJob):
     """Maintains the package history from pages that may come in any order.
 
     A late page can split or undo a version, so the job also keeps each package's best record per snapshot. A
-    batch rewinds only the packages it lists, only to its oldest page, and replays their records from there.
+    batch reads only the buckets of the packages it lists, rewinds those packages to its oldest page, and replays
+    their records from there.
     """
 
     tables = ("packages_raw",)
+    bucket_by = (history.KEY,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.records = MergeSink(spark, f"{self.folder}/records", packages.best_records)
+        self.records = MergeSink(spark, f"{self.folder}/records", packages.best_records, bucket_by=self.bucket_by)
 
     def _changes(self, pages: DataFrame) -> DataFrame:
         return history.tracked_records(pages.select("raw_data", "fetched_at"))
@@ -180,12 +166,12 @@ class PackageHistory(MergingJob):
         batch = checkpoint(batch)
         self.records.merge(batch, batch_id)
         listed = broadcast_if_small(batch.select(history.KEY).distinct())
-        stored = self.sink.stored_rows(before=batch_id)
+        stored = self.sink.stored_rows(before=batch_id, near=listed)
         if stored is None:
             versions = scd2.build_history(history.sightings(batch), history.KEY)
         else:
             known = self._combine(stored.join(listed, history.KEY, "left_semi")).drop("batch_id")
-            records = self.records.stored_rows().join(listed, history.KEY, "left_semi")
+            records = self.records.stored_rows(near=listed).join(listed, history.KEY, "left_semi")
             versions = history.replay_since(known, records, earliest(batch, "fetched_at"))
         self.sink.merge(versions.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 

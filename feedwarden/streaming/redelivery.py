@@ -1,40 +1,25 @@
-"""Dropping the events of a stream that were delivered before."""
+"""Dropping the events of a stream that were delivered before, however long ago."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How long an event is recognised again. It must outlast both the lag of redeliveries and any outage of the job.
-EVENT_MEMORY = "30 days"
-
-
-def thin_out_copies(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Keep one row per key in every few thousand that a task reads, without a shuffle.
-
-    Spark does no such partial step for streams, so a flood of copies of one event would all go to one task.
-    """
-
-    # Defined here so that it travels with the task, and executors need not have this package.
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch).select(key).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return rows.mapInArrow(first_copies, rows.schema)
+from feedwarden.operators.joins import lookup, sift
+from feedwarden.session import checkpoint
+from feedwarden.streaming.sink import MergeSink
 
 
-def first_deliveries(events: DataFrame, key: list[str], memory: str | None = EVENT_MEMORY) -> DataFrame:
-    """Drop the redeliveries that are read within ``memory`` of an event's first; with ``None``, all of them.
+def first_deliveries(batch: DataFrame, batch_id: int, seen: MergeSink, rising: str) -> DataFrame:
+    """One copy of each event of a batch that no earlier batch stored in ``seen``, whose ``bucket_by`` is the key.
 
-    The watermark runs on the time of the batch, not of the event or fetch. It bounds the state, and yet no
-    event can ever be too late for it.
+    Nothing is ever forgotten and nothing depends on the clock. Copies within the batch are thinned out in each task.
+    Stored keys are read only from the batch's buckets and within its range of ``rising``, a non-null key column that
+    tends to grow with time, so Parquet statistics skip most old parts. Only likely matches among them are shuffled.
     """
-    events = thin_out_copies(events, key)
-    if memory is None:
-        return events.dropDuplicates(key)
-    timed = events.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", memory)
-    return timed.dropDuplicatesWithinWatermark(key).drop("read_at")
+    key = list(seen.bucket_by)
+    events = checkpoint(batch.dropDuplicates(key))
+    stored = seen.stored_rows(before=batch_id, near=events)
+    if stored is None:
+        return events
+    lowest, highest = (events.agg(bound(rising)).scalar() for bound in (F.min, F.max))
+    known = sift(stored.where(F.col(rising).between(lowest, highest)).select(*key), events, key)
+    return lookup(events, known, key, "left_anti", match_nulls=True)

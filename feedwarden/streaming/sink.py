@@ -2,13 +2,18 @@
 
 import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwarden.sources.folders import folder_names, is_complete, write_folder
 
+# Part of the layout on disk, so it cannot change while a table is in use.
+BUCKETS = 16
+
 _PART_NAME = re.compile(r"(?P<last>\d+)-from-(?P<first>\d+)-\w+")
+_BATCHES_PER_SHELF = 1000
 
 
 class MergeSink:
@@ -18,35 +23,71 @@ class MergeSink:
     own rows, as a part that ``read`` folds in. Every ``fan_in`` parts are folded into one, every ``fan_in`` of
     those again, and so on, which keeps both the parts to read and the rewrites of a row logarithmic. A batch
     that Spark replays after a failure writes its part again, and only one part per batch is ever read.
+
+    Parts stand on *shelves*, folders of a thousand batches, and a shelf that has been folded away is never listed.
+    With ``bucket_by``, a part is split by a hash of those columns, so that a batch can read just its own buckets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        combine: Callable[[DataFrame], DataFrame],
+        fan_in: int = 16,
+        bucket_by: Sequence[str] = (),
+    ):
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2")
         self.spark = spark
         self.folder = folder
         self.combine = combine
         self.fan_in = fan_in
+        self.bucket_by = bucket_by
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), BUCKETS).alias("bucket")
 
     def _parts(self, since: int, before: int) -> dict[int, str]:
         """The paths that cover each batch in the range once, by the first batch that each covers."""
         parts = {}
-        for name in filter(None, map(_PART_NAME.fullmatch, reversed(folder_names(self.spark, self.folder)))):
-            path = f"{self.folder}/{name.group()}"
-            if since <= int(name["last"]) < min(parts, default=before) and is_complete(self.spark, path):
-                parts[int(name["first"])] = path
+        for shelf in filter(str.isdigit, reversed(folder_names(self.spark, self.folder))):
+            if not since // _BATCHES_PER_SHELF <= int(shelf) <= (min(parts, default=before) - 1) // _BATCHES_PER_SHELF:
+                continue
+            names = reversed(folder_names(self.spark, f"{self.folder}/{shelf}"))
+            for name in filter(None, map(_PART_NAME.fullmatch, names)):
+                path = f"{self.folder}/{shelf}/{name.group()}"
+                if since <= int(name["last"]) < min(parts, default=before) and is_complete(self.spark, path):
+                    parts[int(name["first"])] = path
         return parts
 
-    def stored_rows(self, before: int = sys.maxsize) -> DataFrame | None:
-        """The rows stored ``before`` a batch, by default all, not yet combined; ``None`` if there are no parts."""
-        parts = self._parts(0, before)
-        return self.spark.read.parquet(*parts.values()) if parts else None
+    def _read(self, paths: Sequence[str]) -> DataFrame | None:
+        return self.spark.read.parquet(*paths, recursiveFileLookup=True) if paths else None
+
+    def stored_rows(self, before: int = sys.maxsize, near: DataFrame | None = None) -> DataFrame | None:
+        """The rows stored ``before`` a batch, by default all, not yet combined; ``None`` if there are no files.
+
+        With ``near``, only the buckets of those rows are read.
+        """
+        paths = list(self._parts(0, before).values())
+        if paths and near is not None:
+            wanted = {f"bucket={row.bucket}" for row in near.select(self._bucket()).distinct().collect()}
+            paths = [f"{path}/{name}" for path in paths for name in folder_names(self.spark, path) if name in wanted]
+        return self._read(paths)
 
     def read(self) -> DataFrame | None:
         """The table after the last batch; ``None`` before the first."""
         rows = self.stored_rows()
         return None if rows is None else self.combine(rows)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if not self.bucket_by:
+            rows.write.parquet(path)
+            return
+        rows.select("*", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        if not any(name.startswith("bucket=") for name in folder_names(self.spark, path)):
+            # A partitioned write of no rows leaves no file to learn the columns from.
+            rows.limit(0).write.parquet(f"{path}/bucket=0")
+
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch. Fits ``foreachBatch``."""
         span = 1
@@ -54,6 +95,7 @@ class MergeSink:
             span *= self.fan_in
         folded = self._parts(batch_id + 1 - span, batch_id) if span > 1 else {}
         if folded:
-            rows = self.spark.read.parquet(*folded.values()).unionByName(rows)
+            rows = self._read(list(folded.values())).unionByName(rows)
+        shelf = f"{self.folder}/{batch_id // _BATCHES_PER_SHELF:07d}"
         label = f"{batch_id:010d}-from-{min(folded, default=batch_id)}"
-        write_folder(self.spark, self.folder, label, self.combine(rows).write.parquet)
+        write_folder(self.spark, shelf, label, lambda path: self._write(self.combine(rows), path))

@@ -2,16 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.functions.privacy import pseudonym, redact_emails
 from feedwarden.functions.text import holds_any, mentions_any
 from feedwarden.functions.times import days_between
+from feedwarden.operators.joins import lookup, sift
 from feedwarden.operators.ordering import with_previous
 from feedwarden.operators.selection import best_per_key
+from feedwarden.session import checkpoint, materialize
 from feedwarden.sources import feeds
-from feedwarden.sources.snapshots import newest_fetch_per_repository
+from feedwarden.sources.snapshots import earliest, newest_fetch_per_repository
 
 # Labels, matched exactly, that make an issue a security issue, and words that make a release a security release.
 SECURITY_LABELS = ("security", "vulnerability", "cve", "bug", "critical")
@@ -19,6 +21,7 @@ SECURITY_RELEASE_TERMS = ("security", "cve", "vulnerability")
 
 _COUNTER_COLUMNS = ["repo_name", *feeds.REPOSITORY_COUNTERS, "primary_language"]
 _SNAPSHOT_COLUMNS = ["snapshot_at", "snapshot_date"]
+_INSTANT = ["repo_name", "snapshot_at"]
 
 
 def repo_snapshots(pages: DataFrame, quoted_numbers: bool = False) -> DataFrame:
@@ -29,18 +32,48 @@ def repo_snapshots(pages: DataFrame, quoted_numbers: bool = False) -> DataFrame:
     return (
         distinct.drop("repo_name")
         .withColumnsRenamed(names)
-        .select(*_COUNTER_COLUMNS, "repo_created_at", "last_push_at", *_SNAPSHOT_COLUMNS, "raw_data")
+        .select(*_COUNTER_COLUMNS, "repo_created_at", "last_push_at", *_SNAPSHOT_COLUMNS, "payload_digest")
     )
 
 
-def repo_metrics(pages: DataFrame) -> DataFrame:
-    """The ``repo_metrics`` table: counters over time, with the change in stars and forks; 0 where none is known."""
+def _shared_instants(snapshots: DataFrame) -> DataFrame:
+    """Each name and time that more than one row has."""
+    return snapshots.groupBy(*_INSTANT).count().where(F.col("count") > 1).select(*_INSTANT)
+
+
+def repo_metrics(pages: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The ``repo_metrics`` table: counters over time, with the change in stars and forks; 0 where none is known.
+
+    Rows of one name and time are ordered by their payloads, which are fetched again for those few rows only.
+    ``earlier`` rows of the table can precede the pages' own.
+    """
     tracked = ("stars", "forks")
-    rows = with_previous(repo_snapshots(pages), ["repo_name"], ["snapshot_at", "raw_data"], tracked)
+    snapshots = materialize(repo_snapshots(pages), "snapshots")
+    tied = lookup(snapshots, _shared_instants(snapshots), _INSTANT, "left_semi", match_nulls=True)
+    payloads = sift(feeds.with_digest(pages.select("raw_data")), tied, ["payload_digest"]).distinct()
+    rows = lookup(snapshots, payloads, ["payload_digest"]).drop("payload_digest")
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(*_INSTANT, *tracked), allowMissingColumns=True)
+    rows = with_previous(rows, ["repo_name"], ["snapshot_at", "raw_data"], tracked)
     deltas = {f"{name}_delta": F.try_subtract(name, F.coalesce(f"previous.{name}", name)) for name in tracked}
     return rows.withColumns(deltas).drop("raw_data", "previous")
 
 
+def continued_repo_metrics(stored: DataFrame, recent: DataFrame, since: Column, all_pages: DataFrame) -> DataFrame:
+    """The stored rows before ``since``, continued from each repository's last by the ``recent`` pages from then on.
+
+    An older one of ``all_pages`` is parsed again only where several rows could be that last one.
+    """
+    kept = stored.where(F.col("snapshot_at") < since)
+    recency = F.rank().over(Window.partitionBy("repo_name").orderBy(F.desc("snapshot_at")))
+    last = checkpoint(kept.select(*_INSTANT, "stars", "forks", recency.alias("recency")).where("recency = 1"))
+    undecided = _shared_instants(last.distinct()).select(F.col("snapshot_at").alias("fetched_at"))
+    if not undecided.isEmpty():
+        older = all_pages.where(F.col("fetched_at").between(earliest(undecided, "fetched_at"), since))
+        recent = recent.union(sift(older, undecided, ["fetched_at"]))
+    return kept.unionByName(repo_metrics(recent, last).where(F.col("snapshot_at") >= since))
+
+
 def refreshed_repo_metrics(pages: DataFrame) -> DataFrame:
     """``repo_metrics`` as the short refresh builds it: counters only, and quoted numbers accepted."""
     return repo_snapshots(pages, quoted_numbers=True).select(*_COUNTER_COLUMNS, *_SNAPSHOT_COLUMNS)
@@ -95,6 +128,15 @@ def issues(pages: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def issue_states(pages: DataFrame) -> DataFrame:
+    """The few columns of ``issues`` that counts need. Titles and bodies are neither parsed nor shuffled."""
+    records = feeds.issue_records(newest_fetch_per_repository(pages), ["state", "labels", "pull_request_url"])
+    is_pull_request = F.isnotnull("pull_request_url").alias("is_pull_request")
+    return feeds.distinct_records(records, "state", "labels", is_pull_request).select(
+        "repo_name", "state", "labels", "is_pull_request", has_security_label().alias("is_security_related")
+    )
+
+
 def mask_issues(issue_rows: DataFrame, secret: str) -> DataFrame:
     """Issues fit for wider use: authors become pseudonyms under ``secret``, and e-mail addresses are removed."""
     return issue_rows.select(
@@ -132,7 +174,8 @@ def contributors(pages: DataFrame) -> DataFrame:
 
 def repo_events(pages: DataFrame) -> DataFrame:
     """The ``repo_events`` table: each event as it was first delivered, with its number of deliveries."""
-    deliveries = feeds.event_records(pages, distinct=True).dropna(subset="event_id")
+    records = feeds.event_records(pages).dropna(subset="event_id")
+    deliveries = feeds.distinct_records(records, "event_id", "event_type", "actor", "created_at")
     details = ("repo_name", "event_type", "actor", "created_at")
     return (
         deliveries.groupBy("event_id")

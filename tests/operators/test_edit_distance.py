@@ -39,3 +39,9 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
 def test_many_variants_of_one_name_give_no_more_links_than_names(spark):
     variants = [f"kit-{chr(code)}" for code in range(0x4E00, 0x4E00 + 2000)]
     assert one_edit_links(column(spark, "name", variants), "name").count() == len(variants) - 1
+
+
+def test_very_long_names_are_linked_whole(spark):
+    stem = "".join(random.Random(5).choices("abc", k=30_000))
+    texts = [stem, stem[:29_000] + "x" + stem[29_000:], stem[:-1] + "yy"]
+    assert one_edit_links(column(spark, "name", texts), "name").collect() == [(texts[1], stem)]

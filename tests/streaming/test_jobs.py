@@ -3,8 +3,6 @@ import random
 import time
 from datetime import datetime
 
-import pytest
-
 from feedwarden.streaming import jobs
 from feedwarden.streaming.source import arriving_pages
 from feedwarden.tables.history import package_history
@@ -14,9 +12,9 @@ from tests.support import bag, cve, cve_page, jan, package, page, rows_of, table
 class Deliveries:
     """Lands pages as files, and runs a fresh instance of the job after each delivery, as a restart would."""
 
-    def __init__(self, spark, folder, job_type, **options):
+    def __init__(self, spark, folder, job_type):
         self.spark, self.folder = spark, folder
-        self.new_job = lambda: job_type(spark, folder / "job", **options)
+        self.new_job = lambda: job_type(spark, folder / "job")
 
     def land(self, **pages):
         for name in self.new_job().tables:
@@ -52,12 +50,12 @@ LATE_EVENTS = [
 ]
 
 
-@pytest.mark.parametrize("memory", [jobs.EVENT_MEMORY, None])
-def test_each_event_is_stored_once_however_late(spark, tmp_path, memory):
-    stream = Deliveries(spark, tmp_path, jobs.RepoEvents, memory=memory)
-    stream.deliver(repo_events_raw=FIRST_EVENTS)
-    stream.deliver(repo_events_raw=LATE_EVENTS)
-    expected = bag([*(("octo/kit", event_id) for event_id in "1234"), ("other/kit", "1")])
+def test_each_event_is_stored_once_however_many_restarts_later(spark, tmp_path):
+    stream = Deliveries(spark, tmp_path, jobs.RepoEvents)
+    assert stream.deliver().count() == 0
+    for pages in (FIRST_EVENTS, [page([event("5")], jan(31))], [], LATE_EVENTS, FIRST_EVENTS * 50):
+        stream.deliver(repo_events_raw=pages)
+    expected = bag([*(("octo/kit", event_id) for event_id in "12345"), ("other/kit", "1")])
     assert rows_of(stream.replay_last_batch(), "repo_name", "event_id") == expected
 
 
@@ -77,6 +75,7 @@ def test_late_events_count_in_their_own_hour(spark, tmp_path):
     stream = Deliveries(spark, tmp_path, jobs.RepoActivity)
     stream.deliver(repo_events_raw=FIRST_EVENTS)
     stream.deliver(repo_events_raw=LATE_EVENTS)
+    stream.deliver(repo_events_raw=LATE_EVENTS)
     assert rows_of(stream.replay_last_batch()) == bag(
         [
             ("octo/kit", "Push", jan(10), 2),

@@ -1,6 +1,9 @@
+from unittest import mock
+
 from pyspark.sql import functions as F
 
-from feedwarden.streaming.sink import MergeSink
+from feedwarden.sources.folders import folder_names
+from feedwarden.streaming.sink import BUCKETS, MergeSink
 from tests.support import by_key, frame
 
 
@@ -37,6 +40,25 @@ def test_the_fan_in_may_change_between_runs(spark, tmp_path):
 def test_a_half_written_part_and_stray_files_are_ignored(spark, tmp_path):
     sink = MergeSink(spark, str(tmp_path), add_up)
     sink.merge(batch(spark, 0), 0)
-    batch(spark, 1).write.parquet(str(tmp_path / "0000000001-from-1-stopped"))
+    batch(spark, 1).write.parquet(str(tmp_path / "0000000" / "0000000001-from-1-stopped"))
     (tmp_path / "notes.txt").touch()
     assert by_key(sink.read(), "key", "n") == totals_after(1)
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, tmp_path):
+    sink = MergeSink(spark, str(tmp_path), add_up, fan_in=2, bucket_by=["key"])
+    rows = frame(spark, "key string, n bigint", [(str(number), 1) for number in range(300)])
+    for batch_id in range(3):
+        sink.merge(rows, batch_id)
+    own = sink.stored_rows(near=rows.where("key = '7'"))
+    assert by_key(add_up(own), "key", "n")["7"] == 3
+    assert len(own.inputFiles()) * BUCKETS == len(sink.stored_rows().inputFiles())
+
+
+def test_shelves_that_were_folded_away_are_not_listed(spark, tmp_path):
+    sink = MergeSink(spark, str(tmp_path), add_up)
+    for batch_id in (0, 1500, 2500, 4095):
+        sink.merge(batch(spark, batch_id), batch_id)
+    with mock.patch("feedwarden.streaming.sink.folder_names", wraps=folder_names) as listing:
+        assert by_key(sink.read(), "key", "n")["all"] == 4
+    assert listing.call_count == 2
