@@ -4,15 +4,19 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import UnionType
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from feedwarden.plans.daily import run_daily
+from feedwarden.plans.daily import failed_feeds, run_daily
 from feedwarden.plans.refresh import run_refresh
 from feedwarden.queries import all_queries
 from feedwarden.session import build_session
+from feedwarden.sources.warehouse import Warehouse
 from feedwarden.streaming import jobs
 from feedwarden.streaming.source import arriving_pages
 
@@ -24,7 +28,7 @@ STREAMS = {
     "critical_alerts": jobs.CriticalAlerts,
 }
 
-_READERS = {datetime: datetime.fromisoformat, int: int, bool: json.loads}
+_READERS = {datetime: datetime.fromisoformat, bool: json.loads, Sequence[str]: lambda text: text.split(",")}
 _AS_OF_HELP = "the time that counts as now, in ISO-8601; UTC unless it has an offset"
 
 
@@ -56,12 +60,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _read_as(kind: type, text: str) -> object:
+    kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
+    return _READERS.get(kind, kind)(text)
+
+
 def _query_options(query: Callable, given: dict[str, str]) -> dict[str, object]:
-    """Read each value as the type of the query's default for it."""
+    """Read each value as the type that the query declares for it. Commas separate the items of a list."""
     parameters = inspect.signature(query).parameters
     if unknown := given.keys() - parameters.keys():
         raise ValueError(f"{query.__name__} takes no {', '.join(sorted(unknown))}")
-    return {name: _READERS.get(type(parameters[name].default), str)(text) for name, text in given.items()}
+    return {name: _read_as(parameters[name].annotation, text) for name, text in given.items()}
 
 
 def _run_query(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
@@ -85,6 +94,13 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job.start(*streams, every=arguments.every).awaitTermination()
 
 
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """A failed feed does not stop a job, but the command then ends with an error, so that a scheduler notices."""
+    arguments.job(spark, arguments.input, arguments.output, arguments.as_of).show(truncate=False)
+    if failures := failed_feeds(Warehouse(spark, arguments.output), arguments.command, arguments.as_of):
+        sys.exit("\n".join(f"The {feed} feed failed: {error}" for feed, error in failures.items()))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -98,4 +114,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif arguments.command == "stream":
         _run_stream(build_session(), arguments)
     else:
-        arguments.job(build_session(), arguments.input, arguments.output, arguments.as_of).show(truncate=False)
+        _run_job(build_session(), arguments)

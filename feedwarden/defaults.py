@@ -15,6 +15,9 @@ DIFF_AFTER = datetime(2024, 1, 29, 12)
 SNAPSHOT_AT = datetime(2024, 1, 27)
 SNAPSHOT_NUMBER = 2
 
+# The package whose history is looked up.
+PACKAGE_ID = "93a1a6ee6f89cb45"
+
 # CVE pages fetched from this time on are merged as new.
 NEW_CVES_SINCE = datetime(2024, 1, 25)
 

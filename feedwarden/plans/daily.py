@@ -3,18 +3,27 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedwarden.functions.times import instant
 from feedwarden.operators.joins import stack
 from feedwarden.plans import incremental, ingest
-from feedwarden.plans.publishing import has_releases, publish_packages, publish_risk_tables, publish_summary
-from feedwarden.session import run_concurrently
+from feedwarden.plans.publishing import (
+    has_releases,
+    of_run,
+    publish_packages,
+    publish_risk_tables,
+    publish_summary,
+    record_run,
+)
+from feedwarden.session import run_concurrently, small_table
 from feedwarden.sources.catalog import count_rows
 from feedwarden.sources.landing import REPOSITORY_SOURCES, landed_responses
 from feedwarden.sources.warehouse import Warehouse
-from feedwarden.tables import packages, repositories
+from feedwarden.tables import packages
 from feedwarden.tables.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -25,32 +34,34 @@ LAYERS = {
     "gold": ("daily_security_summary", "package_risk_scores", "suspicious_packages"),
 }
 
+FEED_OUTCOMES, TABLE_COUNTS = "feed_outcomes", "table_counts"
+
 Step = Callable[[Lake], object]
 
 
 def _build_packages(lake: Lake) -> None:
-    publish_packages(lake.read("packages_raw"), lake.warehouse, lake.as_of)
+    publish_packages(lake, lake.warehouse)
 
 
 def _build_history(lake: Lake) -> None:
-    incremental.update_package_history(lake.read("packages_raw"), lake.warehouse)
+    incremental.update_package_history(lake.read("packages_raw"), lake.warehouse, lake.origin("packages_scd"))
 
 
 def _build_cve_details(lake: Lake) -> None:
-    incremental.update_cve_details(lake.read("cve_raw"), lake.warehouse, lake.as_of)
+    incremental.update_cve_details(lake.read("cve_raw"), lake.warehouse, lake.as_of, lake.origin("cve_details"))
 
 
 def _build_repo_metrics(lake: Lake) -> None:
-    lake.warehouse.replace("repo_metrics", repositories.repo_metrics(lake.read("repository_raw")))
+    incremental.update_repo_metrics(lake.read("repository_raw"), lake.warehouse, lake.origin("repo_metrics"))
 
 
 def _build_issues(lake: Lake) -> None:
-    incremental.update_issues(lake.read("issues_raw"), lake.warehouse, lake.as_of)
+    incremental.update_issues(lake.read("issues_raw"), lake.warehouse, lake.as_of, lake.origin("issues"))
 
 
 def _build_releases(lake: Lake) -> None:
     if has_releases(lake.warehouse):
-        incremental.update_releases(lake.read("releases_raw"), lake.warehouse)
+        incremental.update_releases(lake.read("releases_raw"), lake.warehouse, lake.origin("releases"))
 
 
 def _build_summary(lake: Lake) -> None:
@@ -59,7 +70,7 @@ def _build_summary(lake: Lake) -> None:
 
 def _build_risk_tables(lake: Lake) -> None:
     scores = packages.risk_scores(lake.packages(), lake.as_of, lake.package_history())
-    publish_risk_tables(scores, lake.warehouse, lake.as_of)
+    publish_risk_tables(scores, lake.warehouse, lake.as_of, lake.origin("package_risk_scores"))
 
 
 @dataclass(frozen=True)
@@ -89,31 +100,77 @@ def run_steps(lake: Lake, steps: Sequence[Step]) -> None:
     run_concurrently(lake.warehouse.spark, lambda step: step(lake), steps)
 
 
-def run_feeds(source: Warehouse, lake: Lake, feeds: Sequence[Feed]) -> None:
-    """Take each feed to silver, side by side. One whose responses cannot be loaded keeps its earlier pages."""
+def run_feeds(job: str, source: Warehouse, lake: Lake, feeds: Sequence[Feed], replay: bool = False) -> None:
+    """Take each feed to silver, side by side, and keep how each fared in ``feed_outcomes``.
 
-    def run(feed: Feed) -> None:
-        ingest.import_bronze(source, lake.warehouse, feed.bronze)
+    A feed whose responses cannot be loaded keeps its earlier pages.
+    """
+
+    def run(feed: Feed) -> tuple[str, bool, str | None]:
+        ingest.import_bronze(source, lake.warehouse, feed.bronze, before=lake.as_of if replay else None)
+        failure = None
         try:
-            if feed.ingest:
+            if feed.ingest and not replay:
                 feed.ingest(landed_responses(source), lake.warehouse)
-        except Exception:
+        except Exception as error:
             log.exception("The %s feed failed; its earlier data stays in use", feed.name)
+            failure = f"{type(error).__name__}: {error}".partition("\n")[0]
         run_steps(lake, feed.silver)
+        return feed.name, failure is None, failure
+
+    outcomes = small_table(
+        source.spark, run_concurrently(source.spark, run, feeds), "feed string, succeeded boolean, error string"
+    )
+    record_run(lake.warehouse, FEED_OUTCOMES, job, lake.as_of, outcomes)
 
-    run_concurrently(source.spark, run, feeds)
 
+def failed_feeds(warehouse: Warehouse, job: str, as_of: datetime) -> dict[str, str]:
+    """The error of each feed that failed in a run."""
+    failed = warehouse.read(FEED_OUTCOMES).where(of_run(job, as_of) & ~F.col("succeeded"))
+    return dict(failed.select("feed", "error").collect())
 
-def run_daily(spark: SparkSession, input_dir: str, output_dir: str | None, as_of: datetime) -> DataFrame:
-    """Run the whole job, and return ``table_name``, ``layer`` and ``row_count`` for the tables it keeps.
 
-    ``input_dir`` holds the landed responses and any bronze tables to start from; it is only read.
+def run_daily(
+    spark: SparkSession, input_dir: str, output_dir: str | None, as_of: datetime, replay: bool = False
+) -> DataFrame:
+    """Run the whole job, and return ``table_name``, ``layer`` and ``row_count``, which ``table_counts`` also keeps.
+
+    ``input_dir`` holds the landed responses and any bronze tables; it is only read. A ``replay`` of a past morning
+    sees only the bronze rows fetched before ``as_of``, and no responses.
     """
     lake = Lake(spark, output_dir, as_of)
-    run_feeds(Warehouse(spark, input_dir), lake, FEEDS)
+    run_feeds("daily", Warehouse(spark, input_dir), lake, FEEDS, replay)
     run_steps(lake, [_build_summary, _build_risk_tables])
     counts = {
         layer: count_rows(spark, {name: lake.read(name) if lake.warehouse.exists(name) else None for name in names})
         for layer, names in LAYERS.items()
     }
-    return stack(counts, "layer").select("table_name", "layer", "row_count")
+    columns = ("table_name", "layer", "row_count")
+    record_run(lake.warehouse, TABLE_COUNTS, "daily", as_of, stack(counts, "layer").select(*columns))
+    return lake.read(TABLE_COUNTS).where(of_run("daily", as_of)).select(*columns)
+
+
+def catch_up(spark: SparkSession, input_dir: str, output_dir: str | None, as_of: datetime, days: int) -> DataFrame:
+    """Run the job for ``days`` mornings up to ``as_of``, replaying those earlier ones that no finished run covers.
+
+    Returns the stored summaries, each with the ``bronze_rows`` and ``history_versions`` that its run left.
+    """
+    output = Warehouse(spark, output_dir)
+    for morning in (as_of - timedelta(days=ago) for ago in range(days - 1, 0, -1)):
+        covers = F.col("run_at") >= instant(morning)
+        if not output.exists(TABLE_COUNTS) or output.read(TABLE_COUNTS).where(covers).isEmpty():
+            run_daily(spark, input_dir, output.root, morning, replay=True)
+    run_daily(spark, input_dir, output.root, as_of)
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("row_count")))
+
+    sizes = (
+        output.read(TABLE_COUNTS)
+        .groupBy(F.col("run_at").alias("computed_at"))
+        .agg(
+            rows_where(F.col("layer") == "bronze").alias("bronze_rows"),
+            rows_where(F.col("table_name") == incremental.HISTORY).alias("history_versions"),
+        )
+    )
+    return output.read("daily_security_summary").join(sizes, "computed_at", "left").orderBy("summary_date")

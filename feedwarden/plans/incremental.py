@@ -1,34 +1,56 @@
 """Keeping stored tables current from the bronze pages that are new, instead of parsing all of them again.
 
-A table is stored together with a ledger of how many pages of each hour went into it. The first hour for which
-bronze now has more pages is where work resumes: yesterday on an ordinary day, and earlier if a page was
-stored late. The result is what a rebuild would give, except that rows outlive the expiry of their pages.
+A table is stored together with a ledger of the pages that went into it. Work resumes at the oldest page that the
+ledger lacks: yesterday on an ordinary day, and earlier if a page was stored late. The result is what a rebuild from
+all pages ever seen would give, so rows outlive the expiry of their pages. Where the input does not allow that, the
+update raises ``IncompleteInputError`` and the table stays as it was.
+
+Every update takes an optional ``origin`` (see ``Lake.origin``), which is stored with the table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.functions.times import instant, utc_hour
+from feedwarden.functions.times import as_utc
 from feedwarden.operators import merge
-from feedwarden.session import checkpoint
+from feedwarden.session import checkpoint, run_concurrently
 from feedwarden.sources.folders import path_exists
-from feedwarden.sources.snapshots import earliest
+from feedwarden.sources.ledger import LEDGER, Backlog, backlog, ledger_entries
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import cves, history, repositories
+from feedwarden.tables.lake import DAILY_RULES
 
 HISTORY = "packages_scd"
 
-# Inside the table's own folder, so that both are replaced at once. Readers skip names that start with "_".
-_LEDGER = "_ledger/hours"
+_MERGED_RULES = "merged"
+_NEVER = 2**62
+_OPEN, _SETTLED = "rows=open", "rows=settled"
+
 
+def _untouched_parts(parts: list[dict], pending: Backlog) -> tuple[list[dict], int | None]:
+    """The settled parts that the pending pages cannot change, and the time from which rows must be written anew."""
+    if parts and not pending.is_late:
+        return parts, _NEVER if pending.since_micros is None else pending.since_micros
+    kept = sum(part["since"] <= pending.since_micros for part in parts[1:])
+    return parts[:kept], parts[kept]["since"] if kept else None
 
-def _read_ledger(warehouse: Warehouse, name: str) -> DataFrame | None:
-    if warehouse.exists(name) and path_exists(warehouse.spark, path := f"{warehouse.location(name)}/{_LEDGER}"):
-        return warehouse.spark.read.parquet(path)
-    return None
+
+def _write_in_parts(rows: DataFrame, path: str, settled_at: str, parts: list[dict], since: int | None) -> dict:
+    """Write the rows that are open or were settled from ``since`` on; returns the notes that say where all rows are."""
+    is_open = F.isnull(settled_at)
+    if since is not None:
+        rows = rows.where(is_open | (F.col(settled_at) >= F.timestamp_micros(F.lit(since))))
+    parted = rows.withColumn("rows", F.when(is_open, "open").otherwise("settled"))
+    parted.write.partitionBy("rows").parquet(f"{path}/own")
+    if not path_exists(rows.sparkSession, f"{path}/own/{_OPEN}"):
+        rows.limit(0).write.parquet(f"{path}/own/{_OPEN}")
+    own = f"{path.rpartition('/')[2]}/own"
+    if path_exists(rows.sparkSession, f"{path}/own/{_SETTLED}"):
+        parts = [*parts, {"folder": f"{own}/{_SETTLED}", "since": since}]
+    return {"settled": parts, "folders": [f"{own}/{_OPEN}", *(part["folder"] for part in parts)]}
 
 
 def _update(
@@ -36,85 +58,123 @@ def _update(
     name: str,
     pages: DataFrame,
     build: Callable[[DataFrame], DataFrame],
-    extend: Callable[[DataFrame, DataFrame, Column], DataFrame],
+    extend: Callable[[DataFrame, Backlog], DataFrame],
+    origin: Mapping | None,
+    *,
     as_of: datetime | None = None,
+    settled_at: str | None = None,
 ) -> DataFrame:
-    """Replace and return a table: ``build(pages)`` if it has no ledger, else ``extend(stored, recent, since)``.
+    """Store and return ``extend(stored, backlog)``, or ``build(pages)`` if there is no table to continue.
 
-    Nothing is written if there is no new page and ``as_of``, for tables that depend on it, is the same.
+    Nothing is written if no page is new and neither ``origin`` nor ``as_of`` differs. A row with a time in the column
+    ``settled_at`` can be changed only by pages up to that time, so it stays in its files instead of being copied.
     """
-    built_for = F.lit(None).cast("timestamp") if as_of is None else instant(as_of)
-    hours = pages.groupBy(utc_hour(F.col("fetched_at")).alias("hour")).agg(F.count("*").alias("pages"))
-    ledger = _read_ledger(warehouse, name)
-    if ledger is None:
-        rows = build(pages)
-    else:
-        covered = (hours["hour"] == ledger["hour"]) & (hours["pages"] <= ledger["pages"])
-        pending = checkpoint(hours.join(ledger, covered, "left_anti"))
-        if pending.isEmpty() and ledger.where(F.col("as_of") != built_for).isEmpty():
+    notes = {"rules": DAILY_RULES, "as_of": as_of and as_utc(as_of).isoformat(), **(origin or {})}
+    before = warehouse.notes(name)
+    # Only the history cannot be rebuilt, so it alone is continued even if it came from elsewhere.
+    if before.get("has_ledger") or (name == HISTORY and warehouse.exists(name)):
+        is_current = notes.items() <= before.items()
+        if is_current and origin:
             return warehouse.read(name)
-        since = earliest(pending, "hour")
-        rows = extend(warehouse.read(name), pages.where(F.col("fetched_at") >= since), since)
+        pending = backlog(warehouse, name, pages, origin)
+        if is_current and pending.since_micros is None:
+            return warehouse.read(name)
+        rows, ledger = extend(warehouse.read(name), pending), pending.ledger.union(pending.entries)
+        parts, since = _untouched_parts(before.get("settled", []), pending)
+    else:
+        rows, ledger, parts, since = build(pages), ledger_entries(pages), [], None
+
+    def write(path: str) -> dict:
+        def write_rows() -> dict | None:
+            if settled_at:
+                return _write_in_parts(rows, path, settled_at, parts, since)
+            return rows.write.parquet(path, mode="append")
+
+        writes = write_rows, lambda: ledger.write.parquet(f"{path}/{LEDGER}")
+        layout, _ = run_concurrently(warehouse.spark, lambda each: each(), writes)
+        return notes | {"has_ledger": True} | (layout or {})
 
-    def write(path: str) -> None:
-        rows.write.parquet(path)
-        hours.withColumn("as_of", built_for).write.parquet(f"{path}/{_LEDGER}")
+    warehouse.add_version(name, write)
+    return warehouse.spark.read.schema(rows.schema).parquet(*warehouse.folders(name))
 
-    return warehouse.spark.read.schema(rows.schema).parquet(warehouse.add_version(name, write))
 
+def update_package_history(pages: DataFrame, warehouse: Warehouse, origin: Mapping | None = None) -> DataFrame:
+    """Create ``packages_scd`` or merge new pages into it. Closed versions are not written again."""
+    return _update(
+        warehouse, HISTORY, pages, history.package_history, history.continued_history, origin, settled_at="valid_to"
+    )
 
-def update_package_history(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Create ``packages_scd`` or merge new snapshots into it. A history brought from elsewhere is continued."""
 
-    def extend(stored: DataFrame, recent: DataFrame, since: Column) -> DataFrame:
-        return history.replay_since(stored, history.tracked_records(recent), since)
+def update_repo_metrics(pages: DataFrame, warehouse: Warehouse, origin: Mapping | None = None) -> DataFrame:
+    """Add the rows of new pages to ``repo_metrics``."""
 
-    def build(everything: DataFrame) -> DataFrame:
-        if not warehouse.exists(HISTORY):
-            return history.package_history(everything)
-        stored = warehouse.read(HISTORY)
-        return stored if everything.isEmpty() else extend(stored, everything, earliest(everything, "fetched_at"))
+    def extend(stored: DataFrame, pending: Backlog) -> DataFrame:
+        recent = pending.all_pages_since(pending.since)
+        return repositories.continued_repo_metrics(stored, recent, pending.since, pages)
 
-    return _update(warehouse, HISTORY, pages, build, extend)
+    build = repositories.repo_metrics
+    return _update(warehouse, "repo_metrics", pages, build, extend, origin, settled_at="snapshot_at")
 
 
-def update_cve_details(pages: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def update_cve_details(
+    pages: DataFrame, warehouse: Warehouse, as_of: datetime, origin: Mapping | None = None
+) -> DataFrame:
     """Bring ``cve_details`` up to date: refetched CVEs are replaced, and all grow older."""
 
-    def extend(stored: DataFrame, recent: DataFrame, _: Column) -> DataFrame:
+    def build(rows: DataFrame) -> DataFrame:
+        return cves.cve_details(rows, as_of)
+
+    def extend(stored: DataFrame, pending: Backlog) -> DataFrame:
         aged = stored.withColumn("days_since_published", cves.days_since_published(as_of))
-        return merge.upsert(aged, cves.cve_details(recent, as_of), ["cve_id"])
+        return merge.upsert(aged, build(pending.all_pages_since(pending.since)), ["cve_id"])
 
-    return _update(warehouse, "cve_details", pages, lambda rows: cves.cve_details(rows, as_of), extend, as_of)
+    return _update(warehouse, "cve_details", pages, build, extend, origin, as_of=as_of)
 
 
-def update_issues(pages: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def update_issues(pages: DataFrame, warehouse: Warehouse, as_of: datetime, origin: Mapping | None = None) -> DataFrame:
     """Bring ``issues`` up to date: a refetched repository's are replaced, and all open ones grow older."""
 
-    def extend(stored: DataFrame, recent: DataFrame, _: Column) -> DataFrame:
+    def build(rows: DataFrame) -> DataFrame:
+        return repositories.issues(rows, as_of)
+
+    def extend(stored: DataFrame, pending: Backlog) -> DataFrame:
+        recent = pending.all_pages_since(pending.since)
         kept = merge.without_keys(stored, recent, ["repo_name"]).withColumn("days_open", repositories.days_open(as_of))
-        return kept.unionByName(repositories.issues(recent, as_of))
+        return kept.unionByName(build(recent))
 
-    return _update(warehouse, "issues", pages, lambda rows: repositories.issues(rows, as_of), extend, as_of)
+    return _update(warehouse, "issues", pages, build, extend, origin, as_of=as_of)
 
 
-def update_releases(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+def update_releases(pages: DataFrame, warehouse: Warehouse, origin: Mapping | None = None) -> DataFrame:
     """Bring ``releases`` up to date: a refetched repository's are replaced."""
 
-    def extend(stored: DataFrame, recent: DataFrame, _: Column) -> DataFrame:
+    def extend(stored: DataFrame, pending: Backlog) -> DataFrame:
+        recent = pending.all_pages_since(pending.since)
         return merge.without_keys(stored, recent, ["repo_name"]).unionByName(repositories.releases(recent))
 
-    return _update(warehouse, "releases", pages, repositories.releases, extend)
+    return _update(warehouse, "releases", pages, repositories.releases, extend, origin)
 
 
-def identified_cves(pages: DataFrame, as_of: datetime) -> DataFrame:
-    """The rows of ``cve_details`` that have an id."""
+def _identified_cves(pages: DataFrame, as_of: datetime) -> DataFrame:
     return cves.cve_details(pages, as_of).dropna(subset="cve_id")
 
 
-def merge_new_cves(new_pages: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Upsert the CVEs of pages that the caller knows to be new; returns the table with each ``merge_action``."""
-    incoming = checkpoint(identified_cves(new_pages, as_of))
-    before = warehouse.read("cve_details") if warehouse.exists("cve_details") else incoming.limit(0)
-    merged = warehouse.upsert("cve_details", incoming, ["cve_id"])
+def merge_new_cves(
+    new_pages: DataFrame, warehouse: Warehouse, as_of: datetime, earlier_pages: DataFrame | None = None
+) -> DataFrame:
+    """Upsert the CVEs of pages that the caller knows to be new; returns the table with each ``merge_action``.
+
+    Unless ``cve_details`` is known to have one row per CVE, which the short refresh's has not, it is first rebuilt
+    from ``earlier_pages``. Without them such a table is refused.
+    """
+    notes, incoming = {"rules": _MERGED_RULES}, checkpoint(_identified_cves(new_pages, as_of))
+    if warehouse.notes("cve_details").get("rules") in (DAILY_RULES, _MERGED_RULES):
+        before = warehouse.read("cve_details")
+    elif earlier_pages is not None:
+        before = warehouse.replace("cve_details", _identified_cves(earlier_pages, as_of), notes)
+    elif warehouse.exists("cve_details"):
+        raise ValueError(f"The cve_details table in {warehouse.root} was built by other rules; rebuild it first")
+    else:
+        before = incoming.limit(0)
+    merged = warehouse.upsert("cve_details", incoming, ["cve_id"], notes)
     return merged.join(merge.merge_actions(before, incoming, ["cve_id"]), "cve_id")

@@ -6,17 +6,50 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.joins import union_all
+from feedwarden.functions.times import instant
+from feedwarden.operators.joins import sift, union_all
 from feedwarden.session import checkpoint, run_concurrently
 from feedwarden.sources import landing
 from feedwarden.sources.snapshots import retention_cutoff, retention_days
-from feedwarden.sources.warehouse import DAY, Warehouse
+from feedwarden.sources.warehouse import DAY, Warehouse, on_changed_days
 
 
-def import_bronze(source: Warehouse, target: Warehouse, names: Iterable[str]) -> None:
-    """Copy over the bronze tables that the target does not have yet. Later runs append to these copies."""
-    missing = [name for name in names if source.exists(name) and not target.exists(name)]
-    run_concurrently(target.spark, lambda name: target.copy_pages(name, source), missing)
+def _likely_missing(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """All copies of the pages of which ``stored`` has fewer, and few others. Only hashes are shuffled to find them."""
+
+    def hashed(rows: DataFrame, weight: int) -> DataFrame:
+        return rows.withColumns({"_hash": F.xxhash64(*stored.columns), "_weight": F.lit(weight)})
+
+    both = hashed(pages, 1).select("_hash", "_weight").union(hashed(stored, -1).select("_hash", "_weight"))
+    short = both.groupBy("_hash").agg(F.sum("_weight").alias("missing")).where("missing > 0")
+    return sift(hashed(pages, 1), short, ["_hash"]).select(*pages.columns)
+
+
+def import_bronze(source: Warehouse, target: Warehouse, names: Iterable[str], before: datetime | None = None) -> None:
+    """Bring over the stored rows that the target's bronze tables lack, by default whenever they were fetched.
+
+    Only days whose files have changed since the last import are looked at. Days that the target has expired stay out.
+    """
+    arrived = F.lit(True) if before is None else F.col("fetched_at") < instant(before)
+
+    def bring_over(name: str) -> None:
+        record = f"_imports/{name}"
+        last, now = target.notes(record), {"before": before and before.isoformat(), "days": source.contents(name)}
+        if not target.exists(name):
+            target.copy_pages(name, source, arrived)
+        elif last != now:
+            unchanged = last.get("days", {}) if last.get("before") is None else {}
+            wanted = arrived & (F.col(DAY) >= target.notes(name).get("kept_from", ""))
+            pages, stored = (
+                on_changed_days(rows, now["days"], unchanged).where(wanted)
+                for rows in (source.read_evolved(name), target.read(name))
+            )
+            target.append_pages(name, _likely_missing(union_all([stored.limit(0), pages]), stored))
+        if last != now:
+            target.add_version(record, lambda _: now)
+
+    if source.root != target.root:
+        run_concurrently(target.spark, bring_over, filter(source.exists, names))
 
 
 def ingest_repositories(responses: DataFrame, warehouse: Warehouse) -> None:
@@ -47,7 +80,7 @@ def apply_retention(source: Warehouse, target: Warehouse, as_of: datetime) -> Da
     def retain(name: str) -> DataFrame:
         before, cutoff = source.read(name), retention_cutoff(name, as_of)
         kept = F.col(DAY) >= cutoff.isoformat()
-        target.copy_pages(name, source, kept)
+        target.copy_pages(name, source, kept, {"kept_from": cutoff.isoformat()})
         return before.agg(
             F.lit(name).alias("table_name"),
             F.lit(retention_days(name)).alias("retention_days"),

@@ -2,29 +2,67 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import astuple
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden import defaults
 from feedwarden.functions.risk import daily_rules
-from feedwarden.functions.times import utc_date
+from feedwarden.functions.times import instant, utc_date
+from feedwarden.operators.joins import sift
 from feedwarden.quality.gate import QualityError, publish_if_valid
+from feedwarden.quality.log import SnapshotLimits, snapshot_results
 from feedwarden.quality.suites import package_report, publishing_checks
-from feedwarden.session import run_concurrently
+from feedwarden.session import checkpoint, run_concurrently, small_table
+from feedwarden.sources.snapshots import earliest
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import packages, reviews
+from feedwarden.tables.lake import Lake
 
 log = logging.getLogger(__name__)
 
+_RESULT_COLUMNS = ("table_name", "check_name", "passed", "observed", "message", "details")
 
-def publish_packages(pages: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Replace ``packages``, which is returned, and record its quality report beside it."""
-    stored = warehouse.replace("packages", packages.packages(pages, daily_rules(as_of)))
-    warehouse.replace("package_quality_report", package_report(pages, stored))
+
+def record_run(warehouse: Warehouse, log_name: str, job: str, run_at: datetime, rows: DataFrame) -> None:
+    """Keep a few rows about one run of a job in a small table. They replace those of the same ``job`` and time."""
+    entries = rows.select(instant(run_at).alias("run_at"), F.lit(job).alias("job"), "*")
+    if warehouse.exists(log_name):
+        entries = warehouse.read(log_name).where(~of_run(job, run_at)).unionByName(entries)
+    warehouse.replace(log_name, entries.hint("rebalance"))
+
+
+def of_run(job: str, run_at: datetime) -> Column:
+    """Whether a row that ``record_run`` kept is about this run."""
+    return (F.col("job") == job) & (F.col("run_at") == instant(run_at))
+
+
+def publish_packages(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Replace ``packages``, which is returned, and its quality report; that is also added to ``quality_results``."""
+    origin, pages = lake.origin("packages"), lake.read("packages_raw")
+    stored = warehouse.replace("packages", packages.packages(pages, daily_rules(lake.as_of)), origin)
+    report = warehouse.replace("package_quality_report", package_report(pages, stored))
+    results = report.withColumn("table_name", F.lit("packages")).select(*_RESULT_COLUMNS)
+    record_run(warehouse, "quality_results", "packages", lake.as_of, results)
     return stored
 
 
+def publish_snapshot_results(pages: DataFrame, warehouse: Warehouse, limits: SnapshotLimits) -> DataFrame:
+    """Check the snapshots that ``quality_results_log`` lacks, add their results, and return the whole log."""
+    name = "quality_results_log"
+    if not warehouse.exists(name):
+        return warehouse.replace(name, snapshot_results(pages, limits))
+    logged = warehouse.read(name)
+    unchecked = checkpoint(pages.select("fetched_at").distinct().subtract(logged.select("checked_at")))
+    if unchecked.isEmpty():
+        return logged
+    recent = sift(pages.where(F.col("fetched_at") >= earliest(unchecked, "fetched_at")), unchecked, ["fetched_at"])
+    results = snapshot_results(recent, limits).join(logged, "checked_at", "left_anti")
+    return warehouse.replace(name, logged.unionByName(results))
+
+
 def has_releases(source: Warehouse) -> bool:
     """Whether the releases feed, which is optional, is there. Its absence is logged."""
     found = source.exists("releases_raw")
@@ -33,10 +71,10 @@ def has_releases(source: Warehouse) -> bool:
     return found
 
 
-def publish_risk_tables(scores: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def publish_risk_tables(scores: DataFrame, warehouse: Warehouse, as_of: datetime, origin: dict) -> DataFrame:
     """Replace ``package_risk_scores``, which is returned, and the review queue that follows from it."""
-    stored = warehouse.replace("package_risk_scores", scores)
-    warehouse.replace("suspicious_packages", reviews.review_queue(stored, as_of))
+    stored = warehouse.replace("package_risk_scores", scores, origin)
+    warehouse.replace("suspicious_packages", reviews.review_queue(stored, as_of), origin)
     return stored
 
 
@@ -46,11 +84,16 @@ def publish_summary(row: DataFrame, warehouse: Warehouse, as_of: datetime) -> Da
     return stored.where(F.col("summary_date") == utc_date(as_of))
 
 
-def publish_gated(candidates: Mapping[str, DataFrame], warehouse: Warehouse, report_only: bool = False) -> DataFrame:
+def publish_gated(
+    candidates: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    report_only: bool = False,
+    as_of: datetime = defaults.AS_OF,
+) -> DataFrame:
     """Publish each candidate that passes its checks; one that is refused does not hold back the others.
 
-    Stores and returns one row per check, up to a table's first failure. With ``report_only``, every check is
-    listed and every table is published.
+    Stores and returns one row per check, up to a table's first failure, and adds them with their details to
+    ``quality_results``. With ``report_only``, every check is listed and every table is published.
     """
 
     def gate(name: str) -> list[tuple]:
@@ -59,8 +102,14 @@ def publish_gated(candidates: Mapping[str, DataFrame], warehouse: Warehouse, rep
             published = True
         except QualityError as refusal:
             results, published = refusal.results, False
-        return [(name, each.check_no, each.check_name, each.observed, each.passed, published) for each in results]
-
-    outcomes = [row for rows in run_concurrently(warehouse.spark, gate, candidates) for row in rows]
-    schema = "table_name string, check_no int, check_name string, observed bigint, passed boolean, published boolean"
-    return warehouse.replace("quality_gate_results", warehouse.spark.createDataFrame(outcomes, schema))
+        return [(name, *astuple(result), published) for result in results]
+
+    outcomes = small_table(
+        warehouse.spark,
+        [row for rows in run_concurrently(warehouse.spark, gate, candidates) for row in rows],
+        "table_name string, check_no int, check_name string, passed boolean, observed bigint, message string, "
+        "details string, published boolean",
+    )
+    record_run(warehouse, "quality_results", "gate", as_of, outcomes.select(*_RESULT_COLUMNS))
+    listed = outcomes.select("table_name", "check_no", "check_name", "observed", "passed", "published")
+    return warehouse.replace("quality_gate_results", listed)

@@ -17,7 +17,7 @@ from feedwarden.sources import landing
 from feedwarden.sources.schemas import BRONZE_TABLES
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import cves, packages, repositories, summary
-from feedwarden.tables.lake import Lake
+from feedwarden.tables.lake import BY_REFRESH, Lake
 
 
 def _append_every_page(table: str, source: str) -> Callable[[DataFrame, Warehouse], None]:
@@ -31,16 +31,17 @@ def _append_every_page(table: str, source: str) -> Callable[[DataFrame, Warehous
 
 
 def _refresh_packages(lake: Lake) -> None:
-    current = lake.warehouse.replace("packages", packages.packages(lake.read("packages_raw"), refresh_rules()))
-    publish_risk_tables(packages.risk_scores(current, lake.as_of), lake.warehouse, lake.as_of)
+    current = packages.packages(lake.read("packages_raw"), refresh_rules())
+    scores = packages.risk_scores(lake.warehouse.replace("packages", current, BY_REFRESH), lake.as_of)
+    publish_risk_tables(scores, lake.warehouse, lake.as_of, BY_REFRESH)
 
 
 def _refresh_cve_details(lake: Lake) -> None:
-    lake.warehouse.replace("cve_details", cves.refreshed_cve_details(lake.read("cve_raw")))
+    lake.warehouse.replace("cve_details", cves.refreshed_cve_details(lake.read("cve_raw")), BY_REFRESH)
 
 
 def _refresh_repo_metrics(lake: Lake) -> None:
-    lake.warehouse.replace("repo_metrics", repositories.refreshed_repo_metrics(lake.read("repository_raw")))
+    lake.warehouse.replace("repo_metrics", repositories.refreshed_repo_metrics(lake.read("repository_raw")), BY_REFRESH)
 
 
 def _feed(table: str, source: str, *silver: Step) -> Feed:
@@ -61,7 +62,7 @@ def run_refresh(spark: SparkSession, input_dir: str, output_dir: str | None, as_
     Where no daily job has stored issues in ``output_dir``, those of ``input_dir`` are counted.
     """
     source, lake = Lake(spark, input_dir, as_of), Lake(spark, output_dir, as_of)
-    issues = lake.read("issues") if lake.warehouse.exists("issues") else source.issues()
-    run_feeds(source.warehouse, lake, FEEDS)
+    issues = lake.read("issues") if lake.warehouse.exists("issues") else source.issue_states()
+    run_feeds("refresh", source.warehouse, lake, FEEDS)
     silver = lake.read("repo_metrics"), issues, lake.read("packages"), lake.read("cve_details")
     return publish_summary(summary.daily_summary(*silver, as_of, linear_score()), lake.warehouse, as_of)

@@ -46,7 +46,7 @@ def package_report(pages: DataFrame, packages: DataFrame) -> DataFrame:
     snapshot = with_digest(latest_snapshot(pages))
     arrived = checks.run_checks(snapshot.select(*page_key(snapshot)).distinct(), [checks.row_count_range(min_rows=1)])
     keyed = checks.run_checks(packages, [checks.unique("package_id"), checks.not_null("package_id", "name")])
-    return checks.with_summary(arrived.union(keyed).drop("check_no", "details"))
+    return checks.with_summary(arrived.union(keyed).drop("check_no"))
 
 
 def _with_envelope(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The CVE table and the reports on it."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 
 from feedwarden import defaults
 from feedwarden.functions.times import instant
-from feedwarden.plans.incremental import identified_cves, merge_new_cves
+from feedwarden.plans.incremental import merge_new_cves
 from feedwarden.reports import cves as reports
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import cves
-from feedwarden.tables.lake import Lake
+from feedwarden.tables.lake import BY_REFRESH, Lake
 
 
 def silver_cve_details(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Replace ``cve_details`` with one row per CVE, from its latest fetch."""
-    details = cves.cve_details(Lake(spark, data_dir).read("cve_raw"), as_of)
-    return Warehouse(spark, output_dir).replace("cve_details", details)
+    lake, output = Lake(spark, data_dir, as_of), Warehouse(spark, output_dir)
+    return output.replace("cve_details", cves.cve_details(lake.read("cve_raw"), as_of), lake.origin("cve_details"))
 
 
 def refresh_cve_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``cve_details`` as the short refresh does, with one row per CVE and fetch."""
     details = cves.refreshed_cve_details(Lake(spark, data_dir).read("cve_raw"))
-    return Warehouse(spark, output_dir).replace("cve_details", details)
+    return Warehouse(spark, output_dir).replace("cve_details", details, BY_REFRESH)
 
 
 def cve_incremental_merge(
@@ -36,12 +36,10 @@ def cve_incremental_merge(
     as_of: datetime = defaults.AS_OF,
     since: datetime = defaults.NEW_CVES_SINCE,
 ) -> DataFrame:
-    """Upsert the CVEs fetched ``since`` a time into ``cve_details``, first building it from the rest if absent."""
+    """Upsert the CVEs fetched ``since`` a time into ``cve_details``, built first from the rest if need be."""
     pages, output = Lake(spark, data_dir).read("cve_raw"), Warehouse(spark, output_dir)
     is_new = F.col("fetched_at") >= instant(since)
-    if not output.exists("cve_details"):
-        output.replace("cve_details", identified_cves(pages.where(~is_new), as_of))
-    merged = merge_new_cves(pages.where(is_new), output, as_of)
+    merged = merge_new_cves(pages.where(is_new), output, as_of, earlier_pages=pages.where(~is_new))
     return merged.select("cve_id", "status", "last_modified", "cvss_score", "severity", "_ingested_at", "merge_action")
 
 
@@ -60,7 +58,7 @@ def cve_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.severity_summary(Lake(spark, data_dir).cve_details())
 
 
-def top_severe_cves(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def top_severe_cves(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The ten highest-scored CVEs of high or critical severity, with their age."""
     return reports.top_severe(Lake(spark, data_dir, as_of).cve_details())
 
@@ -80,6 +78,11 @@ def cve_response_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.response_digest(Lake(spark, data_dir).read("cve_raw"))
 
 
+def cve_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CVE's status, score and severity through its revisions, marking where the score was raised."""
+    return reports.revision_history(Lake(spark, data_dir).read("cve_raw"))
+
+
 def _standing_searches(as_of: datetime) -> dict[str, Column]:
     return {
         "keywords": reports.matching(keywords=defaults.WATCHED_KEYWORDS),
@@ -92,7 +95,18 @@ def _standing_searches(as_of: datetime) -> dict[str, Column]:
 
 
 def search_cves(
-    spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF, searches: Mapping[str, Column] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = defaults.AS_OF,
+    keywords: Sequence[str] = (),
+    ids: Sequence[str] = (),
+    severity: str | None = None,
+    published_from: datetime | None = None,
+    published_to: datetime | None = None,
 ) -> DataFrame:
-    """The hits of named searches, in pages of 100; by default for watched keywords and ids, and recent CVEs."""
-    return reports.search(Lake(spark, data_dir, as_of).cve_details(), searches or _standing_searches(as_of))
+    """The CVEs that meet all given criteria, in pages of 100; without any, the hits of the standing searches."""
+    searches = _standing_searches(as_of)
+    if any((keywords, ids, severity, published_from, published_to)):
+        window = {"published_from": published_from, "published_to": published_to}
+        searches = {"given": reports.matching(keywords=keywords, ids=ids, severity=severity, **window)}
+    return reports.search(Lake(spark, data_dir).cve_details(), searches)

@@ -7,18 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwarden import defaults
 from feedwarden.plans.incremental import HISTORY, update_package_history
 from feedwarden.reports import history as reports
-from feedwarden.sources.snapshots import earlier_snapshots
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import history
 from feedwarden.tables.lake import Lake
 
 
 def silver_package_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new snapshots into ``packages_scd``. A first run loads all earlier snapshots before the newest."""
-    pages, output = Lake(spark, data_dir).read("packages_raw"), Warehouse(spark, output_dir)
-    if not output.exists(HISTORY):
-        update_package_history(earlier_snapshots(pages), output)
-    return update_package_history(pages, output)
+    """Create ``packages_scd`` from all snapshots, or merge into it the pages that it lacks."""
+    lake = Lake(spark, data_dir)
+    return update_package_history(lake.read("packages_raw"), Warehouse(spark, output_dir), lake.origin(HISTORY))
 
 
 def classify_package_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +39,14 @@ def history_as_of(spark: SparkSession, data_dir: str, at: datetime = defaults.HI
     return reports.state_at(Lake(spark, data_dir).package_history(), at)
 
 
+def package_history_lookup(
+    spark: SparkSession, data_dir: str, package_id: str = defaults.PACKAGE_ID, at: datetime | str = defaults.HISTORY_AT
+) -> DataFrame:
+    """All versions of one package, with the current one and the one in force ``at`` a time marked."""
+    moment = datetime.fromisoformat(at) if isinstance(at, str) else at
+    return reports.versions_of(Lake(spark, data_dir).package_history(), package_id, moment)
+
+
 def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many versions and packages the history holds."""
     return reports.stats(Lake(spark, data_dir).package_history())
@@ -76,7 +81,8 @@ def package_state_at_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vanished_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packages that the registry has stopped listing, and when each was last seen."""
-    return reports.vanished(Lake(spark, data_dir).package_history())
+    lake = Lake(spark, data_dir)
+    return reports.vanished(lake.package_history(), lake.read("packages_raw"))
 
 
 def stale_clearances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,21 +12,21 @@ from feedwarden.plans.publishing import publish_packages, publish_risk_tables
 from feedwarden.reports import packages as reports
 from feedwarden.sources import snapshots
 from feedwarden.sources.warehouse import Warehouse
-from feedwarden.tables import packages, reviews
-from feedwarden.tables.lake import Lake
+from feedwarden.tables import history, packages, reviews
+from feedwarden.tables.lake import BY_REFRESH, Lake
 
 
 def silver_packages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Replace ``packages`` with the newest snapshot under the five daily rules, and report bad keys."""
-    return publish_packages(Lake(spark, data_dir).read("packages_raw"), Warehouse(spark, output_dir), as_of)
+    return publish_packages(Lake(spark, data_dir, as_of), Warehouse(spark, output_dir))
 
 
 def refresh_packages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``packages`` with the newest snapshot under the four rules of the short refresh."""
     current = packages.packages(Lake(spark, data_dir).read("packages_raw"), refresh_rules())
-    return Warehouse(spark, output_dir).replace("packages", current)
+    return Warehouse(spark, output_dir).replace("packages", current, BY_REFRESH)
 
 
 def gold_package_risk_scores(
@@ -35,7 +35,7 @@ def gold_package_risk_scores(
     """Replace ``package_risk_scores``: risk, age, download rate and whether the package ever changed."""
     lake = Lake(spark, data_dir, as_of)
     scores = packages.risk_scores(lake.packages(), as_of, lake.package_history())
-    return Warehouse(spark, output_dir).replace("package_risk_scores", scores)
+    return Warehouse(spark, output_dir).replace("package_risk_scores", scores, lake.origin("package_risk_scores"))
 
 
 def refresh_risk_scores(
@@ -43,15 +43,16 @@ def refresh_risk_scores(
 ) -> DataFrame:
     """Replace ``package_risk_scores`` and the review queue by the refresh rules, without history."""
     current = packages.packages(Lake(spark, data_dir).read("packages_raw"), refresh_rules())
-    return publish_risk_tables(packages.risk_scores(current, as_of), Warehouse(spark, output_dir), as_of)
+    return publish_risk_tables(packages.risk_scores(current, as_of), Warehouse(spark, output_dir), as_of, BY_REFRESH)
 
 
 def gold_review_queue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Replace ``suspicious_packages`` with every flagged package, pending review."""
-    queue = reviews.review_queue(Lake(spark, data_dir, as_of).risk_scores(), as_of)
-    return Warehouse(spark, output_dir).replace("suspicious_packages", queue)
+    lake = Lake(spark, data_dir, as_of)
+    queue = reviews.review_queue(lake.risk_scores(), as_of)
+    return Warehouse(spark, output_dir).replace("suspicious_packages", queue, lake.origin("suspicious_packages"))
 
 
 def carry_reviews(
@@ -82,27 +83,27 @@ def suspicious_patterns(spark: SparkSession, data_dir: str, as_of: datetime = de
     return packages.flag_suspicious_patterns(current, as_of).select("package_id", "name", "risk_flags", "risk_score")
 
 
-def dash_suspicious_packages(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def dash_suspicious_packages(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The 15 packages to review first."""
     return reports.review_first(Lake(spark, data_dir, as_of).review_queue())
 
 
-def dash_risk_distribution(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def dash_risk_distribution(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Current packages per risk score."""
     return reports.risk_distribution(Lake(spark, data_dir, as_of).packages())
 
 
-def package_risk_profile(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def package_risk_profile(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """How many current packages are suspicious or verified, and their mean and highest risk."""
     return reports.risk_profile(Lake(spark, data_dir, as_of).packages())
 
 
-def top_risky_packages(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def top_risky_packages(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The ten riskiest packages, with their download rate and age."""
     return reports.riskiest(Lake(spark, data_dir, as_of).risk_scores())
 
 
-def top_threats(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def top_threats(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The twenty highest-scored entries of the review queue."""
     return reports.top_threats(Lake(spark, data_dir, as_of).review_queue())
 
@@ -122,7 +123,8 @@ def approx_download_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.download_percentiles(Lake(spark, data_dir).read("packages_raw"))
 
 
-def risk_flag_precision(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
-    """How often analysts block the packages that each risk rule flags."""
-    lake = Lake(spark, data_dir, as_of)
-    return reports.flag_precision(lake.best_packages(), lake.read("package_reviews"))
+def risk_flag_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often analysts went on to block the packages that each risk rule had flagged."""
+    lake = Lake(spark, data_dir)
+    sightings = history.sightings(history.tracked_records(lake.read("packages_raw")))
+    return reports.flag_precision(sightings, lake.read("package_reviews"))

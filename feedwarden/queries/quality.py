@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwarden import defaults
 from feedwarden.functions.cvss import SEVERITIES
 from feedwarden.operators.joins import stack, union_all
-from feedwarden.plans.publishing import publish_gated
+from feedwarden.plans.publishing import publish_gated, publish_snapshot_results
 from feedwarden.quality import checks, drift, suites
+from feedwarden.quality.log import SnapshotLimits
 from feedwarden.session import run_concurrently
 from feedwarden.sources.schemas import BRONZE_TABLES
 from feedwarden.sources.warehouse import Warehouse
@@ -21,7 +22,21 @@ def package_quality_report(spark: SparkSession, data_dir: str, output_dir: str |
     """Record the package job's three checks and their pass rate. A failure stops nothing."""
     lake = Lake(spark, data_dir)
     report = suites.package_report(lake.read("packages_raw"), lake.packages())
-    return Warehouse(spark, output_dir).replace("package_quality_report", report)
+    return Warehouse(spark, output_dir).replace("package_quality_report", report).drop("details")
+
+
+def quality_results_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_rows: int = SnapshotLimits.min_rows,
+    max_rows: int | None = SnapshotLimits.max_rows,
+    max_null_share: float = SnapshotLimits.max_null_share,
+    max_age_hours: float = SnapshotLimits.max_age_hours,
+) -> DataFrame:
+    """Check every registry snapshot once, and keep each dated result with its details in ``quality_results_log``."""
+    limits = SnapshotLimits(min_rows, max_rows, max_null_share, max_age_hours)
+    return publish_snapshot_results(Lake(spark, data_dir).read("packages_raw"), Warehouse(spark, output_dir), limits)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +53,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(measured, "table_name")
 
 
-def check_unique(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def check_unique(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Whether the keys of the main tables are unique and never null."""
     lake = Lake(spark, data_dir, as_of)
     return suites.key_report(
@@ -63,9 +78,11 @@ def check_values_in_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(invalid, "column_name")
 
 
-def check_freshness(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
-    """Whether each feed's newest data is at most 24 hours old."""
-    lake = Lake(spark, data_dir, as_of)
+def check_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF, max_age_hours: float = 24.0
+) -> DataFrame:
+    """Whether each feed's newest data is at most ``max_age_hours`` old."""
+    lake = Lake(spark, data_dir)
     tables_by_time_column = {
         "fetched_at": lake.bronze_tables(),
         "snapshot_date": {"package_downloads": lake.read("package_downloads")},
@@ -73,12 +90,12 @@ def check_freshness(spark: SparkSession, data_dir: str, as_of: datetime = defaul
     }
     measured = {}
     for column, tables in tables_by_time_column.items():
-        suite = [checks.freshness(column, as_of)]
+        suite = [checks.freshness(column, as_of, max_age_hours)]
         measured |= {name: checks.measure_together(rows, suite) for name, rows in tables.items()}
     return stack(measured, "table_name")
 
 
-def check_range(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def check_range(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Whether scores, downloads and ages lie within their bounds."""
     lake = Lake(spark, data_dir, as_of)
     package_bounds = [
@@ -127,4 +144,4 @@ def quality_gate_publish(
     """Publish packages, CVEs and releases, each only if it has rows and sound keys, and list the checks."""
     lake = Lake(spark, data_dir, as_of)
     candidates = {"packages": lake.packages(), "cve_details": lake.cve_details(), "releases": lake.releases()}
-    return publish_gated(candidates, Warehouse(spark, output_dir), report_only)
+    return publish_gated(candidates, Warehouse(spark, output_dir), report_only, as_of)

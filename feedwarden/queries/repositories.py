@@ -1,56 +1,54 @@
 """The repository tables and the reports on them."""
 
-import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden import defaults
 from feedwarden.plans.publishing import has_releases
 from feedwarden.reports import repositories as reports
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import repositories
-from feedwarden.tables.lake import Lake
-
-log = logging.getLogger(__name__)
+from feedwarden.tables.lake import BY_REFRESH, Lake
 
 SECRET_SETTING = "spark.feedwarden.pseudonym.secret"
-# Public, and so no protection at all: it only lets the masking be tried out before a secret is set.
-_TRIAL_SECRET = "feedwarden-trial"
 
 
 def silver_repo_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``repo_metrics``: each repository's counters over time, with changes in stars and forks."""
-    metrics = repositories.repo_metrics(Lake(spark, data_dir).read("repository_raw"))
-    return Warehouse(spark, output_dir).replace("repo_metrics", metrics)
+    lake = Lake(spark, data_dir)
+    metrics = repositories.repo_metrics(lake.read("repository_raw"))
+    return Warehouse(spark, output_dir).replace("repo_metrics", metrics, lake.origin("repo_metrics"))
 
 
 def refresh_repo_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``repo_metrics`` as the short refresh does: leniently read counters and no changes."""
     metrics = repositories.refreshed_repo_metrics(Lake(spark, data_dir).read("repository_raw"))
-    return Warehouse(spark, output_dir).replace("repo_metrics", metrics)
+    return Warehouse(spark, output_dir).replace("repo_metrics", metrics, BY_REFRESH)
 
 
 def silver_issues(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Replace ``issues`` from each repository's newest fetch, with security tag and ages."""
-    issues = repositories.issues(Lake(spark, data_dir).read("issues_raw"), as_of)
-    return Warehouse(spark, output_dir).replace("issues", issues)
+    lake = Lake(spark, data_dir, as_of)
+    issues = repositories.issues(lake.read("issues_raw"), as_of)
+    return Warehouse(spark, output_dir).replace("issues", issues, lake.origin("issues"))
 
 
 def silver_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``releases`` from each repository's newest fetch. A missing feed is logged and gives no rows."""
-    source = Warehouse(spark, data_dir)
-    releases = repositories.releases(source.read_or_empty("releases_raw"))
-    return Warehouse(spark, output_dir).replace("releases", releases) if has_releases(source) else releases
+    lake, output = Lake(spark, data_dir), Warehouse(spark, output_dir)
+    releases = repositories.releases(lake.warehouse.read_or_empty("releases_raw"))
+    return output.replace("releases", releases, lake.origin("releases")) if has_releases(lake.warehouse) else releases
 
 
 def silver_contributors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``contributors`` from each repository's newest fetch."""
-    contributors = repositories.contributors(Lake(spark, data_dir).read("contributors_raw"))
-    return Warehouse(spark, output_dir).replace("contributors", contributors)
+    lake = Lake(spark, data_dir)
+    contributors = repositories.contributors(lake.read("contributors_raw"))
+    return Warehouse(spark, output_dir).replace("contributors", contributors, lake.origin("contributors"))
 
 
 def silver_repo_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,12 +60,12 @@ def silver_repo_events(spark: SparkSession, data_dir: str, output_dir: str | Non
 def mask_personal_data(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Issues with pseudonyms for authors and without e-mail addresses.
 
-    The secret is the argument, or else the session's ``spark.feedwarden.pseudonym.secret``.
+    The secret is the argument, or else the session's ``spark.feedwarden.pseudonym.secret``. Without one, this fails.
     """
     secret = secret or spark.conf.get(SECRET_SETTING, None)
     if not secret:
-        log.warning("%s is not set, so anyone can recompute these pseudonyms", SECRET_SETTING)
-    return repositories.mask_issues(Lake(spark, data_dir).issues(), secret or _TRIAL_SECRET)
+        raise ValueError(f"Pseudonyms need a secret: pass one, or set {SECRET_SETTING}")
+    return repositories.mask_issues(Lake(spark, data_dir).issues(), secret)
 
 
 def dash_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,17 +80,17 @@ def recent_repo_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_issue_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of open, closed, pull-request and security issues."""
-    return reports.issue_overview(Lake(spark, data_dir).issues())
+    return reports.issue_overview(Lake(spark, data_dir).issue_states())
 
 
 def issues_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current issues per label."""
-    return reports.issues_by_label(Lake(spark, data_dir).issues())
+    return reports.issues_by_label(Lake(spark, data_dir).issue_states())
 
 
 def issue_state_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issues and pull requests per state, and how many concern security."""
-    return reports.issues_by_state(Lake(spark, data_dir).issues())
+    return reports.issues_by_state(Lake(spark, data_dir).issue_states())
 
 
 def issue_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,18 +98,26 @@ def issue_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.issue_feed_profile(Lake(spark, data_dir).read("issues_raw"))
 
 
-def recent_security_issues(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def recent_security_issues(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The ten newest security issues."""
     return reports.recent_security_issues(Lake(spark, data_dir, as_of).issues())
 
 
-def filter_issues(spark: SparkSession, data_dir: str, filters: Mapping[str, Column] | None = None) -> DataFrame:
-    """Each repository's issues under named filters, in pages of 100; by default security issues and open ones."""
-    filters = filters or {
+def filter_issues(
+    spark: SparkSession,
+    data_dir: str,
+    state: str | None = None,
+    any_label: Sequence[str] = (),
+    all_labels: Sequence[str] = (),
+) -> DataFrame:
+    """Each repository's issues that meet all given criteria, in pages of 100; without any, security and open ones."""
+    filters = {
         "security_any": reports.issue_filter(any_label=reports.SECURITY_SEARCH_LABELS),
         "security_all": reports.issue_filter(all_labels=reports.SECURITY_SEARCH_LABELS),
         "open": reports.issue_filter(state="open"),
     }
+    if state or any_label or all_labels:
+        filters = {"given": reports.issue_filter(state=state, any_label=any_label, all_labels=all_labels)}
     return reports.filter_issues(Lake(spark, data_dir).issues(), filters)
 
 

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden import defaults
-from feedwarden.plans.daily import run_daily
+from feedwarden.plans.daily import catch_up, run_daily
 from feedwarden.plans.publishing import publish_summary
 from feedwarden.plans.refresh import run_refresh
 from feedwarden.reports import summary as reports
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables.lake import Lake
+from feedwarden.tables.summary import TREND_METRICS
 
 
 def daily_full_run(
@@ -20,6 +21,16 @@ def daily_full_run(
     return run_daily(spark, data_dir, output_dir, as_of)
 
 
+def consecutive_daily_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF, days: int = 3
+) -> DataFrame:
+    """Run the daily job for several mornings in a row, each on what had arrived by then, and list the summaries."""
+    return catch_up(spark, data_dir, output_dir, as_of, days).select(
+        *("summary_date", *TREND_METRICS, "repo_stars", "total_issues", "total_packages", "new_packages_7d"),
+        *("total_cves", "computed_at", "bronze_rows", "history_versions"),
+    )
+
+
 def scheduled_refresh_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
@@ -36,15 +47,16 @@ def gold_daily_summary(
 
 def score_trend_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Work out past days' health scores from bronze, and upsert them into ``score_trend``."""
-    return Warehouse(spark, output_dir).upsert("score_trend", Lake(spark, data_dir).past_scores(), ["summary_date"])
+    lake, output = Lake(spark, data_dir), Warehouse(spark, output_dir)
+    return output.upsert("score_trend", lake.past_scores(), ["summary_date"], lake.origin("score_trend"))
 
 
-def dash_security_score(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def dash_security_score(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The latest health score and its status word."""
     return reports.security_score(Lake(spark, data_dir, as_of).daily_summaries())
 
 
-def dash_key_metrics(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def dash_key_metrics(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The latest day's eight headline counters."""
     return reports.key_metrics(Lake(spark, data_dir, as_of).daily_summaries())
 
@@ -52,3 +64,8 @@ def dash_key_metrics(spark: SparkSession, data_dir: str, as_of: datetime = defau
 def dash_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health score day by day, with its status word and the findings behind it."""
     return reports.score_over_time(Lake(spark, data_dir).score_trend())
+
+
+def published_score_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health score as the jobs published it each day, read from the stored summaries without parsing anything."""
+    return reports.score_over_time(Lake(spark, data_dir).daily_summaries())

@@ -10,7 +10,7 @@ from feedwarden.sources.feeds import package_records
 from feedwarden.sources.snapshots import latest_snapshot
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables.lake import Lake
-from feedwarden.threats import adoption, downloads, names, publishers, vulnerabilities
+from feedwarden.threats import adoption, downloads, names, patched_downloads, publishers, risk_view, vulnerabilities
 
 
 def typosquat_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def takeover_signals(spark: SparkSession, data_dir: str, as_of: datetime = defau
     return publishers.takeover_signals(Lake(spark, data_dir).package_history(), as_of)
 
 
-def publisher_risk_rollup(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def publisher_risk_rollup(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Suspicious packages and downloads per publisher."""
     return publishers.risk_rollup(Lake(spark, data_dir, as_of).best_packages())
 
@@ -45,9 +45,18 @@ def publisher_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishers.transfer_groups(package_records(pages, ["package_id", "publisher_id", "source_flagged"]))
 
 
-def download_velocity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each package's daily download growth, flagged where it is far from that package's usual growth."""
-    return downloads.velocity_anomalies(Lake(spark, data_dir).read("package_downloads"))
+def download_velocity_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Each package's daily download growth, flagged beyond ``threshold`` deviations from its usual growth."""
+    return downloads.velocity_anomalies(Lake(spark, data_dir).read("package_downloads"), threshold=threshold)
+
+
+def package_risk_view(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """Replace ``package_risk_view``: each package's pattern flags, takeover signals and latest download z-score."""
+    lake = Lake(spark, data_dir, as_of)
+    view = risk_view.risk_view(lake.best_packages(), lake.package_history(), lake.read("package_downloads"), as_of)
+    return Warehouse(spark, output_dir).replace("package_risk_view", view)
 
 
 def unverified_top_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +71,12 @@ def vulnerability_timeline(spark: SparkSession, data_dir: str, output_dir: str |
     return Warehouse(spark, output_dir).replace("vulnerability_timeline", timeline)
 
 
+def unpatched_cve_backlog(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+    """The known and the still unpatched CVEs on every day, and how long the unpatched ones had waited."""
+    lake = Lake(spark, data_dir)
+    return vulnerabilities.unpatched_backlog(vulnerabilities.timeline(lake.cve_details(), lake.releases()), as_of)
+
+
 def package_cve_exposure(spark: SparkSession, data_dir: str, code_host: str = defaults.CODE_HOST) -> DataFrame:
     """The packages built from repositories with known or unpatched CVEs."""
     lake = Lake(spark, data_dir)
@@ -69,12 +84,12 @@ def package_cve_exposure(spark: SparkSession, data_dir: str, code_host: str = de
 
 
 def repo_health_scores(
-    spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF, code_host: str = defaults.CODE_HOST
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, code_host: str = defaults.CODE_HOST
 ) -> DataFrame:
     """The capped and the linear health score of each repository."""
     lake = Lake(spark, data_dir, as_of)
-    watched = lake.read("repository_raw")
-    return vulnerabilities.repository_health(watched, lake.issues(), lake.packages(), lake.cve_details(), code_host)
+    watched, issues = lake.read("repository_raw"), lake.issue_states()
+    return vulnerabilities.repository_health(watched, issues, lake.packages(), lake.cve_details(), code_host)
 
 
 def patch_adoption_rates(
@@ -86,6 +101,13 @@ def patch_adoption_rates(
     return adoption.adoption_rates(lake.cve_details(), lake.releases(), pages, counters, as_of, code_host)
 
 
+def patched_download_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measured share of a repository's downloads that contain a fix, 7 and 30 days after it."""
+    lake = Lake(spark, data_dir)
+    versions, counted = lake.read("package_versions"), lake.read("version_downloads")
+    return patched_downloads.patched_shares(lake.releases(), versions, counted)
+
+
 def malicious_package_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: datetime = defaults.TEST_VERDICTS_FROM
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.functions.risk import raised_flags
@@ -15,6 +15,7 @@ from feedwarden.operators.ordering import paginate
 from feedwarden.operators.selection import top_rows
 from feedwarden.sources.feeds import cve_records, distinct_records
 from feedwarden.sources.landing import RECENT_CVES_SOURCE
+from feedwarden.tables.cves import assess
 
 _LEADER_COLUMNS = ("row_rank", "cve_id", "cvss_score", "severity")
 
@@ -82,6 +83,28 @@ def response_digest(pages: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def revision_history(pages: DataFrame) -> DataFrame:
+    """Each CVE's revisions in the order of their ``last_modified``, as last fetched, each beside those before it.
+
+    Refetches are folded in every task first, so a CVE's window holds one row per revision.
+    """
+    assessment = ("status", "cvss_score", "severity")
+    preference = ((-F.unix_micros("fetched_at")).alias("age"), "source", "payload_digest", "list_position")
+    revisions = (
+        assess(cve_records(pages).dropna(subset=["cve_id", "last_modified"]))
+        .groupBy("cve_id", "last_modified")
+        .agg(F.min("fetched_at").alias("first_seen_at"), F.min(F.struct(*preference, *assessment)).alias("record"))
+    )
+    timeline = Window.partitionBy("cve_id").orderBy("last_modified")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    return revisions.select(
+        *("cve_id", F.row_number().over(timeline).alias("revision_no"), "last_modified", "first_seen_at"),
+        *(f"record.{name}" for name in assessment),
+        F.last("record.cvss_score", ignorenulls=True).over(earlier).alias("previous_score"),
+        F.lag("record.severity").over(timeline).alias("previous_severity"),
+    ).withColumn("score_raised", F.coalesce(F.col("cvss_score") > F.col("previous_score"), F.lit(False)))
+
+
 def matching(
     *,
     keywords: Sequence[str] = (),

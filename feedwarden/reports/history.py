@@ -2,15 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwarden.functions.payloads import is_json_array
 from feedwarden.operators import scd2
 from feedwarden.operators.selection import top_rows
 from feedwarden.session import checkpoint
-from feedwarden.tables.history import KEY
+from feedwarden.sources.snapshots import latest_snapshot, newest_time
+from feedwarden.tables.history import KEY, VERSION_COLUMNS
 from feedwarden.tables.reviews import decisions, latest_decisions
 
+_ID_FIELD = r'"id"\s*:\s*"(?:[^"\\]++|\\.)*+"'
+
 
 def change_counts(sightings: DataFrame) -> DataFrame:
     """New, changed and unchanged packages per snapshot."""
@@ -48,12 +52,24 @@ def state_at(history: DataFrame, at: datetime) -> DataFrame:
     )
 
 
+def _version_no() -> Column:
+    return F.row_number().over(Window.partitionBy(KEY).orderBy("valid_from")).alias("version_no")
+
+
+def versions_of(history: DataFrame, package_id: str, at: datetime) -> DataFrame:
+    """All versions of one package, numbered from the oldest, with the one ``in_force`` at a time marked."""
+    return history.where(F.col(KEY) == package_id).select(
+        *(KEY, _version_no(), *VERSION_COLUMNS[1:], "valid_from", "valid_to", "is_current"),
+        scd2.in_force(at).alias("in_force"),
+    )
+
+
 def audit_trail(history: DataFrame, packages: DataFrame) -> DataFrame:
     """All versions of the given packages, numbered from the oldest."""
     versions = history.join(packages.select(KEY).distinct(), KEY, "left_semi")
     return versions.select(
         KEY,
-        F.row_number().over(Window.partitionBy(KEY).orderBy("valid_from")).alias("version_no"),
+        _version_no(),
         "name",
         "description",
         "version",
@@ -121,11 +137,23 @@ def diff(history: DataFrame, before: datetime, after: datetime) -> DataFrame:
     )
 
 
-def vanished(history: DataFrame) -> DataFrame:
-    """The packages that the newest snapshot no longer lists. The history itself never closes their versions."""
-    current = checkpoint(history.where("is_current").select(KEY, "name", "publisher_id", "risk_score", "_updated_at"))
-    newest = current.agg(F.max("_updated_at")).scalar()
-    return current.where(F.col("_updated_at") < newest).withColumnRenamed("_updated_at", "last_seen_at")
+def vanished(history: DataFrame, pages: DataFrame) -> DataFrame:
+    """The packages that the newest snapshot no longer lists. The history itself never closes their versions.
+
+    An id that still stands in the text of a broken page has not vanished. But such a page may have listed more than
+    is left of it, so ``is_certain`` is true only if the snapshot has none.
+    """
+    broken = latest_snapshot(pages).where(~is_json_array(F.col("raw_data")))
+    remains = checkpoint(broken.select(F.regexp_extract_all("raw_data", F.lit(_ID_FIELD), 0).alias("fields")))
+    legible = remains.select(F.explode("fields").alias("field")).select(
+        F.get_json_object(F.concat(F.lit("{"), "field", F.lit("}")), "$.id").alias(KEY)
+    )
+    unlisted = history.where(F.col("is_current") & (F.col("_updated_at") < newest_time(pages)))
+    return unlisted.join(legible, KEY, "left_anti").select(
+        *(KEY, "name", "publisher_id", "risk_score"),
+        F.col("_updated_at").alias("last_seen_at"),
+        remains.agg(F.count("*") == 0).scalar().alias("is_certain"),
+    )
 
 
 def stale_clearances(history: DataFrame, reviews: DataFrame) -> DataFrame:

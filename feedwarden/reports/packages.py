@@ -122,11 +122,24 @@ def past_packages(snapshot: DataFrame, number: Column) -> DataFrame:
     )
 
 
-def flag_precision(packages: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per risk flag, from one row per package: how many carry it, and how many of those judged were blocked."""
-    verdicts = latest_decisions(reviews, VERDICTS).select("package_id", "review_status")
-    flags = packages.join(verdicts, "package_id", "left").withColumn("risk_flag", F.explode("risk_flags"))
-    judged, blocked = F.count("review_status"), F.count_if(F.col("review_status") == "BLOCKED")
+def flag_precision(sightings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per risk flag: the packages that ever raised it, those that carried it when last judged, and those then blocked.
+
+    A verdict meets the flags of the package's last sighting at or before it, whatever became of the package later.
+    """
+    verdicts = latest_decisions(reviews, VERDICTS).select("package_id", "review_status", "reviewed_at")
+    seen_by_then = F.when(F.col("seen_at") <= F.col("reviewed_at"), F.col("seen_at"))
+    flags = (
+        sightings.join(verdicts, "package_id", "left")
+        .groupBy("package_id", "review_status")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_set("risk_flags"))).alias("ever"),
+            F.max_by("risk_flags", seen_by_then).alias("when_judged"),
+        )
+        .withColumn("risk_flag", F.explode("ever"))
+    )
+    was_judged = F.array_contains("when_judged", F.col("risk_flag"))
+    judged, blocked = F.count_if(was_judged), F.count_if(was_judged & (F.col("review_status") == "BLOCKED"))
     return flags.groupBy("risk_flag").agg(
         F.count("*").alias("flagged_packages"),
         judged.alias("judged_packages"),

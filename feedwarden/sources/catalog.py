@@ -30,14 +30,15 @@ def prepare_namespace(spark: SparkSession, namespace: str, location: str) -> Non
 
 
 def _view_text(warehouse: Warehouse, name: str) -> str:
-    table, files = warehouse.read(name), _identifier("parquet", warehouse.location(name))
+    table = warehouse.read(name)
     # A partitioned table without rows has no file from which a view could learn its columns.
     is_empty = table.isEmpty()
     columns = ", ".join(
         f"CAST({'NULL' if is_empty else _identifier(column)} AS {kind}) AS {_identifier(column)}"
         for column, kind in table.dtypes
     )
-    return f"SELECT {columns} WHERE false" if is_empty else f"SELECT {columns} FROM {files}"
+    parts = (f"SELECT {columns} FROM {_identifier('parquet', folder)}" for folder in warehouse.folders(name))
+    return f"SELECT {columns} WHERE false" if is_empty else " UNION ALL ".join(parts)
 
 
 def expose_tables(warehouse: Warehouse, namespace: str, names: Iterable[str]) -> None:

@@ -4,12 +4,15 @@ A folder counts only once its marker exists, so a write that stops halfway is ne
 overwritten or removed, which also makes this safe on object stores.
 """
 
+import json
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 _MARKER = "_COMPLETE"
+_NOTES = "_NOTES.json"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,10 +26,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def write_folder(spark: SparkSession, parent: str, label: str, write: Callable[[str], None]) -> str:
-    """Let ``write`` fill a new folder in ``parent`` whose name starts with ``label``, and return its path."""
+def write_folder(spark: SparkSession, parent: str, label: str, write: Callable[[str], dict | None]) -> str:
+    """Let ``write`` fill a new folder in ``parent`` whose name starts with ``label``, and return its path.
+
+    Whatever ``write`` returns is kept in the folder as its notes.
+    """
     path = f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
-    write(path)
+    if notes := write(path):
+        file_system, location = _locate(spark, f"{path}/{_NOTES}")
+        with closing(file_system.create(location)) as stream:
+            stream.write(json.dumps(notes).encode())
     file_system, marker = _locate(spark, f"{path}/{_MARKER}")
     file_system.createNewFile(marker)
     return path
@@ -43,3 +52,28 @@ def folder_names(spark: SparkSession, parent: str) -> list[str]:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``write_folder`` finished writing this folder."""
     return path_exists(spark, f"{path}/{_MARKER}")
+
+
+def read_notes(spark: SparkSession, path: str) -> dict:
+    """The notes that ``write_folder`` kept in this folder, if any."""
+    file_system, location = _locate(spark, f"{path}/{_NOTES}")
+    if not file_system.exists(location):
+        return {}
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+def size_and_age(spark: SparkSession, path: str) -> str:
+    """The bytes under a path and the time at which it last changed, as a text to compare."""
+    file_system, location = _locate(spark, path)
+    size = file_system.getContentSummary(location).getLength()
+    return f"{size} bytes at {file_system.getFileStatus(location).getModificationTime()}"
+
+
+def paths_below(spark: SparkSession, path: str) -> list[str]:
+    """A folder's own files and what its subfolders hold, relative to it. However many, this takes a few calls."""
+    file_system, location = _locate(spark, path)
+    paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    found = paths_of(file_system.listStatus(paths_of(file_system.listStatus(location))))
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(found)
+    return f",{listed[1:-1]}".split(f",{file_system.getFileStatus(location).getPath()}")[1:]

@@ -45,6 +45,15 @@ INPUT_TABLES = BRONZE_TABLES | {
         "reviewer_notes": "string",
         "reviewed_at": "timestamp",
     },
+    "package_versions": {
+        "version_id": "bigint",
+        "package_id": "string",
+        "version": "string",
+        "repo_name": "string",
+        "release_tag": "string",
+        "published_at": "timestamp",
+    },
+    "version_downloads": {"version_id": "bigint", "download_date": "date", "downloads": "bigint"},
 }
 
 # The fields of each feed's records. Those that hold times are read as text and parsed afterwards.

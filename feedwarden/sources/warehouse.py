@@ -1,19 +1,34 @@
 """Named Parquet tables under one folder."""
 
-from collections.abc import Callable, Iterator, Sequence
+import hashlib
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedwarden.operators import merge
 from feedwarden.session import checkpoint, scratch_folder
-from feedwarden.sources.folders import folder_names, is_complete, path_exists, write_folder
+from feedwarden.sources.folders import (
+    folder_names,
+    is_complete,
+    path_exists,
+    paths_below,
+    read_notes,
+    size_and_age,
+    write_folder,
+)
 from feedwarden.sources.schemas import BRONZE_TABLES, INPUT_TABLES, schema_of
 
 DAY = "ingestion_date"
 
+_DAY_FOLDER = re.compile(rf"/{DAY}=(\d{{4}}-\d\d-\d\d)/[^/]*$")
+_UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+_ANY_DAY = "any"
+
 
 class MissingTableError(LookupError):
     """The warehouse holds no table of that name."""
@@ -54,6 +69,28 @@ class Warehouse:
             raise MissingTableError(f"No table {name} in {self.root}")
         return path
 
+    def notes(self, name: str) -> dict:
+        """What was noted with the table's newest version, such as how it was built; nothing for a missing table."""
+        path = next(self.versions(name), None)
+        return read_notes(self.spark, path) if path else {}
+
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that hold the table now. Rows that can no longer change may lie in earlier versions."""
+        path = self.location(name)
+        return [f"{self.root}/{name}/{folder}" for folder in read_notes(self.spark, path).get("folders", [])] or [path]
+
+    def contents(self, name: str) -> dict[str, str]:
+        """Per day, a fingerprint of a bronze table's files that changes with them. No file is opened."""
+        path = self.location(name)
+        # A file with a UUID in its name is written once. Any other supplied one may be overwritten in place.
+        stamp = size_and_age(self.spark, path) if path == self._supplied(name) else ""
+        files = defaultdict(list)
+        for found in sorted(paths_below(self.spark, path)):
+            day, file = _DAY_FOLDER.search(found), found.rpartition("/")[2]
+            if not file.startswith(("_", ".")):
+                files[day[1] if day else _ANY_DAY].append(file if _UUID.search(file) else f"{file} of {stamp}")
+        return {day: hashlib.sha256(repr(own).encode()).hexdigest()[:16] for day, own in files.items()}
+
     def bronze_names(self) -> list[str]:
         """The bronze tables that are here. A folder without any is taken for a mistake."""
         names = [name for name in BRONZE_TABLES if self.exists(name)]
@@ -64,7 +101,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The table; an input table is read against its declared schema."""
         reader = self.spark.read.schema(schema_of(INPUT_TABLES[name])) if name in INPUT_TABLES else self.spark.read
-        return reader.parquet(self.location(name))
+        return reader.parquet(*self.folders(name))
 
     def read_or_empty(self, name: str) -> DataFrame:
         """An input table, or no rows with its declared schema if it is missing."""
@@ -83,26 +120,33 @@ class Warehouse:
         fields = [StructField(DAY, StringType()) if field.name == DAY else field for field in found]
         return self.spark.read.schema(StructType(fields)).parquet(path)
 
-    def add_version(self, name: str, write: Callable[[str], None]) -> str:
-        """Let ``write`` fill the folder of the next version of a table or model, and return its path."""
+    def add_version(self, name: str, write: Callable[[str], dict | None]) -> str:
+        """Let ``write`` fill the folder of a table's or model's next version and give its notes; returns the path."""
         parent = f"{self.root}/{name}"
         taken = [int(folder[:6]) for folder in folder_names(self.spark, parent) if folder[:6].isdigit()]
         return write_folder(self.spark, parent, f"{max(taken, default=0) + 1:06d}", write)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table's rows and schema, and return it as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self.add_version(name, rows.write.parquet))
+    def _write_version(self, name: str, writer: DataFrameWriter, notes: dict | None) -> str:
+        def write(path: str) -> dict | None:
+            writer.parquet(path)
+            return notes
+
+        return self.add_version(name, write)
+
+    def replace(self, name: str, rows: DataFrame, notes: dict | None = None) -> DataFrame:
+        """Replace the table's rows, schema and notes, and return it as stored."""
+        return self.spark.read.schema(rows.schema).parquet(self._write_version(name, rows.write, notes))
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], notes: dict | None = None) -> DataFrame:
         """Replace the rows with these keys and insert the rest, creating the table if needed.
 
         Raises ``DuplicateKeyError``, and changes nothing, if the incoming rows repeat a key.
         """
         rows = checkpoint(rows)
         merge.require_unique(rows, keys)
-        return self.replace(name, merge.upsert(self.read(name), rows, keys) if self.exists(name) else rows)
+        return self.replace(name, merge.upsert(self.read(name), rows, keys) if self.exists(name) else rows, notes)
 
-    def copy_pages(self, name: str, source: "Warehouse", keep: Column | None = None) -> None:
+    def copy_pages(self, name: str, source: "Warehouse", keep: Column | None = None, notes: dict | None = None) -> None:
         """Replace a bronze table by the pages of the source's that meet ``keep``, partitioned by day.
 
         A source that is partitioned by day already is copied without a shuffle.
@@ -112,7 +156,7 @@ class Warehouse:
             pages = pages.where(keep)
         if not any(folder.startswith(f"{DAY}=") for folder in folder_names(self.spark, source.location(name))):
             pages = _gathered_by_day(pages)
-        self.add_version(name, pages.write.partitionBy(DAY).parquet)
+        self._write_version(name, pages.write.partitionBy(DAY), notes)
 
     def append_pages(self, name: str, pages: DataFrame) -> None:
         """Add to a bronze table, partitioned by day, those pages that it does not hold yet.
@@ -140,6 +184,12 @@ class Warehouse:
         _gathered_by_day(missing).write.partitionBy(DAY).parquet(path, mode="append")
 
 
+def on_changed_days(pages: DataFrame, contents: Mapping[str, str], before: Mapping[str, str]) -> DataFrame:
+    """The pages that may be new between two of a table's ``contents``. The other days' files are not read."""
+    changed = [day for day, fingerprint in contents.items() if before.get(day) != fingerprint]
+    return pages if _ANY_DAY in changed else pages.where(F.col(DAY).isin(changed))
+
+
 def _gathered_by_day(pages: DataFrame) -> DataFrame:
     """Bring each day's pages together, splitting large days, so that not every task writes a file for every day."""
     return pages.hint("rebalance", DAY)

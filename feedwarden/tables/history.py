@@ -7,8 +7,10 @@ from feedwarden.functions.risk import RULE_INPUTS, daily_rules
 from feedwarden.functions.times import Moment, instant
 from feedwarden.operators import scd2
 from feedwarden.operators.selection import best_per_key
+from feedwarden.session import checkpoint
 from feedwarden.sources.feeds import package_records
-from feedwarden.sources.snapshots import earlier_snapshots
+from feedwarden.sources.ledger import Backlog, IncompleteInputError
+from feedwarden.sources.snapshots import earlier_snapshots, earliest
 from feedwarden.tables.packages import best_first, best_records, current_best_records, record_hash, score_risk
 
 KEY = "package_id"
@@ -49,6 +51,29 @@ def replay_since(history: DataFrame, records: DataFrame, since: Moment) -> DataF
     return scd2.merge_history(scd2.rewind(history, since), sightings(recent), KEY)
 
 
+def continued_history(history: DataFrame, pending: Backlog) -> DataFrame:
+    """A stored history with the pages that it lacks merged in.
+
+    A package that one of them lists no later than it was last seen is rewound and replayed; no other package is.
+    Raises ``IncompleteInputError`` if the input lacks a page that this replay needs.
+    """
+    records = checkpoint(tracked_records(pending.new_pages()))
+    first_listed = records.groupBy(KEY).agg(F.min("fetched_at").alias("fetched_at"))
+    last_seen = history.where("is_current").select(KEY, "_updated_at")
+    late = checkpoint(first_listed.join(last_seen, KEY).where(F.col("fetched_at") <= F.col("_updated_at")))
+    if late.isEmpty():
+        return scd2.merge_history(history, sightings(records), KEY)
+
+    since, rewound = earliest(late, "fetched_at"), history.join(late, KEY, "left_semi")
+    replayed = checkpoint(tracked_records(pending.all_pages_since(since)).join(late, KEY, "left_semi"))
+    # A history from elsewhere has no ledger, but its own versions tell of some of the snapshots that it has seen.
+    known = rewound.select(KEY, F.explode(F.array("valid_from", "_updated_at")).alias("fetched_at"))
+    if lacking := known.where(F.col("fetched_at") >= since).subtract(replayed.select(KEY, "fetched_at")).count():
+        raise IncompleteInputError(f"A page is late, and the input lacks {lacking} sightings stored since its fetch")
+    redone = history.join(late, KEY, "left_anti").unionByName(scd2.rewind(rewound, since))
+    return scd2.merge_history(redone, sightings(records.unionByName(replayed)), KEY)
+
+
 def newest_changes(pages: DataFrame) -> DataFrame:
     """How each package of the newest snapshot differs from the version that earlier snapshots left current."""
     last_seen = best_per_key(tracked_records(earlier_snapshots(pages)), [KEY], [F.desc("fetched_at"), *best_first()])

@@ -4,24 +4,49 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwarden import defaults
 from feedwarden.functions.health import capped_score
 from feedwarden.functions.risk import daily_rules
+from feedwarden.functions.times import as_utc, instant
+from feedwarden.operators import merge
+from feedwarden.sources.ledger import backlog
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import cves, history, packages, repositories, reviews, summary
 
+DAILY_RULES = "daily"
+# The notes of a table that the short refresh's simpler rules built. No report reads such a table.
+BY_REFRESH = {"rules": "refresh"}
+
+# The bronze tables behind each table that reports can reuse, and those of the latter that depend on the time.
+_SOURCES = {
+    "packages": ["packages_raw"],
+    "packages_scd": ["packages_raw"],
+    "package_risk_scores": ["packages_raw"],
+    "suspicious_packages": ["packages_raw"],
+    "cve_details": ["cve_raw"],
+    "repo_metrics": ["repository_raw"],
+    "issues": ["issues_raw"],
+    "releases": ["releases_raw"],
+    "contributors": ["contributors_raw"],
+    "score_trend": ["packages_raw", "cve_raw", "issues_raw"],
+}
+_DATED = ("packages", "package_risk_scores", "suspicious_packages", "cve_details", "issues")
+
 
 class Lake:
-    """Reads a silver or gold table where the folder stores it, and derives it from bronze where it does not.
+    """Reads a silver or gold table where the folder stores one that fits, and otherwise derives it from bronze.
 
-    The same report thus runs on a folder of raw feeds and, without parsing anything, on a job's output.
-    ``as_of`` applies to derived tables; a stored table keeps the time it was built for.
+    A stored table fits if the daily rules built it, from the bronze files that the folder has now, and for ``as_of``
+    if that is given. The same report thus runs on a folder of raw feeds and, without parsing anything, on a job's
+    output. In a folder without the bronze tables, only the rules and the time can be compared.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, as_of: datetime = defaults.AS_OF):
+    def __init__(self, spark: SparkSession, folder: str | None, as_of: datetime | None = None):
         self.warehouse = Warehouse(spark, folder)
-        self.as_of = as_of
+        self.as_of = as_of or defaults.AS_OF
+        self._any_time = as_of is None
 
     def read(self, name: str) -> DataFrame:
         """A stored table."""
@@ -31,8 +56,28 @@ class Lake:
         """The bronze tables that the folder has, by name."""
         return {name: self.read(name) for name in self.warehouse.bronze_names()}
 
+    def origin(self, name: str) -> dict:
+        """The notes to store with a table that the daily rules build from this folder now."""
+        sources = filter(self.warehouse.exists, _SOURCES[name])
+        return {
+            "rules": DAILY_RULES,
+            "as_of": as_utc(self.as_of).isoformat() if name in _DATED else None,
+            "sources": {source: self.warehouse.contents(source) for source in sources},
+        }
+
+    def _fits(self, name: str) -> bool:
+        if not self.warehouse.exists(name):
+            return False
+        stored, wanted = self.warehouse.notes(name), self.origin(name)
+        if self._any_time:
+            del wanted["as_of"]
+        if not wanted["sources"]:
+            del wanted["sources"]
+            stored = wanted | stored
+        return wanted.items() <= stored.items()
+
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        return self.read(name) if self.warehouse.exists(name) else derive()
+        return self.read(name) if self._fits(name) else derive()
 
     def packages(self) -> DataFrame:
         """The newest registry snapshot, scored."""
@@ -45,14 +90,19 @@ class Lake:
         return packages.score_risk(packages.current_best_records(self.read("packages_raw")), daily_rules(self.as_of))
 
     def package_history(self) -> DataFrame:
-        """Every version of every package."""
-        return self._stored_or("packages_scd", lambda: history.package_history(self.read("packages_raw")))
+        """Every version of every package. A stored history may outlast its pages, so it is continued, not rebuilt."""
+
+        def derive() -> DataFrame:
+            name, pages = "packages_scd", self.read("packages_raw")
+            if not self.warehouse.exists(name):
+                return history.package_history(pages)
+            return history.continued_history(self.read(name), backlog(self.warehouse, name, pages, self.origin(name)))
+
+        return self._stored_or("packages_scd", derive)
 
     def cve_details(self) -> DataFrame:
-        """One row per CVE. What the short refresh stores has fewer columns and a row per fetch, and is not used."""
-        if self.warehouse.exists("cve_details") and "reference_urls" in (stored := self.read("cve_details")).columns:
-            return stored
-        return cves.cve_details(self.read("cve_raw"), self.as_of)
+        """One row per CVE."""
+        return self._stored_or("cve_details", lambda: cves.cve_details(self.read("cve_raw"), self.as_of))
 
     def repo_counters(self) -> DataFrame:
         """Repository counters over time. When derived they lack the deltas, which cost a sort."""
@@ -62,6 +112,10 @@ class Lake:
         """Current issues and pull requests."""
         return self._stored_or("issues", lambda: repositories.issues(self.read("issues_raw"), self.as_of))
 
+    def issue_states(self) -> DataFrame:
+        """Current issues and pull requests, with at least the columns that counts of them need."""
+        return self._stored_or("issues", lambda: repositories.issue_states(self.read("issues_raw")))
+
     def releases(self) -> DataFrame:
         """Current releases."""
         return self._stored_or("releases", lambda: repositories.releases(self.read("releases_raw")))
@@ -82,17 +136,28 @@ class Lake:
 
     def summarize(self) -> DataFrame:
         """The summary row for ``as_of``, with the capped score."""
-        silver = self.repo_counters(), self.issues(), self.packages(), self.cve_details()
+        silver = self.repo_counters(), self.issue_states(), self.packages(), self.cve_details()
         return summary.daily_summary(*silver, self.as_of, capped_score())
 
     def daily_summaries(self) -> DataFrame:
-        """One row per summarised day."""
-        return self._stored_or("daily_security_summary", self.summarize)
+        """The summaries that jobs have stored, or only the one for a given ``as_of``; derived if there is none."""
+        if self.warehouse.exists("daily_security_summary"):
+            stored = self.read("daily_security_summary")
+            wanted = stored if self._any_time else stored.where(F.col("computed_at") == instant(self.as_of))
+            if not wanted.isEmpty():
+                return wanted
+        return self.summarize()
 
     def past_scores(self) -> DataFrame:
         """The score on every day with a registry snapshot, worked out from bronze."""
         return summary.score_trend(self.read("packages_raw"), self.read("cve_raw"), self.read("issues_raw"))
 
     def score_trend(self) -> DataFrame:
-        """The score over time."""
-        return self._stored_or("score_trend", self.past_scores)
+        """The score over time. Stored days whose snapshots have expired stay."""
+
+        def derive() -> DataFrame:
+            if not self.warehouse.exists("score_trend"):
+                return self.past_scores()
+            return merge.upsert(self.read("score_trend"), self.past_scores(), ["summary_date"])
+
+        return self._stored_or("score_trend", derive)

@@ -4,7 +4,9 @@ A repository can have very many CVEs and very many packages. Each side is theref
 before they meet, and the pairs are never formed.
 """
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.functions.cvss import mentioned_cves
@@ -15,12 +17,17 @@ from feedwarden.operators.joins import lookup, union_all
 from feedwarden.tables.repositories import is_open
 
 
+def published(releases: DataFrame) -> DataFrame:
+    """The releases that are no drafts and have a time of publication."""
+    return releases.where(~F.col("is_draft").eqNullSafe(True)).dropna(subset="published_at")
+
+
 def patches(releases: DataFrame) -> DataFrame:
-    """One row per published release and CVE that its notes name: ``cve_key``, ``repo_name``, ``fixed_on``."""
-    published = releases.where(~F.col("is_draft").eqNullSafe(True)).dropna(subset="published_at")
-    return published.select(
+    """One row per published release and CVE that its notes name, with the release's repository, time and day."""
+    return published(releases).select(
         F.explode(mentioned_cves(F.col("release_notes"))).alias("cve_key"),
         F.lower("repo_name").alias("repo_name"),
+        F.col("published_at").alias("released_at"),
         utc_date(F.col("published_at")).alias("fixed_on"),
     )
 
@@ -44,6 +51,36 @@ def timeline(cves: DataFrame, releases: DataFrame) -> DataFrame:
     )
 
 
+def unpatched_backlog(cve_timeline: DataFrame, as_of: datetime) -> DataFrame:
+    """For every day from the first disclosure to ``as_of``: the known and the unpatched CVEs, and their mean wait.
+
+    CVEs and days are never paired. A CVE enters the backlog on one day and may leave it on another, and running totals
+    over the calendar, one row per day, add those steps up.
+    """
+    disclosed, patched, today = F.col("disclosed_date"), F.col("patch_released_date"), utc_date(as_of)
+    left_on, step = F.when(patched.isNotNull(), F.greatest(disclosed, patched)), F.col("step")
+    moves = F.stack(F.lit(2), disclosed, F.lit(1), left_on, F.lit(-1)).alias("changed_on", "step")
+    changes = {
+        "known_cves": F.count_if(step == 1),
+        "unpatched_cves": F.sum(step),
+        "unpatched_critical_cves": F.sum(F.when(F.col("severity") == "CRITICAL", step).otherwise(0)),
+        "disclosure_days": F.sum(step * F.unix_date(disclosed)),
+    }
+    calendar = Window.orderBy("changed_on")
+    until_next = F.sequence("changed_on", F.coalesce(F.date_sub(F.lead("changed_on").over(calendar), 1), today))
+    waited = F.unix_date("summary_date") * F.col("unpatched_cves") - F.col("disclosure_days")
+    return (
+        cve_timeline.select(disclosed, "severity", moves)
+        .where(disclosed.isNotNull() & (F.col("changed_on") <= today))
+        .groupBy("changed_on")
+        .agg(*(change.alias(name) for name, change in changes.items()))
+        .select(until_next.alias("days"), *(F.sum(name).over(calendar).alias(name) for name in changes))
+        .select(F.explode("days").alias("summary_date"), *changes)
+        .withColumn("avg_days_unpatched", F.try_divide(waited, "unpatched_cves"))
+        .drop("disclosure_days")
+    )
+
+
 def _per_linked_repository(cves: DataFrame, host: str) -> DataFrame:
     """Each CVE once for every repository that its URLs name."""
     names = F.array_distinct(F.transform("reference_urls", lambda url: linked_repository(url, host)))

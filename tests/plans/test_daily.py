@@ -125,6 +125,9 @@ def test_a_failed_feed_keeps_its_earlier_data_until_the_refresh_catches_up(spark
     assert rows_of(warehouse.read("cve_details"), "cve_id") == bag([("old",)])
     assert rows_of(warehouse.read("packages"), "package_id") == bag([("new",)])
     assert counts["releases"] is None
+    assert daily.failed_feeds(warehouse, "daily", AS_OF) == {"CVE": "OSError: unreadable"}
+    results = by_key(warehouse.read("quality_results"), "check_name")
+    assert results["unique"].run_at == AS_OF and '"duplicates":0' in results["unique"].details
     assert "CVE feed failed" in caplog.text
     assert "releases are skipped" in caplog.text
 

@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -6,13 +7,48 @@ from pyspark.sql import functions as F
 
 from feedwarden.plans import incremental
 from feedwarden.plans.ingest import apply_retention
+from feedwarden.sources.ledger import IncompleteInputError
 from feedwarden.tables import cves, repositories
 from feedwarden.tables.history import package_history
-from tests.support import AS_OF, bag, cve, cve_page, jan, package, page, rows_of, table
+from feedwarden.tables.lake import Lake
+from tests.support import AS_OF, bag, by_key, cve, cve_page, jan, package, page, rows_of, table
 
 
-def listing(day, **versions):
-    return page([package(name, version=version) for name, version in versions.items()], jan(day))
+def listing(day, minute=0, **versions):
+    return page([package(name, version=version) for name, version in versions.items()], jan(day, minute=minute))
+
+
+def counters(name, day, stars):
+    return page({"full_name": name, "stargazers_count": stars}, jan(day), repo_name=name)
+
+
+@pytest.mark.parametrize(
+    ("new_pages", "expected"),
+    [
+        ([listing(1, 30, a="2")], [("a", "1", False), ("a", "2", True), ("b", "1", True)]),
+        (
+            [listing(1, 30, a="2"), listing(1, 30, c="1")],
+            [("a", "1", False), ("a", "2", True), ("b", "1", True), ("c", "1", True)],
+        ),
+        ([listing(1, c="1")], [("a", "1", True), ("b", "1", True), ("c", "1", True)]),
+    ],
+)
+def test_an_input_of_only_new_pages_within_the_hour_loses_nothing(spark, warehouse, new_pages, expected):
+    incremental.update_package_history(table(spark, "packages_raw", [listing(1, a="1", b="1")]), warehouse)
+    merged = incremental.update_package_history(table(spark, "packages_raw", new_pages), warehouse)
+    assert rows_of(merged, "package_id", "version", "is_current") == bag(expected)
+
+
+@pytest.mark.parametrize("has_ledger", [True, False])
+def test_a_late_page_without_the_later_ones_is_refused(spark, warehouse, has_ledger):
+    stored = table(spark, "packages_raw", [listing(day, a=str(day)) for day in (1, 5, 9)])
+    if has_ledger:
+        incremental.update_package_history(stored, warehouse)
+    else:
+        warehouse.replace(incremental.HISTORY, package_history(stored))
+    with pytest.raises(IncompleteInputError):
+        incremental.update_package_history(table(spark, "packages_raw", [listing(3, a="3")]), warehouse)
+    assert rows_of(warehouse.read(incremental.HISTORY)) == rows_of(package_history(stored))
 
 
 def test_the_stored_history_follows_new_and_late_pages(spark, warehouse):
@@ -70,15 +106,55 @@ def test_updated_tables_equal_rebuilt_ones(spark, warehouse):
             assert rows_of(updated) == rows_of(rebuilt)
 
 
-def test_old_pages_are_parsed_again_only_after_another_job_replaced_the_table(spark, warehouse):
-    def update(*ids):
-        pages = table(spark, "cve_raw", [cve_page([cve(cve_id)], jan(day)) for day, cve_id in enumerate(ids, start=1)])
+def test_a_table_that_another_job_replaced_is_rebuilt(spark, warehouse):
+    def update(**days):
+        pages = table(spark, "cve_raw", [cve_page([cve(cve_id)], jan(day)) for cve_id, day in days.items()])
         return {row.cve_id for row in incremental.update_cve_details(pages, warehouse, AS_OF).collect()}
 
-    update("first")
-    assert update("swapped", "second") == {"first", "second"}
+    update(first=1)
+    assert update(second=3) == {"first", "second"}
+    with pytest.raises(IncompleteInputError):
+        update(late=2)
     warehouse.replace("cve_details", spark.range(1))
-    assert update("swapped", "second") == {"swapped", "second"}
+    assert update(late=2) == {"late"}
+
+
+def test_repo_metrics_continue_from_the_last_row_also_after_ties_and_late_pages(spark, warehouse):
+    arrivals = [
+        [counters("o/a", 1, 10), counters("o/b", 2, 9), counters("o/b", 2, 100), page("{", jan(2))],
+        [counters("o/a", 5, 15), counters("o/b", 5, 20), counters("o/c", 5, 1)],
+        [counters("o/a", 8, 17)],
+        [counters("o/a", 6, 11)],
+    ]
+    for count in range(1, len(arrivals) + 1):
+        pages = table(spark, "repository_raw", sum(arrivals[:count], []))
+        updated = incremental.update_repo_metrics(pages, warehouse)
+    assert rows_of(updated) == rows_of(repositories.repo_metrics(pages))
+    deltas = {10: 0, 100: 0, 9: -91, None: None, 15: 5, 20: 11, 1: 0, 11: -4, 17: 6}
+    assert by_key(updated, "stars", "stars_delta") == deltas
+
+
+def test_a_later_day_reads_no_old_page_and_rewrites_no_settled_row(spark, warehouse):
+    lake = Lake(spark, warehouse.root)
+
+    def night(*days):
+        warehouse.append_pages("packages_raw", table(spark, "packages_raw", [listing(day, a=str(day)) for day in days]))
+        warehouse.append_pages("repository_raw", table(spark, "repository_raw", [counters("o/a", d, d) for d in days]))
+        return (
+            incremental.update_package_history(lake.read("packages_raw"), warehouse, lake.origin("packages_scd")),
+            incremental.update_repo_metrics(lake.read("repository_raw"), warehouse, lake.origin("repo_metrics")),
+        )
+
+    night(1, 2)
+    # The old pages are deliberately corrupted, so that reading one would fail.
+    for path in Path(warehouse.root).glob("*_raw/*/*/*.parquet"):
+        path.write_text("corrupted")
+    history, metrics = night(5)
+    assert rows_of(history, "version", "valid_to") == bag([("1", jan(2)), ("2", jan(5)), ("5", None)])
+    assert rows_of(metrics, "stars", "stars_delta") == bag([(1, 0), (2, 1), (5, 3)])
+    written = {name: spark.read.parquet(f"{warehouse.location(name)}/own") for name in ("packages_scd", "repo_metrics")}
+    assert rows_of(written["packages_scd"], "version") == bag([("2",), ("5",)])
+    assert rows_of(written["repo_metrics"], "stars") == bag([(5,)])
 
 
 def test_an_incoming_cve_replaces_the_stored_one_wholly(spark, warehouse):

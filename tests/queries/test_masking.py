@@ -1,8 +1,10 @@
+import pytest
+
 from feedwarden.queries.repositories import SECRET_SETTING, mask_personal_data
 from tests.support import by_key, jan, page, write_tables
 
 
-def test_authors_become_stable_pseudonyms_and_addresses_disappear(spark, tmp_path, caplog):
+def test_authors_become_stable_pseudonyms_and_addresses_disappear(spark, tmp_path):
     # The people, addresses and secrets are made up for the test.
     issues = [
         {"id": 1, "user": {"login": "kim"}, "title": "Ask kim@mail.example.", "body": "@kim: lexer@2.1.0"},
@@ -26,6 +28,5 @@ def test_authors_become_stable_pseudonyms_and_addresses_disappear(spark, tmp_pat
         assert keys() == keys(secret="two") != keys(secret="one")
     finally:
         spark.conf.unset(SECRET_SETTING)
-    assert SECRET_SETTING not in caplog.text
-    keys()
-    assert SECRET_SETTING in caplog.text
+    with pytest.raises(ValueError, match=SECRET_SETTING):
+        keys()

@@ -1,8 +1,10 @@
 import re
+from unittest import mock
 
 import pytest
 
 from feedwarden import cli
+from feedwarden.sources import landing
 from feedwarden.streaming.jobs import CveDetails
 from tests.support import bag, cve, cve_page, jan, package, page, rows_of, table, write_tables
 
@@ -40,3 +42,20 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
     table(spark, "cve_raw", [cve_page([cve("a")], jan(2))]).write.parquet(str(tmp_path / "in" / "cve_raw"))
     cli.main(["stream", "cve_details", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")])
     assert CveDetails(spark, tmp_path / "out").read().count() == 1
+
+
+def test_searches_and_thresholds_take_plain_values(spark, tmp_path, capsys):
+    found = [cve(name, text=name, score=score) for name, score in (("alpha", 9.0), ("beta", 9.0), ("beta2", 1.0))]
+    folder = write_tables(tmp_path, cve_raw=[cve_page([*found, cve("gamma", score=9.0)], jan(2))])
+    cli.main(["query", "search_cves", "--input", folder, "--set", "keywords=alpha,beta", "--set", "severity=CRITICAL"])
+    assert re.findall(r"given\| *(\w+)", capsys.readouterr().out) == ["alpha", "beta"]
+    cli.main(["query", "check_freshness", "--input", folder, "--set", "max_age_hours=694.5"])
+    assert re.search(r"cve_raw\|.*694.0\| *true", capsys.readouterr().out)
+
+
+def test_a_job_with_a_failed_feed_ends_with_an_error(spark, tmp_path):
+    folder = write_tables(tmp_path / "in")
+    arguments = ["refresh", "--input", folder, "--output", str(tmp_path / "out"), "--as-of", "2024-01-31"]
+    with mock.patch.object(landing, "chosen_pages", side_effect=OSError("unreadable")):
+        with pytest.raises(SystemExit, match="vuln_api_recent feed failed: OSError: unreadable"):
+            cli.main(arguments)
