@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.joins import lookup
-from feedwarden.session import materialize
+from feedwarden.session import iterate
 
 
 def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -41,7 +41,5 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    edges = materialize(edges.distinct(), "edges")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+    edges = iterate(edges.distinct(), lambda current: _small_star(_large_star(current)), _are_stars, "edges")
     return edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()

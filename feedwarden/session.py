@@ -64,13 +64,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so later plans can prune columns and know the true size."""
-    path = scratch_folder(rows.sparkSession, purpose)
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so later plans can prune columns and know the true size."""
+    return _stored_at(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+def iterate(
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool], purpose: str
+) -> DataFrame:
+    """Materialize ``start`` and then one ``step`` after another until done. Only the last pass's files are kept."""
+    spark = start.sparkSession
+    path = scratch_folder(spark, purpose)
+    rows = _stored_at(path, start)
+    while not is_done(rows):
+        superseded, path = path, scratch_folder(spark, purpose)
+        rows = _stored_at(path, step(rows))
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(superseded)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+    return rows
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Handing them over as Arrow spares starting Python workers for them."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
