@@ -1,3 +1,3 @@
 """Supply-chain security analytics on Apache Spark: package registries, CVE feeds and source repositories."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
