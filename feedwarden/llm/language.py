@@ -7,7 +7,7 @@ show how far markup can be trusted and what each suffix, domain and host tends t
 the order of the model's languages.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -90,23 +90,39 @@ def _markup_log_likelihoods(pages: DataFrame, model: TextModel, strength: float)
     return F.slice(F.lit(table.ravel()), (row * size + 1).cast("int"), size)
 
 
+def page_evidence(pages: DataFrame) -> DataFrame:
+    """What ``identify_languages`` needs of each page, from its ``url`` and its whole ``html``."""
+    return pages.select(
+        "page_id",
+        visible_text("html").alias("text"),
+        host_of("url").alias("host"),
+        declared_language("html").alias("declared"),
+    )
+
+
 def identify_languages(
-    pages: DataFrame, model: TextModel, strength: float = 10.0, suffix_languages: Mapping[str, str] = SUFFIX_LANGUAGES
+    pages: DataFrame,
+    model: TextModel,
+    keys: Sequence[str] = ("page_id",),
+    strength: float = 10.0,
+    suffix_languages: Mapping[str, str] = SUFFIX_LANGUAGES,
 ) -> DataFrame:
-    """The most probable language of each page, from its ``url`` and its whole ``html``.
+    """The most probable language of each row, from its whole ``text``, its ``host`` and its ``declared`` language.
 
-    Returns one row per input row: ``page_id``, ``host``, ``declared``, ``text_language`` (by the text alone),
+    Returns one row per input row: its ``keys``, ``host``, ``declared``, ``text_language`` (by the text alone),
     ``language`` and its posterior ``confidence``. The prior is smoothed from the training shares through the address
     suffix and the domain (the last two labels) down to the host; each level counts its parent as ``strength`` pages.
     A page's own vote is left out of its prior, so nothing is counted twice.
 
-    A page with null markup or without letters has no ``text_language`` and no vote, and the other evidence decides. One
-    without a host starts from the training shares. Ties go to the first language in alphabetical order, and a model
+    A text that is null or has no letters gives no ``text_language`` and no vote, and the other evidence decides. A null
+    or empty host starts from the training shares. Ties go to the first language in alphabetical order, and a model
     without languages gives nulls. Repeated rows each vote, and other columns are ignored.
     """
-    by_text = text_log_likelihoods(pages.sparkSession, model, visible_text("html"))
     evidence = pages.select(
-        "page_id", host_of("url").alias("host"), declared_language("html").alias("declared"), by_text.alias("by_text")
+        F.struct(*keys).alias("key"),
+        F.coalesce("host", F.lit("")).alias("host"),
+        "declared",
+        text_log_likelihoods(pages.sparkSession, model, F.col("text")).alias("by_text"),
     )
     has_text = F.array_min("by_text") < 0
     vote = F.when(has_text, F.col("vote")).otherwise(F.array_repeat(F.lit(0.0), len(model.languages)))
@@ -125,7 +141,7 @@ def identify_languages(
         return F.get(F.lit(model.languages).cast("array<string>"), place - 1)
 
     return fused.select(
-        *("page_id", "host", "declared"),
+        *("key.*", "host", "declared"),
         F.when(has_text, likeliest("by_text")).alias("text_language"),
         likeliest("posterior").alias("language"),
         F.array_max("posterior").alias("confidence"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwarden.llm.boosting import Forest
 from feedwarden.llm.decontamination import find_benchmark_overlap, is_contaminated
 from feedwarden.llm.jaccard import similarity_classes
-from feedwarden.llm.language import identify_languages
+from feedwarden.llm.language import identify_languages, page_evidence
 from feedwarden.llm.language_text import fit_text_model
 from feedwarden.llm.lines import remove_boilerplate_lines
 from feedwarden.llm.neighbours import build_index, nearest_neighbours
@@ -20,6 +20,7 @@ from feedwarden.llm.substrings import remove_repeated_substrings
 from feedwarden.llm.tokens import token_pieces
 from feedwarden.llm.urls import ALLOW, BLOCK, Rule, filter_urls
 from feedwarden.llm.web import visible_text
+from feedwarden.operators.joins import union_all
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -39,7 +40,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """Whether a ``doc_id`` is in the quarter whose labels are kept back to judge the quality model."""
+    """Whether a ``doc_id`` is in the quarter whose labels are kept back to judge the models."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
@@ -103,10 +104,17 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
-def page_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's language, with a text model counted from all documents."""
-    model = fit_text_model(read_table(spark, folder, "documents"))
-    return identify_languages(read_table(spark, folder, "pages"), model)
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and every page; each row has one of the two ids.
+
+    The text model learns from all documents that are not held out. A document's source stands for its host, and it
+    declares nothing: its ``lang`` is only ever a label.
+    """
+    documents = read_table(spark, folder, "documents")
+    plain = documents.select("doc_id", "text", F.col("source").alias("host"))
+    texts = union_all([plain, page_evidence(read_table(spark, folder, "pages"))])
+    model = fit_text_model(documents.where(~is_held_out()))
+    return identify_languages(texts, model, keys=["doc_id", "page_id"]).withColumn("held_out", is_held_out())
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,11 @@
+from statistics import mean
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedwarden.llm import queries
-from feedwarden.llm.language import identify_languages
+from feedwarden.llm.language import identify_languages, page_evidence
 from feedwarden.llm.language_text import fit_text_model
 from tests.llm.support import pages, prose, table
 
@@ -15,6 +17,10 @@ def labelled(spark, rows):
     return table(spark, rows, lang=pa.string(), text=pa.string())
 
 
+def identified(spark, rows, model):
+    return identify_languages(page_evidence(pages(spark, rows)).withColumn("vote", F.lit("own")), model).collect()
+
+
 def page(language=None, declared=None, words=40):
     attribute = f" LANG='{declared}'" if declared else ""
     body = prose(1, words, SYLLABLES[language]) if language else "123 &amp;"
@@ -42,7 +48,7 @@ def judged(spark, model):
     }
     rows = [(number, *case) for number, case in enumerate(cases.values())]
     rows += [(None, "http://b.four.net/", page("fr", "fr"))] * 30 + [(100, "http://five.de/", page("fr", "fr"))] * 12
-    found = identify_languages(pages(spark, rows), model).collect()
+    found = identified(spark, rows, model)
     assert len(found) == len(rows)
     return {name: next(row for row in found if row.page_id == number) for number, name in enumerate(cases)}
 
@@ -69,20 +75,14 @@ def test_a_tie_goes_to_the_first_language(judged, case):
 
 
 def test_empty_tables_give_no_rows_or_no_language(spark, model):
-    assert identify_languages(pages(spark, []), model).count() == 0
+    assert identified(spark, [], model) == []
     untrained = fit_text_model(labelled(spark, []))
-    assert identify_languages(pages(spark, [(1, "http://a.de/", page("de"))]), untrained).first()[3:] == (None,) * 3
-
-
-def test_held_out_documents_are_identified_from_their_text_alone(spark, samples):
-    documents = queries.read_table(spark, samples / "sf0.01", "documents")
-    held_out = documents.where(queries.is_held_out())
-    as_pages = held_out.select(F.col("doc_id").alias("page_id"), F.lit("").alias("url"), F.col("text").alias("html"))
-    found = identify_languages(as_pages, fit_text_model(documents.where(~queries.is_held_out())))
-    right = found.join(held_out, found["page_id"] == held_out["doc_id"]).where("language = lang")
-    assert right.count() >= 0.97 * held_out.count()
+    assert identified(spark, [(1, "http://a.de/", page("de"))], untrained)[0][3:] == (None, None, None)
 
 
-def test_the_query_agrees_with_the_sample_pages_markup(spark, samples):
-    found = queries.page_languages(spark, samples / "sf0.001").collect()
-    assert sum(row.language == row.declared for row in found) >= 0.95 * len(found) > 0
+def test_the_query_identifies_held_out_documents_and_all_pages(spark, samples):
+    labels = dict(queries.read_table(spark, samples / "sf0.01", "documents").select("doc_id", "lang").collect())
+    found = queries.text_languages(spark, samples / "sf0.01").collect()
+    assert sorted(row.doc_id for row in found if row.page_id is None) == sorted(labels)
+    assert mean(row.language == labels[row.doc_id] for row in found if row.held_out) >= 0.97
+    assert mean(row.language == row.declared for row in found if row.doc_id is None) >= 0.95
