@@ -68,4 +68,4 @@ def snapshot_results(pages: DataFrame, limits: SnapshotLimits = SnapshotLimits()
     for name in _REQUIRED_COLUMNS:
         share = F.col(f"null_{name}s") / F.greatest(total, F.lit(1))
         results.append(at_most("not_null", name, share, limits.max_null_share, "of the rows are null", f"null_{name}s"))
-    return _measure(pages).select("checked_at", F.inline(F.array(*results)))
+    return _measure(pages).withColumn("result", F.explode(F.array(*results))).select("checked_at", "result.*")
