@@ -3,6 +3,8 @@ import random
 from unittest import mock
 
 from feedwarden.operators import components
+from feedwarden.session import shared_folder
+from feedwarden.sources.folders import folder_names
 from tests import brute_force
 from tests.support import by_key, frame
 
@@ -19,9 +21,11 @@ def test_long_chains_hubs_and_cycles_take_few_passes(spark):
         *((2999, leaf) for leaf in range(2000, 2400)),
         *((chance.randrange(3000, 3400), chance.randrange(3000, 3400)) for _ in range(300)),
     ]
-    with mock.patch.object(components, "materialize", wraps=components.materialize) as passes:
+    before = folder_names(spark, shared_folder(spark))
+    with mock.patch.object(components, "_are_stars", wraps=components._are_stars) as passes:
         assert found(spark, links * 2) == brute_force.components(links)
     assert passes.call_count <= 10
+    assert len(set(folder_names(spark, shared_folder(spark))) - set(before)) == 1
 
 
 def test_loops_and_null_ends_link_nothing(spark):
