@@ -43,8 +43,8 @@ _HASHED_AT_ONCE = 1 << 15
 _SORTED_AT_ONCE = 1 << 16
 # Crowded anchors are told apart by their low bits only, which bounds the table that is broadcast.
 _ANCHOR_SLOTS = 1 << 24
-# So many of an anchor's runs are expected in the sample when it has just filled a group.
-_SAMPLED_PER_GROUP = 256
+# So many of an anchor's runs are in the sample when it fills a group, and with so few it never counts as crowded.
+_SAMPLED_PER_GROUP, _FEWEST_SAMPLED = 256, 32
 
 _RUNS = "anchor long, salted boolean, doc_id long, variant int, start int, bytes binary"
 _VERDICTS = "doc_id long, variant int, start int, end int, undecided binary"
@@ -118,27 +118,25 @@ def _runs(data: np.ndarray, bounds: np.ndarray, sort: SuffixSort) -> tuple[np.nd
 
 
 def _crowded_anchors(texts: DataFrame, sort: SuffixSort) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted slots of anchors that overfill a group, and the groups that each needs, estimated from a sample."""
+    """The sorted slots of the anchors that overfill a group or a task's even share, and the groups that each needs.
 
-    def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A sample of all texts' runs estimates the loads. An error there costs balance, never a match.
+    """
+    chance = min(_SAMPLED_PER_GROUP / sort.group_runs, 1)
+
+    def sampled_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(0)
         for batch in batches:
-            for rows, data, bounds in text_slices(batch["bytes"]):
-                anchors, starts, _ = _runs(data, bounds, sort)
-                chances = batch["chance"][rows].to_numpy()[owners(np.searchsorted(starts, bounds))]
-                yield pa.record_batch({"slot": (anchors % _ANCHOR_SLOTS).astype(np.int32), "runs": 1 / chances})
-
-    # A text long enough to fill a group by itself is always looked at.
-    weight = F.greatest(F.octet_length("bytes") / sort.depth, F.lit(_SAMPLED_PER_GROUP))
-    sample = texts.withColumn("chance", F.least(weight / sort.group_runs, F.lit(1.0)))
-    crowded = (
-        sample.where(F.pmod(F.xxhash64("doc_id"), 1 << 30) < F.col("chance") * (1 << 30))
-        .mapInArrow(slots, "slot int, runs double")
-        .groupBy("slot")
-        .agg(F.ceil(F.sum("runs") / sort.group_runs).cast("int").alias("groups"))
-        .where("groups > 1")
-        .toArrow()
-        .sort_by("slot")
-    )
+            for _, data, bounds in text_slices(batch["bytes"]):
+                anchors, _, _ = _runs(data, bounds, sort)
+                slots = anchors[random.random(len(anchors)) < chance] % _ANCHOR_SLOTS
+                yield pa.record_batch({"slot": slots.astype(np.int32)})
+
+    loads = texts.select("bytes").mapInArrow(sampled_slots, "slot int").groupBy("slot").count()
+    tasks = sort.waves * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = F.greatest(loads.agg(F.sum("count") / tasks).scalar(), F.lit(_FEWEST_SAMPLED))
+    groups = F.ceil(F.col("count") / F.least(even_share, F.lit(chance * sort.group_runs)))
+    crowded = loads.select("slot", groups.cast("int").alias("groups")).where("groups > 1").toArrow().sort_by("slot")
     # The last entry matches no anchor. It ends every search.
     return np.append(crowded["slot"].to_numpy(), _ANCHOR_SLOTS), np.append(crowded["groups"].to_numpy(), 1)
 
