@@ -128,7 +128,9 @@ class TreeIndex:
                     leaves = _first_leaves(walk(query), filed.value, visits, k)
                     yield _probes(query_id, query, leaves, filed.value, cell_rows)
 
-        probes = settle(queries.mapInArrow(route, _PROBES), "probes")
+        # A query is few bytes but a long walk, so its size must not decide how many tasks there are.
+        dealt = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "vec_id")
+        probes = settle(dealt.mapInArrow(route, _PROBES), "probes")
         loads = probes.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks"))
         blocked = lookup(probes, loads, ["cell"]).withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
         tiles = blocked.select(F.col("cell").alias("asked_cell"), F.col("block").alias("asked_block")).distinct()
@@ -159,7 +161,7 @@ class TreeIndex:
 
 
 def build_index(
-    embeddings: DataFrame, leaf_rows: int = 64, branching: int = 8, sample_values: int = 1 << 22, cell_rows: int = 2048
+    embeddings: DataFrame, leaf_rows: int = 64, branching: int = 8, sample_values: int = 1 << 21, cell_rows: int = 2048
 ) -> TreeIndex:
     """Index every usable ``embedding`` in leaves of about ``leaf_rows`` vectors, as far as the sample can resolve.
 
