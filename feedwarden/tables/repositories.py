@@ -175,8 +175,10 @@ def contributors(pages: DataFrame) -> DataFrame:
 def repo_events(pages: DataFrame) -> DataFrame:
     """The ``repo_events`` table: each event as it was first delivered, with its number of deliveries."""
     records = feeds.event_records(pages).dropna(subset="event_id")
-    deliveries = feeds.distinct_records(records, "event_id", "event_type", "actor", "created_at")
     details = ("repo_name", "event_type", "actor", "created_at")
+    # Eight bytes are enough to tell apart the deliveries of one event at one instant.
+    place = F.xxhash64("payload_digest", "source", "list_position")
+    deliveries = records.select("event_id", "fetched_at", *details, place).distinct()
     return (
         deliveries.groupBy("event_id")
         .agg(F.min(F.struct("fetched_at", *details)).alias("first"), F.count("*").alias("deliveries"))
