@@ -1,13 +1,36 @@
 """Small DataFrame and column helpers that several corpus operators share."""
 
 import string
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.session import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session with writes under way: their number, and the setting as it was before the first.
+_writing: dict[SparkSession, tuple[int, str]] = {}
+_writing_lock = threading.Lock()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _writing_lock:
+        writes, before = _writing.get(spark, (0, spark.conf.get(_SHUFFLE_CLEANUP)))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _writing[spark] = writes + 1, before
+    try:
+        yield
+    finally:
+        with _writing_lock:
+            writes, before = _writing.pop(spark)
+            if writes > 1:
+                _writing[spark] = writes - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
@@ -15,13 +38,8 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
 
     Spark otherwise keeps shuffle files until a garbage collection, and the steps of one job pile up on disk.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def utf8(text: Column | str) -> Column:
