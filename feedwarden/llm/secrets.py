@@ -11,7 +11,7 @@ from feedwarden.llm.randomness import length_band, rejection_cutoffs, surprise,
 
 
 class Shape(NamedTuple):
-    """A ``kind`` of secret: the ``group`` that ends each match of ``pattern``, if it has ``min_length`` characters."""
+    """A ``kind`` of secret: each match of ``pattern`` that ends in a ``group``, its value, of ``min_length`` or more."""
 
     kind: str
     pattern: str
@@ -40,8 +40,8 @@ def _matches(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
 
         def step(gap: Column, match: Column) -> Column:
             value = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
-            advance = F.length(gap) + F.length(match)
-            return F.struct(F.lit(number).alias("shape"), advance.alias("advance"), value.alias("value"))
+            sizes = (F.length(gap) + F.length(match)).alias("advance"), F.length(match).alias("matched")
+            return F.struct(F.lit(number).alias("shape"), *sizes, value.alias("value"))
 
         return F.when(F.size(found) > 0, F.zip_with(gaps, found, step)).otherwise(F.array())
 
@@ -64,7 +64,8 @@ def find_secrets(
     is matched leftmost and without overlap, and different kinds may cover the same text. The last kind, ``random``, is
     every run of ``min_token_length`` or more letters, digits and ``+/_-`` that the randomness tests cannot tell from
     random; its span names the ``encoding``. ``dismissal_rate`` is their false-discovery rate, controlled over the
-    distinct tokens of all documents (see ``rejection_cutoffs``).
+    distinct tokens of all documents (see ``rejection_cutoffs``). A span covers its whole match, an assignment's name
+    included; to redact the value alone, cut from ``value_start``.
 
     A null or empty text has no spans. Repeated rows and null ids each keep a row of their own, and other columns are
     ignored. Neither texts nor secrets are shuffled or stored; only lengths, hashes and p-values are.
@@ -75,7 +76,7 @@ def find_secrets(
     tested = with_randomness(_matches(texts, shapes).withColumn("token", F.when(is_token, F.col("value"))))
     matches = settle(
         tested.select(
-            *("row", "doc_id", "turn", "shape", "advance", "encoding", "p_value"),
+            *("row", "doc_id", "turn", "shape", "advance", "matched", "encoding", "p_value"),
             F.length("value").alias("length"),
             F.xxhash64("token").alias("token_hash"),
         ),
@@ -87,11 +88,12 @@ def find_secrets(
     dismissed = F.coalesce(surprise("p_value") >= F.col("cutoff"), F.lit(False))
     long_enough = F.col("length") >= F.get(F.lit([shape.min_length for shape in shapes]), "shape")
     is_secret = F.when(is_token, F.col("p_value").isNotNull() & ~dismissed).otherwise(long_enough)
-    span = F.struct((F.col("end") - F.col("length")).alias("start"), "shape", "end", "encoding")
+    start, value_start = F.col("end") - F.col("matched"), F.col("end") - F.col("length")
+    span = F.struct(start.alias("start"), "shape", "end", value_start.alias("value_start"), "encoding")
     kinds = F.lit([shape.kind for shape in shapes])
 
     def named(own: Column) -> Column:
-        fields = (own[name].alias(name) for name in ("start", "end", "encoding"))
+        fields = (own[name].alias(name) for name in ("start", "end", "value_start", "encoding"))
         return F.struct(kinds[own["shape"]].alias("kind"), *fields)
 
     return (

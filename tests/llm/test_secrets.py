@@ -24,7 +24,7 @@ SHAPES = [
 
 def brute_force(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -57,6 +57,15 @@ def test_known_shapes_match_brute_force_in_odd_rows(spark, tmp_path):
     assert "Python" not in found._jdf.queryExecution().toString()
 
 
+def test_an_assignment_is_spanned_whole_and_says_where_its_value_starts(spark):
+    text = "😀 Token = 'abcdef' and AKIA" + "Q7" * 8
+    spans = find_secrets(documents(spark, [(1, text)])).first().spans
+    assert [(span.kind, text[span.start : span.end], text[span.value_start : span.end]) for span in spans] == [
+        ("assign", "Token = 'abcdef", "abcdef"),
+        ("access", text[-20:], text[-20:]),
+    ]
+
+
 def test_random_keys_are_found_and_long_words_are_not(spark):
     keys = [key(seed, alphabet, 32 + seed) for _, alphabet in ENCODINGS for seed in range(25)]
     words = [prose(seed, 12).replace(" ", "") for seed in range(200)]
