@@ -4,37 +4,15 @@ import json
 from datetime import date
 from decimal import Decimal
 
-import pytest
-
-from feedwarden.queries import all_queries
-from tests.support import bag, cve, cve_page, jan, package, page, response, rows_of, write_tables
+from tests.support import bag, cve, cve_page, issue, jan, package, page, response, review
 
 URL = "https://code.example/octo/kit"
 
 
-@pytest.fixture
-def given(spark, tmp_path):
-    """Writes the tables, and returns a function that runs a query on them."""
-
-    def write(**tables):
-        folder = write_tables(tmp_path / "in", **tables)
-        return lambda name, *columns, **options: rows_of(all_queries()[name](spark, folder, **options), *columns)
-
-    return write
-
-
 def release(notes, published, **fields):
     return {"body": notes, "published_at": published} | fields
 
 
-def issue(number, state="open", labels=(), **fields):
-    return {"id": number, "number": number, "state": state, "labels": [{"name": name} for name in labels]} | fields
-
-
-def review(review_id, package_id, status, at):
-    return review_id, package_id, "kim", status, None, at
-
-
 def test_takeover_signals_and_the_risk_view(given):
     before = [package("sold"), package("edge"), package("early"), package("blank", publisher=None), package("gone")]
     edited = {"description": "todo"}
