@@ -8,6 +8,10 @@
 
 Pairs never become rows. Steps 2 and 3 cut a crowded group into *blocks* and give each two blocks a *tile* of bounded
 size, which returns one row per member.
+
+A large group of near copies is not compared pair by pair at all. Jaccard distance obeys the triangle inequality, so
+all texts within half the allowed distance of one centre are linked to each other. Such a *core* takes one exact
+comparison per text, and steps 2 and 3 skip the pairs within it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.llm.batches import (
@@ -32,14 +36,18 @@ from feedwarden.llm.batches import (
     whole_groups,
 )
 from feedwarden.llm.frames import settle, utf8
-from feedwarden.llm.minhash import Similarity, band_keys, exact_similarities, prune, signatures
+from feedwarden.llm.minhash import Similarity, band_keys, centre_similarities, exact_similarities, prune, signatures
 from feedwarden.operators.components import connected_components
-from feedwarden.operators.joins import lookup
-from feedwarden.operators.selection import best_per_key
+from feedwarden.operators.joins import lookup, sift, union_all
+from feedwarden.operators.selection import best_per_key, top_per_key
 
 BLOCK_NODES = 256
 _BLOCK_BYTES = 2 << 20
+_BLOCKS_PER_TILE = 2
 _PAIRS_AT_ONCE = 1 << 15
+# So many texts vote on a crowd's centre. A poor centre costs time, never a link.
+_FOUNDERS = 5
+_ROUNDING = 1e-12
 # In a tile, members of the lower block pair with those of the higher, or one block's members with each other.
 _LOWER, _BOTH, _HIGHER = range(3)
 
@@ -64,24 +72,31 @@ def _sketch(documents: DataFrame, how: Similarity) -> DataFrame:
     return best_per_key(sketches, ["doc_id"], ["digest"])
 
 
+def _by_tile(members: DataFrame) -> DataFrame:
+    """Bring each ``tile`` together, in order of ``side``. Ranges of tiles even out the load."""
+    return members.repartitionByRange("tile").sortWithinPartitions("tile", "side")
+
+
 def _tiled(members: DataFrame, *group: str) -> DataFrame:
-    """Gather each member, by its ``own`` block and the ``other``, in their tile. Ranges of tiles even out the load."""
+    """Gather each member, by its ``own`` block and the ``other``, in their tile."""
     own, other = F.col("own"), F.col("other")
     tile = F.xxhash64(*group, F.least(own, other), F.greatest(own, other))
     side = F.when(own < other, _LOWER).when(own == other, _BOTH).otherwise(_HIGHER)
-    placed = members.withColumns({"tile": tile, "side": side}).drop("own", "other", *group)
-    return placed.repartitionByRange("tile").sortWithinPartitions("tile", "side")
+    return _by_tile(members.withColumns({"tile": tile, "side": side}).drop("own", "other", *group))
 
 
 def _pairs(members: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the pairs that whole tiles stand for, a bounded number at a time."""
+    """The row numbers of the pairs that whole tiles stand for, but for those within a core; a few at a time."""
     bounds, sides = run_bounds(members["tile"].to_numpy()), members["side"].to_numpy()
     rows, tile_of = np.arange(len(members)), owners(bounds)
     after_lower = bounds[:-1] + np.add.reduceat(sides == _LOWER, bounds[:-1])
     firsts = np.maximum(rows + 1, after_lower[tile_of])
     counts = np.where(sides == _HIGHER, 0, bounds[tile_of + 1] - firsts)
+    cores = members["core"].to_numpy()
     for part in slices(counts, _PAIRS_AT_ONCE):
-        yield np.repeat(rows[part], counts[part]), ranges(firsts[part], counts[part])
+        left, right = np.repeat(rows[part], counts[part]), ranges(firsts[part], counts[part])
+        apart = cores[left] != cores[right]
+        yield left[apart], right[apart]
 
 
 def _sketches_of(members: pa.RecordBatch) -> np.ndarray:
@@ -103,7 +118,7 @@ def _prune_candidates(batches: Iterable[pa.RecordBatch], how: Similarity) -> Ite
             visits.append(np.union1d(left << 32 | block_of[right], right << 32 | block_of[left]))
         rows, visited = np.divmod(np.unique(np.concatenate(visits)), 1 << 32)
         bounds = run_bounds(rows)
-        travellers = members.select(["node", "block"]).take(rows[bounds[:-1]])
+        travellers = members.select(["node", "core", "block"]).take(rows[bounds[:-1]])
         yield travellers.append_column("visits", list_array(blocks[visited], bounds))
 
 
@@ -144,41 +159,97 @@ def _shared_buckets(nodes: DataFrame, how: Similarity) -> DataFrame:
     return lookup(entries, sizes, ["bucket"], "inner")
 
 
-def _text_blocks(buckets: DataFrame, block_nodes: int) -> DataFrame:
-    """Each node's ``block``, a bounded part of its fullest bucket. Similar nodes so share few blocks."""
-    homes = buckets.groupBy("node", "n_bytes").agg(F.max_by("bucket", F.struct("size", "bucket")).alias("home"))
+def _in_blocks(nodes: DataFrame, group: str, block_nodes: int) -> DataFrame:
+    """Add each node's ``block``, a part of its ``group`` that is bounded in nodes and in bytes."""
     needed = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("n_bytes") / _BLOCK_BYTES))
-    cut = lookup(homes, homes.groupBy("home").agg(needed.alias("parts")), ["home"])
-    return cut.select("node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block"))
+    cut = lookup(nodes, nodes.groupBy(group).agg(needed.alias("parts")), [group])
+    return cut.withColumn("block", F.xxhash64(group, F.pmod(F.xxhash64("node"), "parts"))).drop("parts")
 
 
-def _itineraries(nodes: DataFrame, how: Similarity, block_nodes: int) -> DataFrame:
-    """For each node with a surviving candidate: its ``block``, and the blocks that it ``visits``."""
-    buckets = settle(_shared_buckets(nodes, how), "buckets")
-    sketches = nodes.select("node", "signature").join(_text_blocks(buckets, block_nodes), "node")
-    parts = F.ceil(F.col("size") / (2 * block_nodes))
-    members = buckets.join(sketches, "node").select(
-        *("bucket", "band", "node", "block", "signature"),
-        F.pmod(F.xxhash64("node"), parts).alias("own"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
-    )
-    return (
-        _tiled(members, "bucket")
-        .mapInArrow(partial(_prune_candidates, how=how), "node long, block long, visits array<long>")
-        .groupBy("node", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set("visits"))).alias("visits"))
+def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add each node's ``bytes``. Other documents are sifted out before the shuffle."""
+    wanted = sift(documents.select(F.col("doc_id").cast("long").alias("node"), "text"), nodes, ["node"])
+    texts = wanted.select("node", _digest().alias("digest"), utf8("text").alias("bytes"))
+    return nodes.hint("shuffle_hash").join(texts, ["node", "digest"]).dropDuplicates(["node", "digest"])
+
+
+def _crowds(buckets: DataFrame, block_nodes: int) -> DataFrame:
+    """The nodes of overfull buckets. Each joins the ``crowd`` of the node with the widest ``reach`` that it meets."""
+    overfull = buckets.where(F.col("size") > _BLOCKS_PER_TILE * block_nodes)
+    entries = overfull.withColumn("reach", F.sum("size").over(Window.partitionBy("node")))
+    leaders = entries.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("leader"))
+    led = lookup(entries, leaders, ["bucket"]).groupBy("node", "n_bytes", "reach")
+    return _in_blocks(led.agg(F.max("leader")["node"].alias("crowd")), "crowd", block_nodes).drop("n_bytes")
+
+
+def _near_centre(batches: Iterable[pa.RecordBatch], how: Similarity) -> Iterator[pa.RecordBatch]:
+    """The members that are less than half the allowed distance from the centre of their tile's founders."""
+    for members in whole_groups(batches, "tile"):
+        for first, end in pairwise(run_bounds(members["tile"].to_numpy())):
+            tile = members[first:end]
+            is_founder = tile["side"].to_numpy() == _LOWER
+            similarities = centre_similarities(*text_bytes(tile["bytes"]), is_founder, how.shingle_words)
+            is_near = similarities > (1 + how.threshold) / 2 + _ROUNDING
+            yield tile.select(["node", "crowd", "copies"]).filter(is_near & ~is_founder)
+
+
+def _cores(documents: DataFrame, nodes: DataFrame, buckets: DataFrame, how: Similarity, block_nodes: int) -> DataFrame:
+    """Each ``node`` that is in a ``core``, named by its smallest node, and its ``n_links`` to the rest of it."""
+    crowds = settle(_crowds(buckets, block_nodes).join(nodes.select("node", "digest", "copies"), "node"), "crowds")
+    members = settle(_with_texts(crowds, documents), "crowd-texts")
+    founders = top_per_key(members, ["crowd"], [F.desc("reach"), "node"], _FOUNDERS).select("crowd", "bytes")
+    in_every_block = lookup(crowds.select("crowd", "block").distinct(), founders, ["crowd"])
+    sides = union_all([in_every_block.withColumn("side", F.lit(_LOWER)), members.withColumn("side", F.lit(_HIGHER))])
+    tiles = _by_tile(sides.select(F.col("block").alias("tile"), "side", "node", "crowd", "copies", "bytes"))
+    near = settle(tiles.mapInArrow(partial(_near_centre, how=how), "node long, crowd long, copies long"), "cores")
+    totals = near.groupBy("crowd").agg(F.min("node").alias("core"), F.sum("copies").alias("documents"))
+    n_links = F.col("documents") - F.col("copies")
+    return lookup(near, totals, ["crowd"]).select("node", "core", n_links.alias("n_links"))
+
+
+def _text_blocks(buckets: DataFrame, cores: DataFrame, block_nodes: int) -> DataFrame:
+    """Each node's ``block``, a part of its core or else of its fullest bucket. Similar nodes so share few blocks.
+
+    A node outside all cores is given as a ``core`` of its own.
+    """
+    fullest = buckets.groupBy("node", "n_bytes").agg(F.max_by("bucket", F.struct("size", "bucket")).alias("bucket"))
+    homes = fullest.join(cores, "node", "left").withColumn("home", F.coalesce("core", "bucket"))
+    return _in_blocks(homes, "home", block_nodes).select("node", "block", F.coalesce("core", "node").alias("core"))
+
+
+def _meetings(buckets: DataFrame, cores: DataFrame, sketches: DataFrame, block_nodes: int) -> DataFrame:
+    """Each bucket's members, once for every ``other`` part of the bucket that their ``own`` part has to meet.
+
+    The bucket's largest core fills the last parts, which need not meet each other.
+    """
+    per_core = buckets.join(cores, "node").groupBy("bucket", "core").count()
+    largest = per_core.groupBy("bucket").agg(F.max(F.struct("count", "core")).alias("largest"))
+    is_inner, n_inner = F.col("core") == F.col("largest.core"), F.coalesce("largest.count", F.lit(0))
+    outer, inner = (F.ceil(size / (_BLOCKS_PER_TILE * block_nodes)) for size in (F.col("size") - n_inner, n_inner))
+    own = F.when(is_inner, outer + F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer))
+    others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    members = lookup(buckets, largest, ["bucket"]).where(outer > 0).join(sketches, "node")
+    return members.select(
+        "bucket", "band", "node", "core", "block", "signature", own.alias("own"), F.explode(others).alias("other")
     )
 
 
 def _links(documents: DataFrame, nodes: DataFrame, how: Similarity, block_nodes: int) -> DataFrame:
-    """Send each candidate's text to its tiles, and verify its pairs there."""
-    travellers = settle(nodes.join(_itineraries(nodes, how, block_nodes), "node"), "candidates")
-    texts = documents.select(F.col("doc_id").alias("node"), _digest().alias("digest"), utf8("text").alias("bytes"))
-    loaded = travellers.hint("shuffle_hash").join(texts, ["node", "digest"]).dropDuplicates(["node", "digest"])
-    members = loaded.select(
-        "node", "copies", "signature", "bytes", F.col("block").alias("own"), F.explode("visits").alias("other")
+    """Rows of a ``node``, a ``root`` that it is connected to, and a share of its ``n_links``."""
+    buckets = settle(_shared_buckets(nodes, how), "buckets")
+    cores = _cores(documents, nodes, buckets, how, block_nodes)
+    sketches = nodes.select("node", "signature").join(_text_blocks(buckets, cores, block_nodes), "node")
+    itineraries = (
+        _tiled(_meetings(buckets, cores, sketches, block_nodes), "bucket")
+        .mapInArrow(partial(_prune_candidates, how=how), "node long, core long, block long, visits array<long>")
+        .groupBy("node", "core", "block")
+        .agg(F.array_distinct(F.flatten(F.collect_set("visits"))).alias("visits"))
+    )
+    members = _with_texts(settle(nodes.join(itineraries, "node"), "candidates"), documents).select(
+        "node", "core", "copies", "signature", "bytes", F.col("block").alias("own"), F.explode("visits").alias("other")
     )
-    return _tiled(members).mapInArrow(partial(_verify, how=how), "node long, root long, n_links long")
+    verified = _tiled(members).mapInArrow(partial(_verify, how=how), "node long, root long, n_links long")
+    return verified.unionByName(cores.withColumnRenamed("core", "root"))
 
 
 def similarity_classes(
@@ -193,8 +264,8 @@ def similarity_classes(
     A text that is null or has no words is linked to nothing. Rows with a null id take no part. Rows that share an id
     are one document, with the text whose SHA-256 is smallest. Other columns are ignored.
 
-    ``block_nodes`` sizes the tiles and does not change the result. Exact copies cost nothing extra. Counting the links
-    among n different texts that all resemble each other takes time in n squared, spread evenly over the cluster.
+    ``block_nodes`` sizes the tiles and does not change the result. Exact copies cost nothing extra, and a core of
+    near copies takes linear time. Each text outside the core is compared with its whole bucket, spread over tiles.
     """
     sketches = settle(_sketch(documents, how), "sketches")
     alike = [F.first(column).alias(column) for column in ("n_bytes", "signature")]

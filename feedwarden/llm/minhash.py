@@ -97,15 +97,28 @@ def prune(
     return left, right
 
 
-def exact_similarities(
-    data: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray, width: int
-) -> np.ndarray:
-    """The Jaccard similarity of pairs among a few hundred texts, from the words themselves and not from hashes."""
+def _shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle's number, ascending, once for every text that holds it. Words decide the numbers, not hashes."""
     words, n_texts = split_words(data, bounds), len(bounds) - 1
     rows, shingle_bounds = _shingles(words.values.dictionary_encode().indices.to_numpy() + 1, words.bounds, width)
     codes = binary_array(rows, np.arange(len(rows) + 1) * rows.strides[0]).dictionary_encode().indices.to_numpy()
     held = np.sort(codes.astype(np.int64) * n_texts + owners(shingle_bounds))
-    shingles, texts = np.divmod(held[run_bounds(held)[:-1]], n_texts)
+    return np.divmod(held[run_bounds(held)[:-1]], n_texts)
+
+
+def centre_similarities(data: np.ndarray, bounds: np.ndarray, is_founder: np.ndarray, width: int) -> np.ndarray:
+    """The exact Jaccard similarity of texts with words to the set of shingles that most of the founders hold."""
+    shingles, texts = _shingle_sets(data, bounds, width)
+    in_centre = 2 * np.bincount(shingles, is_founder[texts]) > is_founder.sum()
+    common = np.bincount(texts, in_centre[shingles])
+    return common / (np.bincount(texts) + in_centre.sum() - common)
+
+
+def exact_similarities(
+    data: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray, width: int
+) -> np.ndarray:
+    """The exact Jaccard similarity of pairs among a few hundred texts."""
+    (shingles, texts), n_texts = _shingle_sets(data, bounds, width), len(bounds) - 1
     sizes = np.bincount(texts, minlength=n_texts)
 
     holders = np.diff(run_bounds(shingles))

@@ -5,10 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedwarden.llm import queries
+from feedwarden.llm import jaccard, queries
 from feedwarden.llm.batches import text_bytes
 from feedwarden.llm.jaccard import keep_one_per_class, similarity_classes
-from feedwarden.llm.minhash import Similarity, prune, signatures
+from feedwarden.llm.minhash import Similarity, centre_similarities, prune, signatures
 from tests.llm.support import documents, in_order, prose
 
 
@@ -72,6 +72,28 @@ def test_a_crowded_family_and_a_chain_lose_no_link_in_small_tiles(spark):
     assert in_order(similarity_classes(documents(spark, rows), block_nodes=8).collect()) == brute_force(rows)
 
 
+def test_cores_that_touch_keep_the_links_between_them(spark):
+    stems = [numbered(shift, shift + 300) for shift in (0, 26, 52, 1000)]
+    rows = [(number, edited(stems[number % 4], number, 1 + 5 * (number > 150))) for number in range(170)]
+    rows += [(200 + number, rows[number % 3][1]) for number in range(7)]
+    assert in_order(similarity_classes(documents(spark, rows), block_nodes=8).collect()) == brute_force(rows)
+
+
+def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    stored, settle = {}, jaccard.settle
+    monkeypatch.setattr(jaccard, "settle", lambda rows, purpose: stored.setdefault(purpose, settle(rows, purpose)))
+    rows = [(number, edited(numbered(0, 250), number, 2)) for number in range(3000)]
+    found = similarity_classes(documents(spark, rows))
+    assert found.groupBy("class_id", "n_links").count().collect() == [(0, 2999, 3000)]
+    assert stored["candidates"].isEmpty()
+
+
+def test_the_centre_is_what_most_founders_hold():
+    texts = pa.array(["a b c x", "a b c y", "a b z", "a b c", "a q"])
+    is_founder = np.arange(5) < 3
+    assert centre_similarities(*text_bytes(texts), is_founder, 1).tolist() == [0.75, 0.75, 0.5, 1, 0.25]
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     rows = documents(spark, ODD_ROWS)
     kept = keep_one_per_class(rows)
