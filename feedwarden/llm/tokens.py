@@ -8,13 +8,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedwarden.llm.batches import binary_array, bounds_of, list_array, owners, ranges, text_bytes, text_slices
 
-_SLICE_BYTES = 16 << 20
+REMEMBERED_BYTES = 24 << 20
+_SLICE_BYTES = 4 << 20
 _CALL_BYTES = 4096
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -24,15 +26,18 @@ class Encoder:
 
     The usual byte-level BPE never merges a visible ASCII character with a space after it. For such a tokenizer the
     texts are cut there and each distinct word is encoded once, which gives the same ids about four times as fast.
+    The first words met, which include the frequent ones, are kept for later calls, up to ``remembered_bytes``.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES) -> None:
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
+        self._remembered_bytes = remembered_bytes
+        self._remembered = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds among them."""
@@ -42,9 +47,21 @@ class Encoder:
         cuts[bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = binary_array(data, word_bounds).dictionary_encode()
-        per_word = self._encode_words(*text_bytes(words.dictionary)).take(words.indices)
+        per_word = self._ids_of(words.dictionary).take(words.indices)
         return per_word.values.to_numpy(), per_word.offsets.to_numpy()[np.searchsorted(word_bounds, bounds)]
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. Only those that are not remembered go to the tokenizer."""
+        places = pc.index_in(self._remembered["word"], words)
+        known, known_ids = places.drop_null().to_numpy(), self._remembered["ids"].filter(places.is_valid())
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new = pa.table({"word": new_words, "ids": self._encode_words(*text_bytes(new_words))})
+        if len(new) and self._remembered.nbytes + new.nbytes <= self._remembered_bytes:
+            self._remembered = pa.concat_tables([self._remembered, new])
+        ids = pa.concat_arrays([*known_ids.chunks, *new["ids"].chunks])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
     def _encode_whole(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts = (data[first:end].tobytes().decode() for first, end in pairwise(bounds))
         encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)

@@ -56,6 +56,14 @@ def test_the_encoder_gives_the_tokenizers_own_ids(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 4000, 1 << 20])
+def test_the_ids_do_not_depend_on_what_is_remembered(remembered_bytes):
+    encoder, tokenizer = Encoder(definition(), remembered_bytes), Tokenizer.from_str(definition())
+    for text in (prose(0, 150), "", prose(1, 400), prose(0, 150), prose(2, 20), prose(1, 400)):
+        ids, _ = encoder.encode(*text_bytes(pa.array([text])))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_groups_have_equal_cardinality_and_round_up():
     grouped = linear_groups({9: 1, 8: 3, 5: 2}, groups=3)
     assert {size: list(group) for size, group in grouped.items()} == {9: [[9, 1], [8, 1]], 8: [[8, 2]], 5: [[5, 2]]}
