@@ -50,10 +50,14 @@ def quality_model(spark: SparkSession, folder: str) -> Forest:
     return fit_quality_model(read_table(spark, folder, "documents"), labels)
 
 
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    return token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenised pieces with their places in sequences. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    return pack_pieces(token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS)
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,10 +96,9 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in sequences of 1,024 tokens, with a checksum of its ids."""
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer_dir).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    """Where each piece of each document goes in sequences of 1,024 tokens, with a checksum in place of its ids."""
+    pieces = _pieces(read_table(spark, folder, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,3 +116,14 @@ def test_the_query_comes_close_to_the_fewest_possible_sequences(spark, samples):
     expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(rows)]
     assert in_order(row[:5] for row in found) == in_order(expected)
     assert len(sequences_of(found, 1024)) <= 1.005 * sum(row.length for row in found) / 1024
+
+
+def test_the_query_gives_the_checksums_and_places_of_the_packed_ids(spark, tmp_path):
+    rows = documents(spark, [(0, None), (1, ""), *((number, prose(number, 60 * number)) for number in range(2, 20))])
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = queries.packed_pieces(spark, str(tmp_path)).collect()
+    packed = queries.pack_documents(rows).collect()
+    assert in_order((*row[:5], row.offset) for row in listed) == in_order(
+        (*row[:4], zlib.crc32(row.ids), row.offset) for row in packed
+    )
+    assert len(sequences_of(listed, 1024)) == len(sequences_of(packed, 1024))
