@@ -31,7 +31,7 @@ from feedwarden.llm.batches import (
     text_slices,
     true_runs,
 )
-from feedwarden.llm.frames import settle, utf8
+from feedwarden.llm.frames import limit_batches, settle, utf8
 
 WINDOW_WORDS = 13
 SHARD_BYTES = 4 << 20
@@ -155,6 +155,7 @@ def find_benchmark_overlap(
     an item without words hits nothing. An ``item_id`` is listed once; a null one hits words but is not listed. Texts
     of any length are scanned whole. The benchmark is measured, and broadcast about ``shard_bytes`` of text at a time.
     """
+    limit_batches(documents.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("bytes")).distinct()
     shards = max(math.ceil((items.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) / shard_bytes), 1)
     overlap = F.struct(F.lit(0), F.lit(0), F.array(), F.array()).cast(_OVERLAP)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from feedwarden.session import materialize
 
+BATCH_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Per session with writes under way: their number, and the setting as it was before the first.
 _writing: dict[SparkSession, tuple[int, str]] = {}
@@ -42,6 +44,15 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """From now on, hand rows to Python about ``BATCH_BYTES`` at a time, unless the session sets a limit of its own.
+
+    Spark allows 64 MB, and a task holds its batch several times over outside the heap. No row is ever cut.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")

@@ -35,7 +35,7 @@ from feedwarden.llm.batches import (
     text_slices,
     whole_groups,
 )
-from feedwarden.llm.frames import settle, utf8
+from feedwarden.llm.frames import limit_batches, settle, utf8
 from feedwarden.llm.minhash import Similarity, band_keys, centre_similarities, exact_similarities, prune, signatures
 from feedwarden.operators.components import connected_components
 from feedwarden.operators.joins import lookup, sift, union_all
@@ -267,6 +267,7 @@ def similarity_classes(
     ``block_nodes`` sizes the tiles and does not change the result. Exact copies cost nothing extra, and a core of
     near copies takes linear time. Each text outside the core is compared with its whole bucket, spread over tiles.
     """
+    limit_batches(documents.sparkSession)
     sketches = settle(_sketch(documents, how), "sketches")
     alike = [F.first(column).alias(column) for column in ("n_bytes", "signature")]
     texts = sketches.where(F.length("signature") > 0).groupBy("digest")

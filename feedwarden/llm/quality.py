@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.llm.boosting import Boosting, Forest, fit_forest
-from feedwarden.llm.frames import utf8
+from feedwarden.llm.frames import limit_batches, utf8
 from feedwarden.llm.text_statistics import statistics_matrix, text_statistics
 
 MIN_SCORE = 0.7
@@ -23,6 +23,7 @@ def fit_quality_model(
     Null ids, labels other than 0 and 1, and labels without a document are ignored. An id that repeats is one example,
     with its lowest label. Without any example, the model scores every text 0.5.
     """
+    limit_batches(documents.sparkSession)
     chosen = (
         labels.select("doc_id", F.col("quality").cast("double"))
         .where(F.col("quality").isin(0, 1))
@@ -56,4 +57,5 @@ def quality_score(model: Forest, text: Column | str = "text") -> Column:
 
 def keep_good_documents(documents: DataFrame, model: Forest, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, with all their columns and repeats, whose ``text`` scores ``min_score`` or more."""
+    limit_batches(documents.sparkSession)
     return documents.where(quality_score(model) >= min_score)

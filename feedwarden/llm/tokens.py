@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedwarden.llm.batches import binary_array, bounds_of, list_array, owners, ranges, text_bytes, text_slices
+from feedwarden.llm.frames import limit_batches
 
 REMEMBERED_BYTES = 24 << 20
 _SLICE_BYTES = 4 << 20
@@ -127,6 +128,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     A null or empty text is the end id alone. Every row is encoded, also when it is repeated or its id is null, and
     other columns are ignored. ``tokenizer_file`` is read where the job is submitted and is broadcast.
     """
+    limit_batches(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

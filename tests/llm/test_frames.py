@@ -1,7 +1,11 @@
-from feedwarden.llm.frames import settle
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from feedwarden.llm.frames import BATCH_BYTES, limit_batches, settle
 from feedwarden.session import run_concurrently
 
 SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def test_concurrent_writes_leave_the_session_as_it_was(spark):
@@ -9,3 +13,25 @@ def test_concurrent_writes_leave_the_session_as_it_was(spark):
     counts = run_concurrently(spark, lambda rows: settle(spark.range(rows).distinct(), "numbers").count(), range(6))
     assert counts == list(range(6))
     assert spark.conf.get(SETTING) == before
+
+
+def test_python_gets_all_texts_in_small_batches(spark):
+    def batch_size(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    def batch_sizes(batches):
+        return (pa.record_batch({"size": batch_size(batch["text"])}) for batch in batches)
+
+    session = spark.newSession()
+    limit_batches(session)
+    texts = session.range(100, 200, numPartitions=1).selectExpr("repeat(string(id), 50000) AS text")
+    for sizes in (texts.mapInArrow(batch_sizes, "size long"), texts.select(F.arrow_udf(batch_size, "long")("text"))):
+        seen = [size for (size,) in sizes.collect()]
+        assert len(seen) == 100 and max(seen) < BATCH_BYTES + 200_000
+
+
+def test_a_sessions_own_batch_limit_stays(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_LIMIT, "9m")
+    limit_batches(session)
+    assert session.conf.get(BATCH_LIMIT) == "9m"
