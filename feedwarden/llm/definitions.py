@@ -4,13 +4,37 @@ TEXTS_WITHOUT_BOILERPLATE_SQL = r"""
 WITH lines AS (
     SELECT doc_id, source, position, line, trim(line, ' ' || chr(9) || chr(13)) AS trimmed
     FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS own(line, position)
+), pages AS (
+    SELECT row_number() OVER (ORDER BY source, text) AS page, source, text,
+           count(*) OVER (PARTITION BY source) AS site_pages
+    FROM (SELECT DISTINCT source, text FROM documents)
+), held AS (
+    SELECT page, trimmed
+    FROM (SELECT DISTINCT page, source, site_pages, trim(line, ' ' || chr(9) || chr(13)) AS trimmed
+          FROM pages, unnest(string_split(text, chr(10))) AS own(line))
+    WHERE trimmed <> ''
+    WINDOW holders AS (PARTITION BY source, trimmed)
+    QUALIFY count(*) OVER holders >= 5 AND count(*) OVER holders / site_pages > 0.02
+), shingles AS (
+    SELECT page, source, unnest(list_distinct(
+        [coalesce(array_to_string(words[i : i + 4], ' '), '') FOR i IN range(1, greatest(len(words) - 4, 1) + 1)]
+    )) AS shingle
+    FROM (SELECT page, source, regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^ \t-\r]+') AS words
+          FROM pages WHERE page IN (SELECT page FROM held))
+), near_copies AS (
+    SELECT page, list_sort(list(texts))[count(*) // 5 + 1] AS copies
+    FROM (SELECT page, count(*) OVER (PARTITION BY source, shingle) AS texts FROM shingles)
+    GROUP BY page
+), weighed AS (
+    SELECT page, source, 1 / coalesce(copies, 1) AS weight,
+           round(sum(1 / coalesce(copies, 1)) OVER (PARTITION BY source), 6) AS site_weight
+    FROM pages LEFT JOIN near_copies USING (page)
 ), boilerplate AS (
     SELECT source, trimmed
-    FROM lines AS own
-    WHERE trimmed <> ''
+    FROM held JOIN weighed USING (page)
     GROUP BY source, trimmed
-    HAVING count(DISTINCT doc_id) >= 5
-       AND count(DISTINCT doc_id) / (SELECT count(*) FROM documents WHERE source IS NOT DISTINCT FROM own.source) > 0.02
+    HAVING round(sum(weight), 6) >= 5 AND round(sum(weight), 6) / max(site_weight) > 0.02
 )
 SELECT d.doc_id, d.source, count(l.line) AS n_lines, count(b.trimmed) AS n_lines_removed,
        CASE WHEN count(l.line) > 0

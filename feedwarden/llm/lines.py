@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.llm.frames import settle
-from feedwarden.operators.joins import lookup
+from feedwarden.llm.frames import lower_ascii, settle
+from feedwarden.operators.joins import lookup, sift
 
 _PAGE = ["id_hash", "content_hash"]
+_SHINGLE_WORDS = 5
+# At a similarity of 0.8, at most one in so many of a near copy's shingles is not in the original.
+_EDITED_ONE_IN = 5
 
 
 def _line_key(line: Column) -> Column:
@@ -24,20 +27,66 @@ def _without(items: Column, positions: Column) -> Column:
     return F.transform(F.array(items), kept)[0]
 
 
-def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Each ``site`` and ``line`` that is boilerplate. Both counts are summed in every task before the shuffle."""
-    site_totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
+def _shingles(text: Column, site: Column) -> Column:
+    """The distinct hashes of a text's runs of five words, different in each site. A shorter text is one run."""
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - _SHINGLE_WORDS, F.lit(0)))
+        return F.transform(starts, lambda at: F.xxhash64(site, *(F.get(words, at + n) for n in range(_SHINGLE_WORDS))))
+
+    words = F.array_remove(F.split(lower_ascii(text), r"[ \t-\r]+"), "")
+    return F.array_distinct(F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), runs)[0])
+
+
+def _copies(texts: DataFrame) -> DataFrame:
+    """Per ``content_hash``, its ``copies``: the most texts that four fifths of its shingles are each found in.
+
+    A text with more than a fifth of its own has a null or no row.
+    """
+    shingled = texts.select("content_hash", _shingles(F.col("text"), F.col("site")).alias("shingles"))
+    sized = settle(shingled, "shingles").withColumn("size", F.size("shingles"))
+    uses = sized.select("content_hash", "size", F.explode("shingles").alias("shingle"))
+    shared = settle(uses.groupBy("shingle").count().where(F.col("count") > 1), "shared")
+    unedited = F.col("size") - F.floor(F.col("size") / _EDITED_ONE_IN).cast("int")
+    return (
+        lookup(sift(uses, shared, ["shingle"]), shared, ["shingle"], "inner")
+        .groupBy("content_hash", "size")
+        .agg(F.sort_array(F.collect_list("count"), asc=False).alias("counts"))
+        .select("content_hash", F.get("counts", unedited - 1).alias("copies"))
+    )
+
+
+def _frequent(pages: DataFrame, weight: Column, max_ratio: float, min_pages: int) -> DataFrame:
+    """Each ``site`` and ``line`` whose pages weigh enough. Both totals are summed in every task before the shuffle."""
+    # Rounded, so that the order in which fractions are added does not matter.
+    total = F.round(F.sum("weight"), 6)
+    pages = pages.withColumn("weight", weight)
+    site_totals = pages.groupBy("site").agg(total.alias("site_pages"))
     line_totals = (
-        pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
+        pages.select("site", "weight", F.explode("lines").alias("line"))
         .where(F.col("line") != _line_key(F.lit("")))
         .groupBy("site", "line")
-        .agg(F.count("*").alias("line_pages"))
+        .agg(total.alias("line_pages"))
         .where(F.col("line_pages") >= min_pages)
     )
     frequent = F.col("line_pages") / F.col("site_pages") > max_ratio
     return lookup(line_totals, site_totals, ["site"], "left_semi", where=frequent).select("site", "line")
 
 
+def _boilerplate(pages: DataFrame, texts: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Each ``site`` and ``line`` that is frequent among distinct texts, and still so when near copies share a count."""
+    distinct = pages.select("content_hash", "site", F.array_distinct("lines").alias("lines")).distinct()
+    distinct = settle(distinct, "pages")
+    candidates = settle(_frequent(distinct, F.lit(1), max_ratio, min_pages), "candidates")
+    held = distinct.select("content_hash", "site", F.explode("lines").alias("line"))
+    held = lookup(held, candidates, ["site", "line"], "left_semi")
+    holders = settle(held.groupBy("content_hash").agg(F.collect_list("line").alias("lines")), "holders")
+    compared = sift(texts, holders, ["content_hash"]).dropDuplicates(["content_hash"])
+    copies = _copies(compared.join(holders, "content_hash", "left_semi"))
+    weighed = distinct.drop("lines").join(holders, "content_hash", "left").join(copies, "content_hash", "left")
+    return settle(_frequent(weighed, 1 / F.coalesce("copies", F.lit(1)), max_ratio, min_pages), "boilerplate")
+
+
 def remove_boilerplate_lines(
     documents: DataFrame, site: Column | str = "source", max_ratio: float = 0.02, min_pages: int = 5
 ) -> DataFrame:
@@ -47,11 +96,16 @@ def remove_boilerplate_lines(
     or a small site would lose everything. Lines end at line feeds and are compared, by a 64-bit hash, without the
     spaces, tabs and carriage returns around them. A line counts once per page, and blank lines always stay.
 
+    Copies of a text do not make its lines boilerplate. Equal texts of a site are one page. Among the texts that hold a
+    frequent line, one that has four fifths of its five-word shingles in n of them is a near copy and counts 1/n, so its
+    group is about one page. The line goes only if it is frequent by this count too, and then from every row.
+
     Returns every row with all its columns, the shortened ``text``, ``n_lines`` (before) and ``n_lines_removed``, which
-    replace columns of those names. Every row is a page, also when it is repeated or its ``doc_id`` is null. Null sites
-    are one site. A null text stays null and has no lines; a page of nothing but boilerplate becomes empty.
+    replace columns of those names. Repeated rows and null ids keep their rows, and null sites are one site. A null
+    text stays null and has no lines; a page of nothing but boilerplate becomes empty.
 
-    Counting moves hashes only. The texts are shuffled once, by a hash of id and content, so never by site.
+    Counting moves hashes only. The texts are shuffled once, by a hash of id and content, and those with a frequent line
+    once more, by content, so never by site.
     """
     keyed = documents.select(
         F.struct("*").alias("row"),
@@ -62,8 +116,9 @@ def remove_boilerplate_lines(
     lines = F.split("row.text", "\n")
     pages = settle(keyed.select(*_PAGE, "site", F.transform(lines, _line_key).alias("lines")), "lines")
     placed = pages.select(*_PAGE, "site", F.posexplode("lines").alias("position", "line"))
+    boilerplate = _boilerplate(pages, keyed.select("content_hash", "site", "row.text"), max_ratio, min_pages)
     dropped = (
-        lookup(placed, _boilerplate(pages, max_ratio, min_pages), ["site", "line"], "left_semi")
+        lookup(placed, boilerplate, ["site", "line"], "left_semi")
         .groupBy(*_PAGE)
         .agg(F.collect_set("position").alias("dropped"))
     )

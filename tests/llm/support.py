@@ -15,6 +15,13 @@ def prose(seed, words, syllables=("ta", "ne", "ri", "so", "mu", "lak", "ven", "d
     return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
 
 
+def near_copy(text, number):
+    """The text with one word edited, differently for each number."""
+    words = text.split(" ")
+    words[7 * number % len(words)] += f"x{number}"
+    return " ".join(words)
+
+
 def table(spark, rows, **types):
     """A DataFrame of tuples, in two partitions."""
     columns = {name: pa.array([row[number] for row in rows], kind) for number, (name, kind) in enumerate(types.items())}

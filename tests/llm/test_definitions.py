@@ -1,8 +1,9 @@
 import duckdb
+import pyarrow as pa
 import pytest
 
 from feedwarden.llm import definitions, queries
-from tests.llm.support import in_order
+from tests.llm.support import in_order, near_copy, prose, table
 
 
 @pytest.mark.parametrize(
@@ -19,3 +20,15 @@ def test_a_query_equals_its_sql(spark, samples, query, sql):
     found, expected = query(spark, folder), engine.sql(sql)
     assert found.columns == expected.columns
     assert in_order(found.collect()) == in_order(expected.fetchall())
+
+
+def test_the_sql_for_lines_counts_copies_as_the_query_does(spark, tmp_path):
+    original = f"{prose(100, 60)}\n{prose(101, 60)}"
+    bodies = [original] * 10 + [near_copy(original, number) for number in range(20)]
+    texts = [f"menu\n{body}" for body in bodies + [prose(seed, seed) for seed in range(10)]] + [None, ""]
+    rows = [(number, None, text) for number, text in enumerate(texts)]
+    documents = table(spark, rows, doc_id=pa.int64(), source=pa.string(), text=pa.string())
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    engine = duckdb.connect().register("documents", documents.toArrow())
+    expected = engine.sql(definitions.TEXTS_WITHOUT_BOILERPLATE_SQL).fetchall()
+    assert in_order(queries.texts_without_boilerplate(spark, tmp_path).collect()) == in_order(expected)

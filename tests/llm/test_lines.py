@@ -2,7 +2,7 @@ import pyarrow as pa
 
 from feedwarden.llm.lines import remove_boilerplate_lines
 from feedwarden.llm.web import host_of
-from tests.llm.support import in_order, table, with_clashes
+from tests.llm.support import in_order, prose, table, with_clashes
 
 
 def sited(spark, rows):
@@ -38,5 +38,19 @@ def test_the_site_can_be_an_expression_and_no_python_runs(spark):
     assert "Python" not in cleaned._jdf.queryExecution().toString()
 
 
+def test_copies_count_as_one_page_in_both_totals(spark):
+    bodies = [("exact", prose(0, 40))] * 300 + [("exact", prose(seed, 40)) for seed in range(1, 5)]
+    bodies += [("near", f"{prose(seed, 40)}\nvisit {seed}.{visit}") for seed in range(5) for visit in range(60)]
+    rows = sited(spark, [(number, site, f"menu\n{body}") for number, (site, body) in enumerate(bodies)])
+    cleaned = remove_boilerplate_lines(rows).collect()
+    assert {row.doc_id: (row.source, row.text) for row in cleaned} == dict(enumerate(bodies))
+
+
+def test_a_long_template_also_goes_from_pages_with_little_else(spark):
+    bodies = [prose(seed, 100 if seed < 5 else 6) for seed in range(40)]
+    rows = sited(spark, [(number, "site", f"{prose(-100, 200)}\n{body}") for number, body in enumerate(bodies)])
+    assert {row.doc_id: row.text for row in remove_boilerplate_lines(rows).collect()} == dict(enumerate(bodies))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_boilerplate_lines(sited(spark, [])).count() == 0

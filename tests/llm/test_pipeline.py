@@ -4,7 +4,7 @@ import pytest
 import corpus_pipeline
 from feedwarden.llm.frames import settle
 from feedwarden.llm.queries import read_table
-from tests.llm.support import prose, table, with_clashes
+from tests.llm.support import near_copy, prose, table, with_clashes
 
 CLEAN, JUNK = range(60), range(100, 140)
 COPY, NEAR_COPY, LEAKED, LONG, ONLY_FOOTER = range(200, 205)
@@ -64,5 +64,18 @@ def test_documents_keep_their_columns_and_a_true_length(stages):
     assert all(row.n_chars == len(row.text) for row in last if row.text)
 
 
+@pytest.mark.parametrize("edited, lines", [(False, 4), (True, 2), (True, 12)])
+def test_one_whole_text_stays_of_copies_that_hold_a_third_of_the_rows(spark, tmp_path, edited, lines):
+    original = "\n".join(prose(500 + line, 180 // lines) for line in range(lines))
+    kept = {doc_id: prose(doc_id, 120) for doc_id in CLEAN} | {1000: original}
+    copies = {1000 + number: near_copy(original, number) if edited else original for number in range(1, 30)}
+    rows = [(doc_id, text + FOOTER, "site") for doc_id, text in (kept | copies).items()]
+    folder = write_tables(spark, tmp_path, rows)
+    docs = read_table(spark, folder, "documents")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = settle(stage(spark, docs, folder), name)
+    assert {row.doc_id: row.text for row in docs.collect()} == kept
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).count() == 0
