@@ -16,7 +16,6 @@ GROUPS = 512
 
 # The programme counts as solved when no configuration could save this share of the sequences.
 _GAP = 1e-4
-_MAX_PRICINGS = 50
 
 
 class Pattern(NamedTuple):
@@ -77,7 +76,8 @@ def _greedy_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int
 def optimal_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of pieces per size, and how often, fractionally, to use each so as to meet ``demands`` with the fewest.
 
-    This is the revised simplex method from a greedy start. Every basis on the way meets the demands.
+    This is the revised simplex method from a greedy start. Every basis on the way meets the demands. It runs until
+    the total is provably within one part in 10,000 of the fewest.
     """
     basis, inverse = np.eye(len(sizes)), np.eye(len(sizes))
 
@@ -97,13 +97,16 @@ def optimal_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int
     for used_up, configuration in _greedy_configurations(sizes, nudged, capacity):
         exchange(used_up, configuration)
     fewest = max((nudged * sizes).sum() / capacity, nudged[2 * sizes > capacity].sum())
-    for _ in range(_MAX_PRICINGS):
+    improved = True
+    while improved:
         uses, prices = in_basis(nudged), inverse.sum(axis=1)
         offers = _dearest_configurations(sizes, prices, capacity)
         worth = (offers * prices).sum(axis=1)
         fewest = max(fewest, uses.sum() / worth.max())
         if uses.sum() <= (1 + _GAP) * fewest:
             break
+        # With the gap open the dearest offer always enters, unless the gap is open by a rounding error only.
+        improved = False
         for offer in offers[np.argsort(-worth, kind="stable")]:
             replaced = in_basis(offer)
             if replaced.sum() > 1 + _GAP:
@@ -112,6 +115,7 @@ def optimal_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int
                 exchange(leaving, offer)
                 uses -= limits[leaving] * replaced
                 uses[leaving] = limits[leaving]
+                improved = True
     return basis.astype(int), in_basis(demands)
 
 

@@ -88,6 +88,12 @@ def test_the_configurations_reach_an_optimum_that_best_fit_misses():
     assert sum(pattern.sequences for pattern in plan_packing(counts, 100, groups=5, small_share=0.1)) == 900
 
 
+def test_the_configurations_reach_an_optimum_that_takes_many_pricings():
+    counts = dict.fromkeys(range(257, 400), 1000)
+    fewest = sum(counts.values()) / 3
+    assert sum(pattern.sequences for pattern in plan_packing(counts, 1024)) <= 1.0001 * fewest
+
+
 def test_odd_rows_make_the_round_trip(spark):
     rows = [(1, None), (2, ""), (3, " a" * 1023), (4, " a" * 1024), (5, prose(0, 50_000))]
     rows += [(6, "x"), (6, "x"), (None, "é")]
