@@ -52,6 +52,28 @@ def _matches(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     return listed.select("row", "doc_id", "turn", "match.*")
 
 
+def _parts(matches: DataFrame, is_token: Column, min_length: int) -> DataFrame:
+    """Each match as ``cut`` 0 and, of a token that no encoding spells, the long parts between ``+/`` or between ``-_``.
+
+    Within a match and a cut, the running sum of ``step`` is the part's end, counted from the start of the match.
+    """
+
+    def part(cut: int, step: Column, value: Column) -> Column:
+        return F.struct(F.lit(cut).alias("cut"), step.alias("step"), value.alias("value"))
+
+    def spelled_with(cut: int, symbols: str) -> Column:
+        pattern = f"[A-Za-z0-9{symbols}]{{{min_length},}}"
+        found = F.regexp_extract_all("value", F.lit(pattern), 0)
+        gaps = F.slice(F.split("value", pattern), 1, F.size(found))
+        return F.zip_with(gaps, found, lambda gap, value: part(cut, F.length(gap) + F.length(value), value))
+
+    whole = F.array(part(0, F.col("matched"), F.col("value")))
+    is_mixed = is_token & F.col("value").rlike("[+/]") & F.col("value").rlike("[_-]")
+    parts = F.when(is_mixed, F.concat(whole, spelled_with(1, "_-"), spelled_with(2, "+/"))).otherwise(whole)
+    listed = matches.select("*", F.posexplode(parts).alias("part_turn", "part")).drop("value")
+    return listed.select("*", "part.*").drop("part")
+
+
 def find_secrets(
     documents: DataFrame,
     shapes: Sequence[Shape] = KNOWN_SHAPES,
@@ -67,16 +89,22 @@ def find_secrets(
     distinct tokens of all documents (see ``rejection_cutoffs``). A span covers its whole match, an assignment's name
     included; to redact the value alone, cut from ``value_start``.
 
+    No encoding has both one of ``+/`` and one of ``-_``. Such a run is split at the first pair and, separately, at the
+    second, and every part that is long enough is tested. Random parts may overlap, but one inside another is left out.
+
     A null or empty text has no spans. Repeated rows and null ids each keep a row of their own, and other columns are
     ignored. Neither texts nor secrets are shuffled or stored; only lengths, hashes and p-values are.
     """
-    shapes = [*shapes, Shape(RANDOM_KIND, f"[A-Za-z0-9+/_-]{{{max(min_token_length, 2)},}}")]
+    min_token_length = max(min_token_length, 2)
+    shapes = [*shapes, Shape(RANDOM_KIND, f"[A-Za-z0-9+/_-]{{{min_token_length},}}")]
     is_token = F.col("shape") == len(shapes) - 1
     texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    tested = with_randomness(_matches(texts, shapes).withColumn("token", F.when(is_token, F.col("value"))))
+    parts = _parts(_matches(texts, shapes), is_token, min_token_length)
+    tested = with_randomness(parts.withColumn("token", F.when(is_token, F.col("value"))))
     matches = settle(
         tested.select(
-            *("row", "doc_id", "turn", "shape", "advance", "matched", "encoding", "p_value"),
+            *("row", "doc_id", "turn", "shape", "advance", "matched"),
+            *("cut", "part_turn", "step", "encoding", "p_value"),
             F.length("value").alias("length"),
             F.xxhash64("token").alias("token_hash"),
         ),
@@ -88,7 +116,13 @@ def find_secrets(
     dismissed = F.coalesce(surprise("p_value") >= F.col("cutoff"), F.lit(False))
     long_enough = F.col("length") >= F.get(F.lit([shape.min_length for shape in shapes]), "shape")
     is_secret = F.when(is_token, F.col("p_value").isNotNull() & ~dismissed).otherwise(long_enough)
-    start, value_start = F.col("end") - F.col("matched"), F.col("end") - F.col("length")
+    of_shape = Window.partitionBy("row", "shape")
+    match_end = F.sum(F.when(F.col("cut") == 0, F.col("advance"))).over(of_shape.orderBy("turn"))
+    within_match = F.sum("step").over(Window.partitionBy("row", "turn", "cut").orderBy("part_turn"))
+    value_start = F.col("end") - F.col("length")
+    start = F.when(is_token, value_start).otherwise(F.col("end") - F.col("matched"))
+    earlier = of_shape.orderBy(start, F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    is_inside = F.coalesce(F.max(F.when(is_secret, F.col("end"))).over(earlier) >= F.col("end"), F.lit(False))
     span = F.struct(start.alias("start"), "shape", "end", value_start.alias("value_start"), "encoding")
     kinds = F.lit([shape.kind for shape in shapes])
 
@@ -98,9 +132,10 @@ def find_secrets(
 
     return (
         matches.repartition("row")
-        .withColumn("end", F.sum("advance").over(Window.partitionBy("row", "shape").orderBy("turn")))
+        .withColumn("end", match_end - F.col("matched") + within_match)
         .join(cutoffs, length_band("length") == F.col("band"), "left")
+        .withColumn("span", F.when(is_secret & ~is_inside, span))
         .groupBy("row", "doc_id")
-        .agg(F.sort_array(F.collect_list(F.when(is_secret, span))).alias("spans"))
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
         .select("doc_id", F.transform("spans", named).alias("spans"))
     )

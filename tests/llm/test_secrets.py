@@ -77,6 +77,22 @@ def test_random_keys_are_found_and_long_words_are_not(spark):
     assert all((span.start, span.end) == (2, 2 + len(keys[number])) for number, span in found.items())
 
 
+def test_keys_are_found_in_runs_that_no_encoding_spells(spark):
+    # The keys are made up for the test.
+    halves = [key(seed, string.ascii_letters + string.digits, length) for seed, length in enumerate((8, 30, 30, 8))]
+    url_key, plain_key = "-".join(halves[:2]), "/".join(halves[2:])
+    cases = [
+        (f"😀 https://files.example/v1/{url_key}/raw", [(url_key, "base64url"), (f"{halves[1]}/raw", "base64")]),
+        (f"key_{halves[3]}/{halves[2]}", [(f"{halves[3]}/{halves[2]}", "base64")]),
+        (f"a/b-c/d-e/f-g/h-i/j-k/l v1/{url_key} {plain_key}", [(url_key, "base64url"), (plain_key, "base64")]),
+        ("usr/local/share/documentation/getting-started-with-the-installation", []),
+    ]
+    rows = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    found = dict(find_secrets(rows).collect())
+    for number, (text, keys) in enumerate(cases):
+        assert [(text[span.start : span.end], span.encoding) for span in found[number]] == keys
+
+
 def test_each_test_notices_its_own_kind_of_order(spark):
     tokens = ["a1a1a1a1a1a1a1a1a1a1", "0123456789abcdef" * 4, "0f1e2d3c4b5a6978" * 4, "a+b-c", None]
     rows = with_randomness(table(spark, [(token,) for token in tokens], token=pa.string())).collect()
