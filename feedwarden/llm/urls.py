@@ -14,8 +14,17 @@ from feedwarden.operators.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that mark a host as advertising, gambling, pharmacy spam, pornography or piracy.
-BLOCKED_WORDS = ("ads", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "viagra", "warez", "xxx")
+# Words that mark a host as one of a blocked category.
+_CATEGORY_WORDS = {
+    "advertising": "adclick adnetwork ads adserver adtech adverts adware clickbait popunder popups",
+    "gambling": "baccarat bets betting blackjack bookie bookmaker casino casinos gamble gambling jackpot lottery lotto "
+    "poker roulette slots sportsbook wagering",
+    "pharmacy spam": "kamagra levitra oxycodone phentermine pills sildenafil steroids tadalafil tramadol viagra xanax",
+    "pornography": "adult bdsm camgirls erotic erotica escort escorts fetish hentai nsfw nudes porn porno sexcam xxx",
+    "piracy": "camrip crackz dvdrip keygen nulled pirated serialz torrent torrents warez",
+    "spam and fraud": "backlinks carding counterfeit linkfarm malware payday phishing ponzi scams spam spyware",
+}
+BLOCKED_WORDS = tuple(word for words in _CATEGORY_WORDS.values() for word in words.split())
 
 # Each class borrows this share of its word probabilities from both classes together. Adding one to every count
 # instead would make any rare word look like evidence for the smaller class.
@@ -50,36 +59,60 @@ def _with_host_words(vocabulary: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def _words(addresses: DataFrame, vocabulary: DataFrame, known_words: Sequence[str]) -> DataFrame:
-    """Per ``address`` with letters, its ``host_words`` (the last label apart) and ``path_words``, in order."""
+    """Per ``address`` with letters, its ``host``, ``host_words`` (the last label apart) and ``path_words``."""
     host, path = F.regexp_replace("host", r"\.[^.]*+\z", ""), lower_ascii(F.col("path"))
     host_names, path_names = (F.regexp_extract_all(part, F.lit(NAME_PATTERN), 0) for part in (host, path))
     names = addresses.select(
-        "address", F.size(host_names).alias("host_names"), F.concat(host_names, path_names).alias("names")
-    ).select("address", "host_names", F.posexplode("names").alias("turn", "name"))
+        "address", "host", F.size(host_names).alias("host_names"), F.concat(host_names, path_names).alias("names")
+    ).select("address", "host", "host_names", F.posexplode("names").alias("turn", "name"))
     segmented = lookup(names, segment_names(names, vocabulary, known_words), ["name"])
 
     def in_order(wanted: Column) -> Column:
         return F.flatten(F.sort_array(F.collect_list(F.when(wanted, F.struct("turn", "words"))))["words"])
 
     in_host = F.col("turn") < F.col("host_names")
-    return segmented.groupBy("address").agg(
+    return segmented.groupBy("address", "host").agg(
         in_order(in_host).alias("host_words"), in_order(~in_host).alias("path_words")
     )
 
 
 def block_log_odds(examples: DataFrame) -> DataFrame:
-    """Fit multinomial naive Bayes to ``words`` and ``blocked``, and give each ``address`` its ``log_odds``."""
-    sizes = dict(examples.groupBy("blocked").count().collect())
-    totals = dict(examples.groupBy("blocked").agg(F.sum(F.size("words"))).collect())
-    uses = examples.select("address", "blocked", F.explode("words").alias("word"))
+    """Fit multinomial naive Bayes to ``words`` and ``blocked``, and give each ``address`` its ``log_odds``.
+
+    An example whose ``blocked`` is null is scored but not learnt from. A word that is known only from allowed examples
+    of one ``site`` is no evidence, so that no site vouches for itself. The prior counts each ``host`` once.
+    """
+    classes = examples.dropna(subset="blocked").groupBy("blocked")
+    sizes = dict(classes.agg(F.count_distinct("host")).collect())
+    totals = dict(classes.agg(F.sum(F.size("words"))).collect())
+    uses = examples.select("address", "site", "blocked", F.explode("words").alias("word"))
 
     def likelihood(blocked: bool) -> Column:
         own = F.count_if(F.col("blocked") == blocked) / totals.get(blocked, 1)
         return (1 - _BORROWED) * own + _BORROWED * F.count("*") / max(sum(totals.values()), 1)
 
-    weights = uses.groupBy("word").agg(F.log(likelihood(True) / likelihood(False)).alias("weight"))
+    is_evidence = F.bool_or("blocked") | (F.min("site") != F.max("site"))
+    weight = F.when(is_evidence, F.log(likelihood(True) / likelihood(False)))
+    weights = uses.dropna(subset="blocked").groupBy("word").agg(weight.alias("weight"))
     prior = math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1))
-    return lookup(uses, weights, ["word"]).groupBy("address").agg((prior + F.sum("weight")).alias("log_odds"))
+    log_odds = prior + F.coalesce(F.sum("weight"), F.lit(0.0))
+    return lookup(uses, weights, ["word"]).groupBy("address").agg(log_odds.alias("log_odds"))
+
+
+def _examples(words: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
+    """Label addresses from blocked seeds alone, by the two steps of learning from positive and unlabelled examples.
+
+    A first fit sets the seeded addresses against all others. Of those others, only the ones that it finds unlike the
+    seeded become allowed examples; the rest keep a null label.
+    """
+    seeded = words.select(
+        *("address", "host"),
+        F.xxhash64("host_words").alias("site"),
+        F.concat("host_words", "path_words").alias("words"),
+        F.exists("host_words", lambda word: word.isin(list(blocked_words))).alias("blocked"),
+    )
+    label = F.when(F.col("blocked") | (F.col("log_odds") <= 0), F.col("blocked"))
+    return seeded.join(block_log_odds(seeded), "address").withColumn("blocked", label).drop("log_odds")
 
 
 def filter_urls(
@@ -89,7 +122,8 @@ def filter_urls(
 
     Hosts and paths are segmented with ``vocabulary`` (see ``segmentation.count_words``). The classifier needs no
     labels: it learns from all distinct addresses, taking those whose host has one of ``blocked_words`` as blocked,
-    and so also picks up the words that keep them company.
+    and so also picks up the words that keep them company. The others are unlabelled, and are learnt as allowed only if
+    they do not resemble the blocked ones. A bad host that shares no word with those cannot be recognised.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (host and path of the longest that fits, or null), ``verdict``,
     ``block_probability``, ``host_words`` and ``path_words``. A url that is null or lacks ``://`` has an empty host and
@@ -101,12 +135,8 @@ def filter_urls(
     addresses = settle(located.select("address", "host", "path").distinct(), "addresses")
     vocabulary = settle(_with_host_words(vocabulary, addresses), "vocabulary")
     words = settle(_words(addresses, vocabulary, blocked_words), "words")
-    examples = words.select(
-        "address",
-        F.concat("host_words", "path_words").alias("words"),
-        F.exists("host_words", lambda word: word.isin(list(blocked_words))).alias("blocked"),
-    )
-    scored = lookup(located, words.join(block_log_odds(examples), "address"), ["address"])
+    examples = settle(_examples(words, blocked_words), "examples")
+    scored = lookup(located, words.drop("host").join(block_log_odds(examples), "address"), ["address"])
     return scored.withColumn("rule", _fitting_rule(rules)).select(
         *("page_id", "host", "path"),
         F.col("rule.name").alias("rule"),

@@ -76,6 +76,22 @@ def test_the_classifier_finds_joined_words_and_their_companions(spark):
     assert all(judged[host].verdict == ("block" if "lucky" in host else "allow") for host in hosts)
 
 
+def test_each_blocked_category_is_known_by_more_than_its_commonest_word(spark):
+    bad = ["adserver", "roulette", "tramadol", "hentai", "keygen", "phishing"]
+    hosts = bad + [f"gardennews{number}" for number in range(20)] + ["specialist", "sussex"]
+    rows = [(number, f"http://{host}.example/", None) for number, host in enumerate(hosts)]
+    judged = filter_urls(pages(spark, rows), vocabulary(spark)).collect()
+    assert {hosts[row.page_id] for row in judged if row.verdict == "block"} == set(bad)
+
+
+def test_a_host_without_a_seed_does_not_vouch_for_itself(spark):
+    bad = [f"casino-lucky{number}" for number in range(15)] + ["lucky-spin-palace"]
+    hosts = bad + [f"gardennews{number}" for number in range(60)] + ["quiet-river"]
+    rows = [(number, f"http://{host}.example/", None) for number, host in enumerate(hosts)]
+    judged = filter_urls(pages(spark, rows), vocabulary(spark)).collect()
+    assert {hosts[row.page_id] for row in judged if row.verdict == "block"} == set(bad)
+
+
 def test_empty_tables_give_no_rows(spark):
     assert filter_urls(pages(spark, []), vocabulary(spark).limit(0)).count() == 0
 
@@ -84,4 +100,5 @@ def test_the_query_judges_every_sample_page(spark, samples):
     judged = queries.url_verdicts(spark, samples / "sf0.01").collect()
     assert len(judged) == queries.read_table(spark, samples / "sf0.01", "pages").count()
     assert {row.verdict for row in judged if row.rule is None and "casino" in row.host} == {"block"}
+    assert all(row.block_probability > 0.5 for row in judged if "spam-farm" in row.host or "adult-x" in row.host)
     assert {row.verdict for row in judged if row.rule is None and "-" not in row.host} == {"allow"}
