@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedwarden.llm import queries
+from feedwarden.llm import queries, substrings
+from feedwarden.llm.frames import settle
 from feedwarden.llm.substrings import SuffixSort, equal_windows, remove_repeated_substrings
 from tests.llm.support import documents, in_order, prose
+from tests.support import shuffled
 
 
 def brute_force(rows, depth=50):
@@ -77,6 +79,36 @@ def test_salting_crowded_anchors_changes_nothing(spark):
     assert result(spark, rows, sort) == in_order(brute_force(rows, 14))
 
 
+def test_only_runs_with_a_shared_anchor_are_shuffled_and_in_few_rows(spark, monkeypatch):
+    rows = [(number, prose(number, 300, "abcdefghijklmnopqrstuvwxyz")) for number in range(200)]
+    rows += [(200 + number, text) for number, text in rows[:5]]
+    waves = []
+
+    def measured_settle(verdicts, purpose):
+        waves.append(shuffled(verdicts))
+        return settle(verdicts, purpose)
+
+    monkeypatch.setattr(substrings, "settle", measured_settle)
+    assert result(spark, rows, SuffixSort()) == in_order(brute_force(rows))
+    moved_rows, moved_bytes = map(sum, zip(*waves))
+    assert 0 < moved_bytes < sum(len(text) for _, text in rows)
+    assert moved_rows < len(rows) and len(waves) == 1
+
+
+def test_a_full_bitmap_and_small_tasks_change_nothing(spark, monkeypatch):
+    for name, value in {"_MOST_WORDS": 1, "_ANCHORS_PER_TASK": 500, "_RUNS_PER_TASK": 200}.items():
+        monkeypatch.setattr(substrings, name, value)
+    passage = prose(0, 200)
+    rows = [(number, prose(number + 1, 40) + passage[number : 3 * number]) for number in range(150)]
+    assert result(spark, rows, SuffixSort(waves=3)) == in_order(brute_force(rows))
+
+
+def test_tasks_without_anchors_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_tasks_for", lambda *_: 16)
+    rows = [(number, prose(number % 6, 30)[:50]) for number in range(12)]
+    assert result(spark, rows, SuffixSort(waves=1)) == in_order(brute_force(rows))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert result(spark, [], SuffixSort(waves=1)) == []
 

@@ -167,3 +167,22 @@ def settings(spark, values):
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+def shuffled(rows):
+    """Compute a DataFrame, and return the rows and the uncompressed bytes that its shuffles carried."""
+
+    def exchanges(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            yield node.metrics()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from exchanges(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from exchanges(node.plan())
+        for number in range(node.children().size()):
+            yield from exchanges(node.children().apply(number))
+
+    rows.collect()
+    found = list(exchanges(rows._jdf.queryExecution().executedPlan()))
+    return tuple(sum(each.apply(name).value() for each in found) for name in ("shuffleRecordsWritten", "dataSize"))
