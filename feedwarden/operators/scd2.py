@@ -5,7 +5,7 @@ tracked columns. Any other column keeps the value it had when its version opened
 holds one row per snapshot at most, and any number of snapshots is applied in a single shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedwarden.functions.times import Moment, instant
@@ -16,15 +16,20 @@ def _as_open_versions(sightings: DataFrame) -> DataFrame:
     return sightings.withColumns({"valid_from": F.col("seen_at"), "_updated_at": F.col("seen_at")}).drop("seen_at")
 
 
+def _whole_timeline(key: str) -> WindowSpec:
+    """All of a key's rows. They are ordered as the other windows need them, so that one sort serves all."""
+    timeline = Window.partitionBy(key).orderBy("valid_from")
+    return timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _collapse(candidates: DataFrame, key: str) -> DataFrame:
     """Keep the candidates whose hash differs from the one before, and close each with the next."""
     timeline = Window.partitionBy(key).orderBy("valid_from")
-    whole_timeline = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         candidates.withColumns(
             {
                 "_opens": ~F.lag("record_hash").over(timeline).eqNullSafe(F.col("record_hash")),
-                "_last_seen": F.max("_updated_at").over(whole_timeline),
+                "_last_seen": F.max("_updated_at").over(_whole_timeline(key)),
             }
         )
         .where("_opens")
@@ -50,7 +55,7 @@ def merge_history(history: DataFrame, sightings: DataFrame, key: str) -> DataFra
     current = history.where("is_current").drop("valid_to", "is_current").withColumn("_stored", F.col("_updated_at"))
     candidates = (
         current.unionByName(_as_open_versions(sightings), allowMissingColumns=True)
-        .withColumn("_applied", F.max("_stored").over(Window.partitionBy(key)))
+        .withColumn("_applied", F.max("_stored").over(_whole_timeline(key)))
         .where(F.isnotnull("_stored") | F.isnull("_applied") | (F.col("valid_from") > F.col("_applied")))
         .drop("_stored", "_applied")
     )

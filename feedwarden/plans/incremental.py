@@ -126,7 +126,7 @@ def update_cve_details(
 
     def extend(stored: DataFrame, pending: Backlog) -> DataFrame:
         aged = stored.withColumn("days_since_published", cves.days_since_published(as_of))
-        return merge.upsert(aged, build(pending.all_pages_since(pending.since)), ["cve_id"])
+        return merge.upsert(aged, checkpoint(build(pending.all_pages_since(pending.since))), ["cve_id"])
 
     return _update(warehouse, "cve_details", pages, build, extend, origin, as_of=as_of)
 

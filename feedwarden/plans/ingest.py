@@ -28,7 +28,8 @@ def _likely_missing(pages: DataFrame, stored: DataFrame) -> DataFrame:
 def import_bronze(source: Warehouse, target: Warehouse, names: Iterable[str], before: datetime | None = None) -> None:
     """Bring over the stored rows that the target's bronze tables lack, by default whenever they were fetched.
 
-    Only days whose files have changed since the last import are looked at. Days that the target has expired stay out.
+    Only days whose files have changed since the last import are looked at; if none have, only the rows that were too
+    recent for it. Days that the target has expired stay out.
     """
     arrived = F.lit(True) if before is None else F.col("fetched_at") < instant(before)
 
@@ -40,11 +41,18 @@ def import_bronze(source: Warehouse, target: Warehouse, names: Iterable[str], be
         elif last != now:
             unchanged = last.get("days", {}) if last.get("before") is None else {}
             wanted = arrived & (F.col(DAY) >= target.notes(name).get("kept_from", ""))
+            if last.get("before") and last["days"] == now["days"]:
+                imported = F.col("fetched_at") < instant(datetime.fromisoformat(last["before"]))
+                wanted &= F.isnull("fetched_at") | ~imported
             pages, stored = (
                 on_changed_days(rows, now["days"], unchanged).where(wanted)
                 for rows in (source.read_evolved(name), target.read(name))
             )
-            target.append_pages(name, _likely_missing(union_all([stored.limit(0), pages]), stored))
+            pages = union_all([stored.limit(0), pages])
+            if stored.select(DAY).isEmpty():
+                target.append_pages(name, pages, all_new=True)
+            else:
+                target.append_pages(name, _likely_missing(pages, stored))
         if last != now:
             target.add_version(record, lambda _: now)
 

@@ -16,7 +16,7 @@ from feedwarden.quality.gate import QualityError, publish_if_valid
 from feedwarden.quality.log import SnapshotLimits, snapshot_results
 from feedwarden.quality.suites import package_report, publishing_checks
 from feedwarden.session import checkpoint, run_concurrently, small_table
-from feedwarden.sources.snapshots import earliest
+from feedwarden.sources.snapshots import earliest, latest_snapshot_days
 from feedwarden.sources.warehouse import Warehouse
 from feedwarden.tables import packages, reviews
 from feedwarden.tables.lake import Lake
@@ -41,7 +41,7 @@ def of_run(job: str, run_at: datetime) -> Column:
 
 def publish_packages(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace ``packages``, which is returned, and its quality report; that is also added to ``quality_results``."""
-    origin, pages = lake.origin("packages"), lake.read("packages_raw")
+    origin, pages = lake.origin("packages"), latest_snapshot_days(lake.read("packages_raw"))
     stored = warehouse.replace("packages", packages.packages(pages, daily_rules(lake.as_of)), origin)
     report = warehouse.replace("package_quality_report", package_report(pages, stored))
     results = report.withColumn("table_name", F.lit("packages")).select(*_RESULT_COLUMNS)

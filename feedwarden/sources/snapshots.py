@@ -32,6 +32,13 @@ def latest_snapshot(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("fetched_at") == newest_time(pages))
 
 
+def latest_snapshot_days(pages: DataFrame) -> DataFrame:
+    """The pages from the first day under which the newest fetch is stored. Earlier days' payloads are never read."""
+    day = F.col("ingestion_date")
+    first_day = latest_snapshot(pages).agg(F.min(day)).first()[0]
+    return pages.where(day.isNull() | (day >= F.lit(first_day)))
+
+
 def earlier_snapshots(pages: DataFrame) -> DataFrame:
     """All pages but those of the newest fetch."""
     return pages.where(F.col("fetched_at") < newest_time(pages))

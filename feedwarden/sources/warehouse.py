@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedwarden.operators import merge
+from feedwarden.operators.joins import sift
 from feedwarden.session import checkpoint, scratch_folder
 from feedwarden.sources.folders import (
     folder_names,
@@ -28,6 +29,8 @@ DAY = "ingestion_date"
 _DAY_FOLDER = re.compile(rf"/{DAY}=(\d{{4}}-\d\d-\d\d)/[^/]*$")
 _UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 _ANY_DAY = "any"
+# A row group is parsed by one task, and JSON compresses so well that a default one can hold a whole day's work.
+_ROW_GROUP_BYTES = 2 << 20
 
 
 class MissingTableError(LookupError):
@@ -156,32 +159,38 @@ class Warehouse:
             pages = pages.where(keep)
         if not any(folder.startswith(f"{DAY}=") for folder in folder_names(self.spark, source.location(name))):
             pages = _gathered_by_day(pages)
-        self._write_version(name, pages.write.partitionBy(DAY), notes)
+        self._write_version(name, _day_writer(pages), notes)
 
-    def append_pages(self, name: str, pages: DataFrame) -> None:
+    def append_pages(self, name: str, pages: DataFrame, all_new: bool = False) -> None:
         """Add to a bronze table, partitioned by day, those pages that it does not hold yet.
 
         No stored file is rewritten. Only the days and times that the pages cover are compared, copy for copy,
         so a rerun adds nothing and a run that stopped halfway is completed. A supplied table is copied first.
+        Pages that the caller has found to be ``all_new`` are not compared again.
         """
         if not self.exists(name):
-            self.add_version(name, _gathered_by_day(pages).write.partitionBy(DAY).parquet)
+            self.add_version(name, _day_writer(_gathered_by_day(pages)).parquet)
             return
         if self.location(name) == self._supplied(name):
             self.copy_pages(name, self)
-        path, pages = self.location(name), checkpoint(pages)
+        path = self.location(name)
+        missing = pages if all_new else self._not_stored(checkpoint(pages), path)
+        if missing is not None:
+            _day_writer(_gathered_by_day(missing)).parquet(path, mode="append")
+
+    def _not_stored(self, pages: DataFrame, path: str) -> DataFrame | None:
+        """The copies of ``pages`` that the bronze table at ``path`` lacks; ``None`` if no pages are given."""
         micros = F.unix_micros("fetched_at")
         first_day, last_day, first, last = pages.agg(F.min(DAY), F.max(DAY), F.min(micros), F.max(micros)).first()
         if first is None:
-            return
+            return None
         stored = (
             self.spark.read.schema(pages.schema)
             .parquet(path)
             .where(F.col(DAY).between(first_day, last_day))
             .where(F.col("fetched_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
         )
-        missing = pages if stored.isEmpty() else pages.exceptAll(stored.select(*pages.columns))
-        _gathered_by_day(missing).write.partitionBy(DAY).parquet(path, mode="append")
+        return pages if stored.isEmpty() else pages.exceptAll(sift(stored.select(*pages.columns), pages, pages.columns))
 
 
 def on_changed_days(pages: DataFrame, contents: Mapping[str, str], before: Mapping[str, str]) -> DataFrame:
@@ -190,6 +199,10 @@ def on_changed_days(pages: DataFrame, contents: Mapping[str, str], before: Mappi
     return pages if _ANY_DAY in changed else pages.where(F.col(DAY).isin(changed))
 
 
+def _day_writer(pages: DataFrame) -> DataFrameWriter:
+    return pages.write.partitionBy(DAY).option("parquet.block.size", _ROW_GROUP_BYTES)
+
+
 def _gathered_by_day(pages: DataFrame) -> DataFrame:
     """Bring each day's pages together, splitting large days, so that not every task writes a file for every day."""
     return pages.hint("rebalance", DAY)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.functions.risk import RULE_INPUTS, daily_rules
+from feedwarden.functions.risk import RULE_INPUTS, daily_rules, raised_flags
 from feedwarden.functions.times import Moment, instant
 from feedwarden.operators import scd2
 from feedwarden.operators.selection import best_per_key
@@ -27,6 +27,7 @@ VERSION_COLUMNS = (
     "risk_score",
 )
 _RECORD_COLUMNS = (KEY, "version", "publisher_id", "publisher_name", "updated_at", *RULE_INPUTS)
+_SCORING_COLUMNS = tuple(name for name in RULE_INPUTS if name not in VERSION_COLUMNS)
 
 
 def tracked_records(pages: DataFrame) -> DataFrame:
@@ -40,9 +41,30 @@ def sightings(records: DataFrame) -> DataFrame:
     return scored.select(*VERSION_COLUMNS, record_hash().alias("record_hash"), F.col("fetched_at").alias("seen_at"))
 
 
+def _unscored_sightings(records: DataFrame) -> DataFrame:
+    """Most sightings open no version, so their scores are left to ``_scored``."""
+    blanks = {"risk_flags": F.lit(None).cast("array<string>"), "risk_score": F.lit(None).cast("int")}
+    marks = record_hash().alias("record_hash"), F.col("fetched_at").alias("seen_at"), F.lit(True).alias("_unscored")
+    return best_records(records).withColumns(blanks).select(*VERSION_COLUMNS, *_SCORING_COLUMNS, *marks)
+
+
+def _scored(versions: DataFrame) -> DataFrame:
+    """Score the new versions by the rules as they stood when each opened. Stored versions keep their scores."""
+    is_new, flags = F.col("_unscored"), raised_flags(daily_rules(F.col("valid_from")))
+    return (
+        versions.withColumn("risk_flags", F.when(is_new, flags).otherwise(F.col("risk_flags")))
+        .withColumn("risk_score", F.when(is_new, F.size("risk_flags")).otherwise(F.col("risk_score")))
+        .drop("_unscored", *_SCORING_COLUMNS)
+    )
+
+
+def _merged(history: DataFrame, records: DataFrame) -> DataFrame:
+    return _scored(scd2.merge_history(history, _unscored_sightings(records), KEY))
+
+
 def package_history(pages: DataFrame) -> DataFrame:
     """The history of all snapshots, built in one pass rather than by one merge per snapshot."""
-    return scd2.build_history(sightings(tracked_records(pages)), KEY)
+    return _scored(scd2.build_history(_unscored_sightings(tracked_records(pages)), KEY))
 
 
 def replay_since(history: DataFrame, records: DataFrame, since: Moment) -> DataFrame:
@@ -57,12 +79,15 @@ def continued_history(history: DataFrame, pending: Backlog) -> DataFrame:
     A package that one of them lists no later than it was last seen is rewound and replayed; no other package is.
     Raises ``IncompleteInputError`` if the input lacks a page that this replay needs.
     """
-    records = checkpoint(tracked_records(pending.new_pages()))
+    records, last_seen = tracked_records(pending.new_pages()), history.where("is_current").select(KEY, "_updated_at")
+    if last_seen.where(F.col("_updated_at") >= pending.since).isEmpty():
+        return _merged(history, records)
+
+    records = checkpoint(records)
     first_listed = records.groupBy(KEY).agg(F.min("fetched_at").alias("fetched_at"))
-    last_seen = history.where("is_current").select(KEY, "_updated_at")
     late = checkpoint(first_listed.join(last_seen, KEY).where(F.col("fetched_at") <= F.col("_updated_at")))
     if late.isEmpty():
-        return scd2.merge_history(history, sightings(records), KEY)
+        return _merged(history, records)
 
     since, rewound = earliest(late, "fetched_at"), history.join(late, KEY, "left_semi")
     replayed = checkpoint(tracked_records(pending.all_pages_since(since)).join(late, KEY, "left_semi"))
@@ -71,7 +96,7 @@ def continued_history(history: DataFrame, pending: Backlog) -> DataFrame:
     if lacking := known.where(F.col("fetched_at") >= since).subtract(replayed.select(KEY, "fetched_at")).count():
         raise IncompleteInputError(f"A page is late, and the input lacks {lacking} sightings stored since its fetch")
     redone = history.join(late, KEY, "left_anti").unionByName(scd2.rewind(rewound, since))
-    return scd2.merge_history(redone, sightings(records.unionByName(replayed)), KEY)
+    return _merged(redone, records.unionByName(replayed))
 
 
 def newest_changes(pages: DataFrame) -> DataFrame:
